@@ -42,16 +42,17 @@ def run_quarantine(spark: SparkSession, input_dir: str, output_dir: str) -> dict
 
 def with_replacements(quarantined: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add `resolved_by`, the first accepted delivery of the same path after each quarantined one."""
-    arrivals = union_all([quarantined.select(*DELIVERY_COLUMNS), accepted.withColumn("sound_id", F.col("delivery_id"))])
-    followed = Sequences.of(arrivals, ["file_path"], DELIVERY_ORDER).link(F.col("sound_id")).rows()
+    sound = accepted.withColumn("sound_id", F.col("delivery_id"))
+    arrivals = union_all([quarantined.select(*DELIVERY_COLUMNS), sound])
+    followed = Sequences.of(arrivals, ["file_path"], DELIVERY_ORDER).link("sound_id").rows()
     resolved = followed.where(F.col("sound_id").isNull() & F.col("following").isNotNull())
-    return quarantined.join(resolved.select(*DELIVERY_KEY, "following"), list(DELIVERY_KEY), "left").select(
-        *quarantined.columns, F.col("following").alias("resolved_by")
-    )
+    replacements = resolved.select(*DELIVERY_KEY, F.col("following").alias("resolved_by"))
+    return quarantined.join(replacements, list(DELIVERY_KEY), "left").select(*quarantined.columns, "resolved_by")
 
 
 def quarantine_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the malformed files, and show which of them a sound copy has since replaced."""
     output_dir = work_folder(spark, "quarantine")
     run_quarantine(spark, data_dir, output_dir)
-    return with_replacements(read_table(spark, output_dir, QUARANTINE_TABLE), read_table(spark, output_dir, ACCEPTED_TABLE))
+    quarantined, accepted = (read_table(spark, output_dir, name) for name in (QUARANTINE_TABLE, ACCEPTED_TABLE))
+    return with_replacements(quarantined, accepted)

@@ -31,16 +31,17 @@ def run_landing(spark: SparkSession, input_dir: str, raw_dir: str) -> dict[str,
         # Finding the overlap on keys alone keeps the bodies out of a shuffle while it is small.
         overlap = stage(read_raw_zone(spark, raw_dir).select(key).join(arrived.select(key), key, "left_semi"))
         arrived = arrived.join(overlap, key, "left_anti")
-    sealed = arrived.withColumns({"byte_count": F.octet_length("body").cast("bigint"), "body_sha256": F.sha2("body", 256)})
-    return {DELIVERY_TABLE: count_while_writing(sealed, lambda rows: rows.write.parquet(path, "append"))}
+    seal = {"byte_count": F.octet_length("body").cast("bigint"), "body_sha256": F.sha2("body", 256)}
+    landed = count_while_writing(arrived.withColumns(seal), lambda rows: rows.write.parquet(path, "append"))
+    return {DELIVERY_TABLE: landed}
 
 
 def delivery_audit(raw: DataFrame) -> DataFrame:
     """Tell for each stored delivery whether it is its path's first, the same again, or changed."""
-    seals = Sequences.of(raw.drop("body"), ["file_path"], DELIVERY_ORDER).link(F.struct("body_sha256")).rows()
+    seals = Sequences.of(raw.drop("body"), ["file_path"], DELIVERY_ORDER).rows()
     kind = (
-        F.when(F.col("previous").isNull(), "first")
-        .when(F.col("previous.body_sha256").eqNullSafe(F.col("body_sha256")), "same")
+        F.when(F.col("is_first"), "first")
+        .when(F.col("previous_body_sha256").eqNullSafe(F.col("body_sha256")), "same")
         .otherwise("changed")
     )
     return seals.select(

@@ -1,141 +1,169 @@
 """Lag, lead and running totals per key that stay parallel when one key holds much of the table.
 
 A plain window sends all rows of a key to one task. Here a sample finds the keys that are too long
-for that and picks points at which to cut them. Each slice gets its own window, and a summary of
-one row per slice carries the neighbours and totals across the cuts. The sample decides only how
-the work is divided: any cut points give exactly the result of the plain window.
+for that and picks rows at which to cut them, and each slice gets a window of its own:
+
+    rows of a key    a b c d e f g h        cut after c and f
+    slices           a b c | (c) d e f | (f) g h
+
+A slice borrows the last row of the slice before it, so every row meets its predecessor in a single
+shuffle. What reaches further, such as a running total, is carried across the cuts by a summary of
+one row per slice. The sample decides only how the work is divided: any cuts give exactly the result
+of the plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casemart.operators.rows import where_present
+from casemart.operators.rows import compute_once, union_all, where_present
 from casemart.sources.storage import materialize
 
+# The least number of rows that is worth a slice of its own.
 SLICE_ROWS_SETTING = "spark.casemart.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 50_000
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `key` and ordered by `order`, which must be unique within a key."""
+    """Rows grouped by `key` and ordered by `order`. Build them with `of` and read them with `rows`."""
 
     key: tuple[str, ...]
     order: tuple[str, ...]
-    whole: DataFrame
-    sliced: DataFrame | None
+    sliced_rows: DataFrame
+    long_keys: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Sequences:
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
         """Arrange rows in sequences, leaving out those with a null in `key` or `order`.
 
-        `rows` is read more than once, so it should be a projection of a stored table or a
-        checkpoint. With `distinct`, identical rows count once.
+        Every row gets `is_first`, `is_last` and, for each column outside the key, `previous_<column>`;
+        Spark computes only those that are used. Rows that agree in key and order must be copies, and
+        count once. `rows` is read more than once, so it should be a projection of stored data.
         """
-
-        def complete(part: DataFrame) -> DataFrame:
-            return where_present(part.dropna(subset=[*key, *order[1:]]), order[0])
-
-        cuts, most_cuts = _cut_points(rows, key, order)
-        whole, sliced = rows, None
+        cuts, most_cuts = _cut_rows(rows, key, order)
+        complete = where_present(rows.dropna(subset=[*key, *order[1:]]), order[0])
         if most_cuts:
-            whole = rows.join(F.broadcast(cuts.select(*key)), list(key), "left_anti")
-            sliced = _with_slice(complete(rows.join(F.broadcast(cuts), list(key))), order, most_cuts)
-            sliced = sliced.distinct() if distinct else sliced
-        whole = complete(whole).repartition(*key).distinct() if distinct else complete(whole)
-        return cls(tuple(key), tuple(order), whole, sliced)
-
-    def link(self, value: Column, weight: Column | None = None) -> Sequences:
-        """Add three columns, of which Spark computes only those that are used.
-
-        `previous` and `following` are the nearest non-null `value` before and after the row.
-        `position` counts the rows up to and including this one, or sums their `weight`.
+            sliced, long_keys = _slice(complete, key, cuts, most_cuts), cuts.select(*key)
+        else:
+            sliced, long_keys = complete.withColumns({"_slice": F.lit(0), "_goes_on": F.lit(False)}), None
+
+        window = _slice_window(key, order)
+        previous = {f"previous_{name}": F.lag(name).over(window) for name in rows.columns if name not in key}
+        opens_slice = F.col(f"previous_{order[0]}").isNull()
+        is_borrowed = opens_slice & (F.col("_slice") > 0)
+        is_copy = ~opens_slice & (F.struct(*order) == F.struct(*(f"previous_{name}" for name in order)))
+        is_last = F.lead(order[0]).over(window).isNull() & ~F.col("_goes_on")
+        linked = sliced.withColumns(previous).where(~is_borrowed & ~is_copy)
+        linked = linked.withColumns({"is_first": opens_slice, "is_last": is_last}).drop("_goes_on")
+        return cls(tuple(key), tuple(order), linked, long_keys)
+
+    def where(self, condition: Column) -> Sequences:
+        """Keep some rows. Their columns stay as they are; a later `link` sees only the kept rows."""
+        return replace(self, sliced_rows=self.sliced_rows.where(condition))
+
+    def runs(self, *state: str) -> Sequences:
+        """The first row of every run of consecutive rows that agree in the `state` columns."""
+        starts_run = F.col("is_first")
+        for name in state:
+            starts_run |= ~F.col(name).eqNullSafe(F.col(f"previous_{name}"))
+        return self.where(starts_run)
+
+    def link(self, value: str, weight: str | None = None) -> Sequences:
+        """Add `following`, the next non-null `value` after the row, and the row's `position`.
+
+        The position counts the rows up to and including this one, or sums their `weight`.
         """
-        inputs = {"_value": value, "_weight": F.lit(1) if weight is None else weight}
-
-        def linked(rows: DataFrame, *group: str) -> DataFrame:
-            window = Window.partitionBy(*group).orderBy(*self.order)
-            return rows.withColumns(inputs).withColumns(_neighbours("_value", "_value", window)).drop(*inputs)
-
-        whole = linked(self.whole, *self.key)
-        if self.sliced is None:
-            return replace(self, whole=whole)
-        slice_key = [*self.key, "_slice"]
-        outside = self._around_slices(self.sliced.withColumns(inputs))
-        sliced = linked(self.sliced, *slice_key).join(F.broadcast(outside), slice_key)
-        across_cuts = {
-            "previous": F.coalesce("previous", "_outside.previous"),
-            "following": F.coalesce("following", "_outside.following"),
-            "position": F.col("position") + F.col("_outside.position"),
-        }
-        return replace(self, whole=whole, sliced=sliced.withColumns(across_cuts).drop("_outside"))
-
-    def runs(self, state: Column) -> Sequences:
-        """The first row of every run of consecutive rows with the same non-null `state`."""
-        starts = ~F.col("previous").eqNullSafe(state)
-        return self.link(state)._map(lambda rows: rows.where(starts).drop("previous", "following", "position"))
+        amount = F.col(weight) if weight else F.lit(1)
+        rows = self.sliced_rows.withColumns(_running(value, amount, _slice_window(self.key, self.order)))
+        if self.long_keys is not None:
+            across_cuts = {
+                "following": F.coalesce("following", "_after_slice"),
+                "position": F.col("position") + F.coalesce("_before_slice", F.lit(0)),
+            }
+            rows = rows.join(F.broadcast(self._around_slices(value, amount)), [*self.key, "_slice"], "left")
+            rows = rows.withColumns(across_cuts).drop("_after_slice", "_before_slice")
+        return replace(self, sliced_rows=rows)
 
     def rows(self) -> DataFrame:
         """The rows of all sequences."""
-        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_slice"))
-
-    def _map(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
-        return replace(self, whole=change(self.whole), sliced=None if self.sliced is None else change(self.sliced))
-
-    def _around_slices(self, sliced: DataFrame) -> DataFrame:
-        """One row per slice with the values on either side of it and the weight before it."""
-        place = F.when(F.col("_value").isNotNull(), F.struct(*self.order))
-        summaries = sliced.groupBy(*self.key, "_slice").agg(
-            F.min_by("_value", place).alias("_first"),
-            F.max_by("_value", place).alias("_last"),
-            F.sum("_weight").alias("_weight"),
+        return self.sliced_rows.drop("_slice")
+
+    def _around_slices(self, value: str, amount: Column) -> DataFrame:
+        """Per slice of a long key, so no more rows than cuts: the amount before it and the value after it."""
+        place = F.when(F.col(value).isNotNull(), F.struct(*self.order))
+        summaries = (
+            self.sliced_rows.join(F.broadcast(self.long_keys), list(self.key), "left_semi")
+            .groupBy(*self.key, "_slice")
+            .agg(F.min_by(value, place).alias("_first"), F.sum(amount).alias("_amount"))
+        )
+        running = _running("_first", F.col("_amount"), Window.partitionBy(*self.key).orderBy("_slice"))
+        return summaries.select(
+            *self.key,
+            "_slice",
+            running["following"].alias("_after_slice"),
+            (running["position"] - F.col("_amount")).alias("_before_slice"),
         )
-        around = _neighbours("_last", "_first", Window.partitionBy(*self.key).orderBy("_slice"))
-        around["position"] -= F.col("_weight")
-        outside = F.struct(*(column.alias(name) for name, column in around.items()))
-        return summaries.select(*self.key, "_slice", outside.alias("_outside"))
 
 
-def _neighbours(backward: str, forward: str, window: WindowSpec) -> dict[str, Column]:
+def _slice_window(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key, "_slice").orderBy(*order)
+
+
+def _running(value: str, amount: Column, window: WindowSpec) -> dict[str, Column]:
     return {
-        "previous": F.expr(f"lag({backward}) IGNORE NULLS").over(window),
-        "following": F.expr(f"lead({forward}) IGNORE NULLS").over(window),
-        "position": F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "following": F.expr(f"lead(`{value}`) IGNORE NULLS").over(window),
+        "position": F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     }
 
 
-def _cut_points(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The sorted cut points `_cuts` of each long key, and the most that any key has.
+def _cut_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """Per long key, `_cuts`: evenly spaced rows of it, in order. Also the most that any key has.
 
     The sample and the cuts grow with the number of shuffle partitions and not with the table:
     there are about `_SLICES_PER_PARTITION` cuts per partition at most, so they can be broadcast.
     """
     settings = rows.sparkSession.conf
-    most_slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    least_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     total = rows.count()
-    slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), total // most_slices)
-    if total <= slice_rows:
+    if total <= least_rows * _SLICES_PER_PARTITION:
         return None, 0
-    sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0).dropna(subset=[*key, *order])
-    sampled = F.sort_array(F.collect_list(F.struct(*order)))
-    every_nth = F.filter(sampled, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    most_slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SAMPLES_PER_SLICE / max(least_rows, total // most_slices))
+    sample = rows.sample(fraction, seed=0).dropna(subset=[*key, *order])
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    sampled = F.sort_array(F.collect_list(F.struct(*order, *others)))
+    every_nth = F.array_distinct(F.filter(sampled, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0))
     cuts = materialize(sample.groupBy(*key).agg(every_nth.alias("_cuts")).where(F.size("_cuts") > 0))
     return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
 
-def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Replace `_cuts` by `_slice`, the number of cuts before the row, found by binary search."""
-    rows = rows.withColumns({"_slice": F.lit(0), "_place": F.struct(*order)})
-    for bit in reversed(range(most_cuts.bit_length())):
+def _slice(rows: DataFrame, key: Sequence[str], cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Give every row its `_slice`, and lend the row that ends a slice (`_goes_on`) to the next one.
+
+    The cut rows are taken from `cuts` and not from the table. A row with very many copies is all but
+    sure to be among them, so its copies never reach the shuffle. A key's last cut ends no slice,
+    which makes certain that another row follows every cut that does.
+    """
+    goes_on = F.col("_slice") < F.size("_cuts") - 1
+    cut_rows = cuts.select(*key, "_cuts", F.posexplode("_cuts").alias("_slice", "_row"))
+    whole_row = F.struct(*cut_rows.schema["_row"].dataType.names)
+    cut_rows = cut_rows.select(*key, "_row.*", "_slice", goes_on.alias("_goes_on"))
+    lent = cut_rows.where("_goes_on").withColumn("_slice", F.col("_slice") + 1)
+
+    # A binary search for the number of cuts before the row, one projection per bit.
+    placed = rows.join(F.broadcast(cuts), list(key), "left").withColumns({"_slice": F.lit(0), "_row": whole_row})
+    for bit in reversed(range((most_cuts - 1).bit_length())):
         further = F.col("_slice") + (1 << bit)
-        is_past = F.get("_cuts", further - 1) < F.col("_place")
-        rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
-    return rows.drop("_cuts", "_place")
+        is_past = (further < F.size("_cuts")) & (F.get("_cuts", further - 1) < F.col("_row"))
+        placed = placed.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
+    is_cut = F.col("_row").eqNullSafe(F.get("_cuts", F.col("_slice")))
+    others = compute_once(placed, "_slice", F.col("_slice")).where(~is_cut)
+    return union_all([others.select(*rows.columns, "_slice", F.lit(False).alias("_goes_on")), cut_rows, lent])

@@ -33,20 +33,16 @@ def version_periods(feed: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(listed_user_ids("owners")), ",").alias("owner_ids"),
     )
     edits = materialize(latest(states, ["issue_id", "updated_at"], ["version_id"]))
-    periods = Sequences.of(edits, ["issue_id"], ["updated_at"]).runs(F.struct("current_status", "owner_ids"))
-    return (
-        periods.link(F.col("updated_at"))
-        .rows()
-        .select(
-            "issue_id",
-            F.col("position").alias("period_no"),
-            "version_id",
-            "current_status",
-            "owner_ids",
-            F.col("updated_at").alias("valid_from"),
-            F.col("following").alias("valid_to"),
-            F.col("following").isNull().alias("is_current"),
-        )
+    periods = Sequences.of(edits, ["issue_id"], ["updated_at"]).runs("current_status", "owner_ids").link("updated_at")
+    return periods.rows().select(
+        "issue_id",
+        F.col("position").alias("period_no"),
+        "version_id",
+        "current_status",
+        "owner_ids",
+        F.col("updated_at").alias("valid_from"),
+        F.col("following").alias("valid_to"),
+        F.col("following").isNull().alias("is_current"),
     )
 
 
@@ -57,17 +53,18 @@ def missed_versions(feed: DataFrame, pull_runs: DataFrame) -> DataFrame:
     day it touches turns the range lookup into an equi-join with a day's few pulls.
     """
     marks = successful_marks(pull_runs).select(F.lit(SUCCEEDED).alias("series"), F.col("cutoff_at").alias("due_at"))
-    windows = Sequences.of(marks, ["series"], ["due_at"], distinct=True).link(F.col("due_at")).rows()
-    days = days_between(utc_date(F.coalesce("previous", "due_at")), utc_date("due_at"))
-    windows_by_day = windows.select(F.explode(days).alias("day"), "previous", "due_at")
+    windows = Sequences.of(marks, ["series"], ["due_at"]).rows()
+    days = days_between(utc_date(F.coalesce("previous_due_at", "due_at")), utc_date("due_at"))
+    windows_by_day = windows.select(F.explode(days).alias("day"), "is_first", "previous_due_at", "due_at")
 
     first_day = marks.agg(utc_date(F.min("due_at"))).scalar()
     versions = feed.select("version_id", "issue_id", "updated_at", "visible_at")
-    in_window = (F.col("updated_at") <= F.col("due_at")) & F.coalesce(F.col("updated_at") > F.col("previous"), F.lit(True))
+    edited, due = F.col("updated_at"), F.col("due_at")
+    in_window = (edited <= due) & (F.col("is_first") | (edited > F.col("previous_due_at")))
     missed = (
-        versions.withColumn("day", F.greatest(utc_date("updated_at"), first_day))
+        versions.withColumn("day", F.greatest(utc_date(edited), first_day))
         .join(windows_by_day, "day")
-        .where(in_window & (F.col("visible_at") > F.col("due_at")))
+        .where(in_window & (F.col("visible_at") > due))
         .select(*versions.columns, "due_at")
         .distinct()
     )

@@ -14,7 +14,7 @@ from casemart.sources.tables import read_table
 def rework_by_month(entries: DataFrame) -> DataFrame:
     """By month of first closing: how many issues went on to another state, how often and how soon."""
     is_closing = F.col("event_name") == CLOSED
-    is_reopening = ~is_closing & (F.col("previous.event_name") == CLOSED)
+    is_reopening = ~is_closing & (F.col("previous_event_name") == CLOSED)
     issues = (
         entries.where(is_closing | is_reopening)
         .groupBy("issue_id")
@@ -35,10 +35,10 @@ def rework_by_month(entries: DataFrame) -> DataFrame:
 
 def lifecycle_violations(entries: DataFrame) -> DataFrame:
     """The issues that don't start as raised, are raised again, or leave closed without a reopening."""
-    name, is_first = F.col("event_name"), F.col("previous").isNull()
+    name, is_first = F.col("event_name"), F.col("is_first")
     bad_start = is_first & (name != RAISED)
     raised_again = ~is_first & (name == RAISED)
-    after_close = (F.col("previous.event_name") == CLOSED) & (name != REOPENED)
+    after_close = (F.col("previous_event_name") == CLOSED) & (name != REOPENED)
     return (
         entries.groupBy("issue_id")
         .agg(

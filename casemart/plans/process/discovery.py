@@ -1,67 +1,72 @@
 """Mining a workflow model from the event log, and replaying every issue on it.
 
-The method is the dependency graph of the Heuristics Miner (Weijters, van der Aalst and Alves de
-Medeiros, 2006). An issue is in one state at a time, so every split is an exclusive choice.
+The model is a dependency graph in the manner of the Heuristics Miner (Weijters, van der Aalst and
+Alves de Medeiros, 2006). An issue is in one state at a time, so nothing runs in parallel: every
+split is an exclusive choice, and two states that often follow each other both ways form a loop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.joins import lookup
 from casemart.operators.rows import union_all
-from casemart.plans.process.paths import END, START, trace_steps
-from casemart.plans.process.timeline import linked_entries
+from casemart.plans.process.paths import END, START, trace_steps, with_named_ends
 from casemart.sources.storage import stage
 from casemart.sources.tables import read_table
 
 _PAIR = ["from_state", "to_state"]
 
 
-def _confidence(evidence: Column, observations: Column) -> Column:
-    return evidence / (observations + 1)
+@dataclass(frozen=True)
+class NoiseLimits:
+    """What the log must show for something to enter the model.
+
+    state_share: a state's least share of all steps.
+    step_share: a transition's least share of the steps that leave its state.
+    dependency: how clearly it must outweigh the opposite direction, from -1 to 1.
+    loop_share: the share at which it needs no such lead, being a way back and not two swapped events.
+    """
+
+    state_share: float = 0.01
+    step_share: float = 0.05
+    dependency: float = 0.5
+    loop_share: float = 0.1
 
 
-def mine_workflow(
-    entries: DataFrame, min_state_share: float = 0.01, min_step_share: float = 0.05, min_dependency: float = 0.8
-) -> DataFrame:
-    """The transitions of the workflow behind the linked entries.
+def _without_rare_states(counts: DataFrame, least_share: float) -> DataFrame:
+    traffic = F.least(*(F.sum("steps").over(Window.partitionBy(state)) for state in _PAIR))
+    least_traffic = least_share * counts.agg(F.sum("steps")).scalar()
+    return counts.withColumn("traffic", traffic).where(F.col("traffic") >= least_traffic).drop("traffic")
 
-    States with less than `min_state_share` of all steps are noise. Between the others, a transition
-    is kept if it has `min_step_share` of the steps that leave its state and its `dependency` reaches
-    `min_dependency`: it clearly outweighs the opposite direction, or it is part of a short loop.
-    Each state also keeps its busiest way in and out. `construct` tells what the transition is.
+
+def mine_workflow(steps: DataFrame, limits: NoiseLimits = NoiseLimits()) -> DataFrame:
+    """The transitions of the workflow behind `trace_steps`, with their `construct` and `probability`.
+
+    Besides the transitions within the limits, each state keeps its busiest way in and out, so that
+    none is left unconnected. The windows see one row per pair of states.
     """
-    returns = entries.where(F.col("previous.event_name") == F.col("following.event_name")).select(
-        F.col("previous.event_name").alias("from_state"), F.col("event_name").alias("to_state"), F.lit(1).alias("is_return")
-    )
-    counts = stage(
-        union_all([trace_steps(entries).select(*_PAIR, F.lit(1).alias("is_step")), returns])
-        .groupBy(_PAIR)
-        .agg(F.count("is_step").alias("steps"), F.count("is_return").alias("returns"))
-    )
-    opposite = counts.toDF("to_state", "from_state", "steps_back", "returns_back")
-    leaving, arriving = Window.partitionBy("from_state"), Window.partitionBy("to_state")
-    steps, back, loops = F.col("steps"), F.col("steps_back"), F.col("returns") + F.col("returns_back")
+    counts = stage(with_named_ends(steps).groupBy(_PAIR).agg(F.count("*").alias("steps")))
+    opposite = counts.toDF("to_state", "from_state", "steps_back")
+    pairs = _without_rare_states(counts, limits.state_share).join(opposite, _PAIR, "left").fillna(0)
 
-    quieter_end = F.least(F.sum(steps).over(leaving), F.sum(steps).over(arriving))
-    frequent = counts.withColumn("traffic", quieter_end).where(
-        F.col("traffic") >= min_state_share * counts.agg(F.sum("steps")).scalar()
-    )
-    is_repeat = F.col("from_state") == F.col("to_state")
-    moves = F.when(~is_repeat, steps)
-    scored = frequent.join(opposite, _PAIR, "left").fillna(0)
-    scored = scored.withColumns(
+    leaving, arriving = Window.partitionBy("from_state"), Window.partitionBy("to_state")
+    forth, is_repeat = F.col("steps"), F.col("from_state") == F.col("to_state")
+    back, moves = F.when(is_repeat, 0).otherwise(F.col("steps_back")), F.when(~is_repeat, forth)
+    share = forth / F.sum(forth).over(leaving)
+    scored = pairs.withColumns(
         {
-            "dependency": F.when(is_repeat, _confidence(steps, steps)).otherwise(
-                F.greatest(_confidence(steps - back, steps + back), _confidence(loops, loops))
-            ),
-            "share": steps / F.sum(steps).over(leaving),
+            "dependency": (forth - back) / (forth + back + 1),
+            "share": share,
             "is_busiest": (moves == F.max(moves).over(leaving)) | (moves == F.max(moves).over(arriving)),
         }
     )
-    is_significant = (F.col("share") >= min_step_share) & (F.col("dependency") >= min_dependency)
+    least_share = F.when(F.col("dependency") >= limits.dependency, limits.step_share).otherwise(limits.loop_share)
+    kept = scored.where((F.col("share") >= least_share) | F.col("is_busiest"))
+
     both_ways = Window.partitionBy(F.least(*_PAIR), F.greatest(*_PAIR))
     construct = (
         F.when(F.col("from_state") == START, "start")
@@ -70,25 +75,18 @@ def mine_workflow(
         .when(F.count("*").over(leaving) > 1, "choice")
         .otherwise("sequence")
     )
-    return scored.where(is_significant | F.col("is_busiest")).select(
-        *_PAIR, construct.alias("construct"), "dependency", (steps / F.sum(steps).over(leaving)).alias("probability"), steps
-    )
+    return kept.select(*_PAIR, construct.alias("construct"), "dependency", share.alias("probability"), "steps")
 
 
-def replay_fitness(entries: DataFrame, workflow: DataFrame) -> DataFrame:
+def replay_fitness(steps: DataFrame, workflow: DataFrame) -> DataFrame:
     """Per issue, the share of its steps that the workflow allows, and when it first deviated.
 
     A trace may stop anywhere, since an unfinished issue is not a deviating one.
     """
-    steps = entries.select(
-        "issue_id",
-        "event_ts",
-        F.coalesce("previous.event_name", F.lit(START)).alias("from_state"),
-        F.col("event_name").alias("to_state"),
-    )
+    taken = with_named_ends(steps.where(F.col("to_state").isNotNull()))
     deviates = F.col("construct").isNull()
     return (
-        lookup(steps, workflow.select(*_PAIR, "construct"), _PAIR)
+        lookup(taken, workflow.select(*_PAIR, "construct"), _PAIR)
         .groupBy("issue_id")
         .agg(
             F.count("*").alias("steps"),
@@ -104,7 +102,7 @@ def process_model_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows whose `row_kind` is 'transition' are the model; those with 'issue' are the scores.
     """
-    entries = stage(linked_entries(read_table(spark, data_dir, "src_events")).drop("position"))
-    workflow = stage(mine_workflow(entries))
-    parts = {"transition": workflow, "issue": replay_fitness(entries, workflow)}
+    steps = stage(trace_steps(read_table(spark, data_dir, "src_events")).drop("days"))
+    workflow = stage(mine_workflow(steps))
+    parts = {"transition": workflow, "issue": replay_fitness(steps, workflow)}
     return union_all(rows.select(F.lit(kind).alias("row_kind"), "*") for kind, rows in parts.items())

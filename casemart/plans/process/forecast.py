@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.kpis import CLOSED
-from casemart.functions.timetext import elapsed_days
 from casemart.operators.joins import lookup
-from casemart.plans.process.timeline import linked_entries
+from casemart.plans.process.paths import trace_steps
 from casemart.sources.storage import materialize, stage
 from casemart.sources.tables import read_table
 
@@ -49,25 +48,17 @@ def remaining_days(transitions: DataFrame, horizon: int = HORIZON_STEPS, small_c
     return estimates
 
 
-def forecast_closing(entries: DataFrame, horizon: int = HORIZON_STEPS) -> DataFrame:
-    """The last entry of each issue that isn't closed, with the days expected from that state."""
+def forecast_closing(steps: DataFrame, horizon: int = HORIZON_STEPS) -> DataFrame:
+    """From `trace_steps`, the last entry of each issue that isn't closed and the days expected from there."""
     # One pass over the traces gives both: steps are summed per transition, last entries stay single.
-    is_last = F.col("following").isNull()
+    is_end = F.col("to_state").isNull()
     summary = stage(
-        entries.where(F.col("event_name") != CLOSED)
-        .groupBy(
-            F.col("event_name").alias("from_state"),
-            F.col("following.event_name").alias("to_state"),
-            F.when(is_last, F.col("issue_id")).alias("issue_id"),
-        )
-        .agg(
-            F.count("*").alias("steps"),
-            F.sum(elapsed_days("event_ts", "following.event_ts")).alias("days"),
-            F.max("event_ts").alias("state_ts"),
-        )
+        steps.where(F.col("from_state") != CLOSED)
+        .groupBy("from_state", "to_state", F.when(is_end, F.col("issue_id")).alias("issue_id"))
+        .agg(F.count("*").alias("steps"), F.sum("days").alias("days"), F.max("event_ts").alias("state_ts"))
     )
-    estimates = remaining_days(summary.where(F.col("to_state").isNotNull()), horizon)
-    unfinished = summary.where(F.col("to_state").isNull()).withColumnRenamed("from_state", "state_name")
+    estimates = remaining_days(summary.where(~is_end), horizon)
+    unfinished = summary.where(is_end).withColumnRenamed("from_state", "state_name")
     return lookup(unfinished, estimates, "state_name").select(
         "issue_id", "state_name", "state_ts", F.coalesce("expected_days", F.lit(0.0)).alias("expected_days")
     )
@@ -75,4 +66,4 @@ def forecast_closing(entries: DataFrame, horizon: int = HORIZON_STEPS) -> DataFr
 
 def expected_days_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unfinished issue's remaining time, from how all issues have moved between states."""
-    return forecast_closing(linked_entries(read_table(spark, data_dir, "src_events")))
+    return forecast_closing(trace_steps(read_table(spark, data_dir, "src_events")))

@@ -17,24 +17,38 @@ END = "(end)"
 SEPARATOR = ">"
 
 
-def trace_steps(entries: DataFrame) -> DataFrame:
-    """Every step (`from_state`, `to_state`, `days`) of the linked entries, with start and end steps."""
-    arriving = F.struct(
-        F.coalesce("previous.event_name", F.lit(START)).alias("from_state"),
-        F.col("event_name").alias("to_state"),
-        elapsed_days("previous.event_ts", "event_ts").alias("days"),
-    )
-    ending = F.struct(
-        F.col("event_name").alias("from_state"), F.lit(END).alias("to_state"), F.lit(None).cast("double").alias("days")
+def trace_steps(events: DataFrame) -> DataFrame:
+    """Every step of every trace: `issue_id`, `event_ts`, `from_state`, `to_state` and its `days`.
+
+    A trace also has a step from null into its first state and one from its last state to null.
+    """
+    ends = F.col("_ends")
+    twice_if_last = F.when(F.col("is_last"), F.lit([False, True])).otherwise(F.lit([False]))
+    entries = linked_entries(events).withColumn("_ends", F.explode(twice_if_last))
+    return entries.select(
+        "issue_id",
+        "event_ts",
+        F.when(ends, F.col("event_name")).otherwise(F.col("previous_event_name")).alias("from_state"),
+        F.when(~ends, F.col("event_name")).alias("to_state"),
+        F.when(~ends, elapsed_days("previous_event_ts", "event_ts")).alias("days"),
     )
-    steps = F.when(F.col("following").isNull(), F.array(arriving, ending)).otherwise(F.array(arriving))
-    return entries.select("issue_id", "event_ts", F.inline(steps))
+
+
+def with_named_ends(steps: DataFrame) -> DataFrame:
+    """Steps in which the start and the end of a trace appear as states."""
+    return steps.fillna({"from_state": START, "to_state": END})
 
 
 def transition_graph(steps: DataFrame) -> DataFrame:
     """The directly-follows graph: one row per pair of states, with frequency and mean delay."""
-    edges = steps.groupBy("from_state", "to_state").agg(
-        F.count("*").alias("step_count"), F.count_distinct("issue_id").alias("issues"), F.avg("days").alias("mean_days")
+    edges = (
+        with_named_ends(steps)
+        .groupBy("from_state", "to_state")
+        .agg(
+            F.count("*").alias("step_count"),
+            F.count_distinct("issue_id").alias("issues"),
+            F.avg("days").alias("mean_days"),
+        )
     )
     share = F.col("step_count") / F.sum("step_count").over(Window.partitionBy("from_state"))
     return edges.select("from_state", "to_state", "step_count", "issues", share.alias("step_share"), "mean_days")
@@ -46,17 +60,19 @@ def shared_variants(entries: DataFrame) -> DataFrame:
     Equal paths have equal lengths, and a length is a plain sum. Only the traces whose length occurs
     twice are spelled out, so a runaway trace is never gathered and no trace is cut short.
     """
-    is_change = ~F.col("previous.event_name").eqNullSafe(F.col("event_name"))
-    entries = stage(entries.select("issue_id", "event_ts", F.when(is_change, F.col("event_name")).alias("state")))
-    lengths = entries.groupBy("issue_id").agg(F.sum(F.octet_length("state") + len(SEPARATOR)).alias("length"))
+    is_change = ~F.col("previous_event_name").eqNullSafe(F.col("event_name"))
+    state = F.when(is_change, F.col("event_name"))
+    changes = stage(entries.where(is_change | F.col("is_last")).select("issue_id", "event_ts", state.alias("state")))
+    lengths = changes.groupBy("issue_id").agg(F.sum(F.octet_length("state") + len(SEPARATOR)).alias("length"))
     by_length = stage(lengths.groupBy("length").agg(F.count("*").alias("issues"), F.max("issue_id").alias("issue_id")))
     alone = by_length.where(F.col("issues") == 1).select("issue_id")
 
     states = F.sort_array(F.collect_list(F.when(F.col("state").isNotNull(), F.struct("event_ts", "state"))))["state"]
+    duration = elapsed_days(F.min("event_ts"), F.max("event_ts"))
     variants = (
-        lookup(entries, alone, "issue_id", "left_anti")
+        lookup(changes, alone, "issue_id", "left_anti")
         .groupBy("issue_id")
-        .agg(F.array_join(states, SEPARATOR).alias("variant"), elapsed_days(F.min("event_ts"), F.max("event_ts")).alias("days"))
+        .agg(F.array_join(states, SEPARATOR).alias("variant"), duration.alias("days"))
         .groupBy("variant")
         .agg(F.count("*").alias("issues"), F.avg("days").alias("mean_days"))
         .where(F.col("issues") > 1)
@@ -69,7 +85,7 @@ def shared_variants(entries: DataFrame) -> DataFrame:
 
 def state_transition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The process map: which state directly follows which, how often and after how long."""
-    return transition_graph(trace_steps(linked_entries(read_table(spark, data_dir, "src_events"))))
+    return transition_graph(trace_steps(read_table(spark, data_dir, "src_events")))
 
 
 def process_variants(spark: SparkSession, data_dir: str) -> DataFrame:

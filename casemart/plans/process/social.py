@@ -20,16 +20,15 @@ def handovers(events: DataFrame) -> DataFrame:
     touches = events.select(
         "issue_id", parse_instant("event_timestamp").alias("event_ts"), F.col("triggered_by_user_id").alias("user_id")
     )
-    in_order = Sequences.of(touches, ["issue_id"], ["event_ts", "user_id"], distinct=True)
     return (
-        in_order.link(F.struct("event_ts", "user_id"))
+        Sequences.of(touches, ["issue_id"], ["event_ts", "user_id"])
         .rows()
-        .where(F.col("previous.user_id") != F.col("user_id"))
+        .where(F.col("previous_user_id") != F.col("user_id"))
         .select(
             "issue_id",
-            F.col("previous.user_id").alias("from_user_id"),
+            F.col("previous_user_id").alias("from_user_id"),
             F.col("user_id").alias("to_user_id"),
-            elapsed_days("previous.event_ts", "event_ts").alias("days"),
+            elapsed_days("previous_event_ts", "event_ts").alias("days"),
         )
     )
 

@@ -27,17 +27,17 @@ LOOK_BACK_DAYS = 180
 def traces(events: DataFrame) -> Sequences:
     """The trace of every issue, with the columns `issue_id`, `event_ts` and `event_name`."""
     entries = events.select("issue_id", parse_instant("event_timestamp").alias("event_ts"), "event_name")
-    return Sequences.of(entries, ["issue_id"], ["event_ts", "event_name"], distinct=True)
+    return Sequences.of(entries, ["issue_id"], ["event_ts", "event_name"])
 
 
 def linked_entries(events: DataFrame) -> DataFrame:
-    """All trace entries, each with the `previous` and the `following` entry of its issue."""
-    return traces(events).link(F.struct("event_ts", "event_name")).rows()
+    """All trace entries, with `is_first`, `is_last`, `previous_event_ts` and `previous_event_name`."""
+    return traces(events).rows()
 
 
 def state_periods(events: DataFrame) -> DataFrame:
     """One row per issue and stretch of entries with the same name; the last one is still running."""
-    periods = traces(events).runs(F.col("event_name")).link(F.col("event_ts")).rows()
+    periods = traces(events).runs("event_name").link("event_ts").rows()
     return periods.select(
         "issue_id",
         F.col("position").alias("period_no"),
@@ -53,7 +53,12 @@ def states_as_of(described: DataFrame, events: DataFrame, day: Column) -> DataFr
     known = timed_events(events).where(utc_date("event_ts") <= day)
     state = status_or_default("last_event_name")
     then = with_log_summary(described.where(F.col("created_date") <= day), known).withColumns(
-        {"as_of_date": day, "state_name": state, "is_open": state != CLOSED, "resolution_date": utc_date("resolution_ts")}
+        {
+            "as_of_date": day,
+            "state_name": state,
+            "is_open": state != CLOSED,
+            "resolution_date": utc_date("resolution_ts"),
+        }
     )
     return with_age(then, F.col("as_of_date")).select(
         "issue_id", "as_of_date", "state_name", "resolution_date", "issue_age_days", "age_bucket"
@@ -66,7 +71,7 @@ def cumulative_flow(events: DataFrame) -> DataFrame:
     Each entry adds one to its own state and takes one off the state before it, so whatever an
     issue passes through within a day cancels out.
     """
-    moves = F.stack(F.lit(2), "event_name", F.lit(1), "previous.event_name", F.lit(-1)).alias("state_name", "change")
+    moves = F.stack(F.lit(2), "event_name", F.lit(1), "previous_event_name", F.lit(-1)).alias("state_name", "change")
     daily = materialize(
         linked_entries(events)
         .select(utc_date("event_ts").alias("day"), moves)
