@@ -2,31 +2,54 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.timetext import matches
 from casemart.operators.joins import lookup
-from casemart.plans.models.features import FEATURE_COUNT, category_terms, is_held_out, text_terms, with_features
+from casemart.operators.rows import union_all
+from casemart.plans.models.features import category_terms, is_held_out, text_terms, with_features
 from casemart.plans.star.issues import is_resolved, resolved_issues
 from casemart.sources.storage import stage
 from casemart.sources.tables import read_bronze
 
+# A label's effect is pulled towards zero as if this many average issues had the label too.
+PRIOR_ROWS = 30
 
-def _label_terms(departments: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Per issue, terms for its departments and attributes; a number counts by its order of magnitude.
+_EFFECTS = ("department_effect", "attribute_effect")
 
-    They are hashed before they are gathered, so no issue can collect more than `FEATURE_COUNT`.
-    """
+
+def _labels(departments: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The distinct departments and attribute values of each issue; a number counts by its magnitude."""
     value = F.col("attribute_value")
     magnitude = F.length(F.substring_index(value, ".", 1)).cast("string")
     coarse_value = F.when(matches(value, r"-?\d+(?:\.\d+)?"), magnitude).otherwise(value)
-    hashes = departments.select("issue_id", F.hash("department_name").alias("hash")).union(
-        attributes.select("issue_id", F.hash("attribute_key", coarse_value))
+    parts = [
+        departments.select("issue_id", F.lit(True), F.xxhash64("department_name")),
+        attributes.select("issue_id", F.lit(False), F.xxhash64("attribute_key", coarse_value)),
+    ]
+    return union_all(part.toDF("issue_id", "is_department", "label_id") for part in parts).distinct()
+
+
+def _label_effects(labels: DataFrame, training: DataFrame, mean: float) -> DataFrame:
+    """Per issue, by how much the outcomes of issues with the same labels exceed the mean.
+
+    Two numbers stand for any number of labels, so an id with very many rows and very many labels
+    costs their sum and not their product.
+    """
+    totals = training.groupBy("issue_id").agg(F.count("*").alias("rows"), F.sum(F.col("label") - mean).alias("excess"))
+    effect = F.sum("excess") / (F.sum("rows") + PRIOR_ROWS)
+    effects = lookup(labels, totals, "issue_id", "inner").groupBy("label_id").agg(effect.alias("effect"))
+    return (
+        lookup(labels, effects, "label_id", "inner")
+        .groupBy("issue_id")
+        .agg(
+            F.avg(F.when(F.col("is_department"), F.col("effect"))).alias("department_effect"),
+            F.sum(F.when(~F.col("is_department"), F.col("effect"))).alias("attribute_effect"),
+        )
     )
-    terms = F.collect_set(F.pmod("hash", F.lit(FEATURE_COUNT))).cast("array<string>")
-    return hashes.groupBy("issue_id").agg(terms.alias("label_terms"))
 
 
 def estimate_days_to_resolve(
@@ -38,26 +61,27 @@ def estimate_days_to_resolve(
     with the square root of the training rows, like the noise that it is there to keep out.
     """
     terms = F.concat(
-        text_terms("title", "details"),
-        category_terms("issue_type", "impacts_customer", "is_external_issue"),
-        F.coalesce("label_terms", F.array()),
+        text_terms("title", "details"), category_terms("issue_type", "impacts_customer", "is_external_issue")
     )
-    rows = stage(
-        with_features(lookup(resolved, _label_terms(departments, attributes), "issue_id"), terms).select(
-            "issue_id",
-            is_held_out("created_date").alias("is_held_out"),
-            F.when(is_resolved(), F.col("days_to_resolve")).alias("actual_days"),
-            "features",
-        )
+    rows = with_features(resolved, terms).select(
+        "issue_id",
+        is_held_out("created_date").alias("is_held_out"),
+        F.when(is_resolved(), F.col("days_to_resolve")).alias("actual_days"),
+        "features",
     )
-    training = rows.where(~F.col("is_held_out") & F.col("actual_days").isNotNull())
-    training = training.select("features", F.log1p("actual_days").alias("label"))
-    count, spread, longest = training.agg(F.count("*"), F.stddev_pop("label"), F.max("label")).first()
+    rows = stage(rows).withColumn("label", F.log1p("actual_days"))
+    is_training = ~F.col("is_held_out") & F.col("actual_days").isNotNull()
+    outcomes = rows.where(is_training).agg(F.count("*"), F.avg("label"), F.stddev_pop("label"), F.max("label"))
+    count, mean, spread, longest = outcomes.first()
     if spread:
-        lasso = LinearRegression(regParam=penalty * spread / count**0.5, elasticNetParam=1.0, maxIter=iterations, tol=1e-4)
-        rows = lasso.fit(training).transform(rows)
+        effects = stage(_label_effects(_labels(departments, attributes), rows.where(is_training), mean))
+        assembler = VectorAssembler(inputCols=["features", *_EFFECTS], outputCol="inputs")
+        rows = assembler.transform(lookup(rows, effects, "issue_id").fillna(0.0, _EFFECTS))
+        strength = penalty * spread / count**0.5
+        lasso = LinearRegression(featuresCol="inputs", regParam=strength, elasticNetParam=1.0)
+        rows = lasso.setMaxIter(iterations).setTol(1e-4).fit(rows.where(is_training)).transform(rows)
     else:
-        rows = rows.withColumn("prediction", F.lit(longest or 0.0))
+        rows = rows.withColumn("prediction", F.lit(mean or 0.0))
     plausible = F.greatest(F.least("prediction", F.lit(longest)), F.lit(0.0))
     return rows.select("issue_id", "is_held_out", "actual_days", F.expm1(plausible).alias("predicted_days"))
 

@@ -21,19 +21,19 @@ def score_customer_impact(issues: DataFrame, prior_strength: float = 10.0, itera
     terms = F.concat(text_terms("title", "details"), category_terms("issue_type", "is_external_issue"))
     rows = with_features(issues, terms).withColumn("is_held_out", is_held_out(parse_date("created_at")))
     rows = stage(rows.select("issue_id", "is_held_out", "impacts_customer", "features"))
-    training = rows.where(~F.col("is_held_out")).select("features", F.col("impacts_customer").cast("double").alias("label"))
-    training = training.where(F.col("label").isNotNull())
+    flag = F.col("impacts_customer")
+    training = rows.where(~F.col("is_held_out") & flag.isNotNull()).withColumn("label", flag.cast("double"))
     count, rate = training.agg(F.count("*"), F.avg("label")).first()
     if not count or rate in (0.0, 1.0):
         return rows.drop("features").withColumn("impact_probability", F.lit(rate if count else 0.5))
-    regression = LogisticRegression(regParam=prior_strength / count, standardization=False, maxIter=iterations, tol=1e-4)
+    strength = prior_strength / count
+    regression = LogisticRegression(regParam=strength, standardization=False, maxIter=iterations, tol=1e-4)
     # The stored model has no training summary, which holds the session and cannot be sent to tasks.
     model_dir = work_folder(issues.sparkSession, "impact-model")
     regression.fit(training).save(model_dir)
     scored = LogisticRegressionModel.load(model_dir).transform(rows)
-    return scored.select(
-        "issue_id", "is_held_out", "impacts_customer", vector_to_array(F.col("probability"))[1].alias("impact_probability")
-    )
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select("issue_id", "is_held_out", "impacts_customer", probability.alias("impact_probability"))
 
 
 def predict_customer_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,16 +26,18 @@ def route_issues(issues: DataFrame, departments: DataFrame, smoothing: float = 0
     """
     names = stage(department_names(departments))
     rows = issues.select("issue_id", "title", "details", is_held_out(parse_date("created_at")).alias("is_held_out"))
-    examples = lookup(rows.where(~F.col("is_held_out")), names, "issue_id", "inner")
-    classes = dense_key(examples.select("department_name").distinct(), ["department_name"], "number")
-    classes = classes.select("department_name", (F.col("number") - 1).cast("double").alias("label"))
+    is_training = ~F.col("is_held_out")
+    taught = lookup(names, rows.where(is_training).select("issue_id").distinct(), "issue_id", "left_semi")
+    classes = dense_key(taught.select("department_name").distinct(), ["department_name"], "number")
+    classes = stage(classes.select("department_name", (F.col("number") - 1).cast("double").alias("label")))
     class_count = classes.count()
     if class_count:
         size = max(1, min(FEATURE_COUNT, MODEL_WEIGHTS // class_count))
-        terms = text_terms("title", "details")
-        training = lookup(with_features(examples, terms, size), classes, "department_name", "inner")
-        model = NaiveBayes(smoothing=smoothing, rawPredictionCol="", probabilityCol="").fit(training)
-        rows = model.transform(with_features(rows, terms, size))
+        # Staged, so that a text is split into words once and not once per department.
+        rows = stage(with_features(rows, text_terms("title", "details"), size).drop("title", "details"))
+        labels = lookup(names, classes, "department_name", "inner").drop("department_name")
+        bayes = NaiveBayes(smoothing=smoothing, rawPredictionCol="", probabilityCol="")
+        rows = bayes.fit(lookup(rows.where(is_training), labels, "issue_id", "inner")).transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(None).cast("double"))
     suggested = lookup(rows, classes.toDF("suggested_department", "prediction"), "prediction")

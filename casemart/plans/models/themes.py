@@ -92,7 +92,8 @@ def cluster_themes(
         model = k_means.fit(vectors.where(has_terms))
         labels += [_label(centre, list(weights)) for centre in model.clusterCenters()]
         themed = model.transform(vectors.where(has_terms)).select("issue_id", "is_open", F.col("prediction") + 1)
-        members = stage(vectors.where(~has_terms).select("issue_id", "is_open", F.lit(0).alias("theme_id")).union(themed))
+        unthemed = vectors.where(~has_terms).select("issue_id", "is_open", F.lit(0).alias("theme_id"))
+        members = stage(unthemed.union(themed))
     sizes = members.groupBy("theme_id").agg(
         F.lit(labels)[F.col("theme_id")].alias("theme_label"),
         F.count("*").alias("theme_issues"),
