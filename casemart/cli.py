@@ -31,6 +31,7 @@ from casemart.streaming.file_arrival import run_file_arrival
 from casemart.streaming.intake_monitor import INTAKE_LIMIT, run_intake_monitor
 from casemart.streaming.owner_workload import run_owner_workload
 from casemart.streaming.risk_alerts import run_risk_alerts
+from casemart.views import register_views
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> dict[str, int] | None:
@@ -41,9 +42,23 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | N
     return {name: write_table(result, output_dir, name)}
 
 
+def run_sql(spark: SparkSession, statement: str, bronze_dir: str, mart_dir: str | None = None) -> None:
+    """Run a Spark SQL statement over the bronze tables and exported marts, and show its first rows."""
+    register_views(spark, bronze_dir, mart_dir)
+    spark.sql(statement).show(truncate=False)
+
+
+def run_preview(spark: SparkSession, bronze_dir: str, mart_dir: str | None = None, rows: int = 3) -> None:
+    """Show the first rows of every bronze table and exported mart."""
+    for name in register_views(spark, bronze_dir, mart_dir):
+        print(name)
+        spark.table(name).show(rows)
+
+
 def _add_mart_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("--single-file", action="store_true", help="write each mart as one CSV file")
+    add("--report-names", action="store_true", help="name marts and columns as report models do: fct_Issues, IssueKey")
     add("--snapshot", type=date.fromisoformat, help="measure ages on this day, not the latest creation date")
     add("--unknown-as-null", dest="unknown_as_zero", action="store_false", help="leave unknown durations null")
     add("--status-from-events", action="store_true", help="take a missing status from the last event")
@@ -95,6 +110,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")
     query.add_argument("data_dir")
     query.add_argument("output_dir", nargs="?")
+    job("sql", run_sql, "statement", "bronze_dir").add_argument("mart_dir", nargs="?")
+    preview = job("preview", run_preview, "bronze_dir")
+    preview.add_argument("mart_dir", nargs="?")
+    preview.add_argument("--rows", type=int, default=3, help="rows to show per table")
     job("list", describe_queries)
     return parser
 

@@ -33,19 +33,18 @@ def parse_instant(text: Column | str, *, epoch_seconds: bool = False) -> Column:
     time with `Z`, an offset or no zone (UTC). Ten digits count as epoch seconds only on request.
     """
     text = _column(text)
-
-    def completed(ending: str) -> Column:
-        return F.concat(text, F.lit(ending)).try_cast("timestamp")
-
-    instant = (
-        F.when(matches(text, r"\d{13}"), F.timestamp_millis(text.try_cast("bigint")))
+    length, number = F.octet_length(text), text.try_cast("bigint")
+    midnight = F.timestamp_seconds(F.unix_date(text.try_cast("date")).cast("bigint") * SECONDS_PER_DAY)
+    ten_characters = F.when(matches(text, _DATE), midnight)
+    if epoch_seconds:
+        ten_characters = ten_characters.when(matches(text, r"\d+"), F.timestamp_seconds(number))
+    # The length picks the pattern, so that most texts meet a single regular expression.
+    return (
+        F.when(length == 13, F.when(matches(text, r"\d+"), F.timestamp_millis(number)))
+        .when(length == 10, ten_characters)
         .when(matches(text, f"{_DATE_TIME}(?:Z|{_OFFSET})"), text.try_cast("timestamp"))
-        .when(matches(text, _DATE), completed("T00:00:00Z"))
-        .when(matches(text, _DATE_TIME), completed("Z"))
+        .when(matches(text, _DATE_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
     )
-    if epoch_seconds:
-        return instant.when(matches(text, r"\d{10}"), F.timestamp_seconds(text.try_cast("bigint")))
-    return instant
 
 
 def parse_date(text: Column | str, *, epoch_seconds: bool = False) -> Column:

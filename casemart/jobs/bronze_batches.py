@@ -67,7 +67,8 @@ class BatchedBronze:
             name: partial(table.upsert, bronze_table(documents, name, DELIVERY_KEY), clear=winners)
             for name, table in self.tables.items()
         }
-        written = run_together({**writes, QUARANTINE_TABLE: partial(self.quarantined.upsert, malformed_files_of(parsed))})
+        writes[QUARANTINE_TABLE] = partial(self.quarantined.upsert, malformed_files_of(parsed))
+        written = run_together(writes)
         journal.alert(QUARANTINE_TABLE, written[QUARANTINE_TABLE])
         return {ACCEPTED_TABLE: self.accepted.upsert(arrived), QUARANTINE_TABLE: written[QUARANTINE_TABLE]}
 

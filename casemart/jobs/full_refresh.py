@@ -18,6 +18,7 @@ def run_full_refresh(
     output_dir: str,
     *,
     single_file: bool = False,
+    report_names: bool = False,
     with_dashboard: bool = False,
     options: FactOptions = STANDARD,
 ) -> dict[str, int]:
@@ -27,11 +28,14 @@ def run_full_refresh(
     stage replaces its tables whole, so a stopped run is mended by simply starting it again.
     Returns the rows of each table.
     """
-    journal, bronze_dir = Journal(spark, output_dir), f"{output_dir}/bronze"
+    journal = Journal(spark, output_dir)
+    bronze_dir, mart_dir = f"{output_dir}/bronze", f"{output_dir}/marts"
     with journal.stage("unpack"):
         written = run_unpack(spark, input_dir, bronze_dir)
     with journal.stage("marts"):
-        written |= run_marts(spark, bronze_dir, f"{output_dir}/marts", single_file=single_file, options=options)
+        written |= run_marts(
+            spark, bronze_dir, mart_dir, single_file=single_file, report_names=report_names, options=options
+        )
     if with_dashboard:
         with journal.stage("dashboard"):
             written |= run_dashboard_refresh(spark, bronze_dir, f"{output_dir}/dashboard")

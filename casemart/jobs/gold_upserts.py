@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.kpis import or_unknown
-from casemart.operators.expectations import collapse_copies
+from casemart.operators.expectations import contested_rows
 from casemart.operators.joins import lookup
 from casemart.operators.keys import dense_key, extend_keys
 from casemart.operators.rows import latest, newer_than, union_all
@@ -34,16 +34,19 @@ from casemart.session import run_together
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.landing import read_deliveries
 from casemart.sources.schemas import BRONZE_SCHEMAS
-from casemart.sources.storage import stage, work_folder
+from casemart.sources.storage import materialize, work_folder
 from casemart.sources.tables import Bronze, read_bronze, read_table
 
 _ISSUE = ["issue_id"]
+_USER = ["source_user_id"]
 _LINK = ["issue_id", "user_id", "role_type"]
 _VERSION = "updated_at timestamp, version_id bigint"
 
 
-def _last_key(rows: DataFrame, name: str) -> Column:
-    return F.coalesce(rows.agg(F.max(name)).scalar(), F.lit(0))
+def _with_merge_actions(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """All rows of a table with the `merge_action` that `changes` gives to their key, if any."""
+    labelled = rows.join(changes.select(*key, "merge_action"), key, "left").fillna({"merge_action": "untouched"})
+    return labelled.select(*rows.columns, "merge_action")
 
 
 class IssueFact:
@@ -56,25 +59,22 @@ class IssueFact:
 
     def load(self, bronze: Bronze) -> None:
         """Store the starting fact. Ids whose bronze rows differ are set aside for a person to settle."""
-        issues = collapse_copies(bronze.issues.dropna(subset=_ISSUE), "issue_id")
-        self.set_aside.upsert(issues.where("is_contested"))
-        agreed = issues.where(~F.col("is_contested")).select(*VERSION_FIELDS)
-        keyed = dense_key(describe_issues(agreed), _ISSUE, "issue_key")
+        issues = bronze.issues.dropna(subset=_ISSUE)
+        self.set_aside.upsert(contested_rows(issues, "issue_id"))
+        contested = self.set_aside.read().select(_ISSUE).distinct()
+        agreed = lookup(issues.select(*VERSION_FIELDS), contested, _ISSUE, "left_anti")
+        keyed = dense_key(describe_issues(agreed).distinct(), _ISSUE, "issue_key")
         self.table.upsert(with_activity(keyed, events=bronze.events, owners=bronze.owners))
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Take each issue's latest version unless a later one is stored; gives the fact with `merge_action`."""
         versions = project_paths(feed, VERSION_FIELDS, [*VERSION_ORDER, "owners", "events"])
-        incoming = stage(latest(describe_nested_issues(versions), _ISSUE, VERSION_ORDER))
-        before = self.table.read()
-        changes = newer_than(incoming, self.table.read_keys(incoming), _ISSUE, VERSION_ORDER)
-        self.table.upsert(extend_keys(changes, before, "issue_id", "issue_key"))
-        action = F.when(F.col("issue_key") > _last_key(before, "issue_key"), "inserted").when(F.col("is_changed"), "updated")
-        return (
-            self.read()
-            .join(changes.select("issue_id", F.lit(True).alias("is_changed")), "issue_id", "left")
-            .select("issue_key", "issue_id", *SUMMARY_COLUMNS, action.otherwise("untouched").alias("merge_action"))
-        )
+        incoming = materialize(latest(describe_nested_issues(versions), _ISSUE, VERSION_ORDER))
+        changes = newer_than(incoming, self.table.read_keys(incoming), _ISSUE, VERSION_ORDER, inherit=["issue_key"])
+        action = F.when(F.col("issue_key").isNull(), "inserted").otherwise("updated")
+        changes = extend_keys(changes.withColumn("merge_action", action), _ISSUE, "issue_key", self.table.read())
+        self.table.upsert(changes)
+        return _with_merge_actions(self.read().select("issue_key", "issue_id", *SUMMARY_COLUMNS), changes, _ISSUE)
 
     def read(self) -> DataFrame:
         """The fact, with the ages of all rows measured on the snapshot date as it is now."""
@@ -89,7 +89,7 @@ class PersonDimension:
 
     def __init__(self, spark: SparkSession, gold_dir: str):
         schema = "person_key bigint, source_user_id string, person_name string, email string, known_roles string"
-        self.table = KeyedTable(spark, f"{gold_dir}/dim_person", ["source_user_id"], schema)
+        self.table = KeyedTable(spark, f"{gold_dir}/dim_person", _USER, schema)
 
     def load(self, bronze: Bronze) -> None:
         """Store the starting dimension."""
@@ -97,17 +97,21 @@ class PersonDimension:
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Add the users and roles that the feed mentions; gives the dimension with `merge_action`."""
-        mentions = stage(feed_mentions(feed).distinct())
-        before, known = self.table.read(), self.table.read_keys(mentions)
-        earlier = known.select("source_user_id", "person_name", "email", F.explode(F.split("known_roles", ",")))
-        self.table.upsert(extend_keys(stage(person_profiles(mentions.union(earlier))), before, "source_user_id", "person_key"))
-
+        incoming = materialize(person_profiles(feed_mentions(feed)))
         shown = F.struct(or_unknown("person_name"), or_unknown("email"), "known_roles")
-        action = F.when(F.col("person_key") > _last_key(before, "person_key"), "inserted").when(shown != F.col("was"), "updated")
-        after = self.read()
-        return after.join(known.select("source_user_id", shown.alias("was")), "source_user_id", "left").select(
-            *after.columns, action.otherwise("untouched").alias("merge_action")
-        )
+        stored = self.table.read_keys(incoming).select(*_USER, F.struct("*", shown.alias("shown")).alias("stored"))
+        roles = F.split(F.concat_ws(",", "known_roles", "stored.known_roles"), ",")
+        combined = {
+            "person_key": F.col("stored.person_key"),
+            "person_name": F.greatest("person_name", "stored.person_name"),
+            "email": F.greatest("email", "stored.email"),
+            "known_roles": F.array_join(F.sort_array(F.array_distinct(roles)), ","),
+        }
+        action = F.when(F.col("person_key").isNull(), "inserted").when(shown != F.col("stored.shown"), "updated")
+        changes = incoming.join(stored, _USER, "left").withColumns(combined).withColumn("merge_action", action)
+        changes = extend_keys(changes.drop("stored"), _USER, "person_key", self.table.read())
+        self.table.upsert(changes)
+        return _with_merge_actions(self.read(), changes, _USER)
 
     def read(self) -> DataFrame:
         """The dimension as reports show it."""
@@ -132,10 +136,10 @@ class PeopleBridge:
     def merge(self, feed: DataFrame) -> DataFrame:
         """Replace the links of the feed's issues; gives every old or new link with `merge_action`."""
         lists = [listed_user_ids(array).alias(array) for array in ROLE_ARRAYS.values()]
-        incoming = stage(latest_versions(feed, *lists))
+        incoming = materialize(latest_versions(feed, *lists))
         before = self.read()
         merged = self.table.read_keys(incoming).where(F.col("user_id").isNull())
-        changes = newer_than(incoming, merged, _ISSUE, VERSION_ORDER)
+        changes = materialize(newer_than(incoming, merged, _ISSUE, VERSION_ORDER))
         links = union_all(
             changes.select("issue_id", F.explode(array).alias("user_id"), F.lit(role).alias("role_type"))
             for role, array in ROLE_ARRAYS.items()
@@ -148,7 +152,8 @@ class PeopleBridge:
             .groupBy(_LINK)
             .agg(F.when(F.count("*") > 1, "confirmed").otherwise(F.max("merge_action")).alias("merge_action"))
         )
-        return compared.unionByName(lookup(before, changes, _ISSUE, "left_anti").withColumn("merge_action", F.lit("untouched")))
+        untouched = lookup(before, changes, _ISSUE, "left_anti").withColumn("merge_action", F.lit("untouched"))
+        return compared.unionByName(untouched)
 
     def read(self) -> DataFrame:
         """The links that hold now."""
@@ -171,8 +176,9 @@ class AttributeFact:
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Replace the attributes of the delivered issues, and of no others; gives the fact."""
-        documents = read_documents(deliveries, members_for("src_custom_attributes")).withColumnRenamed("Id", "issue_id")
-        incoming = stage(latest(documents.dropna(subset=_ISSUE).drop("file_path"), _ISSUE, DOCUMENT_ORDER))
+        documents = read_documents(deliveries, members_for("src_custom_attributes")).drop("file_path")
+        identified = documents.withColumnRenamed("Id", "issue_id").dropna(subset=_ISSUE)
+        incoming = materialize(latest(identified, _ISSUE, DOCUMENT_ORDER))
         merged = self.table.read_keys(incoming).where(F.col("attribute_key").isNull())
         changes = newer_than(incoming, merged, _ISSUE, DOCUMENT_ORDER)
         attributes = bronze_table(changes, "src_custom_attributes", ["delivery_id"])

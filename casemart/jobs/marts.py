@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from casemart.operators.expectations import profile_columns
 from casemart.operators.rows import union_all
 from casemart.plans.star.attributes import attribute_fact
 from casemart.plans.star.departments import department_bridge
-from casemart.plans.star.issues import STANDARD, FactOptions, issue_fact
+from casemart.plans.star.issues import STANDARD, FactOptions, issue_fact, measured_issues
 from casemart.plans.star.people import people_bridge, person_dimension
 from casemart.session import run_together
 from casemart.sources.csv_files import read_csv, write_csv
@@ -31,29 +32,55 @@ MART_SCHEMAS = {
     "fct_issue_attributes": "issue_id string, attribute_key string, attribute_value string",
 }
 
+# Report models spell names in PascalCase, except for these columns. Their bridges call the natural
+# id IssueKey; in the fact that name is taken by the surrogate key, so the id is NaturalKey there.
+_REPORT_HEADERS = {"issue_id": "IssueKey", "person_name": "Name", "issue_type": "Type"}
+_FACT_REPORT_HEADERS = {**_REPORT_HEADERS, "issue_id": "NaturalKey"}
+
 
 def build_marts(bronze: Bronze, options: FactOptions = STANDARD) -> dict[str, DataFrame]:
     """The five marts by name. The person dimension is computed once, so they share its keys."""
-    people = person_dimension(bronze)
+    keyed = run_together(
+        {"issues": partial(measured_issues, bronze, options), "people": partial(person_dimension, bronze)}
+    )
     return {
-        "dim_person": people,
-        "fct_issues": issue_fact(bronze, people, options),
-        "bridge_issue_people": people_bridge(bronze, people),
+        "dim_person": keyed["people"],
+        "fct_issues": issue_fact(keyed["issues"], keyed["people"]),
+        "bridge_issue_people": people_bridge(bronze, keyed["people"]),
         "bridge_issue_departments": department_bridge(bronze.departments),
         "fct_issue_attributes": attribute_fact(bronze.attributes),
     }
 
 
+def with_report_names(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The marts under the names that report models bind to, such as `fct_Issues` and `DaysToResolve`."""
+    renamed = {}
+    for name, rows in marts.items():
+        special = _FACT_REPORT_HEADERS if name == "fct_issues" else _REPORT_HEADERS
+        headers = [special.get(column, column.title().replace("_", "")) for column in rows.columns]
+        kind, _, subject = name.partition("_")
+        renamed[f"{kind}_{subject.title()}"] = rows.toDF(*headers)
+    return renamed
+
+
 def run_marts(
-    spark: SparkSession, bronze_dir: str, mart_dir: str, *, single_file: bool = False, options: FactOptions = STANDARD
+    spark: SparkSession,
+    bronze_dir: str,
+    mart_dir: str,
+    *,
+    single_file: bool = False,
+    report_names: bool = False,
+    options: FactOptions = STANDARD,
 ) -> dict[str, int]:
     """Rebuild the marts as one CSV folder each; returns the rows of each.
 
     A missing child table is reported by name and taken as empty. `single_file` writes one file per
-    mart, for reporting tools that cannot read a folder.
+    mart, for reporting tools that cannot read a folder; `report_names` applies `with_report_names`.
     """
     bronze = read_bronze(spark, bronze_dir, missing_bronze_tables(spark, bronze_dir))
     marts = build_marts(bronze, options)
+    if report_names:
+        marts = with_report_names(marts)
     return run_together(
         {name: partial(write_csv, rows, mart_dir, name, single_file=single_file) for name, rows in marts.items()}
     )

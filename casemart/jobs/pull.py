@@ -60,14 +60,16 @@ def run_pull(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
             "finished_at": F.current_timestamp(),
         }
         control.upsert(spark.range(1, numPartitions=1).withColumns(success))
-    return _outcome(before, pulled, issues.read()).withColumn("new_mark", _instant(mark if new_mark is None else new_mark))
+        mark = new_mark
+    return _outcome(before, pulled, issues.read()).withColumn("new_mark", _instant(mark))
 
 
 def _outcome(before: DataFrame, pulled: DataFrame, after: DataFrame) -> DataFrame:
     counts = pulled.groupBy("issue_id").agg(F.count_distinct("version_id").alias("versions_pulled"))
     held = before.select("issue_id", F.lit("updated").alias("merge_action"))
     changes = counts.join(held, "issue_id", "left").fillna({"merge_action": "inserted"})
-    state = after.select("issue_id", "version_id", "updated_at", "title", F.col("issue_status.status").alias("source_status"))
+    status = F.col("issue_status.status").alias("source_status")
+    state = after.select("issue_id", "version_id", "updated_at", "title", status)
     return state.join(changes, "issue_id", "left").fillna({"versions_pulled": 0, "merge_action": "untouched"})
 
 

@@ -13,7 +13,8 @@ from casemart.sources.tables import read_table, table_path
 
 VALIDATED_TABLE = "validated_issues"
 
-_SCHEMA = f"{BRONZE_SCHEMAS['src_issues']}, copies bigint, created_ts timestamp, failed_rules string, destination string"
+_SCHEMA = f"""
+    {BRONZE_SCHEMAS["src_issues"]}, copies bigint, created_ts timestamp, failed_rules string, destination string"""
 
 
 def run_validation(spark: SparkSession, bronze_dir: str, silver_dir: str) -> dict[str, int]:

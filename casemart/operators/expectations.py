@@ -12,6 +12,7 @@ from casemart.functions.jsontext import is_blank
 from casemart.functions.kpis import sum_or_zero
 from casemart.operators.joins import lookup
 from casemart.operators.rows import union_all
+from casemart.sources.storage import materialize, stage
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -20,13 +21,20 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    """The keys on several rows. Staged with their true size, few of them can filter a table without a shuffle."""
+    return stage(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
 
 
 def _count_copies(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return lookup(rows, keys, key, "left_semi").groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
+def _with_verdicts(distinct_rows: DataFrame, key: str) -> DataFrame:
+    distinct_rows = materialize(distinct_rows)
+    verdicts = distinct_rows.groupBy(key).agg((F.count("*") > 1).alias("is_contested"))
+    return lookup(distinct_rows, verdicts, key, "inner")
+
+
 def check_unique(rows: DataFrame, key: str) -> DataFrame:
     """The keys on more than one row, with `row_count`, `distinct_rows` and `differing_columns`.
 
@@ -56,15 +64,18 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     """
     repeated = _repeated_keys(rows, key)
     single = lookup(rows, repeated, key, "left_anti")
-    collapsed = _count_copies(rows, repeated, key)
-    verdicts = collapsed.groupBy(key).agg((F.count("*") > 1).alias("is_contested"))
     return (
         single.withColumns({"copies": F.lit(1).cast("bigint"), "is_contested": F.lit(False)})
-        .unionByName(lookup(collapsed, verdicts, key, "inner"))
+        .unionByName(_with_verdicts(_count_copies(rows, repeated, key), key))
         .select(*rows.columns, "copies", "is_contested")
     )
 
 
+def contested_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of the keys that have several different ones."""
+    return collapse_copies(rows, key).where("is_contested").select(rows.columns)
+
+
 def check_foreign_keys(parent: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
     """Look up the ids of several children in one parent; every DataFrame is a single id column.
 
@@ -102,7 +113,11 @@ def profile_columns(rows: DataFrame, *, blanks: bool = False, characters: bool =
     profiles = []
     for field in rows.schema:
         value, is_text = F.col(field.name), isinstance(field.dataType, StringType)
-        measures = {"column_name": F.lit(field.name), "row_count": F.count("*"), "null_count": F.count_if(value.isNull())}
+        measures = {
+            "column_name": F.lit(field.name),
+            "row_count": F.count("*"),
+            "null_count": F.count_if(value.isNull()),
+        }
         if blanks:
             measures["blank_count"] = F.count_if(is_blank(value)) if is_text else F.lit(0).cast("bigint")
         if characters:

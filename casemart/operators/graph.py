@@ -32,6 +32,13 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, as its `component`, the one with the lowest hash among itself and its neighbours."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns]
+    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` linked to another one a `component`, which is one of its members.
 
@@ -42,10 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stage(_simple_edges(edges))
     contractions: list[DataFrame] = []
     while not contractions or not edges.isEmpty():
-        seed = F.lit(len(contractions))
-        lower = F.least(*(F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("node")) for end in edges.columns))
-        offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), lower.alias("offer"))
-        leaders = stage(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")))
+        leaders = stage(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         edges = stage(_simple_edges(_relabel(_relabel(edges, "source", leaders), "target", leaders)))
     components = contractions.pop()
@@ -69,15 +73,17 @@ def page_rank(
     )
     totals = [F.sum(name).alias(name) for name in ("weight_in", "weight_out")]
     nodes = materialize(edges.select(F.inline(ends)).groupBy("node").agg(*totals))
-    count, size = nodes.agg(F.count("*"), F.sum(F.octet_length(F.col("node").cast("string")) + _BYTES_PER_NODE)).first()
+    node_bytes = F.octet_length(F.col("node").cast("string")) + _BYTES_PER_NODE
+    count, size = nodes.agg(F.count("*"), F.sum(node_bytes)).first()
     if not count:
         return nodes.withColumn("rank", F.lit(0.0))
 
     def join_sources(rows: DataFrame, per_node: DataFrame) -> DataFrame:
         by_source = per_node.withColumnRenamed("node", "source")
-        return rows.join(F.broadcast(by_source) if size <= broadcast_bytes else by_source, "source")
+        return lookup(rows, F.broadcast(by_source) if size <= broadcast_bytes else by_source, "source", "inner")
 
-    shares = join_sources(edges, nodes).select("source", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
+    share = F.col("weight") / F.col("weight_out")
+    shares = join_sources(edges, nodes).select("source", "target", share.alias("share"))
     # A loop without weight keeps the nodes that receive nothing in every iteration.
     loops = nodes.where(F.col("weight_in") == 0).select("node", "node", F.lit(0.0))
     shares = materialize(shares.union(loops))

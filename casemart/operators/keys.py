@@ -27,21 +27,17 @@ def dense_key(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     range_no = F.shiftright("_place", _ROW_BITS).cast("int")
     rows_per_range = dict(placed.groupBy(range_no).count().collect())
     sizes = (rows_per_range.get(number, 0) for number in range(max(rows_per_range, default=0)))
+    # One number per range. As JSON they reach the JVM in one call, where `lit` would need one each.
     first_keys = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=1)))), "array<bigint>")
     key = first_keys[range_no] + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.select(key.alias(name), *rows.columns)
 
 
-def extend_keys(rows: DataFrame, registry: DataFrame, natural_key: str, name: str) -> DataFrame:
-    """Key rows that are unique in `natural_key` without moving any key in `registry`.
+def extend_keys(rows: DataFrame, order: Sequence[str], name: str, registry: DataFrame) -> DataFrame:
+    """Fill in the key column `name` where it is null, leaving the keys that rows already have.
 
-    Known rows get their registered key; new ones continue after the greatest, in natural order.
+    The new keys continue, in the given order, after the greatest one in `registry`.
     """
-    wanted = rows.select(natural_key)
-    # The semi join lets a small batch filter a large registry without shuffling it.
-    registered = registry.select(natural_key, name).join(wanted, natural_key, "left_semi")
-    looked_up = wanted.join(registered, natural_key, "left")
+    numbered = dense_key(rows, [F.col(name).asc_nulls_first(), *order], "_number")
     greatest = F.coalesce(registry.agg(F.max(name)).scalar(), F.lit(0))
-    numbered = dense_key(looked_up, [F.col(name).asc_nulls_first(), natural_key], "_number")
-    keys = numbered.select(natural_key, F.coalesce(name, greatest + F.col("_number")).alias(name))
-    return rows.join(keys, natural_key).select(name, *rows.columns)
+    return numbered.withColumn(name, F.coalesce(name, greatest + F.col("_number"))).drop("_number")

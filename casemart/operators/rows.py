@@ -34,11 +34,16 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return winners.select(*key, "_row.*").select(rows.columns)
 
 
-def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet or is stored with a lower `order`. One row per key in both."""
-    held = stored.select(*key, F.struct(*order).alias("_held"))
+def newer_than(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], inherit: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose key is not stored yet or is stored with a lower `order`. One row per key in both.
+
+    They take the columns named in `inherit` from the stored row that they replace.
+    """
+    held = stored.select(*key, *inherit, F.struct(*order).alias("_held"))
     is_newer = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
-    return rows.join(held, list(key), "left").where(is_newer).select(rows.columns)
+    return rows.join(held, list(key), "left").where(is_newer).select(*rows.columns, *inherit)
 
 
 def top_per_group(

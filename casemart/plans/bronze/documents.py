@@ -72,8 +72,9 @@ def parse_documents(deliveries: DataFrame, members: Collection[str] = DOCUMENT_M
     if ATTRIBUTE_BAG in members:
         files = _with_numbers_as_written(files)
     files = files.withColumn("body", F.when(F.col("defect").isNotNull(), F.col("body")))
-    rows = files.select(*DELIVERY_COLUMNS, "defect", "body", F.posexplode_outer("documents").alias("position", "document"))
-    return rows.select(*DELIVERY_COLUMNS, "defect", "body", "position", "document.*")
+    of_file = [*DELIVERY_COLUMNS, "defect", "body"]
+    rows = files.select(*of_file, F.posexplode_outer("documents").alias("position", "document"))
+    return rows.select(*of_file, "position", "document.*")
 
 
 def documents_of(parsed: DataFrame) -> DataFrame:

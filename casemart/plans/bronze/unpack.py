@@ -41,7 +41,12 @@ CHILD_TABLES = {
     "src_tags": ChildSpec("tags", {"tag_value": ELEMENT}),
     "src_attachments": ChildSpec(
         "attachments",
-        {"attachment_id": "attachment_id", "file_name": "file_name", "file_size": "size_bytes", "file_source": "source"},
+        {
+            "attachment_id": "attachment_id",
+            "file_name": "file_name",
+            "file_size": "size_bytes",
+            "file_source": "source",
+        },
     ),
     "src_events": ChildSpec(
         "events",
@@ -88,7 +93,9 @@ def unpack_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed owner and contributor, told apart by `role_type`, from a single parse."""
     documents = read_documents(read_table(spark, data_dir, "issue_files"), ["Id", *ROLE_ARRAYS.values()])
-    lists = [F.struct(F.lit(role).alias("role_type"), F.col(array).alias("people")) for role, array in ROLE_ARRAYS.items()]
+    lists = [
+        F.struct(F.lit(role).alias("role_type"), F.col(array).alias("people")) for role, array in ROLE_ARRAYS.items()
+    ]
     by_role = documents.select(F.col("Id").alias("issue_id"), F.inline(F.array(*lists)))
     return unnest_children(by_role, ["issue_id", "role_type"], ChildSpec("people", PERSON_FIELDS))
 

@@ -27,7 +27,8 @@ def _stays(resolved: DataFrame) -> DataFrame:
 
 
 def _change(day: Column, amount: int, **labels: Column) -> Column:
-    return F.struct(day.alias("day"), F.lit(amount).alias("change"), *(value.alias(name) for name, value in labels.items()))
+    fields = {"day": day, "change": F.lit(amount), **labels}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def daily_backlog(resolved: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ def person_workload(aged: DataFrame, listed: DataFrame, people: DataFrame) -> Da
             sum_or_zero(F.when(F.col("is_open"), 1 / F.col("team_size"))).alias("shared_load"),
         )
     )
-    return loads.join(people, "source_user_id").select("person_key", "source_user_id", "person_name", *loads.columns[1:])
+    person = ["person_key", "source_user_id", "person_name"]
+    figures = ["issues", "open_issues", "critical_issues", "shared_load"]
+    return loads.join(people, "source_user_id").select(*person, "role_type", *figures)
 
 
 def workload_balance(described: DataFrame, owners: DataFrame, departments: DataFrame) -> DataFrame:
@@ -71,9 +73,12 @@ def monthly_activity(events: DataFrame, precision: int = SKETCH_PRECISION) -> Da
     def sketch(name: str) -> Column:
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision)
 
-    dated = where_present(events.withColumn("month_start", F.trunc(parse_date("event_timestamp"), "month")), "month_start")
+    month = F.trunc(parse_date("event_timestamp"), "month")
+    dated = where_present(events.withColumn("month_start", month), "month_start")
     sketches = dated.groupBy("month_start", or_unknown("carrier")).agg(
-        F.count("*").alias("event_rows"), sketch("triggered_by_user_id").alias("people"), sketch("issue_id").alias("issues")
+        F.count("*").alias("event_rows"),
+        sketch("triggered_by_user_id").alias("people"),
+        sketch("issue_id").alias("issues"),
     )
     return (
         sketches.withColumn("is_total", F.explode(F.lit([False, True])))

@@ -20,7 +20,11 @@ ESCALATIONS_PER_DEPARTMENT = 20
 def risk_summary(owned: DataFrame) -> DataFrame:
     """Open issues by type, status and age bucket with all subtotals; the rows need `is_orphaned`."""
     levels = ["issue_type", "current_status", "age_bucket"]
-    flags = {"orphaned": "is_orphaned", "customer_impacting": "impacts_customer", "external_issues": "is_external_issue"}
+    flags = {
+        "orphaned": "is_orphaned",
+        "customer_impacting": "impacts_customer",
+        "external_issues": "is_external_issue",
+    }
     # Rolling up the finest groups, not the issues, saves copying every issue once per level.
     finest = (
         owned.where("is_open")
@@ -49,7 +53,8 @@ def escalation_list(
     """The `count` oldest open issues of each department. Owners are gathered for these alone."""
     ages = aged.where("is_open").groupBy("issue_id").agg(F.max("issue_age_days").alias("issue_age_days"))
     oldest_first = [F.desc("issue_age_days"), "issue_id"]
-    oldest = stage(top_per_group(by_department(ages, departments), ["department_name"], oldest_first, count, "age_rank"))
+    candidates = by_department(ages, departments)
+    oldest = stage(top_per_group(candidates, ["department_name"], oldest_first, count, "age_rank"))
     owner_lists = (
         lookup(owners, oldest.select("issue_id"), "issue_id", "left_semi")
         .groupBy("issue_id")

@@ -57,8 +57,9 @@ def department_scorecard(resolved: DataFrame, departments: DataFrame) -> DataFra
 
 def rolling_mttr(resolved: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """For every day, the issues resolved on it, and their number and MTTR over the last `days` days."""
+    resolved_on = F.when(is_resolved(), F.col("resolution_date"))
     daily = (
-        where_present(resolved.withColumn("calendar_date", F.when(is_resolved(), F.col("resolution_date"))), "calendar_date")
+        where_present(resolved.withColumn("calendar_date", resolved_on), "calendar_date")
         .groupBy("calendar_date")
         .agg(F.count("*").alias("resolved"), F.sum("days_to_resolve").alias("days"))
     )
@@ -101,12 +102,13 @@ def duration_percentiles(resolved: DataFrame, departments: DataFrame, accuracy:
         F.when(is_resolved(), F.col("days_to_resolve")).alias("days_to_resolve"),
     )
     estimates = F.percentile_approx("days", list(PERCENTILES.values()), accuracy)
+    percentiles = [estimates[index].alias(name) for index, name in enumerate(PERCENTILES)]
     return (
         by_department(known, departments)
         .unpivot("department_name", ["days_to_identify", "days_to_resolve"], "measure_name", "days")
         .where(F.col("days").isNotNull())
         .groupBy("department_name", "measure_name")
-        .agg(F.count("*").alias("value_count"), *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)))
+        .agg(F.count("*").alias("value_count"), *percentiles)
     )
 
 

@@ -17,9 +17,10 @@ def profile_attributes(attributes: DataFrame) -> DataFrame:
 
     Only fixed-size sketches are shuffled, so a key of free text costs no more than a flag.
     """
+    values = F.hll_sketch_agg(F.xxhash64("attribute_value"), SKETCH_PRECISION)
     profile = attributes.groupBy("attribute_key").agg(
         F.count("*").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("attribute_value"), SKETCH_PRECISION)).alias("distinct_values"),
+        F.hll_sketch_estimate(values).alias("distinct_values"),
         F.get(F.expr(f"approx_top_k(attribute_value, 1, {TRACKED_VALUES})"), 0).alias("top"),
         F.min("attribute_value").alias("any_value"),
     )

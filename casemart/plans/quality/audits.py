@@ -41,9 +41,10 @@ def clamping_report(resolved: DataFrame, snapshot: Column) -> DataFrame:
 
 def entry_lag_report(resolved: DataFrame) -> DataFrame:
     """Per month of entry, the days between an issue's identification and its entry."""
-    lags = resolved.groupBy(
-        F.trunc("created_date", "month").alias("month_start"), F.datediff("created_date", "identified_date").alias("lag")
-    ).agg(F.count("*").alias("frequency"), F.count_if(F.col("created_date") > F.col("resolution_date")).alias("late"))
+    month = F.trunc("created_date", "month").alias("month_start")
+    lags = resolved.groupBy(month, F.datediff("created_date", "identified_date").alias("lag")).agg(
+        F.count("*").alias("frequency"), F.count_if(F.col("created_date") > F.col("resolution_date")).alias("late")
+    )
     lags = materialize(lags).where(F.col("month_start").isNotNull())
     months = lags.groupBy("month_start").agg(
         F.sum("frequency").alias("issues"),
@@ -51,9 +52,9 @@ def entry_lag_report(resolved: DataFrame) -> DataFrame:
         weighted_mean("lag").alias("mean_lag_days"),
         F.sum("late").alias("entered_after_resolution"),
     )
-    percentiles = exact_percentiles(lags, ["month_start"], "lag", {"median_lag_days": 50, "p90_lag_days": 90})
-    return months.join(percentiles, "month_start", "left").select(
-        "month_start", "issues", "lag_rows", "mean_lag_days", "median_lag_days", "p90_lag_days", "entered_after_resolution"
+    percents = {"median_lag_days": 50, "p90_lag_days": 90}
+    return months.join(exact_percentiles(lags, ["month_start"], "lag", percents), "month_start", "left").select(
+        "month_start", "issues", "lag_rows", "mean_lag_days", *percents, "entered_after_resolution"
     )
 
 

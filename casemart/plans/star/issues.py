@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from casemart.operators.keys import dense_key
 from casemart.operators.rows import union_all
 from casemart.plans.star.people import person_keys
 from casemart.plans.star.status import timed_events, with_log_summary
+from casemart.session import run_together
 from casemart.sources.tables import Bronze, read_bronze
 
 FACT_COLUMNS = (
@@ -128,7 +130,8 @@ def with_activity(
     children, measures = [], []
     if events is not None:
         closing_day = parse_date("event_timestamp", epoch_seconds=options.epoch_seconds)
-        children.append(events.where(F.col("event_name") == kpis.CLOSED).select("issue_id", closing_day.alias("closed")))
+        closings = events.where(F.col("event_name") == kpis.CLOSED)
+        children.append(closings.select("issue_id", closing_day.alias("closed")))
         measures.append(F.max("closed").alias("resolution_date"))
     if owners is not None:
         counted = owners.select("issue_id", "user_id").dropna().distinct() if options.distinct_owners else owners
@@ -181,24 +184,31 @@ def is_resolved() -> Column:
     return ~F.col("is_open") & F.col("identified_date").isNotNull() & F.col("resolution_date").isNotNull()
 
 
-def issue_fact(bronze: Bronze, people: DataFrame, options: FactOptions = STANDARD) -> DataFrame:
-    """One row per bronze issue row, with `FACT_COLUMNS`; `people` supplies the modifier's key."""
+def measured_issues(bronze: Bronze, options: FactOptions = STANDARD) -> DataFrame:
+    """One row per bronze issue row, with its `issue_key` and every measure of the fact."""
     issues = bronze.issues.drop("details", "modified_by_name", "modified_by_email")
     if options.status_from_events:
         logged = with_log_summary(issues, timed_events(bronze.events, epoch_seconds=options.epoch_seconds))
-        issues = logged.withColumn("source_status", F.coalesce("source_status", "last_event_name")).select(issues.columns)
+        status = F.coalesce("source_status", "last_event_name")
+        issues = logged.withColumn("source_status", status).select(issues.columns)
     keyed = dense_key(describe_issues(issues, options), ["issue_id"], "issue_key")
     snapshot = snapshot_date(keyed) if options.snapshot is None else F.lit(options.snapshot)
-    measured = with_activity(keyed, events=bronze.events, owners=bronze.owners, options=options)
+    active = with_activity(keyed, events=bronze.events, owners=bronze.owners, options=options)
+    return with_age(active, snapshot, options)
+
+
+def issue_fact(measured: DataFrame, people: DataFrame) -> DataFrame:
+    """Tie `measured_issues` to the person and date dimensions, giving the `FACT_COLUMNS`."""
     modifiers = people.select("source_user_id", "person_key").toDF("modified_by_user_id", "modified_by_person_key")
     return (
-        lookup(with_age(measured, snapshot, options), modifiers, "modified_by_user_id")
+        lookup(measured, modifiers, "modified_by_user_id")
         .withColumn("created_date_key", F.coalesce(date_key("created_date"), F.lit(kpis.UNKNOWN_DATE_KEY)))
         .select(*FACT_COLUMNS)
     )
 
 
-def fct_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_issues(spark: SparkSession, data_dir: str, options: FactOptions = STANDARD) -> DataFrame:
     """The issue fact: UTC dates, resolution from the event log, owner counts, durations and ages."""
     bronze = read_bronze(spark, data_dir)
-    return issue_fact(bronze, person_keys(bronze))
+    parts = {"measured": partial(measured_issues, bronze, options), "people": partial(person_keys, bronze)}
+    return issue_fact(**run_together(parts))

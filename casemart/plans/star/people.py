@@ -53,12 +53,14 @@ def feed_mentions(feed: DataFrame) -> DataFrame:
 
 def person_profiles(mentions: DataFrame) -> DataFrame:
     """One row per user: the greatest name and e-mail, null if there is none, and `known_roles`."""
-    # The maximum of a text needs a sort, so the many repeated mentions are hashed away first.
-    roles = names_where({role: F.bool_or(F.col("role") == role) for role in ROLES})
-    return (
-        mentions.distinct()
-        .groupBy("source_user_id")
-        .agg(F.max("person_name").alias("person_name"), F.max("email").alias("email"), roles.alias("known_roles"))
+    # The maximum of a text needs a sort, so the many repeats of a spelling are hashed together first.
+    spellings = mentions.groupBy("source_user_id", "person_name", "email").agg(
+        *(F.bool_or(F.col("role") == role).alias(role) for role in ROLES)
+    )
+    return spellings.groupBy("source_user_id").agg(
+        F.max("person_name").alias("person_name"),
+        F.max("email").alias("email"),
+        names_where({role: F.bool_or(role) for role in ROLES}).alias("known_roles"),
     )
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from casemart.sources.keyed_table import KeyedTable
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,7 +35,7 @@ def _run(rows: DataFrame, writer: DataStreamWriter, state_dir: str, every: str |
     query.awaitTermination()
 
 
-def for_each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None], state_dir: str, every: str | None) -> None:
+def for_each_batch(rows: DataFrame, process: BatchHandler, state_dir: str, every: str | None) -> None:
     """Hand each micro-batch to `process`, which must be safe to repeat with the same batch."""
     _run(rows, rows.writeStream.outputMode("update").foreachBatch(process), state_dir, every)
 
@@ -50,7 +52,9 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, state_dir: str, ev
     for_each_batch(aggregate, store, state_dir, every)
 
 
-def append_rows(rows: DataFrame, folder: str, state_dir: str, every: str | None, partition_by: str | None = None) -> None:
+def append_rows(
+    rows: DataFrame, folder: str, state_dir: str, every: str | None, partition_by: str | None = None
+) -> None:
     """Append a stream to a Parquet folder exactly once, through Spark's file sink and its commit log."""
     writer = rows.writeStream.format("parquet").option("path", folder)
     _run(rows, writer.partitionBy(partition_by) if partition_by else writer, state_dir, every)
