@@ -16,7 +16,7 @@ from casemart.jobs.dashboard import run_dashboard_refresh
 from casemart.jobs.full_refresh import run_full_refresh
 from casemart.jobs.gold_upserts import run_attribute_merge, run_feed_merge
 from casemart.jobs.marts import run_marts
-from casemart.jobs.pull import run_pull
+from casemart.jobs.pull import run_backfill, run_pull
 from casemart.jobs.quarantine import run_quarantine
 from casemart.jobs.raw_zone import run_landing
 from casemart.jobs.unpack import run_unpack
@@ -95,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     job("quarantine", run_quarantine, "input_dir", "output_dir")
     job("load-files", run_batch_load, "input_dir", "bronze_dir").add_argument("files", nargs="*")
     job("pull", run_pull, "feed_dir", "output_dir")
+    job("backfill", run_backfill, "feed_dir", "output_dir")
     job("merge-feed", run_feed_merge, "bronze_dir", "feed_dir", "gold_dir")
     job("merge-attributes", run_attribute_merge, "bronze_dir", "input_dir", "gold_dir")
 

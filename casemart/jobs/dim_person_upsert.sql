@@ -6,8 +6,13 @@ WITH fresh AS (
     UNION ALL SELECT struct_insert(unnest(events)."by", email := NULL::VARCHAR), 'EventActor' FROM issue_feed
 ), merged AS (
     SELECT user_id AS source_user_id, ifnull(max(user_name), 'Unknown') AS person_name,
-        ifnull(max(user_email), 'Unknown') AS email, string_agg(DISTINCT role_type, ',' ORDER BY role_type) AS known_roles
-    FROM (SELECT * FROM user_mentions UNION ALL SELECT person.id, person.friendly_name, person.email, role_type FROM fresh)
+        ifnull(max(user_email), 'Unknown') AS email,
+        string_agg(DISTINCT role_type, ',' ORDER BY role_type) AS known_roles
+    FROM (
+        SELECT * FROM user_mentions
+        UNION ALL
+        SELECT person.id, person.friendly_name, person.email, role_type FROM fresh
+    )
     WHERE user_id IS NOT NULL
     GROUP BY user_id
 )

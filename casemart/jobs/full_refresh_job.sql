@@ -28,5 +28,5 @@ SELECT row_number() OVER (ORDER BY issue_id NULLS FIRST) AS issue_key, issue_id,
     greatest(identified_date - occurred_date, 0)::INT AS days_to_identify,
     greatest(resolution_date - identified_date, 0)::INT AS days_to_resolve,
     greatest(age, 0)::INT AS issue_age_days, is_open, owner_count = 0 AS is_orphaned,
-    if(is_open, if(age <= 7, 'New (<7 Days)', if(age <= 30, 'Stale (8-30 Days)', 'Critical (>30 Days)')), 'Closed') AS age_bucket
+    if(is_open, age_label(age), 'Closed') AS age_bucket
 FROM (SELECT *, max(created_date) OVER () - identified_date AS age FROM dated)

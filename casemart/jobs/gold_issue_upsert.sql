@@ -18,6 +18,6 @@ SELECT row_number() OVER (ORDER BY merge_action = 'inserted', issue_id) AS issue
     greatest(identified_date - occurred_date, 0)::INT AS days_to_identify,
     greatest(resolution_date - identified_date, 0)::INT AS days_to_resolve,
     greatest(age, 0)::INT AS issue_age_days, current_status <> 'closed' AS is_open,
-    if(is_open, if(age <= 7, 'New (<7 Days)', if(age <= 30, 'Stale (8-30 Days)', 'Critical (>30 Days)')), 'Closed') AS age_bucket,
+    if(is_open, age_label(age), 'Closed') AS age_bucket,
     merge_action
 FROM (SELECT *, max(created_date) OVER () - identified_date AS age FROM merged)

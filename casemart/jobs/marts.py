@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from casemart.operators.expectations import profile_columns
 from casemart.operators.rows import union_all
-from casemart.plans.star.attributes import attribute_fact
-from casemart.plans.star.departments import department_bridge
-from casemart.plans.star.issues import STANDARD, FactOptions, issue_fact, measured_issues
-from casemart.plans.star.people import people_bridge, person_dimension
+from casemart.plans.star.issues import STANDARD, FactOptions
+from casemart.plans.star.marts import build_marts
 from casemart.session import run_together
 from casemart.sources.csv_files import read_csv, write_csv
 from casemart.sources.storage import work_folder
-from casemart.sources.tables import Bronze, missing_bronze_tables, read_bronze
+from casemart.sources.tables import missing_bronze_tables, read_bronze
 
 MART_SCHEMAS = {
     "dim_person": "person_key bigint, source_user_id string, person_name string, email string, known_roles string",
@@ -38,20 +36,6 @@ _REPORT_HEADERS = {"issue_id": "IssueKey", "person_name": "Name", "issue_type":
 _FACT_REPORT_HEADERS = {**_REPORT_HEADERS, "issue_id": "NaturalKey"}
 
 
-def build_marts(bronze: Bronze, options: FactOptions = STANDARD) -> dict[str, DataFrame]:
-    """The five marts by name. The person dimension is computed once, so they share its keys."""
-    keyed = run_together(
-        {"issues": partial(measured_issues, bronze, options), "people": partial(person_dimension, bronze)}
-    )
-    return {
-        "dim_person": keyed["people"],
-        "fct_issues": issue_fact(keyed["issues"], keyed["people"]),
-        "bridge_issue_people": people_bridge(bronze, keyed["people"]),
-        "bridge_issue_departments": department_bridge(bronze.departments),
-        "fct_issue_attributes": attribute_fact(bronze.attributes),
-    }
-
-
 def with_report_names(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The marts under the names that report models bind to, such as `fct_Issues` and `DaysToResolve`."""
     renamed = {}

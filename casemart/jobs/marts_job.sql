@@ -9,7 +9,8 @@ WITH marts AS (
     SELECT 'bridge_issue_departments' AS mart_name, coalesce(list(COLUMNS(*)::VARCHAR), []) AS "\0"
     FROM bridge_issue_departments
     UNION ALL BY NAME
-    SELECT 'fct_issue_attributes' AS mart_name, coalesce(list(COLUMNS(*)::VARCHAR), []) AS "\0" FROM fct_issue_attributes
+    SELECT 'fct_issue_attributes' AS mart_name,
+        coalesce(list(COLUMNS(*)::VARCHAR), []) AS "\0" FROM fct_issue_attributes
 )
 SELECT mart_name, column_name, len(cells) AS row_count, len(cells) - list_count(cells) AS null_count,
     CASE WHEN NOT regexp_matches(column_name, '(person|issue|date)_key$|_date$|^is_|days|owner_count|impacts_customer')

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.rows import latest
-from casemart.plans.feed.history import SUCCEEDED
+from casemart.operators.joins import lookup
+from casemart.operators.rows import latest, newer_than
+from casemart.plans.feed.history import SUCCEEDED, missed_versions
 from casemart.plans.feed.versions import VERSION_ORDER
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.schemas import TABLE_SCHEMAS
-from casemart.sources.storage import exists, work_folder
-from casemart.sources.tables import read_table, read_table_as_stored, table_path
+from casemart.sources.storage import exists, stage, work_folder
+from casemart.sources.tables import count_while_writing, read_table, read_table_as_stored, table_path
 
+_ISSUE = ["issue_id"]
 _RAW_JSON = {"ignoreNullFields": False, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -20,48 +22,72 @@ def _instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
-def _land(pulled: DataFrame, folder: str) -> None:
-    """Append the versions as they were served. A repeated run adds only those that are not there."""
-    spark = pulled.sparkSession
-    if exists(spark, folder):
-        pulled = pulled.join(spark.read.json(folder, "version_id bigint"), "version_id", "left_anti")
-    pulled.write.options(**_RAW_JSON).json(folder, "append")
-
-
-def run_pull(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
-    """Pull the feed's versions that were edited after the mark, and give the issue table's new state.
-
-    The mark is the last successful cutoff, in the job's own control table or in the history
-    `pull_runs` beside the feed. It moves only when everything else is stored, so a stopped run is
-    simply repeated. The first run starts the issue table from the versions up to the mark.
-    """
-    feed = read_table_as_stored(spark, feed_dir, "issue_feed")
-    issues = KeyedTable(spark, f"{output_dir}/issues", ["issue_id"], feed.schema)
-    control = KeyedTable(spark, f"{output_dir}/pull_runs", ["run_id"], TABLE_SCHEMAS["pull_runs"])
-    runs = control.read()
-    if exists(spark, table_path(feed_dir, "pull_runs")):
-        runs = runs.unionByName(read_table(spark, feed_dir, "pull_runs"))
-    last_success = F.max(F.when(F.col("run_status") == SUCCEEDED, F.col("cutoff_at")))
-    mark, last_run_id = runs.agg(F.unix_micros(last_success), F.max("run_id")).first()
-
-    is_due = F.lit(True) if mark is None else F.col("updated_at") > _instant(mark)
-    if issues.version == 0:
-        issues.upsert(latest(feed.where(~is_due), ["issue_id"], VERSION_ORDER))
-    pulled, before = feed.where(is_due), issues.read()
-    new_mark = pulled.agg(F.unix_micros(F.max("updated_at"))).first()[0]
-    if new_mark is not None:
-        _land(pulled, f"{output_dir}/raw/after={'start' if mark is None else mark}")
-        issues.upsert(latest(pulled, ["issue_id"], VERSION_ORDER))
-        success = {
-            "run_id": F.lit((last_run_id or 0) + 1).cast("bigint"),
-            "cutoff_at": _instant(new_mark),
+class PulledIssues:
+    """What the pull keeps under its output folder: raw versions, the current issues and its own runs."""
+
+    def __init__(self, spark: SparkSession, feed_dir: str, output_dir: str):
+        self.spark = spark
+        self.feed_dir = feed_dir
+        self.raw_dir = f"{output_dir}/raw"
+        self.feed = read_table_as_stored(spark, feed_dir, "issue_feed")
+        self.issues = KeyedTable(spark, f"{output_dir}/issues", _ISSUE, self.feed.schema)
+        self.control = KeyedTable(spark, f"{output_dir}/pull_runs", ["run_id"], TABLE_SCHEMAS["pull_runs"])
+
+    def runs(self) -> DataFrame:
+        """The job's own runs and, if the feed's folder has a `pull_runs` table, the earlier ones."""
+        if exists(self.spark, table_path(self.feed_dir, "pull_runs")):
+            return self.control.read().unionByName(read_table(self.spark, self.feed_dir, "pull_runs"))
+        return self.control.read()
+
+    def pull(self) -> DataFrame:
+        """Take the versions edited after the mark; gives every issue with what happened to it.
+
+        The mark moves only when everything else is stored, so a stopped run is simply repeated.
+        The first run starts the issue table from the versions up to the mark.
+        """
+        last_success = F.max(F.when(F.col("run_status") == SUCCEEDED, F.col("cutoff_at")))
+        mark, last_run_id = self.runs().agg(F.unix_micros(last_success), F.max("run_id")).first()
+        is_due = F.lit(True) if mark is None else F.col("updated_at") > _instant(mark)
+        if self.issues.version == 0:
+            self.issues.upsert(latest(self.feed.where(~is_due), _ISSUE, VERSION_ORDER))
+
+        pulled, before = self.feed.where(is_due), self.issues.read()
+        newest = pulled.agg(F.unix_micros(F.max("updated_at"))).first()[0]
+        if newest is not None:
+            self._land(pulled, "first" if mark is None else f"after-{mark}")
+            self.issues.upsert(latest(pulled, _ISSUE, VERSION_ORDER))
+            self._record_success((last_run_id or 0) + 1, newest)
+            mark = newest
+        return _outcome(before, pulled, self.issues.read()).withColumn("new_mark", _instant(mark))
+
+    def backfill(self) -> dict[str, int]:
+        """Land the versions that were served too late for their pull, and upsert those that are newest."""
+        if self.issues.version == 0:
+            raise FileNotFoundError(f"Nothing has been pulled into {self.issues.folder} yet.")
+        missed_ids = stage(missed_versions(self.feed, self.runs()).select("version_id"))
+        missed = stage(lookup(self.feed, missed_ids, "version_id", "left_semi"))
+        landed = self._land(missed, "backfill")
+        incoming = latest(missed, _ISSUE, VERSION_ORDER)
+        changes = newer_than(incoming, self.issues.read_keys(missed), _ISSUE, VERSION_ORDER)
+        return {"versions_landed": landed, "issues_changed": self.issues.upsert(changes)}
+
+    def _land(self, versions: DataFrame, batch: str) -> int:
+        """Append the versions as they were served. A repeated run adds only those that are not there."""
+        folder = f"{self.raw_dir}/batch={batch}"
+        if exists(self.spark, folder):
+            landed = self.spark.read.json(folder, "version_id bigint").distinct()
+            versions = lookup(versions, landed, "version_id", "left_anti")
+        return count_while_writing(versions, lambda rows: rows.write.options(**_RAW_JSON).json(folder, "append"))
+
+    def _record_success(self, run_id: int, cutoff_micros: int) -> None:
+        run = {
+            "run_id": F.lit(run_id).cast("bigint"),
+            "cutoff_at": _instant(cutoff_micros),
             "attempt": F.lit(1),
             "run_status": F.lit(SUCCEEDED),
             "finished_at": F.current_timestamp(),
         }
-        control.upsert(spark.range(1, numPartitions=1).withColumns(success))
-        mark = new_mark
-    return _outcome(before, pulled, issues.read()).withColumn("new_mark", _instant(mark))
+        self.control.upsert(self.spark.range(1, numPartitions=1).withColumns(run))
 
 
 def _outcome(before: DataFrame, pulled: DataFrame, after: DataFrame) -> DataFrame:
@@ -73,6 +99,16 @@ def _outcome(before: DataFrame, pulled: DataFrame, after: DataFrame) -> DataFram
     return state.join(changes, "issue_id", "left").fillna({"versions_pulled": 0, "merge_action": "untouched"})
 
 
+def run_pull(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
+    """Pull what was edited since the last successful run into the raw folder and the issue table."""
+    return PulledIssues(spark, feed_dir, output_dir).pull()
+
+
+def run_backfill(spark: SparkSession, feed_dir: str, output_dir: str) -> dict[str, int]:
+    """Catch up on the versions that earlier pulls missed because they were published late."""
+    return PulledIssues(spark, feed_dir, output_dir).backfill()
+
+
 def watermark_pull_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one pull from the mark in the control table and give every issue with what happened to it."""
     return run_pull(spark, data_dir, work_folder(spark, "pull"))

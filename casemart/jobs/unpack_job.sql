@@ -1,4 +1,5 @@
--- uses: unpack_issues, unpack_people, unpack_departments, unpack_tags, unpack_attachments, unpack_events, unpack_custom_attributes
+-- uses: unpack_issues, unpack_people, unpack_departments, unpack_tags
+-- uses: unpack_attachments, unpack_events, unpack_custom_attributes
 WITH counts AS (
     SELECT 'src_issues' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM unpack_issues
     UNION ALL BY NAME

@@ -1,7 +1,6 @@
 -- uses: department_issues
 SELECT month_end, department_name,
-    if(month_end - identified_date <= 7, 'New (<7 Days)',
-        if(month_end - identified_date <= 30, 'Stale (8-30 Days)', 'Critical (>30 Days)')) AS age_bucket,
+    age_label(month_end - identified_date) AS age_bucket,
     count(*) AS backlog
 FROM (
     SELECT department_name, is_open, created_date, identified_date, resolution_date,

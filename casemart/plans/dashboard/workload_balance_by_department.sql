@@ -9,6 +9,7 @@ WITH loads AS (
 )
 SELECT department_name, count(*) AS owners, count(*) FILTER (open_issues = 0) AS idle_owners,
     avg(open_issues) AS mean_load, max(open_issues) AS max_load,
-    if(max_load = 0, 0, (2 * sum(place * open_issues) - (owners + 1) * sum(open_issues)) / (owners * sum(open_issues))) AS gini
+    if(max_load = 0, 0,
+        (2 * sum(place * open_issues) - (owners + 1) * sum(open_issues)) / (owners * sum(open_issues))) AS gini
 FROM ranked
 GROUP BY department_name

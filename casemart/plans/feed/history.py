@@ -18,11 +18,6 @@ from casemart.sources.tables import read_table
 SUCCEEDED = "succeeded"
 
 
-def successful_marks(pull_runs: DataFrame) -> DataFrame:
-    """The instants (`cutoff_at`) up to which a pull has succeeded."""
-    return pull_runs.where(F.col("run_status") == SUCCEEDED).select("cutoff_at")
-
-
 def version_periods(feed: DataFrame) -> DataFrame:
     """A type 2 history: one row per issue and period with the same status and set of owners."""
     states = feed.select(
@@ -52,8 +47,8 @@ def missed_versions(feed: DataFrame, pull_runs: DataFrame) -> DataFrame:
     A pull covers the edits after the previous mark up to its own. Listing that window under each
     day it touches turns the range lookup into an equi-join with a day's few pulls.
     """
-    marks = successful_marks(pull_runs).select(F.lit(SUCCEEDED).alias("series"), F.col("cutoff_at").alias("due_at"))
-    windows = Sequences.of(marks, ["series"], ["due_at"]).rows()
+    marks = pull_runs.where(F.col("run_status") == SUCCEEDED).select("run_status", F.col("cutoff_at").alias("due_at"))
+    windows = Sequences.of(marks, ["run_status"], ["due_at"]).rows()
     days = days_between(utc_date(F.coalesce("previous_due_at", "due_at")), utc_date("due_at"))
     windows_by_day = windows.select(F.explode(days).alias("day"), "is_first", "previous_due_at", "due_at")
 

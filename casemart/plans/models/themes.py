@@ -93,7 +93,8 @@ def cluster_themes(
         labels += [_label(centre, list(weights)) for centre in model.clusterCenters()]
         themed = model.transform(vectors.where(has_terms)).select("issue_id", "is_open", F.col("prediction") + 1)
         unthemed = vectors.where(~has_terms).select("issue_id", "is_open", F.lit(0).alias("theme_id"))
-        members = stage(unthemed.union(themed))
+        members = unthemed.union(themed)
+    members = stage(members)
     sizes = members.groupBy("theme_id").agg(
         F.lit(labels)[F.col("theme_id")].alias("theme_label"),
         F.count("*").alias("theme_issues"),

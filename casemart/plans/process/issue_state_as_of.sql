@@ -10,7 +10,6 @@ WITH issues AS (
 )
 SELECT issue_id, as_of_date, coalesce(last_name, 'raised') AS state_name, closed_on AS resolution_date,
     greatest(age, 0)::INT AS issue_age_days,
-    if(last_name = 'closed', 'Closed', if(age <= 7, 'New (<7 Days)', if(age <= 30, 'Stale (8-30 Days)', 'Critical (>30 Days)')))
-        AS age_bucket
+    if(last_name = 'closed', 'Closed', age_label(age)) AS age_bucket
 FROM issues LEFT JOIN states USING (issue_id)
 WHERE created_date <= as_of_date

@@ -1,5 +1,6 @@
 -- uses: trace_entries
-SELECT issue_id, count(*) AS entries, bool_or(starts_badly) AS bad_start, count(*) FILTER (is_raised_again) AS raised_again,
+SELECT issue_id, count(*) AS entries, bool_or(starts_badly) AS bad_start,
+    count(*) FILTER (is_raised_again) AS raised_again,
     count(*) FILTER (follows_close) AS after_close,
     min(event_ts) FILTER (starts_badly OR is_raised_again OR follows_close) AS first_violation_ts
 FROM (

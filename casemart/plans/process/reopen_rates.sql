@@ -8,7 +8,8 @@ WITH closed AS (
     HAVING closed_ts IS NOT NULL
 )
 SELECT date_trunc('month', closed_ts)::DATE AS month_start, count(*) AS closed_issues,
-    count(reopened_ts) AS reopened_issues, count(reopened_ts) / count(*) AS reopen_rate, sum(times)::BIGINT AS reopenings,
+    count(reopened_ts) AS reopened_issues, count(reopened_ts) / count(*) AS reopen_rate,
+    sum(times)::BIGINT AS reopenings,
     avg(epoch_us(reopened_ts) - epoch_us(closed_ts)) / 86400e6 AS mean_days_to_reopen
 FROM closed
 GROUP BY month_start

@@ -1,7 +1,9 @@
-"""The expectations on the bronze layer: unique ids, known parents and mandatory fields."""
+"""The expectations on bronze and the marts: unique ids, known parents and mandatory fields."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,12 @@ from casemart.operators.expectations import (
     names_where,
     profile_columns,
 )
+from casemart.operators.rows import union_all
+from casemart.plans.star.dates import date_dimension
+from casemart.plans.star.marts import build_marts
 from casemart.plans.star.people import bronze_mentions
 from casemart.sources.schemas import BRONZE_SCHEMAS
+from casemart.sources.storage import stage
 from casemart.sources.tables import Bronze, read_bronze, read_table
 
 MANDATORY_FIELDS = ("created_at", "title")
@@ -42,16 +48,42 @@ def validate_issues(issues: DataFrame) -> DataFrame:
     )
 
 
+def _by_parent(reports: Mapping[str, DataFrame]) -> DataFrame:
+    stacked = union_all(report.withColumn("parent_table", F.lit(parent)) for parent, report in reports.items())
+    return stacked.select("child_table", "parent_table", "rows_checked", "rows_failing", "ids_missing", "passed")
+
+
 def integrity_report(bronze: Bronze, people: DataFrame) -> DataFrame:
     """Look up every modifier in `people` and the issue of every child row in the issue table."""
     children = {name: bronze.table(name).select("issue_id") for name in BRONZE_SCHEMAS if name != "src_issues"}
     modifiers = {"src_issues": bronze.issues.select("modified_by_user_id")}
-    to_people = check_foreign_keys(people.select("source_user_id"), modifiers)
-    to_issues = check_foreign_keys(bronze.issues.select("issue_id"), children)
-    return (
-        to_people.withColumn("parent_table", F.lit("dim_person"))
-        .unionByName(to_issues.withColumn("parent_table", F.lit("src_issues")))
-        .select("child_table", "parent_table", "rows_checked", "rows_failing", "ids_missing", "passed")
+    return _by_parent(
+        {
+            "dim_person": check_foreign_keys(people.select("source_user_id"), modifiers),
+            "src_issues": check_foreign_keys(bronze.issues.select("issue_id"), children),
+        }
+    )
+
+
+def star_integrity_report(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Follow every relationship between the five marts and from the issue fact to the date dimension."""
+    fact, bridge = stage(marts["fct_issues"].drop("title")), stage(marts["bridge_issue_people"])
+    of_issues = {
+        "bridge_issue_people": bridge.select("issue_id"),
+        "bridge_issue_departments": marts["bridge_issue_departments"].select("issue_id"),
+        "fct_issue_attributes": marts["fct_issue_attributes"].select("issue_id"),
+    }
+    of_people = {
+        "fct_issues": fact.select("modified_by_person_key"),
+        "bridge_issue_people": bridge.select("person_key"),
+    }
+    of_dates = {"fct_issues": fact.select("created_date_key")}
+    return _by_parent(
+        {
+            "fct_issues": check_foreign_keys(fact.select("issue_id"), of_issues),
+            "dim_person": check_foreign_keys(marts["dim_person"].select("person_key"), of_people),
+            "dim_date": check_foreign_keys(date_dimension(fact).select("date_key"), of_dates),
+        }
     )
 
 
@@ -73,6 +105,11 @@ def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame
     return integrity_report(bronze, bronze_mentions(bronze))
 
 
+def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per relationship of the star schema, how many rows a report would show without their parent."""
+    return star_integrity_report(build_marts(read_bronze(spark, data_dir)))
+
+
 def check_mandatory_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mandatory-field expectation, with a completeness profile of every issue column."""
     return completeness_report(read_table(spark, data_dir, "src_issues"))

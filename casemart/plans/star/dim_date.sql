@@ -8,5 +8,6 @@ WITH dates AS (
 )
 SELECT strftime(calendar_date, '%Y%m%d')::INT AS date_key, calendar_date, year(calendar_date)::INT AS year_no,
     quarter(calendar_date)::INT AS quarter_no, month(calendar_date)::INT AS month_no, day(calendar_date)::INT AS day_no,
-    week(calendar_date)::INT AS iso_week, isodow(calendar_date)::INT AS iso_weekday, isodow(calendar_date) > 5 AS is_weekend
+    week(calendar_date)::INT AS iso_week, isodow(calendar_date)::INT AS iso_weekday,
+    isodow(calendar_date) > 5 AS is_weekend
 FROM calendar

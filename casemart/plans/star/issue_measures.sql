@@ -19,6 +19,5 @@ SELECT *, ifnull(source_status, 'raised') AS current_status, ifnull(issue_type,
     if(raw_resolve > 0, raw_resolve, 0)::INT AS days_to_resolve,
     if(raw_age > 0, raw_age, 0)::INT AS issue_age_days,
     NOT is_open AND raw_resolve IS NOT NULL AS is_resolved, owner_count = 0 AS is_orphaned,
-    if(is_open, if(raw_age <= 7, 'New (<7 Days)', if(raw_age <= 30, 'Stale (8-30 Days)', 'Critical (>30 Days)')), 'Closed')
-        AS age_bucket
+    if(is_open, age_label(raw_age), 'Closed') AS age_bucket
 FROM raw

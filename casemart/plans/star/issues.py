@@ -91,6 +91,7 @@ class FactOptions:
 
 
 STANDARD = FactOptions()
+STRICT = FactOptions(unknown_as_zero=False, status_from_events=True, distinct_owners=True)
 
 
 def describe_issues(issues: DataFrame, options: FactOptions = STANDARD) -> DataFrame:
@@ -212,3 +213,8 @@ def fct_issues(spark: SparkSession, data_dir: str, options: FactOptions = STANDA
     bronze = read_bronze(spark, data_dir)
     parts = {"measured": partial(measured_issues, bronze, options), "people": partial(person_keys, bronze)}
     return issue_fact(**run_together(parts))
+
+
+def fct_issues_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issue fact for analysts: unknown durations stay null, the log fills in statuses, owners count once."""
+    return fct_issues(spark, data_dir, STRICT)

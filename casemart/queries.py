@@ -61,6 +61,7 @@ _BY_SUBJECT: dict[str, tuple[Query, ...]] = {
     ),
     "star": (
         issues.fct_issues,
+        issues.fct_issues_strict,
         attributes.fct_issue_attributes,
         attributes.attribute_pivot,
         people.dim_person,
@@ -73,6 +74,7 @@ _BY_SUBJECT: dict[str, tuple[Query, ...]] = {
     "quality": (
         checks.check_issue_id_unique,
         checks.check_referential_integrity,
+        checks.check_star_integrity,
         checks.check_mandatory_fields,
         timestamps.normalize_timestamps,
         timestamps.timestamp_format_audit,

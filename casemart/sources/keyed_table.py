@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemart.operators.joins import lookup
-from casemart.sources.storage import matching_paths, write_text
+from casemart.sources.storage import literal_pattern, matching_paths, write_text
 from casemart.sources.tables import count_while_writing, empty_table
 
 _MARKER = "_COMMITTED"
@@ -53,11 +53,11 @@ class KeyedTable:
         live = self._live_commits()
         if not live:
             return empty_table(self.spark, self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(live[0].path)
+        snapshot = self._read(live[:1], self.schema)
         if len(live) == 1:
             return snapshot
         change_schema = StructType(list(self.schema)).add("_version", "integer").add("_removed", "boolean")
-        changes = self.spark.read.schema(change_schema).parquet(*(commit.path for commit in live[1:]))
+        changes = self._read(live[1:], change_schema)
         newest = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
         current = changes.where(~F.col("_removed"))
         if len(live) > 2:
@@ -93,7 +93,10 @@ class KeyedTable:
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished subfolders, which a retention job may remove between runs."""
         live = {commit.path for commit in self._live_commits()}
-        return [path for path in matching_paths(self.spark, f"{self.folder}/[0-9]*-*-*") if path not in live]
+        return [path for path in matching_paths(self.spark, self.folder, "[0-9]*-*-*") if path not in live]
+
+    def _read(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(literal_pattern(commit.path) for commit in commits))
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> int:
         path = f"{self.folder}/{version:08d}-{kind}-{uuid.uuid4().hex}"
@@ -103,7 +106,7 @@ class KeyedTable:
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in matching_paths(self.spark, f"{self.folder}/*/{_MARKER}"):
+        for marker in matching_paths(self.spark, self.folder, f"*/{_MARKER}"):
             path = marker.rpartition("/")[0]
             version, kind, _ = path.rpartition("/")[2].split("-")
             commits.append(_Commit(int(version), kind, path))

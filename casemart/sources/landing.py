@@ -9,13 +9,12 @@ A file stream notices new paths only. To send a file again, drop it under a top
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.sources.storage import exists, qualified
+from casemart.sources.storage import exists, literal_pattern, qualified
 from casemart.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
 
 DELIVERY_TABLE = "issue_files"
@@ -30,7 +29,8 @@ _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
     root = qualified(files.sparkSession, folder).rstrip("/") + "/"
-    relative_path = F.substr("path", F.lit(len(root) + 1))
+    below_root = F.when(F.col("path").startswith(root), F.substr("path", F.lit(len(root) + 1)))
+    relative_path = below_root.otherwise(F.substring_index("path", "/", -1))
     return files.select(
         F.xxhash64(relative_path, "modificationTime", "length").alias("delivery_id"),
         F.regexp_replace(relative_path, "^delivery=[^/]*/", "").alias("file_path"),
@@ -42,12 +42,13 @@ def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, folder: str, file_paths: Sequence[str] = ()) -> DataFrame:
     """The deliveries in a folder: its `issue_files` table if it has one, else its JSON files.
 
-    With `file_paths`, given relative to the folder, only those files are read.
+    With `file_paths`, given relative to the folder, only those files are read. The path of a single
+    JSON file may stand in for the folder.
     """
     if exists(spark, table_path(folder, DELIVERY_TABLE)):
         deliveries = read_table(spark, folder, DELIVERY_TABLE)
         return deliveries.where(F.col("file_path").isin(*file_paths)) if file_paths else deliveries
-    paths = [folder + "/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in set(file_paths)] or [folder]
+    paths = [literal_pattern(f"{folder}/{path}") for path in set(file_paths)] or [literal_pattern(folder)]
     return _as_deliveries(spark.read.load(paths, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS), folder)
 
 

@@ -5,6 +5,7 @@ Paths go through Hadoop's file system API, so they may be local, HDFS or an obje
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -77,9 +78,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 

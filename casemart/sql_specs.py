@@ -1,8 +1,8 @@
 """The `.sql` files beside the queries, which state the same results plainly in DuckDB SQL.
 
 They are written for reading, not for speed, and the tests compare each query with its file. A file
-may begin with `-- uses: a, b` to build on other files, and `instant(column)` is short for the
-expression in `instant.sql`.
+may begin with `-- uses: a, b` to build on other files; `instant(column)` and `age_label(column)` are
+short for the expressions in the files of those names.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+_SHORTHAND = re.compile(r"\b(instant|age_label)\(([^()]+)\)")
 
 
 def has_sql(name: str) -> bool:
@@ -24,8 +25,7 @@ def _text(name: str) -> str:
 
 def _used_by(name: str) -> list[str]:
     """The files that a file builds on, each after those that it needs itself."""
-    header = re.match(r"-- uses: (.*)", _text(name))
-    direct = header.group(1).split(", ") if header else []
+    direct = [used for line in re.findall(r"-- uses: (.*)", _text(name)) for used in line.split(", ")]
     return list(dict.fromkeys(needed for used in direct for needed in (*_used_by(used), used)))
 
 
@@ -33,4 +33,4 @@ def sql_for(name: str) -> str:
     """One self-contained statement for the named query, over views named after the input tables."""
     parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_text(part)})" for part in (*_used_by(name), name))
     statement = f"WITH {parts}\nSELECT * FROM {name}"
-    return re.sub(r"\binstant\(([\w.]+)\)", lambda call: f"(\n{_text('instant').replace('$text', call[1])})", statement)
+    return _SHORTHAND.sub(lambda call: f"(\n{_text(call[1]).replace('$value', call[2])})", statement)

@@ -1,6 +1,7 @@
 -- uses: issue_documents
 WITH fields AS (
-    SELECT *, doc ->> 'Title' AS title, doc ->> 'RaisedAtTimestamp' AS created_at, doc ->> 'DateOccurred' AS occurred_at,
+    SELECT *, doc ->> 'Title' AS title, doc ->> 'RaisedAtTimestamp' AS created_at,
+        doc ->> 'DateOccurred' AS occurred_at,
         doc ->> 'DateIdentified' AS identified_at,
         json_transform(doc -> 'events', '[{"event": "VARCHAR", "timestamp": "VARCHAR"}]') AS entries
     FROM issue_documents
@@ -18,5 +19,5 @@ SELECT issue_id, delivery_id, translate(title, '—–', '--') AS title, doc ->>
     greatest(identified_date - occurred_date, 0)::INT AS days_to_identify,
     greatest(resolution_date - identified_date, 0)::INT AS days_to_resolve,
     greatest(age, 0)::INT AS issue_age_days, current_status <> 'closed' AS is_open,
-    if(is_open, if(age <= 7, 'New (<7 Days)', if(age <= 30, 'Stale (8-30 Days)', 'Critical (>30 Days)')), 'Closed') AS age_bucket
+    if(is_open, age_label(age), 'Closed') AS age_bucket
 FROM (SELECT *, max(created_date) OVER () - identified_date AS age FROM newest)
