@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -12,36 +13,37 @@ from pyspark.sql import DataFrame
 
 from casemart.sql_specs import sql_for
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 # In these results, rows with the same issue id may take that id's keys in any order.
-OPEN_KEY_ORDER = {"fct_issues", "full_refresh_job"}
+OPEN_KEY_ORDER = {"fct_issues", "fct_issues_strict", "full_refresh_job"}
 
 
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for every table in the folder."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
+    """Run a statement in an in-memory DuckDB with a view for every table in the folder."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.register(path.stem, _plain(connection.read_parquet(str(files)).to_arrow_table()))
+        return _plain(connection.sql(statement).to_arrow_table())
 
 
-def _plain(table: pa.Table) -> pa.Table:
+def _plain(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     types = [pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema]
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 
-def _sorted(rows: list[tuple]) -> list[tuple]:
-    def order(row: tuple) -> tuple:
-        exact = [repr(cell) for cell in row if not isinstance(cell, float)]
-        return exact, [cell for cell in row if isinstance(cell, float)]
-
-    return sorted(rows, key=order)
+def _sort_key(row: tuple) -> tuple:
+    exact = [repr(cell) for cell in row if not isinstance(cell, float)]
+    return exact, [cell for cell in row if isinstance(cell, float)]
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     """The rows as tuples in a fixed order, with timestamps as naive UTC."""
-    table = _plain(result.toArrow() if isinstance(result, DataFrame) else result)
-    return _sorted(list(zip(*(column.to_pylist() for column in table.columns))))
+    if isinstance(result, (DataFrame, pa.Table)):
+        result = zip(*(column.to_pylist() for column in _plain(result).columns))
+    return sorted(result, key=_sort_key)
 
 
 def _same_cell(left, right) -> bool:
@@ -50,26 +52,29 @@ def _same_cell(left, right) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """Assert that two results are the same multiset of rows."""
-    actual, expected = (rows_of(side) if isinstance(side, DataFrame) else _sorted(side) for side in (actual, expected))
+    actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_cell, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def _with_key_sets(rows: list[tuple]) -> list[tuple]:
-    keys = defaultdict(list)
+def _with_key_sets(table: pa.Table) -> list[tuple]:
+    rows, keys = rows_of(table), defaultdict(list)
     for key, issue_id, *_ in rows:
         keys[issue_id].append(key)
     return [(sorted(keys[issue_id]), issue_id, *rest) for _, issue_id, *rest in rows]
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """Assert that a result has the columns, types and rows of the named SQL over the folder's tables."""
-    with connect(data_dir) as connection:
-        expected = _plain(connection.sql(sql_for(name)).to_arrow_table())
-    actual = _plain(result.toArrow())
+    actual, expected = _plain(result), run_sql(sql_for(name), data_dir)
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
-    arrange = _with_key_sets if name in OPEN_KEY_ORDER else list
-    assert_rows(arrange(rows_of(actual)), arrange(rows_of(expected)))
+    arrange = _with_key_sets if name in OPEN_KEY_ORDER else rows_of
+    assert_rows(arrange(actual), arrange(expected))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text; after an action, with what adaptive execution made of it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
