@@ -48,7 +48,8 @@ def status_or_default(*candidates: Column | str) -> Column:
 
 def plain_dashes(text: Column | str) -> Column:
     """Text with its em and en dashes written as hyphens."""
-    return F.translate(text, "—–", "--")
+    hyphen = F.lit("-")
+    return F.replace(F.replace(text, F.lit("—"), hyphen), F.lit("–"), hyphen)
 
 
 def clamped_days(start: Column | str, end: Column | str, *, unknown_as_zero: bool = True) -> Column:

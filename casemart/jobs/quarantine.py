@@ -44,7 +44,7 @@ def with_replacements(quarantined: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add `resolved_by`, the first accepted delivery of the same path after each quarantined one."""
     sound = accepted.withColumn("sound_id", F.col("delivery_id"))
     arrivals = union_all([quarantined.select(*DELIVERY_COLUMNS), sound])
-    followed = Sequences.of(arrivals, ["file_path"], DELIVERY_ORDER).link("sound_id").rows()
+    followed = Sequences.of(arrivals, ["file_path"], DELIVERY_ORDER).numbered("sound_id")
     resolved = followed.where(F.col("sound_id").isNull() & F.col("following").isNotNull())
     replacements = resolved.select(*DELIVERY_KEY, F.col("following").alias("resolved_by"))
     return quarantined.join(replacements, list(DELIVERY_KEY), "left").select(*quarantined.columns, "resolved_by")

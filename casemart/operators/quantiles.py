@@ -27,7 +27,7 @@ def exact_percentiles(counts: DataFrame, group: Sequence[str], value: str, perce
 
     The p-th percentile of n values is the k-th smallest, where k is p * n / 100 rounded up.
     """
-    ranked = Sequences.of(counts, group, [value]).link(value, weight="frequency").rows()
+    ranked = Sequences.of(counts, group, [value]).numbered(value, weight="frequency")
     totals = counts.where(F.col(value).isNotNull()).groupBy(*group).agg(F.sum("frequency").alias("_total"))
     return (
         lookup(ranked, totals, group, "inner")

@@ -33,12 +33,16 @@ _SAMPLES_PER_SLICE = 8
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `key` and ordered by `order`. Build them with `of` and read them with `rows`."""
+    """Rows grouped by `key` and ordered by `order`. Build them with `of` and read them with `rows`.
+
+    `sliced_rows` are all rows with their slice number. `long_rows` is the same plan for the long
+    keys alone, if there are any, so that summing up their slices does not touch the other rows.
+    """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     sliced_rows: DataFrame
-    long_keys: DataFrame | None
+    long_rows: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -49,25 +53,22 @@ class Sequences:
         count once. `rows` is read more than once, so it should be a projection of stored data.
         """
         cuts, most_cuts = _cut_rows(rows, key, order)
-        complete = where_present(rows.dropna(subset=[*key, *order[1:]]), order[0])
-        if most_cuts:
-            sliced, long_keys = _slice(complete, key, cuts, most_cuts), cuts.select(*key)
-        else:
-            sliced, long_keys = complete.withColumns({"_slice": F.lit(0), "_goes_on": F.lit(False)}), None
-
-        window = _slice_window(key, order)
-        previous = {f"previous_{name}": F.lag(name).over(window) for name in rows.columns if name not in key}
-        opens_slice = F.col(f"previous_{order[0]}").isNull()
-        is_borrowed = opens_slice & (F.col("_slice") > 0)
-        is_copy = ~opens_slice & (F.struct(*order) == F.struct(*(f"previous_{name}" for name in order)))
-        is_last = F.lead(order[0]).over(window).isNull() & ~F.col("_goes_on")
-        linked = sliced.withColumns(previous).where(~is_borrowed & ~is_copy)
-        linked = linked.withColumns({"is_first": opens_slice, "is_last": is_last}).drop("_goes_on")
-        return cls(tuple(key), tuple(order), linked, long_keys)
+
+        def arranged(part: DataFrame) -> DataFrame:
+            complete = where_present(part.dropna(subset=[*key, *order[1:]]), order[0])
+            if most_cuts:
+                return _with_previous(_slice(complete, key, cuts, most_cuts), key, order)
+            return _with_previous(complete.withColumns({"_slice": F.lit(0), "_goes_on": F.lit(False)}), key, order)
+
+        if not most_cuts:
+            return cls(tuple(key), tuple(order), arranged(rows))
+        long_rows = rows.join(F.broadcast(cuts.select(*key)), list(key), "left_semi")
+        return cls(tuple(key), tuple(order), arranged(rows), arranged(long_rows))
 
     def where(self, condition: Column) -> Sequences:
-        """Keep some rows. Their columns stay as they are; a later `link` sees only the kept rows."""
-        return replace(self, sliced_rows=self.sliced_rows.where(condition))
+        """Keep some rows. Their columns stay as they are, but `numbered` sees only the kept rows."""
+        long_rows = None if self.long_rows is None else self.long_rows.where(condition)
+        return replace(self, sliced_rows=self.sliced_rows.where(condition), long_rows=long_rows)
 
     def runs(self, *state: str) -> Sequences:
         """The first row of every run of consecutive rows that agree in the `state` columns."""
@@ -76,33 +77,31 @@ class Sequences:
             starts_run |= ~F.col(name).eqNullSafe(F.col(f"previous_{name}"))
         return self.where(starts_run)
 
-    def link(self, value: str, weight: str | None = None) -> Sequences:
-        """Add `following`, the next non-null `value` after the row, and the row's `position`.
+    def rows(self) -> DataFrame:
+        """The rows of all sequences."""
+        return self.sliced_rows.drop("_slice")
+
+    def numbered(self, value: str, weight: str | None = None) -> DataFrame:
+        """The rows with their `position` and with `following`, the next non-null `value` after them.
 
         The position counts the rows up to and including this one, or sums their `weight`.
         """
         amount = F.col(weight) if weight else F.lit(1)
         rows = self.sliced_rows.withColumns(_running(value, amount, _slice_window(self.key, self.order)))
-        if self.long_keys is not None:
-            across_cuts = {
-                "following": F.coalesce("following", "_after_slice"),
-                "position": F.col("position") + F.coalesce("_before_slice", F.lit(0)),
-            }
-            rows = rows.join(F.broadcast(self._around_slices(value, amount)), [*self.key, "_slice"], "left")
-            rows = rows.withColumns(across_cuts).drop("_after_slice", "_before_slice")
-        return replace(self, sliced_rows=rows)
-
-    def rows(self) -> DataFrame:
-        """The rows of all sequences."""
-        return self.sliced_rows.drop("_slice")
+        if self.long_rows is None:
+            return rows.drop("_slice")
+        across_cuts = {
+            "following": F.coalesce("following", "_after_slice"),
+            "position": F.col("position") + F.coalesce("_before_slice", F.lit(0)),
+        }
+        rows = rows.join(F.broadcast(self._around_slices(value, amount)), [*self.key, "_slice"], "left")
+        return rows.withColumns(across_cuts).drop("_slice", "_after_slice", "_before_slice")
 
     def _around_slices(self, value: str, amount: Column) -> DataFrame:
         """Per slice of a long key, so no more rows than cuts: the amount before it and the value after it."""
         place = F.when(F.col(value).isNotNull(), F.struct(*self.order))
-        summaries = (
-            self.sliced_rows.join(F.broadcast(self.long_keys), list(self.key), "left_semi")
-            .groupBy(*self.key, "_slice")
-            .agg(F.min_by(value, place).alias("_first"), F.sum(amount).alias("_amount"))
+        summaries = self.long_rows.groupBy(*self.key, "_slice").agg(
+            F.min_by(value, place).alias("_first"), F.sum(amount).alias("_amount")
         )
         running = _running("_first", F.col("_amount"), Window.partitionBy(*self.key).orderBy("_slice"))
         return summaries.select(
@@ -117,6 +116,19 @@ def _slice_window(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key, "_slice").orderBy(*order)
 
 
+def _with_previous(sliced: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Show each row its predecessor, then drop the copies and the borrowed rows."""
+    window = _slice_window(key, order)
+    own_columns = [name for name in sliced.columns if name not in (*key, "_slice", "_goes_on")]
+    previous = {f"previous_{name}": F.lag(name).over(window) for name in own_columns}
+    opens_slice = F.col(f"previous_{order[0]}").isNull()
+    is_borrowed = opens_slice & (F.col("_slice") > 0)
+    is_copy = ~opens_slice & (F.struct(*order) == F.struct(*(f"previous_{name}" for name in order)))
+    is_last = F.lead(order[0]).over(window).isNull() & ~F.col("_goes_on")
+    kept = sliced.withColumns(previous).where(~is_borrowed & ~is_copy)
+    return kept.withColumns({"is_first": opens_slice, "is_last": is_last}).drop("_goes_on")
+
+
 def _running(value: str, amount: Column, window: WindowSpec) -> dict[str, Column]:
     return {
         "following": F.expr(f"lead(`{value}`) IGNORE NULLS").over(window),

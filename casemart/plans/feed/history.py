@@ -28,8 +28,8 @@ def version_periods(feed: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(listed_user_ids("owners")), ",").alias("owner_ids"),
     )
     edits = materialize(latest(states, ["issue_id", "updated_at"], ["version_id"]))
-    periods = Sequences.of(edits, ["issue_id"], ["updated_at"]).runs("current_status", "owner_ids").link("updated_at")
-    return periods.rows().select(
+    periods = Sequences.of(edits, ["issue_id"], ["updated_at"]).runs("current_status", "owner_ids")
+    return periods.numbered("updated_at").select(
         "issue_id",
         F.col("position").alias("period_no"),
         "version_id",

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.functions.kpis import sum_or_zero
 from casemart.functions.timetext import matches
 from casemart.operators.joins import lookup
 from casemart.operators.rows import union_all
 from casemart.plans.models.features import category_terms, is_held_out, text_terms, with_features
-from casemart.plans.star.issues import is_resolved, resolved_issues
+from casemart.plans.star.issues import describe_issues, is_resolved, with_activity
 from casemart.sources.storage import stage
-from casemart.sources.tables import read_bronze
+from casemart.sources.tables import Bronze, read_bronze
 
 # A label's effect is pulled towards zero as if this many average issues had the label too.
 PRIOR_ROWS = 30
 
-_EFFECTS = ("department_effect", "attribute_effect")
-
 
 def _labels(departments: DataFrame, attributes: DataFrame) -> DataFrame:
     """The distinct departments and attribute values of each issue; a number counts by its magnitude."""
@@ -34,59 +32,49 @@ def _labels(departments: DataFrame, attributes: DataFrame) -> DataFrame:
 
 
 def _label_effects(labels: DataFrame, training: DataFrame, mean: float) -> DataFrame:
-    """Per issue, by how much the outcomes of issues with the same labels exceed the mean.
+    """Per issue, the `effect`: by how much the outcomes of issues with its labels exceed the mean.
 
-    Two numbers stand for any number of labels, so an id with very many rows and very many labels
-    costs their sum and not their product.
+    Departments share an issue, so their effects are averaged; those of attributes add up. One number
+    stands for all labels, so an id with very many rows and labels costs their sum, not their product.
     """
-    totals = training.groupBy("issue_id").agg(F.count("*").alias("rows"), F.sum(F.col("label") - mean).alias("excess"))
-    effect = F.sum("excess") / (F.sum("rows") + PRIOR_ROWS)
-    effects = lookup(labels, totals, "issue_id", "inner").groupBy("label_id").agg(effect.alias("effect"))
-    return (
-        lookup(labels, effects, "label_id", "inner")
-        .groupBy("issue_id")
-        .agg(
-            F.avg(F.when(F.col("is_department"), F.col("effect"))).alias("department_effect"),
-            F.sum(F.when(~F.col("is_department"), F.col("effect"))).alias("attribute_effect"),
-        )
-    )
+    excess = F.sum(F.col("outcome") - mean)
+    totals = training.groupBy("issue_id").agg(F.count("*").alias("rows"), excess.alias("excess"))
+    shrunken = F.sum("excess") / (F.sum("rows") + PRIOR_ROWS)
+    effects = lookup(labels, totals, "issue_id", "inner").groupBy("label_id").agg(shrunken.alias("effect"))
+    of_departments = F.coalesce(F.avg(F.when(F.col("is_department"), F.col("effect"))), F.lit(0.0))
+    of_attributes = sum_or_zero(F.when(~F.col("is_department"), F.col("effect")))
+    per_issue = lookup(labels, effects, "label_id", "inner").groupBy("issue_id")
+    return per_issue.agg((of_departments + of_attributes).alias("effect"))
 
 
-def estimate_days_to_resolve(
-    resolved: DataFrame, departments: DataFrame, attributes: DataFrame, penalty: float = 1.5, iterations: int = 20
-) -> DataFrame:
-    """Give every row of `resolved_issues` its `predicted_days`, by a lasso on ln(1 + days).
+def estimate_days_to_resolve(bronze: Bronze, prior_strength: float = 100.0, iterations: int = 15) -> DataFrame:
+    """Give every issue row its `predicted_days`, from a model of ln(1 + days).
 
-    Status and events supply the outcomes to learn from and are never features. The penalty shrinks
-    with the square root of the training rows, like the noise that it is there to keep out.
+    The effect of the issue's labels comes first; a ridge regression on its text, type and flags
+    explains the rest. Status and events supply the outcomes to learn from and are never features.
     """
-    terms = F.concat(
-        text_terms("title", "details"), category_terms("issue_type", "impacts_customer", "is_external_issue")
-    )
-    rows = with_features(resolved, terms).select(
+    terms = F.concat(text_terms(), category_terms("issue_type", "impacts_customer", "is_external_issue"))
+    issues = with_activity(with_features(describe_issues(bronze.issues), terms), events=bronze.events).select(
         "issue_id",
         is_held_out("created_date").alias("is_held_out"),
         F.when(is_resolved(), F.col("days_to_resolve")).alias("actual_days"),
         "features",
     )
-    rows = stage(rows).withColumn("label", F.log1p("actual_days"))
+    rows = stage(issues).withColumn("outcome", F.log1p("actual_days"))
     is_training = ~F.col("is_held_out") & F.col("actual_days").isNotNull()
-    outcomes = rows.where(is_training).agg(F.count("*"), F.avg("label"), F.stddev_pop("label"), F.max("label"))
-    count, mean, spread, longest = outcomes.first()
-    if spread:
-        effects = stage(_label_effects(_labels(departments, attributes), rows.where(is_training), mean))
-        assembler = VectorAssembler(inputCols=["features", *_EFFECTS], outputCol="inputs")
-        rows = assembler.transform(lookup(rows, effects, "issue_id").fillna(0.0, _EFFECTS))
-        strength = penalty * spread / count**0.5
-        lasso = LinearRegression(featuresCol="inputs", regParam=strength, elasticNetParam=1.0)
-        rows = lasso.setMaxIter(iterations).setTol(1e-4).fit(rows.where(is_training)).transform(rows)
-    else:
-        rows = rows.withColumn("prediction", F.lit(mean or 0.0))
-    plausible = F.greatest(F.least("prediction", F.lit(longest)), F.lit(0.0))
-    return rows.select("issue_id", "is_held_out", "actual_days", F.expm1(plausible).alias("predicted_days"))
+    outcomes = rows.where(is_training).agg(F.count("*"), F.min("outcome"), F.avg("outcome"), F.max("outcome"))
+    count, shortest, mean, longest = outcomes.first()
+    estimate = F.lit(mean or 0.0)
+    if shortest != longest:
+        effects = _label_effects(_labels(bronze.departments, bronze.attributes), rows.where(is_training), mean)
+        rows = lookup(rows, stage(effects), "issue_id").fillna({"effect": 0.0})
+        training = rows.where(is_training).withColumn("label", F.col("outcome") - F.col("effect"))
+        ridge = LinearRegression(regParam=prior_strength / count, standardization=False, maxIter=iterations, tol=1e-4)
+        rows = ridge.fit(training).transform(rows)
+        estimate = F.greatest(F.least(F.col("effect") + F.col("prediction"), F.lit(longest)), F.lit(shortest))
+    return rows.select("issue_id", "is_held_out", "actual_days", F.expm1(estimate).alias("predicted_days"))
 
 
 def predict_days_to_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from resolved issues how long resolution takes, and predict it for every issue."""
-    bronze = read_bronze(spark, data_dir)
-    return estimate_days_to_resolve(resolved_issues(bronze), bronze.departments, bronze.attributes)
+    return estimate_days_to_resolve(read_bronze(spark, data_dir))

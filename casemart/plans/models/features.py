@@ -22,13 +22,9 @@ def words(name: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"\p{L}{2,}"), 0)
 
 
-def text_terms(*names: str) -> Column:
-    """The distinct words of several text columns, each marked with the column it stands in."""
-
-    def marked(name: str) -> Column:
-        return F.transform(F.array_distinct(words(name)), lambda word: F.concat(F.lit(f"{name}:"), word))
-
-    return F.concat(*map(marked, names))
+def text_terms() -> Column:
+    """All words of `title` and `details`. A word in the title is marked, so that it gets its own weight."""
+    return F.concat(F.transform(words("title"), lambda word: F.concat(F.lit("title:"), word)), words("details"))
 
 
 def category_terms(*names: str) -> Column:

@@ -18,7 +18,7 @@ def score_customer_impact(issues: DataFrame, prior_strength: float = 10.0, itera
 
     The penalty is that of a fixed Gaussian prior, so it fades as labelled issues accumulate.
     """
-    terms = F.concat(text_terms("title", "details"), category_terms("issue_type", "is_external_issue"))
+    terms = F.concat(text_terms(), category_terms("issue_type", "is_external_issue"))
     rows = with_features(issues, terms).withColumn("is_held_out", is_held_out(parse_date("created_at")))
     rows = stage(rows.select("issue_id", "is_held_out", "impacts_customer", "features"))
     flag = F.col("impacts_customer")

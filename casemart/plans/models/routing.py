@@ -34,7 +34,7 @@ def route_issues(issues: DataFrame, departments: DataFrame, smoothing: float = 0
     if class_count:
         size = max(1, min(FEATURE_COUNT, MODEL_WEIGHTS // class_count))
         # Staged, so that a text is split into words once and not once per department.
-        rows = stage(with_features(rows, text_terms("title", "details"), size).drop("title", "details"))
+        rows = stage(with_features(rows, text_terms(), size).drop("title", "details"))
         labels = lookup(names, classes, "department_name", "inner").drop("department_name")
         bayes = NaiveBayes(smoothing=smoothing, rawPredictionCol="", probabilityCol="")
         rows = bayes.fit(lookup(rows.where(is_training), labels, "issue_id", "inner")).transform(rows)

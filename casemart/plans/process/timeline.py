@@ -37,7 +37,7 @@ def linked_entries(events: DataFrame) -> DataFrame:
 
 def state_periods(events: DataFrame) -> DataFrame:
     """One row per issue and stretch of entries with the same name; the last one is still running."""
-    periods = traces(events).runs("event_name").link("event_ts").rows()
+    periods = traces(events).runs("event_name").numbered("event_ts")
     return periods.select(
         "issue_id",
         F.col("position").alias("period_no"),

@@ -192,7 +192,7 @@ def measured_issues(bronze: Bronze, options: FactOptions = STANDARD) -> DataFram
         logged = with_log_summary(issues, timed_events(bronze.events, epoch_seconds=options.epoch_seconds))
         status = F.coalesce("source_status", "last_event_name")
         issues = logged.withColumn("source_status", status).select(issues.columns)
-    keyed = dense_key(describe_issues(issues, options), ["issue_id"], "issue_key")
+    keyed = describe_issues(dense_key(issues, ["issue_id"], "issue_key"), options)
     snapshot = snapshot_date(keyed) if options.snapshot is None else F.lit(options.snapshot)
     active = with_activity(keyed, events=bronze.events, owners=bronze.owners, options=options)
     return with_age(active, snapshot, options)

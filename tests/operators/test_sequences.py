@@ -31,7 +31,7 @@ def _by_key(rows):
 def sequences(spark, configure, rows, request):
     configure({SLICE_ROWS_SETTING: str(request.param)})
     arranged = Sequences.of(frame(spark, SCHEMA, rows), ["key"], ["place"])
-    assert (arranged.long_keys is None) == (request.param == 10_000)
+    assert (arranged.long_rows is None) == (request.param == 10_000)
     return arranged
 
 
@@ -44,7 +44,7 @@ def test_neighbours_and_running_totals_equal_a_plain_loop(sequences, rows):
             total = sum(row[3] for row in group[: index + 1])
             expected.append((key, place, index == 0, index == len(group) - 1, *previous, following, total))
     columns = ["key", "place", "is_first", "is_last", "previous_place", "previous_state", "following", "position"]
-    assert_rows(sequences.link("state", "weight").rows().select(columns), expected)
+    assert_rows(sequences.numbered("state", "weight").select(columns), expected)
 
 
 def test_runs_continue_across_cuts(sequences, rows):
@@ -53,7 +53,7 @@ def test_runs_continue_across_cuts(sequences, rows):
         starts = [next(run)[1] for _, run in groupby(group, key=lambda row: row[2])]
         periods = enumerate(zip(starts, [*starts[1:], None]), start=1)
         expected += [(group[0][0], number, start, end) for number, (start, end) in periods]
-    assert_rows(sequences.runs("state").link("place").rows().select("key", "position", "place", "following"), expected)
+    assert_rows(sequences.runs("state").numbered("place").select("key", "position", "place", "following"), expected)
 
 
 def test_a_hot_key_is_spread_over_many_windows(spark, configure):

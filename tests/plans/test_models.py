@@ -10,8 +10,7 @@ from casemart.plans.models.features import is_held_out
 from casemart.plans.models.impact import predict_customer_impact, score_customer_impact
 from casemart.plans.models.routing import suggest_department
 from casemart.plans.models.themes import cluster_themes
-from casemart.plans.star.issues import resolved_issues
-from casemart.sources.tables import read_bronze
+from casemart.sources.tables import Bronze, read_bronze
 from tests.compare import assert_rows, rows_of
 from tests.tables import write_tracker
 
@@ -32,9 +31,11 @@ def test_days_to_resolve_beat_the_best_constant_without_seeing_held_out_outcomes
     assert held_out.sum() >= 150 and error(predicted) <= 0.92 * error(actual[~held_out].mean())
 
     bronze = read_bronze(spark, sample_dir)
-    falsified = F.when(is_held_out("created_date"), 999).otherwise(F.col("days_to_resolve"))
-    issues = resolved_issues(bronze).withColumn("days_to_resolve", falsified)
-    again = estimate_days_to_resolve(issues, bronze.departments, bronze.attributes).toPandas()
+    long_ago = F.when(is_held_out(parse_date("created_at")), "2020-01-01").otherwise(F.col("date_identified"))
+    issues = bronze.issues.withColumn("date_identified", long_ago)
+    falsified = Bronze(lambda name: issues if name == "src_issues" else bronze.table(name))
+    again = estimate_days_to_resolve(falsified).toPandas()
+    assert again.actual_days.sum() > scores.actual_days.sum()
     assert _in_order(again, "predicted_days") == pytest.approx(_in_order(scores, "predicted_days"))
 
 
