@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.jobs.quarantine import ACCEPTED_TABLE
 from casemart.jobs.unpack import QUARANTINE_TABLE
-from casemart.operators.joins import lookup
+from casemart.operators.joins import broadcast_if_small, lookup
 from casemart.operators.rows import latest, newer_than, union_all
 from casemart.plans.bronze.documents import documents_of, malformed_files_of, parse_documents, sound_files_of
 from casemart.plans.bronze.unpack import bronze_table
@@ -19,7 +19,7 @@ from casemart.sources.journal import Journal
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.landing import DELIVERY_KEY, DELIVERY_ORDER, read_deliveries
 from casemart.sources.schemas import BRONZE_SCHEMAS, TABLE_SCHEMAS
-from casemart.sources.storage import cached, stage, work_folder
+from casemart.sources.storage import cached, work_folder
 from casemart.sources.tables import Bronze
 
 _BATCH = ["file_path"]
@@ -60,8 +60,8 @@ class BatchedBronze:
         """
         arrived = sound_files_of(parsed)
         candidates = latest(arrived, _BATCH, DELIVERY_ORDER)
-        standing = latest(lookup(self.accepted.read(), candidates, _BATCH, "left_semi"), _BATCH, DELIVERY_ORDER)
-        winners = stage(newer_than(candidates, standing, _BATCH, DELIVERY_ORDER))
+        standing = latest(self.accepted.read_keys(arrived.select(_BATCH)), _BATCH, DELIVERY_ORDER)
+        winners = broadcast_if_small(newer_than(candidates, standing, _BATCH, DELIVERY_ORDER))
         documents = lookup(documents_of(parsed), winners, DELIVERY_KEY, "left_semi")
         writes = {
             name: partial(table.upsert, bronze_table(documents, name, DELIVERY_KEY), clear=winners)

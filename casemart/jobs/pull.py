@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.joins import lookup
+from casemart.operators.joins import broadcast_if_small, lookup
 from casemart.operators.rows import latest, newer_than
 from casemart.plans.feed.history import SUCCEEDED, missed_versions
 from casemart.plans.feed.versions import VERSION_ORDER
@@ -64,7 +64,7 @@ class PulledIssues:
         """Land the versions that were served too late for their pull, and upsert those that are newest."""
         if self.issues.version == 0:
             raise FileNotFoundError(f"Nothing has been pulled into {self.issues.folder} yet.")
-        missed_ids = stage(missed_versions(self.feed, self.runs()).select("version_id"))
+        missed_ids = broadcast_if_small(missed_versions(self.feed, self.runs()).select("version_id"))
         missed = stage(lookup(self.feed, missed_ids, "version_id", "left_semi"))
         landed = self._land(missed, "backfill")
         incoming = latest(missed, _ISSUE, VERSION_ORDER)

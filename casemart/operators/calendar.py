@@ -6,7 +6,7 @@ had before; the windows here are therefore small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +18,26 @@ def days_between(first: Column | str, last: Column | str) -> Column:
     return F.transform(F.when(start <= end, F.sequence(start, end)), lambda day: F.date_from_unix_date(day))
 
 
-def daily_levels(changes: DataFrame, group: Sequence[str], last_day: Column) -> DataFrame:
-    """Turn changes into levels: one row per group and day, from its first change to `last_day`.
+def month_ends_between(first: Column | str, last: Column | str) -> Column:
+    """The last days of a month from `first` to `last`, both included; null if there are none."""
+    after = F.date_add(last, 1)
+    months = (F.year(after) - F.year(first)) * 12 + F.month(after) - F.month(first)
+    offsets = F.when(months > 0, F.sequence(F.lit(0), months - 1))
+    return F.transform(offsets, lambda offset: F.last_day(F.add_months(first, offset)))
+
+
+def running_levels(
+    changes: DataFrame, group: Sequence[str], last_day: Column, dates: Callable[[str, str], Column] = days_between
+) -> DataFrame:
+    """Turn changes into levels: one row per group and date, from its first change to `last_day`.
 
     `changes` has one row per group and `day`, with the net `change`. Each is repeated for every
-    `calendar_date` until the group's next change, with the running total as `level`.
+    `calendar_date` among the `dates` until the group's next change, with the running total as `level`.
     """
     by_day = Window.partitionBy(*group).orderBy("day")
     levels = changes.withColumns({"level": F.sum("change").over(by_day), "_next": F.lead("day").over(by_day)})
     spans = levels.withColumn("_until", F.least(F.date_sub("_next", 1), last_day))
-    return spans.withColumn("calendar_date", F.explode(days_between("day", "_until"))).drop("_next", "_until")
+    return spans.withColumn("calendar_date", F.explode(dates("day", "_until"))).drop("_next", "_until")
 
 
 def trailing_sums(daily: DataFrame, days: int, measures: Sequence[str]) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql.types import StringType
 
 from casemart.functions.jsontext import is_blank
 from casemart.functions.kpis import sum_or_zero
-from casemart.operators.joins import lookup
+from casemart.operators.joins import broadcast_if_small, lookup
 from casemart.operators.rows import union_all
-from casemart.sources.storage import materialize, stage
+from casemart.sources.storage import materialize
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -21,8 +21,7 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys on several rows. Staged with their true size, few of them can filter a table without a shuffle."""
-    return stage(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    return broadcast_if_small(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
 
 
 def _count_copies(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casemart.functions.kpis import sum_or_zero
-from casemart.operators.joins import lookup
+from casemart.operators.joins import lookup, materialize_and_measure
 from casemart.sources.storage import materialize, stage
 
-# A table of one value per node is broadcast only while its measured size stays below this.
-BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_NODE = 32
-
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
@@ -58,29 +54,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(
-    edges: DataFrame, iterations: int, damping: float = 0.85, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def _node_weights(edges: DataFrame) -> DataFrame:
+    """Each `node` with the total weight of its edges: `weight_in` and `weight_out`."""
+    ends = F.stack(F.lit(2), "source", F.lit(False), "target", F.lit(True)).alias("node", "is_target")
+    is_target, weight = F.col("is_target"), F.col("weight")
+    return (
+        edges.select(ends, weight)
+        .groupBy("node")
+        .agg(
+            sum_or_zero(F.when(is_target, weight)).alias("weight_in"),
+            sum_or_zero(F.when(~is_target, weight)).alias("weight_out"),
+        )
+    )
+
+
+def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of `edges` (`source`, `target`, `weight`) after a fixed number of iterations.
 
     Gives `node`, `weight_in`, `weight_out` and `rank`. A node without outgoing edges spreads its
-    rank evenly over all nodes, so the ranks always sum to 1.
+    rank evenly over all nodes, so the ranks always sum to 1. While the nodes fit a broadcast, the
+    edges are never shuffled.
     """
     edges = materialize(edges)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(0).alias("weight_in"), F.col("weight").alias("weight_out")),
-        F.struct(F.col("target").alias("node"), F.col("weight").alias("weight_in"), F.lit(0).alias("weight_out")),
-    )
-    totals = [F.sum(name).alias(name) for name in ("weight_in", "weight_out")]
-    nodes = materialize(edges.select(F.inline(ends)).groupBy("node").agg(*totals))
-    node_bytes = F.octet_length(F.col("node").cast("string")) + _BYTES_PER_NODE
-    count, size = nodes.agg(F.count("*"), F.sum(node_bytes)).first()
+    nodes, nodes_fit = materialize_and_measure(_node_weights(edges))
+    count = nodes.count()
     if not count:
         return nodes.withColumn("rank", F.lit(0.0))
 
     def join_sources(rows: DataFrame, per_node: DataFrame) -> DataFrame:
         by_source = per_node.withColumnRenamed("node", "source")
-        return lookup(rows, F.broadcast(by_source) if size <= broadcast_bytes else by_source, "source", "inner")
+        return lookup(rows, F.broadcast(by_source) if nodes_fit else by_source, "source", "inner")
 
     share = F.col("weight") / F.col("weight_out")
     shares = join_sources(edges, nodes).select("source", "target", share.alias("share"))

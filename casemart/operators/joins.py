@@ -1,12 +1,20 @@
-"""Joins that tolerate a hot key."""
+"""Joins that tolerate a hot key, and broadcasts that depend on a measured size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from casemart.sources.storage import materialize
+
+# The most bytes that the library asks Spark to broadcast.
+BROADCAST_BYTES_SETTING = "spark.casemart.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+_BYTES_PER_ROW = 32
+
 
 def _without_known_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     # greatest(k, k) is k, but the planner no longer sees that the rows are clustered by it.
@@ -23,3 +31,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """
     key = [on] if isinstance(on, str) else list(on)
     return _without_known_partitioning(rows.join(_without_known_partitioning(table, key), key, how), key)
+
+
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint rows and, from their size as measured in the same pass, tell whether they fit a broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    size = Observation()
+    stored = materialize(rows.observe(size, F.sum(F.octet_length(as_text) + _BYTES_PER_ROW).alias("bytes")))
+    return stored, (size.get["bytes"] or 0) <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows that will filter a much larger table, and broadcast them if they fit.
+
+    Adaptive execution would find out too, but only after it has started to shuffle the large table.
+    """
+    stored, fits = materialize_and_measure(rows)
+    return F.broadcast(stored) if fits else stored

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.kpis import AGE_BUCKETS, AgeBucket, or_unknown
-from casemart.operators.calendar import daily_levels
+from casemart.operators.calendar import month_ends_between, running_levels
 from casemart.operators.rows import where_present
 from casemart.plans.star.departments import by_department
 from casemart.plans.star.issues import describe_issues, resolved_issues, snapshot_date
@@ -50,7 +50,7 @@ def daily_backlog(resolved: DataFrame) -> DataFrame:
     def on_the_day(count: Column) -> Column:
         return F.when(F.col("calendar_date") == F.col("day"), count).otherwise(0)
 
-    return daily_levels(padded, ["issue_type"], last_day).select(
+    return running_levels(padded, ["issue_type"], last_day).select(
         "calendar_date",
         "issue_type",
         on_the_day(F.col("opened")).alias("opened"),
@@ -84,8 +84,8 @@ def month_end_aging(
         .agg(F.sum("change").alias("change"))
     )
     return (
-        daily_levels(monthly, group, snapshot)
-        .where((F.col("calendar_date") == F.last_day("calendar_date")) & (F.col("level") > 0))
+        running_levels(monthly, group, snapshot, month_ends_between)
+        .where(F.col("level") > 0)
         .select(F.col("calendar_date").alias("month_end"), *group, F.col("level").alias("backlog"))
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.kpis import CLOSED, status_or_default, sum_or_zero
 from casemart.functions.timetext import elapsed_days, parse_instant, utc_date
-from casemart.operators.calendar import daily_levels
+from casemart.operators.calendar import running_levels
 from casemart.operators.quantiles import exact_percentiles, histogram, weighted_mean
 from casemart.operators.sequences import Sequences
 from casemart.plans.star.departments import by_department
@@ -80,7 +80,7 @@ def cumulative_flow(events: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
     )
     return (
-        daily_levels(daily, ["state_name"], daily.agg(F.max("day")).scalar())
+        running_levels(daily, ["state_name"], daily.agg(F.max("day")).scalar())
         .where(F.col("level") > 0)
         .select("calendar_date", "state_name", F.col("level").alias("issues"))
     )

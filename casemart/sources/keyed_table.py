@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemart.operators.joins import lookup
+from casemart.operators.joins import broadcast_if_small, lookup
 from casemart.sources.storage import literal_pattern, matching_paths, write_text
 from casemart.sources.tables import count_while_writing, empty_table
 
@@ -50,24 +50,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes don't change the returned DataFrame."""
-        live = self._live_commits()
-        if not live:
-            return empty_table(self.spark, self.schema)
-        snapshot = self._read(live[:1], self.schema)
-        if len(live) == 1:
-            return snapshot
-        change_schema = StructType(list(self.schema)).add("_version", "integer").add("_removed", "boolean")
-        changes = self._read(live[1:], change_schema)
-        newest = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
-        current = changes.where(~F.col("_removed"))
-        if len(live) > 2:
-            current = lookup(current, newest, [*self.key, "_version"], "left_semi")
-        untouched = lookup(snapshot, newest, self.key, "left_anti")
-        return untouched.select(self.schema.names).union(current.select(self.schema.names))
+        return self._overlay(lambda part: part)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in `keys`."""
-        return lookup(self.read(), keys.select(self.key).distinct(), self.key, "left_semi")
+        """The stored rows that agree with a row of `keys` in the key columns that it has.
+
+        The keys of an ordinary batch are few enough to filter the table as it is scanned.
+        """
+        if self.version == 0:
+            return self.read()
+        shared = [name for name in self.key if name in keys.columns]
+        wanted = broadcast_if_small(keys.select(shared).distinct())
+        return self._overlay(lambda part: lookup(part, wanted, shared, "left_semi"))
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> int:
         """Replace the stored rows of every key in `rows`; keys that are only in `clear` lose theirs.
@@ -95,6 +89,23 @@ class KeyedTable:
         live = {commit.path for commit in self._live_commits()}
         return [path for path in matching_paths(self.spark, self.folder, "[0-9]*-*-*") if path not in live]
 
+    def _overlay(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Lay each key's newest change over the snapshot, after `restrict` has picked keys from both."""
+        live = self._live_commits()
+        if not live:
+            return empty_table(self.spark, self.schema)
+        snapshot = restrict(self._read(live[:1], self.schema))
+        if len(live) == 1:
+            return snapshot.select(self.schema.names)
+        change_schema = StructType(list(self.schema)).add("_version", "integer").add("_removed", "boolean")
+        changes = restrict(self._read(live[1:], change_schema))
+        newest = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
+        current = changes.where(~F.col("_removed"))
+        if len(live) > 2:
+            current = lookup(current, newest, [*self.key, "_version"], "left_semi")
+        untouched = lookup(snapshot, newest, self.key, "left_anti")
+        return untouched.select(self.schema.names).union(current.select(self.schema.names))
+
     def _read(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(literal_pattern(commit.path) for commit in commits))
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each takes a streaming DataFrame, an output folder and a state folder, works off whatever has
+Each takes an input folder, an output folder and a state folder, works off whatever has
 arrived in bounded micro-batches, and resumes from the state folder when it is started again.
 """

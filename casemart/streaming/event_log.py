@@ -55,7 +55,8 @@ def run_event_log(
 ) -> None:
     """Append the events of new files to the log, each once, and quarantine what cannot be read.
 
-    The stream's state knows which events are stored, so a batch never has to scan the log.
+    The stream's state knows which events are stored, so a batch never has to scan the log. All copies
+    of an event go to one task, but only those of one batch at a time, which `files_per_batch` bounds.
     """
     routed = route_events(stream_deliveries(spark, landing_dir, files_per_batch))
     # A digest stands in for the rejected text, which can be a whole file, in the stream's state.

@@ -74,7 +74,7 @@ class ArrivalTables:
     def _upsert_gold(self, documents: DataFrame) -> int:
         issues = project_paths(documents, ISSUE_FIELDS, [*DELIVERY_COLUMNS, "position", "owners", "events"])
         incoming = latest(describe_nested_issues(issues).select(self.gold.schema.names), ["issue_id"], DOCUMENT_ORDER)
-        return self.gold.upsert(newer_than(incoming, self.gold.read_keys(incoming), ["issue_id"], DOCUMENT_ORDER))
+        return self.gold.upsert(newer_than(incoming, self.gold.read_keys(issues), ["issue_id"], DOCUMENT_ORDER))
 
 
 def run_file_arrival(

@@ -1,7 +1,7 @@
 """A tiny tracker in which everything that may go wrong with the data does.
 
 All of it is made up for the tests, the people and the deliberately broken files included. Values
-come from small pools, so ids repeat, rows come twice, times tie and references dangle.
+come from small pools, so ids repeat, rows come twice, times tie and children lack their issue.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from casemart.operators.joins import BROADCAST_BYTES_SETTING
 from casemart.session import build_session
 from casemart.sources.keyed_table import KeyedTable
 from tests.awkward import awkward_tables
@@ -58,6 +59,13 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join_strategy(request, configure) -> None:
+    """Run a test as it is, and once more as if no table were small enough to broadcast."""
+    if request.param == "shuffled":
+        configure({BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def stop_at_upsert(monkeypatch) -> Callable[..., None]:
     """Make a job fail once, just before or just after its nth upsert into the named table."""

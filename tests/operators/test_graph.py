@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from casemart.operators.graph import BROADCAST_BYTES, connected_components, page_rank
+from casemart.operators.graph import connected_components, page_rank
 from tests.compare import assert_rows, rows_of
 from tests.tables import frame
 
@@ -18,8 +18,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
-@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
-def test_page_rank_equals_a_plain_loop(spark, broadcast_bytes):
+@pytest.mark.usefixtures("either_join_strategy")
+def test_page_rank_equals_a_plain_loop(spark):
     dice = random.Random(0)
     weights = {(dice.randrange(8), dice.randrange(2, 12)): dice.randint(1, 9) for _ in range(30)}
     nodes = {node for edge in weights for node in edge}
@@ -32,5 +32,5 @@ def test_page_rank_equals_a_plain_loop(spark, broadcast_bytes):
         ranks = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
 
     edges = frame(spark, "source int, target int, weight bigint", [(*edge, weight) for edge, weight in weights.items()])
-    ranked = page_rank(edges, 5, broadcast_bytes=broadcast_bytes)
+    ranked = page_rank(edges, 5)
     assert_rows(ranked.select("node", "weight_out", "rank"), [(node, given[node], ranks[node]) for node in nodes])

@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from casemart.operators.joins import lookup
+from casemart.operators.joins import BROADCAST_BYTES_SETTING, broadcast_if_small, lookup
 from tests.compare import assert_rows, executed_plan
 
 # Sizes at which this small input counts as too large to broadcast and as skewed.
@@ -24,3 +25,10 @@ def test_the_hot_partition_is_split_between_aggregates_on_the_join_key(spark, co
     assert_rows(tolerant, plain)
     assert "skew=true" in executed_plan(tolerant)
     assert "skew=true" not in executed_plan(plain)
+
+
+@pytest.mark.parametrize("width, is_broadcast", [(1, True), (500, False)])
+def test_only_rows_of_a_small_measured_size_are_broadcast(spark, configure, width, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "1000"})
+    keys = broadcast_if_small(spark.range(10).withColumn("text", F.lit("x" * width)))
+    assert ("BroadcastHashJoin" in executed_plan(lookup(spark.range(100), keys, "id"))) == is_broadcast

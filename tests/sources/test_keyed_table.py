@@ -24,6 +24,14 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, table):
     assert_rows(before, [("a", 1), ("a", 2), ("b", 3)])
 
 
+@pytest.mark.usefixtures("either_join_strategy")
+def test_chosen_keys_are_read_as_they_stand(spark, table):
+    table.upsert(frame(spark, SCHEMA, [("c", 1), ("d", 1)]))
+    table.upsert(frame(spark, SCHEMA, [("c", 2)]))
+    keys = frame(spark, "key string", [("a",), ("a",), ("c",), ("unknown",), (None,)])
+    assert_rows(table.read_keys(keys), [("a", 1), ("a", 2), ("c", 2)])
+
+
 def test_changes_are_folded_into_a_new_snapshot(spark, table):
     for value in range(4):
         table.upsert(frame(spark, SCHEMA, [("b", value)]))
