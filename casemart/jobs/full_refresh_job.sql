@@ -16,10 +16,12 @@ WITH people AS (
         ) AS resolution_date,
         (SELECT count(*) FROM unpack_people WHERE unpack_people.issue_id = issue.issue_id AND role_type = 'Owner')
             AS owner_count,
-        source_status IS DISTINCT FROM 'closed' AS is_open
+        source_status IS DISTINCT FROM 'closed' AS is_open,
+        md5(concat_ws('|', issue_id, title, issue_type, created_at, date_identified, date_occurred, impacts_customer,
+            is_external_issue, source_status, modified_by_user_id)) AS content
     FROM unpack_issues AS issue
 )
-SELECT row_number() OVER (ORDER BY issue_id NULLS FIRST) AS issue_key, issue_id,
+SELECT row_number() OVER (ORDER BY issue_id NULLS FIRST, content) AS issue_key, issue_id,
     (SELECT person_key FROM people WHERE user_id = modified_by_user_id) AS modified_by_person_key,
     created_date, occurred_date, identified_date, resolution_date,
     strftime(ifnull(created_date, DATE '1900-01-01'), '%Y%m%d')::INT AS created_date_key,

@@ -1,5 +1,5 @@
 -- uses: issue_measures, dim_person
-SELECT row_number() OVER (ORDER BY issue_id NULLS FIRST) AS issue_key, issue_id,
+SELECT row_number() OVER (ORDER BY issue_id, content) AS issue_key, issue_id,
     (SELECT person_key FROM dim_person WHERE source_user_id = modified_by_user_id) AS modified_by_person_key,
     created_date, occurred_date, identified_date, resolution_date,
     strftime(ifnull(created_date, DATE '1900-01-01'), '%Y%m%d')::INT AS created_date_key,

@@ -5,7 +5,7 @@ WITH known_owners AS (
     SELECT *, coalesce(source_status, last_event_name, 'raised') AS status, ifnull(users, 0) AS owners
     FROM issue_measures LEFT JOIN log_summaries USING (issue_id) LEFT JOIN known_owners USING (issue_id)
 )
-SELECT row_number() OVER (ORDER BY issue_id) AS issue_key, issue_id, person_key AS modified_by_person_key,
+SELECT row_number() OVER (ORDER BY issue_id, content) AS issue_key, issue_id, person_key AS modified_by_person_key,
     created_date, occurred_date, identified_date, resolution_date,
     strftime(ifnull(created_date, DATE '1900-01-01'), '%Y%m%d')::INT AS created_date_key,
     translate(title, '—–', '--') AS title, issue_type, status AS current_status, is_external_issue,

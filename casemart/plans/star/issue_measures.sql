@@ -6,7 +6,9 @@ WITH dated AS (
             SELECT max(instant(event_timestamp))::DATE FROM src_events
             WHERE src_events.issue_id = issue.issue_id AND event_name = 'closed'
         ) AS resolution_date,
-        (SELECT count(*) FROM src_owners WHERE src_owners.issue_id = issue.issue_id) AS owner_count
+        (SELECT count(*) FROM src_owners WHERE src_owners.issue_id = issue.issue_id) AS owner_count,
+        md5(concat_ws('|', issue_id, title, issue_type, created_at, date_identified, date_occurred, impacts_customer,
+            is_external_issue, source_status, modified_by_user_id)) AS content
     FROM src_issues AS issue
 ), raw AS (
     SELECT *, max(created_date) OVER () AS snapshot_date, identified_date - occurred_date AS raw_identify,

@@ -188,11 +188,13 @@ def is_resolved() -> Column:
 def measured_issues(bronze: Bronze, options: FactOptions = STANDARD) -> DataFrame:
     """One row per bronze issue row, with its `issue_key` and every measure of the fact."""
     issues = bronze.issues.drop("details", "modified_by_name", "modified_by_email")
+    # Ordering the rows of one id by their content gives them the same keys in every run.
+    issues = issues.withColumn("content", F.md5(F.concat_ws("|", *issues.columns)))
     if options.status_from_events:
         logged = with_log_summary(issues, timed_events(bronze.events, epoch_seconds=options.epoch_seconds))
         status = F.coalesce("source_status", "last_event_name")
         issues = logged.withColumn("source_status", status).select(issues.columns)
-    keyed = describe_issues(dense_key(issues, ["issue_id"], "issue_key"), options)
+    keyed = describe_issues(dense_key(issues, ["issue_id", "content"], "issue_key").drop("content"), options)
     snapshot = snapshot_date(keyed) if options.snapshot is None else F.lit(options.snapshot)
     active = with_activity(keyed, events=bronze.events, owners=bronze.owners, options=options)
     return with_age(active, snapshot, options)

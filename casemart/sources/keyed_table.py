@@ -15,42 +15,46 @@ from casemart.sources.storage import literal_pattern, matching_paths, write_text
 from casemart.sources.tables import count_while_writing, empty_table
 
 _MARKER = "_COMMITTED"
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
 
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
+class _Part(NamedTuple):
+    """A subfolder that holds the upserts numbered `first` to `last`."""
+
+    first: int
+    last: int
     path: str
 
 
 class KeyedTable:
     """A Parquet table whose rows are replaced by key, all at once or not at all.
 
-    Every write goes to a new subfolder and counts only once its marker file exists, so a stopped
-    writer leaves the old table and a reader never sees a mix. An upsert writes just the changed
-    keys; readers lay the changes over the last snapshot, and after `max_changes` upserts a new
-    snapshot is written. A key may have several rows but no nulls. One writer at a time.
+    An upsert writes just its own keys to a new subfolder, which counts only once its marker file
+    exists. A stopped writer therefore leaves the old table, and a reader, who takes each key from its
+    newest upsert, never sees a mix. Every `fold_every` upserts are folded into one subfolder, as many
+    of those into one again, and so on, so a row is rewritten only a few times in the table's life.
+
+    A key may have several rows but no nulls. One writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType | str, max_changes: int = 32
+        self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType | str, fold_every: int = 16
     ):
+        if fold_every < 2:
+            raise ValueError("It takes at least two upserts to fold.")
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.max_changes = max_changes
+        self.fold_every = fold_every
 
     @property
     def version(self) -> int:
-        """The number of finished writes; 0 for a table that was never written."""
-        return max((commit.version for commit in self._commits()), default=0)
+        """The number of finished upserts; 0 for a table that was never written."""
+        return max((part.last for part in self._live_parts()), default=0)
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes don't change the returned DataFrame."""
-        return self._overlay(lambda part: part)
+        return self._current_rows(lambda rows: rows)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `keys` in the key columns that it has.
@@ -61,70 +65,71 @@ class KeyedTable:
             return self.read()
         shared = [name for name in self.key if name in keys.columns]
         wanted = broadcast_if_small(keys.select(shared).distinct())
-        return self._overlay(lambda part: lookup(part, wanted, shared, "left_semi"))
+        return self._current_rows(lambda rows: lookup(rows, wanted, shared, "left_semi"))
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> int:
         """Replace the stored rows of every key in `rows`; keys that are only in `clear` lose theirs.
 
         Columns that `rows` lacks are stored as null. Returns the number of rows and cleared keys.
         """
-        live = self._live_commits()
-        given = set(rows.columns)
+        version, given = self.version + 1, set(rows.columns)
         absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in given}
-        rows = rows.withColumns(absent).select(self.schema.names)
-        if not live:
-            return self._commit(rows, 1, _SNAPSHOT)
-        version = live[-1].version + 1
-        changes = rows.withColumn("_removed", F.lit(False))
-        if clear is not None:
+        changes = rows.withColumns(absent).select(*self.schema.names, F.lit(False).alias("_removed"))
+        if clear is not None and version > 1:
             removals = clear.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        written = self._commit(changes.withColumn("_version", F.lit(version)), version, _CHANGES)
-        if len(live) >= self.max_changes:
-            self._commit(self.read(), version, _SNAPSHOT)
+        written = self._write(changes.withColumn("_version", F.lit(version)), version, version)
+        self._fold(version)
         return written
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and unfinished subfolders, which a retention job may remove between runs."""
-        live = {commit.path for commit in self._live_commits()}
+        """Folded and unfinished subfolders, which a retention job may remove between runs."""
+        live = {part.path for part in self._live_parts()}
         return [path for path in matching_paths(self.spark, self.folder, "[0-9]*-*-*") if path not in live]
 
-    def _overlay(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Lay each key's newest change over the snapshot, after `restrict` has picked keys from both."""
-        live = self._live_commits()
-        if not live:
+    def _current_rows(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = self._live_parts()
+        if not parts:
             return empty_table(self.spark, self.schema)
-        snapshot = restrict(self._read(live[:1], self.schema))
-        if len(live) == 1:
-            return snapshot.select(self.schema.names)
-        change_schema = StructType(list(self.schema)).add("_version", "integer").add("_removed", "boolean")
-        changes = restrict(self._read(live[1:], change_schema))
-        newest = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
-        current = changes.where(~F.col("_removed"))
-        if len(live) > 2:
-            current = lookup(current, newest, [*self.key, "_version"], "left_semi")
-        untouched = lookup(snapshot, newest, self.key, "left_anti")
-        return untouched.select(self.schema.names).union(current.select(self.schema.names))
-
-    def _read(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(literal_pattern(commit.path) for commit in commits))
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> int:
-        path = f"{self.folder}/{version:08d}-{kind}-{uuid.uuid4().hex}"
+        return self._overlay(parts, restrict).where(~F.col("_removed")).select(self.schema.names)
+
+    def _overlay(self, parts: Sequence[_Part], restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's newest upsert, after `restrict` has picked keys. The large oldest part is only filtered."""
+        oldest = restrict(self._read(parts[:1]))
+        if len(parts) == 1:
+            return oldest
+        later = restrict(self._read(parts[1:]))
+        newest = later.groupBy(self.key).agg(F.max("_version").alias("_version"))
+        if len(parts) > 2:
+            later = lookup(later, newest, [*self.key, "_version"], "left_semi")
+        return lookup(oldest, newest, self.key, "left_anti").unionByName(later)
+
+    def _fold(self, version: int) -> None:
+        span = 1
+        while version % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        if span > 1:
+            recent = [part for part in self._live_parts() if part.first > version - span]
+            self._write(self._overlay(recent, lambda rows: rows), recent[0].first, version)
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_removed", "boolean").add("_version", "integer")
+        return self.spark.read.schema(schema).parquet(*(literal_pattern(part.path) for part in parts))
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> int:
+        path = f"{self.folder}/{first:08d}-{last:08d}-{uuid.uuid4().hex}"
         written = count_while_writing(rows, lambda counted: counted.write.parquet(path))
         write_text(self.spark, f"{path}/{_MARKER}", "")
         return written
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
+    def _live_parts(self) -> list[_Part]:
+        """The finished parts that have not been folded into another, oldest first."""
+        finished, live = [], []
         for marker in matching_paths(self.spark, self.folder, f"*/{_MARKER}"):
             path = marker.rpartition("/")[0]
-            version, kind, _ = path.rpartition("/")[2].split("-")
-            commits.append(_Commit(int(version), kind, path))
-        return commits
-
-    def _live_commits(self) -> list[_Commit]:
-        """The last snapshot, followed by the changes made since."""
-        commits = self._commits()
-        snapshots = [commit for commit in commits if commit.kind == _SNAPSHOT]
-        return snapshots[-1:] + [commit for commit in commits if commit.version > snapshots[-1].version]
+            first, last, _ = path.rpartition("/")[2].split("-")
+            finished.append(_Part(int(first), int(last), path))
+        for part in sorted(finished, key=lambda part: (part.first, -part.last)):
+            if not live or part.first > live[-1].last:
+                live.append(part)
+        return live

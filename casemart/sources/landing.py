@@ -1,7 +1,7 @@
 """JSON files in a landing folder, read as deliveries.
 
 A delivery is one arrival of one file: `delivery_id`, `file_path`, `landed_at` and the untouched
-`body`, just like a row of the table `issue_files`.
+`body`, just like a row of the table `issue_files`. Spark does not list files of zero bytes.
 
 A file stream notices new paths only. To send a file again, drop it under a top folder named
 `delivery=<anything>`; that folder is not part of its `file_path`.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.sources.storage import exists, literal_pattern, qualified
-from casemart.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_path
+from casemart.sources.tables import FILES_PER_BATCH, intake_options, read_table, stream_table, table_path
 
 DELIVERY_TABLE = "issue_files"
 
@@ -56,6 +56,5 @@ def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = F
     """The deliveries in a folder as a stream that takes a bounded number of new files at a time."""
     if exists(spark, table_path(folder, DELIVERY_TABLE)):
         return stream_table(spark, folder, DELIVERY_TABLE, files_per_batch)
-    # By default a file that is a week older than the newest one would be passed over.
-    options = {**_FILE_OPTIONS, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {**_FILE_OPTIONS, **intake_options(files_per_batch)}
     return _as_deliveries(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options), folder)

@@ -34,11 +34,16 @@ def read_table_as_stored(spark: SparkSession, folder: str, name: str) -> DataFra
     return spark.read.option("mergeSchema", True).parquet(table_path(folder, name))
 
 
+def intake_options(files_per_batch: int) -> dict[str, str]:
+    """The options of a file stream that bound its batches and let no file be too old to count."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read an input table as a stream that takes a bounded number of new Parquet files at a time."""
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
     pattern = table_path(folder, "{" + name + "}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**intake_options(files_per_batch)).parquet(pattern)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

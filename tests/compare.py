@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -15,9 +14,6 @@ from casemart.sql_specs import sql_for
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
-# In these results, rows with the same issue id may take that id's keys in any order.
-OPEN_KEY_ORDER = {"fct_issues", "fct_issues_strict", "full_refresh_job"}
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in an in-memory DuckDB with a view for every table in the folder."""
@@ -60,19 +56,11 @@ def assert_rows(actual: Rows, expected: Rows) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def _with_key_sets(table: pa.Table) -> list[tuple]:
-    rows, keys = rows_of(table), defaultdict(list)
-    for key, issue_id, *_ in rows:
-        keys[issue_id].append(key)
-    return [(sorted(keys[issue_id]), issue_id, *rest) for _, issue_id, *rest in rows]
-
-
 def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """Assert that a result has the columns, types and rows of the named SQL over the folder's tables."""
     actual, expected = _plain(result), run_sql(sql_for(name), data_dir)
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
-    arrange = _with_key_sets if name in OPEN_KEY_ORDER else rows_of
-    assert_rows(arrange(actual), arrange(expected))
+    assert_rows(actual, expected)
 
 
 def executed_plan(rows: DataFrame) -> str:

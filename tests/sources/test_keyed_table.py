@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from casemart.sources import keyed_table
@@ -10,7 +12,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path / "a table [1]"), ["key"], SCHEMA, max_changes=3)
+    stored = KeyedTable(spark, str(tmp_path / "a table [1]"), ["key"], SCHEMA, fold_every=3)
     stored.upsert(frame(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 3)]))
     return stored
 
@@ -32,12 +34,15 @@ def test_chosen_keys_are_read_as_they_stand(spark, table):
     assert_rows(table.read_keys(keys), [("a", 1), ("a", 2), ("c", 2)])
 
 
-def test_changes_are_folded_into_a_new_snapshot(spark, table):
-    for value in range(4):
-        table.upsert(frame(spark, SCHEMA, [("b", value)]))
-    assert table.version == 5
-    assert len(table.obsolete_folders()) == 4
-    assert_rows(table.read(), [("a", 1), ("a", 2), ("b", 3)])
+def test_folding_keeps_the_rows_and_the_removals(spark, table):
+    dice, expected = random.Random(0), {"a": [1, 2], "b": [3]}
+    for value in range(9):
+        kept, cleared = dice.sample("abcde", 2)
+        table.upsert(frame(spark, SCHEMA, [(kept, value)]), clear=frame(spark, "key string", [(cleared,)]))
+        expected |= {kept: [value], cleared: []}
+        assert_rows(table.read(), [(key, value) for key, values in expected.items() for value in values])
+    assert table.version == 10
+    assert len(table.obsolete_folders()) == 9 + 2
 
 
 def test_a_write_that_stops_before_its_commit_leaves_the_old_table(spark, table, monkeypatch):
