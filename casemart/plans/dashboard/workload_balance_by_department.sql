@@ -1,7 +1,7 @@
 -- uses: department_issues
 WITH loads AS (
     SELECT department_name, user_id, count(DISTINCT issue_id) FILTER (is_open) AS open_issues
-    FROM department_issues JOIN src_owners USING (issue_id)
+    FROM (SELECT DISTINCT issue_id, department_name, is_open FROM department_issues) JOIN src_owners USING (issue_id)
     WHERE user_id IS NOT NULL
     GROUP BY ALL
 ), ranked AS (
