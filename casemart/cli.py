@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from casemart.jobs.bronze_batches import run_batch_load
 from casemart.jobs.dashboard import run_dashboard_refresh
 from casemart.jobs.full_refresh import run_full_refresh
-from casemart.jobs.gold_upserts import run_attribute_merge, run_feed_merge
+from casemart.jobs.gold_upserts import run_attribute_merge, run_feed_merge, run_gold_export
 from casemart.jobs.marts import run_marts
 from casemart.jobs.pull import run_backfill, run_pull
 from casemart.jobs.quarantine import run_quarantine
@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     job("backfill", run_backfill, "feed_dir", "output_dir")
     job("merge-feed", run_feed_merge, "bronze_dir", "feed_dir", "gold_dir")
     job("merge-attributes", run_attribute_merge, "bronze_dir", "input_dir", "gold_dir")
+    job("export-gold", run_gold_export, "gold_dir", "mart_dir")
 
     stream("stream-files", run_file_arrival, "landing_dir")
     stream("stream-event-log", run_event_log, "landing_dir")

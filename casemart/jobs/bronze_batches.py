@@ -8,21 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.jobs.quarantine import ACCEPTED_TABLE
-from casemart.jobs.unpack import QUARANTINE_TABLE
 from casemart.operators.joins import broadcast_if_small, lookup
 from casemart.operators.rows import latest, newer_than, union_all
 from casemart.plans.bronze.documents import documents_of, malformed_files_of, parse_documents, sound_files_of
 from casemart.plans.bronze.unpack import bronze_table
 from casemart.session import run_together
+from casemart.sources.bronze import BATCH_KEY, batched_table
 from casemart.sources.journal import Journal
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.landing import DELIVERY_KEY, DELIVERY_ORDER, read_deliveries
-from casemart.sources.schemas import BRONZE_SCHEMAS, TABLE_SCHEMAS
+from casemart.sources.schemas import ACCEPTED_TABLE, BRONZE_SCHEMAS, QUARANTINE_TABLE, TABLE_SCHEMAS
 from casemart.sources.storage import cached, work_folder
-from casemart.sources.tables import Bronze
 
-_BATCH = ["file_path"]
 _ROW_COUNTS = {
     "src_issues": "issue_rows",
     "src_owners": "owner_rows",
@@ -43,10 +40,7 @@ class BatchedBronze:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.tables = {
-            name: KeyedTable(spark, f"{folder}/{name}", _BATCH, f"file_path string, delivery_id bigint, {schema}")
-            for name, schema in BRONZE_SCHEMAS.items()
-        }
+        self.tables = {name: batched_table(spark, folder, name) for name in BRONZE_SCHEMAS}
         self.accepted, self.quarantined = (
             KeyedTable(spark, f"{folder}/{name}", DELIVERY_KEY, TABLE_SCHEMAS[name])
             for name in (ACCEPTED_TABLE, QUARANTINE_TABLE)
@@ -59,9 +53,9 @@ class BatchedBronze:
         finished by repeating it.
         """
         arrived = sound_files_of(parsed)
-        candidates = latest(arrived, _BATCH, DELIVERY_ORDER)
-        standing = latest(self.accepted.read_keys(arrived.select(_BATCH)), _BATCH, DELIVERY_ORDER)
-        winners = broadcast_if_small(newer_than(candidates, standing, _BATCH, DELIVERY_ORDER))
+        candidates = latest(arrived, BATCH_KEY, DELIVERY_ORDER)
+        standing = latest(self.accepted.read_keys(arrived.select(*BATCH_KEY)), BATCH_KEY, DELIVERY_ORDER)
+        winners = broadcast_if_small(newer_than(candidates, standing, BATCH_KEY, DELIVERY_ORDER))
         documents = lookup(documents_of(parsed), winners, DELIVERY_KEY, "left_semi")
         writes = {
             name: partial(table.upsert, bronze_table(documents, name, DELIVERY_KEY), clear=winners)
@@ -72,16 +66,12 @@ class BatchedBronze:
         journal.alert(QUARANTINE_TABLE, written[QUARANTINE_TABLE])
         return {ACCEPTED_TABLE: self.accepted.upsert(arrived), QUARANTINE_TABLE: written[QUARANTINE_TABLE]}
 
-    def read(self) -> Bronze:
-        """The tables as they stand, in the form that the star schema is built from."""
-        return Bronze(lambda name: self.tables[name].read().drop(*DELIVERY_KEY))
-
     def batches(self) -> DataFrame:
         """Per batch: the delivery that stands, how many others it `replaced`, and its stored rows."""
-        stored = [table.read().select(*_BATCH, F.lit(name).alias("table")) for name, table in self.tables.items()]
+        stored = [table.read().select(*BATCH_KEY, F.lit(name).alias("table")) for name, table in self.tables.items()]
         return (
             union_all([self.accepted.read(), *stored])
-            .groupBy(_BATCH)
+            .groupBy(*BATCH_KEY)
             .agg(
                 F.max(F.struct(*DELIVERY_ORDER))["delivery_id"].alias("delivery_id"),
                 (F.count("delivery_id") - 1).alias("replaced"),

@@ -17,8 +17,9 @@ from casemart.plans.star.dates import date_dimension
 from casemart.plans.star.issues import describe_issues, with_activity, with_age
 from casemart.plans.star.people import listed_people, person_dimension
 from casemart.session import run_together
+from casemart.sources.bronze import open_bronze
 from casemart.sources.storage import stage, work_folder
-from casemart.sources.tables import missing_bronze_tables, read_bronze, read_table_as_stored, write_table
+from casemart.sources.tables import read_table_as_stored, write_table
 
 HEADLINE_TABLE = "headline"
 
@@ -50,7 +51,7 @@ def run_dashboard_refresh(spark: SparkSession, bronze_dir: str, dashboard_dir: s
     The issue measures and the snapshot date are computed once, so the tables agree with each other.
     Returns the rows of each table.
     """
-    bronze = read_bronze(spark, bronze_dir, missing_bronze_tables(spark, bronze_dir))
+    bronze = open_bronze(spark, bronze_dir)
     described = describe_issues(bronze.issues).drop(*_UNUSED_COLUMNS)
     measured = stage(with_activity(described, events=bronze.events, owners=bronze.owners))
     snapshot_day = measured.agg(F.unix_date(F.max("created_date"))).first()[0]

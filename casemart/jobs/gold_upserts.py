@@ -20,22 +20,32 @@ from casemart.operators.unnest import project_paths
 from casemart.plans.bronze.documents import DOCUMENT_ORDER, read_documents
 from casemart.plans.bronze.unpack import ROLE_ARRAYS, bronze_table, members_for
 from casemart.plans.feed.versions import VERSION_FIELDS, VERSION_ORDER, latest_versions, listed_user_ids
-from casemart.plans.star.attributes import ATTRIBUTE_COLUMNS
+from casemart.plans.star.attributes import ATTRIBUTE_COLUMNS, attribute_fact
 from casemart.plans.star.issues import (
     STORED_FACT_SCHEMA,
     SUMMARY_COLUMNS,
     describe_issues,
     describe_nested_issues,
+    issue_fact,
     with_activity,
     with_current_age,
 )
-from casemart.plans.star.people import feed_mentions, keyed_profiles, people_links, person_profiles, with_placeholders
+from casemart.plans.star.people import (
+    feed_mentions,
+    keyed_profiles,
+    people_bridge,
+    people_links,
+    person_profiles,
+    with_placeholders,
+)
 from casemart.session import run_together
+from casemart.sources.bronze import Bronze, open_bronze, read_bronze
+from casemart.sources.csv_files import write_csv_tables
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.landing import read_deliveries
 from casemart.sources.schemas import BRONZE_SCHEMAS
-from casemart.sources.storage import materialize, work_folder
-from casemart.sources.tables import Bronze, read_bronze, read_table
+from casemart.sources.storage import exists, materialize, work_folder
+from casemart.sources.tables import read_table
 
 _ISSUE = ["issue_id"]
 _USER = ["source_user_id"]
@@ -203,14 +213,28 @@ def run_feed_merge(spark: SparkSession, bronze_dir: str, feed_dir: str, gold_dir
 
     A table that does not exist yet is first loaded from the bronze layer.
     """
-    bronze, feed = read_bronze(spark, bronze_dir), read_table(spark, feed_dir, "issue_feed")
+    bronze, feed = open_bronze(spark, bronze_dir), read_table(spark, feed_dir, "issue_feed")
     targets = [kind(spark, gold_dir) for kind in (IssueFact, PersonDimension, PeopleBridge)]
     run_together({target.table.folder: partial(_load_and_merge, target, bronze, feed) for target in targets})
 
 
 def run_attribute_merge(spark: SparkSession, bronze_dir: str, input_dir: str, gold_dir: str) -> None:
     """Merge the attributes of delivered files into the stored attribute fact, loading it first if need be."""
-    _load_and_merge(AttributeFact(spark, gold_dir), read_bronze(spark, bronze_dir), read_deliveries(spark, input_dir))
+    _load_and_merge(AttributeFact(spark, gold_dir), open_bronze(spark, bronze_dir), read_deliveries(spark, input_dir))
+
+
+def run_gold_export(spark: SparkSession, gold_dir: str, mart_dir: str) -> dict[str, int]:
+    """Export the upserted tables as CSV, with the columns of the marts of the same names."""
+    people = PersonDimension(spark, gold_dir).read()
+    issues = IssueFact(spark, gold_dir).read().withColumn("is_orphaned", F.col("owner_count") == 0)
+    marts = {
+        "dim_person": people,
+        "fct_issues": issue_fact(issues, people),
+        "bridge_issue_people": people_bridge(PeopleBridge(spark, gold_dir).read(), people),
+        "fct_issue_attributes": attribute_fact(AttributeFact(spark, gold_dir).read()),
+    }
+    stored = {name: rows for name, rows in marts.items() if exists(spark, f"{gold_dir}/{name}")}
+    return write_csv_tables(stored, mart_dir)
 
 
 def gold_issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

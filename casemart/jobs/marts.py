@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,9 @@ from casemart.operators.expectations import profile_columns
 from casemart.operators.rows import union_all
 from casemart.plans.star.issues import STANDARD, FactOptions
 from casemart.plans.star.marts import build_marts
-from casemart.session import run_together
-from casemart.sources.csv_files import read_csv, write_csv
+from casemart.sources.bronze import open_bronze
+from casemart.sources.csv_files import read_csv, write_csv_tables
 from casemart.sources.storage import work_folder
-from casemart.sources.tables import missing_bronze_tables, read_bronze
 
 MART_SCHEMAS = {
     "dim_person": "person_key bigint, source_user_id string, person_name string, email string, known_roles string",
@@ -61,13 +59,10 @@ def run_marts(
     A missing child table is reported by name and taken as empty. `single_file` writes one file per
     mart, for reporting tools that cannot read a folder; `report_names` applies `with_report_names`.
     """
-    bronze = read_bronze(spark, bronze_dir, missing_bronze_tables(spark, bronze_dir))
-    marts = build_marts(bronze, options)
+    marts = build_marts(open_bronze(spark, bronze_dir), options)
     if report_names:
         marts = with_report_names(marts)
-    return run_together(
-        {name: partial(write_csv, rows, mart_dir, name, single_file=single_file) for name, rows in marts.items()}
-    )
+    return write_csv_tables(marts, mart_dir, single_file=single_file)
 
 
 def read_mart(spark: SparkSession, mart_dir: str, name: str) -> DataFrame:

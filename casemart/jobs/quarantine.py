@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.jobs.unpack import QUARANTINE_TABLE
 from casemart.operators.rows import union_all
 from casemart.operators.sequences import Sequences
 from casemart.plans.bronze.documents import (
@@ -17,10 +16,10 @@ from casemart.plans.bronze.documents import (
 )
 from casemart.sources.journal import Journal
 from casemart.sources.landing import DELIVERY_KEY, DELIVERY_ORDER, read_deliveries
+from casemart.sources.schemas import ACCEPTED_TABLE, QUARANTINE_TABLE
 from casemart.sources.storage import cached, work_folder
 from casemart.sources.tables import read_table, write_tables
 
-ACCEPTED_TABLE = "accepted_files"
 DOCUMENT_TABLE = "documents"
 
 

@@ -13,14 +13,12 @@ from casemart.plans.bronze.documents import documents_of, malformed_files_of, pa
 from casemart.plans.bronze.unpack import bronze_table
 from casemart.sources.journal import Journal
 from casemart.sources.landing import read_deliveries
-from casemart.sources.schemas import BRONZE_SCHEMAS
+from casemart.sources.schemas import BRONZE_SCHEMAS, QUARANTINE_TABLE
 from casemart.sources.storage import cached, work_folder
 from casemart.sources.tables import read_table, write_tables
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_TABLE = "quarantined_files"
-
 
 def run_unpack(spark: SparkSession, input_dir: str, bronze_dir: str) -> dict[str, int]:
     """Rebuild the bronze tables from all deliveries in `input_dir`; returns the rows of each.

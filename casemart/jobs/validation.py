@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.plans.quality.checks import VALIDATION_RULES, validate_issues
+from casemart.sources.bronze import open_bronze
 from casemart.sources.journal import Journal
 from casemart.sources.schemas import BRONZE_SCHEMAS
 from casemart.sources.storage import work_folder
-from casemart.sources.tables import read_table, table_path
+from casemart.sources.tables import table_path
 
 VALIDATED_TABLE = "validated_issues"
 
@@ -24,7 +25,7 @@ def run_validation(spark: SparkSession, bronze_dir: str, silver_dir: str) -> dic
     and a second run replaces both. Bad rows raise an alert but never stop the job.
     """
     failures, failed_rules = Observation(), F.split("failed_rules", ",")
-    validated = validate_issues(read_table(spark, bronze_dir, "src_issues")).observe(
+    validated = validate_issues(open_bronze(spark, bronze_dir).issues).observe(
         failures,
         F.count_if(F.col("destination") == "quarantine").alias("quarantined_issues"),
         *(F.count_if(F.array_contains(failed_rules, rule)).alias(rule) for rule in VALIDATION_RULES),

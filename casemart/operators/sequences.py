@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casemart.operators.rows import compute_once, union_all, where_present
-from casemart.sources.storage import materialize
+from casemart.sources.storage import materialize, stage
 
 # The least number of rows that is worth a slice of its own.
 SLICE_ROWS_SETTING = "spark.casemart.sliceRows"
@@ -33,83 +34,83 @@ _SAMPLES_PER_SLICE = 8
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `key` and ordered by `order`. Build them with `of` and read them with `rows`.
+    """The rows of `source`, grouped by `key` and ordered by `order`. Build them with `of`.
 
-    `sliced_rows` are all rows with their slice number. `long_rows` is the same plan for the long
-    keys alone, if there are any, so that summing up their slices does not touch the other rows.
+    `cuts` says where the long keys are cut, if there are any, and `kept` which rows are wanted.
     """
 
+    source: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    sliced_rows: DataFrame
-    long_rows: DataFrame | None = None
+    cuts: _Cuts | None
+    kept: Column
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
         """Arrange rows in sequences, leaving out those with a null in `key` or `order`.
 
-        Every row gets `is_first`, `is_last` and, for each column outside the key, `previous_<column>`;
-        Spark computes only those that are used. Rows that agree in key and order must be copies, and
-        count once. `rows` is read more than once, so it should be a projection of stored data.
+        Rows that agree in key and order must be copies, and count once. `rows` is read more than
+        once, so it should be a projection of stored data.
         """
-        cuts, most_cuts = _cut_rows(rows, key, order)
-
-        def arranged(part: DataFrame) -> DataFrame:
-            complete = where_present(part.dropna(subset=[*key, *order[1:]]), order[0])
-            if most_cuts:
-                return _with_previous(_slice(complete, key, cuts, most_cuts), key, order)
-            return _with_previous(complete.withColumns({"_slice": F.lit(0), "_goes_on": F.lit(False)}), key, order)
-
-        if not most_cuts:
-            return cls(tuple(key), tuple(order), arranged(rows))
-        long_rows = rows.join(F.broadcast(cuts.select(*key)), list(key), "left_semi")
-        return cls(tuple(key), tuple(order), arranged(rows), arranged(long_rows))
-
-    def where(self, condition: Column) -> Sequences:
-        """Keep some rows. Their columns stay as they are, but `numbered` sees only the kept rows."""
-        long_rows = None if self.long_rows is None else self.long_rows.where(condition)
-        return replace(self, sliced_rows=self.sliced_rows.where(condition), long_rows=long_rows)
+        return cls(rows, tuple(key), tuple(order), _find_cuts(rows, key, order), F.lit(True))
 
     def runs(self, *state: str) -> Sequences:
-        """The first row of every run of consecutive rows that agree in the `state` columns."""
+        """Keep the first row of every run of consecutive rows that agree in the `state` columns."""
         starts_run = F.col("is_first")
         for name in state:
             starts_run |= ~F.col(name).eqNullSafe(F.col(f"previous_{name}"))
-        return self.where(starts_run)
+        return replace(self, kept=starts_run)
 
     def rows(self) -> DataFrame:
-        """The rows of all sequences."""
-        return self.sliced_rows.drop("_slice")
+        """The rows with `is_first`, `is_last` and, for each column outside the key, `previous_<column>`.
+
+        Spark computes only those of the added columns that are used.
+        """
+        return self._arrange(self.source, self.cuts).drop("_slice")
 
     def numbered(self, value: str, weight: str | None = None) -> DataFrame:
         """The rows with their `position` and with `following`, the next non-null `value` after them.
 
-        The position counts the rows up to and including this one, or sums their `weight`.
+        The position counts the kept rows up to and including this one, or sums their `weight`.
         """
         amount = F.col(weight) if weight else F.lit(1)
-        rows = self.sliced_rows.withColumns(_running(value, amount, _slice_window(self.key, self.order)))
-        if self.long_rows is None:
-            return rows.drop("_slice")
-        across_cuts = {
-            "following": F.coalesce("following", "_after_slice"),
-            "position": F.col("position") + F.coalesce("_before_slice", F.lit(0)),
-        }
-        rows = rows.join(F.broadcast(self._around_slices(value, amount)), [*self.key, "_slice"], "left")
-        return rows.withColumns(across_cuts).drop("_slice", "_after_slice", "_before_slice")
-
-    def _around_slices(self, value: str, amount: Column) -> DataFrame:
-        """Per slice of a long key, so no more rows than cuts: the amount before it and the value after it."""
-        place = F.when(F.col(value).isNotNull(), F.struct(*self.order))
-        summaries = self.long_rows.groupBy(*self.key, "_slice").agg(
-            F.min_by(value, place).alias("_first"), F.sum(amount).alias("_amount")
-        )
+
+        def within_slices(rows: DataFrame, cuts: _Cuts | None) -> DataFrame:
+            arranged = self._arrange(rows, cuts).select(*self.source.columns, "_slice")
+            return arranged.withColumns(_running(value, amount, _slice_window(self.key, self.order)))
+
+        if self.cuts is None:
+            return within_slices(self.source, None).drop("_slice")
+        key, long_keys = list(self.key), F.broadcast(self.cuts.per_key.select(*self.key))
+        short = within_slices(self.source.join(long_keys, key, "left_anti"), None)
+        long = within_slices(self.source.join(long_keys, key, "left_semi"), self.cuts)
+        return short.unionByName(self._carry_across_cuts(stage(long), value, amount)).drop("_slice")
+
+    def _arrange(self, rows: DataFrame, cuts: _Cuts | None) -> DataFrame:
+        complete = where_present(rows.dropna(subset=[*self.key, *self.order[1:]]), self.order[0])
+        if cuts is None:
+            sliced = complete.withColumns({"_slice": F.lit(0), "_goes_on": F.lit(False)})
+        else:
+            sliced = _slice(complete, self.key, cuts)
+        return _with_previous(sliced, self.key, self.order).where(self.kept)
+
+    def _carry_across_cuts(self, rows: DataFrame, value: str, amount: Column) -> DataFrame:
+        """Complete `position` and `following` from a summary per slice, of which there are as many as cuts."""
+        slice_key, place = [*self.key, "_slice"], F.when(F.col(value).isNotNull(), F.struct(*self.order))
+        slices = rows.groupBy(slice_key).agg(F.min_by(value, place).alias("_first"), F.sum(amount).alias("_amount"))
         running = _running("_first", F.col("_amount"), Window.partitionBy(*self.key).orderBy("_slice"))
-        return summaries.select(
-            *self.key,
-            "_slice",
-            running["following"].alias("_after_slice"),
-            (running["position"] - F.col("_amount")).alias("_before_slice"),
+        outside = slices.select(
+            *slice_key, running["following"].alias("_after"), (running["position"] - F.col("_amount")).alias("_before")
         )
+        whole_key = {"following": F.coalesce("following", "_after"), "position": F.col("position") + F.col("_before")}
+        return rows.join(F.broadcast(outside), slice_key).withColumns(whole_key).select(rows.columns)
+
+
+class _Cuts(NamedTuple):
+    """`per_key` has each long key with `_cuts`, evenly spaced rows of it in order; none has over `most`."""
+
+    per_key: DataFrame
+    most: int
 
 
 def _slice_window(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -136,8 +137,8 @@ def _running(value: str, amount: Column, window: WindowSpec) -> dict[str, Column
     }
 
 
-def _cut_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """Per long key, `_cuts`: evenly spaced rows of it, in order. Also the most that any key has.
+def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Where to cut the keys that a sample shows to be longer than a slice; None if there are none.
 
     The sample and the cuts grow with the number of shuffle partitions and not with the table:
     there are about `_SLICES_PER_PARTITION` cuts per partition at most, so they can be broadcast.
@@ -146,7 +147,7 @@ def _cut_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tupl
     least_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     total = rows.count()
     if total <= least_rows * _SLICES_PER_PARTITION:
-        return None, 0
+        return None
     most_slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLES_PER_SLICE / max(least_rows, total // most_slices))
     sample = rows.sample(fraction, seed=0).dropna(subset=[*key, *order])
@@ -154,10 +155,11 @@ def _cut_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tupl
     sampled = F.sort_array(F.collect_list(F.struct(*order, *others)))
     every_nth = F.array_distinct(F.filter(sampled, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0))
     cuts = materialize(sample.groupBy(*key).agg(every_nth.alias("_cuts")).where(F.size("_cuts") > 0))
-    return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    return _Cuts(cuts, most) if most else None
 
 
-def _slice(rows: DataFrame, key: Sequence[str], cuts: DataFrame, most_cuts: int) -> DataFrame:
+def _slice(rows: DataFrame, key: Sequence[str], cuts: _Cuts) -> DataFrame:
     """Give every row its `_slice`, and lend the row that ends a slice (`_goes_on`) to the next one.
 
     The cut rows are taken from `cuts` and not from the table. A row with very many copies is all but
@@ -165,14 +167,15 @@ def _slice(rows: DataFrame, key: Sequence[str], cuts: DataFrame, most_cuts: int)
     which makes certain that another row follows every cut that does.
     """
     goes_on = F.col("_slice") < F.size("_cuts") - 1
-    cut_rows = cuts.select(*key, "_cuts", F.posexplode("_cuts").alias("_slice", "_row"))
+    cut_rows = cuts.per_key.select(*key, "_cuts", F.posexplode("_cuts").alias("_slice", "_row"))
     whole_row = F.struct(*cut_rows.schema["_row"].dataType.names)
     cut_rows = cut_rows.select(*key, "_row.*", "_slice", goes_on.alias("_goes_on"))
     lent = cut_rows.where("_goes_on").withColumn("_slice", F.col("_slice") + 1)
 
     # A binary search for the number of cuts before the row, one projection per bit.
-    placed = rows.join(F.broadcast(cuts), list(key), "left").withColumns({"_slice": F.lit(0), "_row": whole_row})
-    for bit in reversed(range((most_cuts - 1).bit_length())):
+    placed = rows.join(F.broadcast(cuts.per_key), list(key), "left")
+    placed = placed.withColumns({"_slice": F.lit(0), "_row": whole_row})
+    for bit in reversed(range((cuts.most - 1).bit_length())):
         further = F.col("_slice") + (1 << bit)
         is_past = (further < F.size("_cuts")) & (F.get("_cuts", further - 1) < F.col("_row"))
         placed = placed.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))

@@ -16,8 +16,8 @@ from casemart.operators.calendar import month_ends_between, running_levels
 from casemart.operators.rows import where_present
 from casemart.plans.star.departments import by_department
 from casemart.plans.star.issues import describe_issues, resolved_issues, snapshot_date
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import materialize
-from casemart.sources.tables import read_bronze
 
 
 def _stays(resolved: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from casemart.plans.dashboard.risk import ALL
 from casemart.plans.star.departments import by_department
 from casemart.plans.star.issues import aged_issues, describe_issues
 from casemart.plans.star.people import listed_people, person_dimension
-from casemart.sources.tables import read_bronze, read_table
+from casemart.sources.bronze import read_bronze
+from casemart.sources.tables import read_table
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8 %.
 SKETCH_PRECISION = 14

@@ -10,8 +10,8 @@ from casemart.operators.joins import lookup
 from casemart.operators.rows import top_per_group
 from casemart.plans.star.departments import by_department
 from casemart.plans.star.issues import aged_issues, with_activity
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import stage
-from casemart.sources.tables import read_bronze
 
 ALL = "(all)"
 ESCALATIONS_PER_DEPARTMENT = 20

@@ -15,8 +15,8 @@ from casemart.operators.joins import lookup
 from casemart.operators.rows import where_present
 from casemart.plans.star.departments import by_department, department_names
 from casemart.plans.star.issues import describe_issues, is_resolved, resolved_issues, snapshot_date
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import materialize
-from casemart.sources.tables import read_bronze
 
 TREND_DAYS = 30
 PERCENTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}

@@ -12,8 +12,8 @@ from casemart.operators.joins import lookup
 from casemart.operators.rows import union_all
 from casemart.plans.models.features import category_terms, is_held_out, text_terms, with_features
 from casemart.plans.star.issues import describe_issues, is_resolved, with_activity
+from casemart.sources.bronze import Bronze, read_bronze
 from casemart.sources.storage import stage
-from casemart.sources.tables import Bronze, read_bronze
 
 # A label's effect is pulled towards zero as if this many average issues had the label too.
 PRIOR_ROWS = 30

@@ -11,8 +11,8 @@ from casemart.operators.joins import lookup
 from casemart.operators.keys import dense_key
 from casemart.plans.models.features import FEATURE_COUNT, is_held_out, text_terms, with_features
 from casemart.plans.star.departments import department_names
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import stage
-from casemart.sources.tables import read_bronze
 
 # The model has one weight per department and feature. With very many departments, words share
 # fewer features, so that every department stays a candidate and the model stays this small.

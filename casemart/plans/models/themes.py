@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from casemart.functions.kpis import CLOSED, status_or_default
 from casemart.operators.joins import lookup
 from casemart.plans.models.features import words
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import stage
-from casemart.sources.tables import read_bronze
 
 MAX_THEMES = 50
 VOCABULARY_SIZE = 4096

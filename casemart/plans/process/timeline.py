@@ -18,8 +18,9 @@ from casemart.operators.sequences import Sequences
 from casemart.plans.star.departments import by_department
 from casemart.plans.star.issues import describe_issues, snapshot_date, with_age
 from casemart.plans.star.status import timed_events, with_log_summary
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import materialize
-from casemart.sources.tables import read_bronze, read_table
+from casemart.sources.tables import read_table
 
 LOOK_BACK_DAYS = 180
 

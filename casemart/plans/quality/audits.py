@@ -11,8 +11,8 @@ from casemart.operators.quantiles import exact_percentiles, weighted_mean
 from casemart.plans.star.issues import describe_issues, resolved_issues, snapshot_date
 from casemart.plans.star.people import bronze_mentions
 from casemart.plans.star.status import timed_events, with_log_summary
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import materialize
-from casemart.sources.tables import read_bronze
 
 
 def clamping_report(resolved: DataFrame, snapshot: Column) -> DataFrame:

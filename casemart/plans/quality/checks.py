@@ -19,9 +19,10 @@ from casemart.operators.rows import union_all
 from casemart.plans.star.dates import date_dimension
 from casemart.plans.star.marts import build_marts
 from casemart.plans.star.people import bronze_mentions
+from casemart.sources.bronze import Bronze, read_bronze
 from casemart.sources.schemas import BRONZE_SCHEMAS
 from casemart.sources.storage import stage
-from casemart.sources.tables import Bronze, read_bronze, read_table
+from casemart.sources.tables import read_table
 
 MANDATORY_FIELDS = ("created_at", "title")
 VALIDATION_RULES = ("duplicate_id", "missing_created_at", "unreadable_created_at", "missing_title")

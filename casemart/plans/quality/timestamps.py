@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.timetext import parse_instant, time_shape, utc_date
-from casemart.sources.tables import Bronze, read_bronze
+from casemart.sources.bronze import Bronze, read_bronze
 
 ISSUE_TIME_FIELDS = ("created_at", "date_identified", "date_occurred")
 EVENT_TIME_FIELDS = ("event_timestamp",)

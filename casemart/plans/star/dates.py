@@ -9,7 +9,7 @@ from casemart.functions.kpis import UNKNOWN_DATE
 from casemart.functions.timetext import date_key
 from casemart.operators.calendar import days_between
 from casemart.plans.star.issues import resolved_issues
-from casemart.sources.tables import read_bronze
+from casemart.sources.bronze import read_bronze
 
 _FACT_DATES = ("created_date", "occurred_date", "identified_date", "resolution_date")
 

@@ -22,7 +22,7 @@ from casemart.operators.rows import union_all
 from casemart.plans.star.people import person_keys
 from casemart.plans.star.status import timed_events, with_log_summary
 from casemart.session import run_together
-from casemart.sources.tables import Bronze, read_bronze
+from casemart.sources.bronze import Bronze, read_bronze
 
 FACT_COLUMNS = (
     "issue_key",

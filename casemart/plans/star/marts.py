@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from casemart.plans.star.attributes import attribute_fact
 from casemart.plans.star.departments import department_bridge
 from casemart.plans.star.issues import STANDARD, FactOptions, issue_fact, measured_issues
-from casemart.plans.star.people import people_bridge, person_dimension
+from casemart.plans.star.people import people_bridge, people_links, person_dimension
 from casemart.session import run_together
-from casemart.sources.tables import Bronze
+from casemart.sources.bronze import Bronze
 
 
 def build_marts(bronze: Bronze, options: FactOptions = STANDARD) -> dict[str, DataFrame]:
@@ -22,7 +22,7 @@ def build_marts(bronze: Bronze, options: FactOptions = STANDARD) -> dict[str, Da
     return {
         "dim_person": keyed["people"],
         "fct_issues": issue_fact(keyed["issues"], keyed["people"]),
-        "bridge_issue_people": people_bridge(bronze, keyed["people"]),
+        "bridge_issue_people": people_bridge(people_links(bronze), keyed["people"]),
         "bridge_issue_departments": department_bridge(bronze.departments),
         "fct_issue_attributes": attribute_fact(bronze.attributes),
     }

@@ -10,7 +10,7 @@ from casemart.operators.expectations import names_where
 from casemart.operators.joins import lookup
 from casemart.operators.keys import dense_key
 from casemart.operators.rows import union_all
-from casemart.sources.tables import Bronze, read_bronze
+from casemart.sources.bronze import Bronze, read_bronze
 
 # The roles in which a user can appear, in alphabetical order.
 ROLES = ("Contributor", "EventActor", "Modifier", "Owner")
@@ -90,10 +90,10 @@ def people_links(bronze: Bronze) -> DataFrame:
     return lookup(links.distinct(), bronze.issues.select("issue_id").distinct(), "issue_id", "left_semi")
 
 
-def people_bridge(bronze: Bronze, people: DataFrame) -> DataFrame:
-    """The links with the `person_key` that `people` gives to each user."""
+def people_bridge(links: DataFrame, people: DataFrame) -> DataFrame:
+    """The `people_links` with the `person_key` that `people` gives to each user."""
     keys = people.select(F.col("source_user_id").alias("user_id"), "person_key")
-    return lookup(people_links(bronze), keys, "user_id", "inner").select("issue_id", "person_key", "role_type")
+    return lookup(links, keys, "user_id", "inner").select("issue_id", "person_key", "role_type")
 
 
 def dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +104,4 @@ def dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_issue_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many-to-many link between issues and people, once per role."""
     bronze = read_bronze(spark, data_dir)
-    return people_bridge(bronze, person_keys(bronze))
+    return people_bridge(people_links(bronze), person_keys(bronze))

@@ -9,7 +9,7 @@ from casemart.functions.kpis import CLOSED, status_or_default
 from casemart.functions.timetext import parse_instant
 from casemart.operators.joins import lookup
 from casemart.operators.rows import where_present
-from casemart.sources.tables import read_bronze
+from casemart.sources.bronze import read_bronze
 
 
 def timed_events(events: DataFrame, *, epoch_seconds: bool = False) -> DataFrame:

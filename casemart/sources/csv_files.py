@@ -6,9 +6,13 @@ and empty text is `""`.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casemart.session import run_together
 from casemart.sources.tables import count_while_writing
 
 _DIALECT = {
@@ -35,6 +39,13 @@ def write_csv(rows: DataFrame, folder: str, name: str, *, single_file: bool = Fa
     return count_while_writing(rows.repartition(1) if single_file else rows, write)
 
 
+def write_csv_tables(tables: Mapping[str, DataFrame], folder: str, *, single_file: bool = False) -> dict[str, int]:
+    """Write several CSV folders side by side and return the number of rows of each."""
+    return run_together(
+        {name: partial(write_csv, rows, folder, name, single_file=single_file) for name, rows in tables.items()}
+    )
+
+
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_csv` wrote."""
     options = {**_DIALECT, "multiLine": True, "nullValue": _NULL_SPELLING, "mode": "FAILFAST"}

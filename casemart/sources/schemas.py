@@ -4,6 +4,10 @@ _DOCUMENT_USER = "struct<Id: string, FriendlyName: string, Email: string>"
 
 ATTRIBUTE_BAG = "CustomAttributeData"
 
+# The tables in which every ingesting job lists the deliveries that it took and those that it refused.
+ACCEPTED_TABLE = "accepted_files"
+QUARANTINE_TABLE = "quarantined_files"
+
 # The members of one element of a file's `issues` array, as the tracker names them.
 DOCUMENT_MEMBERS = {
     "Id": "string",
@@ -52,8 +56,8 @@ _FEED_USER = "struct<id: string, friendly_name: string, email: string>"
 TABLE_SCHEMAS = {
     **BRONZE_SCHEMAS,
     "issue_files": f"{_DELIVERY}, body string",
-    "accepted_files": _DELIVERY,
-    "quarantined_files": f"{_DELIVERY}, body string, reason string",
+    ACCEPTED_TABLE: _DELIVERY,
+    QUARANTINE_TABLE: f"{_DELIVERY}, body string, reason string",
     "issue_feed": f"""
         version_id bigint, issue_id string, updated_at timestamp, visible_at timestamp, title string,
         issue_type string, raised_at_timestamp string, date_identified string, date_occurred string,

@@ -19,13 +19,13 @@ from casemart.session import run_together
 from casemart.sources.journal import Journal
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.landing import DELIVERY_KEY, stream_deliveries
-from casemart.sources.schemas import DOCUMENT_MEMBERS, TABLE_SCHEMAS
+from casemart.sources.schemas import ACCEPTED_TABLE, DOCUMENT_MEMBERS, TABLE_SCHEMAS
 from casemart.sources.storage import cached, work_folder
 from casemart.sources.tables import FILES_PER_BATCH
 from casemart.streaming.runner import for_each_batch
 
 _REJECTED = "quarantined_documents"
-_ORIGIN = f"{TABLE_SCHEMAS['accepted_files']}, position int"
+_ORIGIN = f"{TABLE_SCHEMAS[ACCEPTED_TABLE]}, position int"
 
 
 def with_failed_rules(documents: DataFrame) -> DataFrame:

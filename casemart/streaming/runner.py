@@ -32,7 +32,10 @@ def _run(rows: DataFrame, writer: DataStreamWriter, state_dir: str, every: str |
     finally:
         if is_unset:
             settings.unset(_STATE_STORE_SETTING)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def for_each_batch(rows: DataFrame, process: BatchHandler, state_dir: str, every: str | None) -> None:

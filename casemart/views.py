@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from casemart.jobs.marts import MART_SCHEMAS, read_mart
+from casemart.sources.bronze import open_bronze
 from casemart.sources.schemas import BRONZE_SCHEMAS
-from casemart.sources.tables import missing_bronze_tables, read_bronze
 
 
 def register_views(spark: SparkSession, bronze_dir: str, mart_dir: str | None = None) -> list[str]:
@@ -14,7 +14,7 @@ def register_views(spark: SparkSession, bronze_dir: str, mart_dir: str | None =
 
     A missing child table is reported and becomes an empty view, so statements that name it still run.
     """
-    bronze = read_bronze(spark, bronze_dir, missing_bronze_tables(spark, bronze_dir))
+    bronze = open_bronze(spark, bronze_dir)
     views = {name: bronze.table(name) for name in BRONZE_SCHEMAS}
     if mart_dir is not None:
         views |= {name: read_mart(spark, mart_dir, name) for name in MART_SCHEMAS}

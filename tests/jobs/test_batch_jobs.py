@@ -13,6 +13,7 @@ from casemart.jobs.quarantine import run_quarantine
 from casemart.jobs.raw_zone import delivery_audit, read_raw_zone, run_landing
 from casemart.jobs.unpack import run_unpack
 from casemart.jobs.validation import read_validated, run_validation
+from casemart.sources.bronze import open_bronze
 from casemart.sources.journal import Journal
 from casemart.sources.schemas import BRONZE_SCHEMAS
 from casemart.sources.tables import read_table, read_table_as_stored
@@ -141,6 +142,7 @@ def test_a_resent_file_replaces_only_its_own_rows_and_only_if_sound_and_later(sp
     for _ in range(2):
         run_batch_load(spark, str(landing), output, ["a.json", "b.json", "delivery=late/b.json"])
 
-    bronze = BatchedBronze(spark, output)
-    assert_rows(bronze.read().tags, [("b", "y")])
-    assert_rows(bronze.batches().select("file_path", "replaced", "issue_rows"), [("a.json", 1, 0), ("b.json", 1, 1)])
+    batches = BatchedBronze(spark, output).batches()
+    assert_rows(batches.select("file_path", "replaced", "issue_rows"), [("a.json", 1, 0), ("b.json", 1, 1)])
+    assert_rows(open_bronze(spark, output).tags, [("b", "y")])
+    assert run_marts(spark, output, f"{output}/marts")["fct_issues"] == 1

@@ -1,8 +1,17 @@
 import pytest
 
-from casemart.jobs.gold_upserts import AttributeFact, IssueFact, PeopleBridge, PersonDimension
+from casemart.jobs.gold_upserts import (
+    AttributeFact,
+    IssueFact,
+    PeopleBridge,
+    PersonDimension,
+    run_feed_merge,
+    run_gold_export,
+)
+from casemart.jobs.marts import read_mart
+from casemart.sources.bronze import read_bronze
 from casemart.sources.landing import read_deliveries
-from casemart.sources.tables import read_bronze, read_table
+from casemart.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.tables import append_file, deliver, document, export, version, write_tracker
 
@@ -75,6 +84,20 @@ def test_an_older_version_cannot_bring_removed_links_back(spark, tmp_path, bronz
     assert_rows(bridge.read(), [("m", "um", "Owner")])
 
 
+def test_merged_tables_are_exported_as_marts_that_share_their_keys(spark, tmp_path):
+    tracker = write_tracker(
+        tmp_path / "tracker",
+        src_issues=[{"issue_id": "m", "modified_by_user_id": "old"}],
+        issue_feed=[version(1, "a", 1, ["new"], modified_by_user={"id": "new"})],
+    )
+    gold_dir, mart_dir = str(tmp_path / "gold"), str(tmp_path / "marts")
+    run_feed_merge(spark, tracker, tracker, gold_dir)
+    assert run_gold_export(spark, gold_dir, mart_dir) == {"dim_person": 2, "fct_issues": 2, "bridge_issue_people": 1}
+    fact = read_mart(spark, mart_dir, "fct_issues").select("issue_key", "modified_by_person_key", "is_orphaned")
+    assert_rows(fact, [(1, 1, True), (2, 2, False)])
+    assert_rows(read_mart(spark, mart_dir, "bridge_issue_people"), [("a", 2, "Owner")])
+
+
 def test_the_latest_document_replaces_all_attributes_of_its_issue(spark, tmp_path, bronze):
     attributes, landing = AttributeFact(spark, str(tmp_path)), tmp_path / "landing"
     attributes.load(bronze)

@@ -31,20 +31,20 @@ def _by_key(rows):
 def sequences(spark, configure, rows, request):
     configure({SLICE_ROWS_SETTING: str(request.param)})
     arranged = Sequences.of(frame(spark, SCHEMA, rows), ["key"], ["place"])
-    assert (arranged.long_rows is None) == (request.param == 10_000)
+    assert (arranged.cuts is None) == (request.param == 10_000)
     return arranged
 
 
 def test_neighbours_and_running_totals_equal_a_plain_loop(sequences, rows):
-    expected = []
+    linked, numbered = [], []
     for group in _by_key(rows):
-        for index, (key, place, _, _) in enumerate(group):
-            previous = group[index - 1][1:3] if index else (None, None)
-            following = next((row[2] for row in group[index + 1 :] if row[2]), None)
-            total = sum(row[3] for row in group[: index + 1])
-            expected.append((key, place, index == 0, index == len(group) - 1, *previous, following, total))
-    columns = ["key", "place", "is_first", "is_last", "previous_place", "previous_state", "following", "position"]
-    assert_rows(sequences.numbered("state", "weight").select(columns), expected)
+        for index, row in enumerate(group):
+            previous = group[index - 1][1:] if index else (None, None, None)
+            linked.append((*row, *previous, index == 0, index == len(group) - 1))
+            following = next((state for _, _, state, _ in group[index + 1 :] if state), None)
+            numbered.append((*row, following, sum(weight for *_, weight in group[: index + 1])))
+    assert_rows(sequences.rows(), linked)
+    assert_rows(sequences.numbered("state", "weight"), numbered)
 
 
 def test_runs_continue_across_cuts(sequences, rows):
@@ -56,9 +56,9 @@ def test_runs_continue_across_cuts(sequences, rows):
     assert_rows(sequences.runs("state").numbered("place").select("key", "position", "place", "following"), expected)
 
 
-def test_a_hot_key_is_spread_over_many_windows(spark, configure):
-    configure({SLICE_ROWS_SETTING: "1000"})
+def test_a_hot_key_is_spread_over_many_tasks(spark, configure):
+    configure({SLICE_ROWS_SETTING: "1000", "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
-    arranged = Sequences.of(spark.range(90_000).withColumn("key", key), ["key"], ["id"])
-    largest = arranged.sliced_rows.groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
-    assert largest < 30_000 / 3
+    arranged = Sequences.of(spark.range(90_000).withColumn("key", key), ["key"], ["id"]).rows()
+    per_task = arranged.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1).alias("hot_rows"))
+    assert per_task.agg(F.max("hot_rows")).first()[0] < 30_000 / 3

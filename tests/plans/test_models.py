@@ -10,7 +10,7 @@ from casemart.plans.models.features import is_held_out
 from casemart.plans.models.impact import predict_customer_impact, score_customer_impact
 from casemart.plans.models.routing import suggest_department
 from casemart.plans.models.themes import cluster_themes
-from casemart.sources.tables import Bronze, read_bronze
+from casemart.sources.bronze import Bronze, read_bronze
 from tests.compare import assert_rows, rows_of
 from tests.tables import write_tracker
 

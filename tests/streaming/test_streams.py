@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from casemart.plans.star.issues import SUMMARY_COLUMNS
+from casemart.sources.bronze import open_bronze
 from casemart.sources.journal import Journal
 from casemart.streaming.event_log import read_event_log, read_event_quarantine, run_event_log
 from casemart.streaming.event_state import run_event_state, state_table
@@ -65,7 +66,7 @@ def test_file_arrival_on_real_files_quarantines_and_alerts(spark, folders):
 
     tables = ArrivalTables(spark, folders[1])
     assert_rows(tables.read_fact().select("issue_id", "title"), [("a", "About a"), ("b", "About b")])
-    assert_rows(tables.bronze.read().issues.select("issue_id", "title"), [("a", None)])
+    assert_rows(open_bronze(spark, f"{folders[1]}/bronze").issues.select("issue_id", "title"), [("a", None)])
     assert_rows(tables.rejected.read().select("failed_rules"), [("unreadable_created_at,missing_title",)])
     alerts = Journal(spark, folders[1]).alerts().select("subject", "count")
     assert_rows(alerts, [("quarantined_documents", 1), ("quarantined_files", 1)])
