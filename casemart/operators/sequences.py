@@ -152,9 +152,14 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cu
     fraction = min(1.0, _SAMPLES_PER_SLICE / max(least_rows, total // most_slices))
     sample = rows.sample(fraction, seed=0).dropna(subset=[*key, *order])
     others = [name for name in rows.columns if name not in (*key, *order)]
-    sampled = F.sort_array(F.collect_list(F.struct(*order, *others)))
-    every_nth = F.array_distinct(F.filter(sampled, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0))
-    cuts = materialize(sample.groupBy(*key).agg(every_nth.alias("_cuts")).where(F.size("_cuts") > 0))
+    in_order = sample.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("_sample"))
+
+    def is_cut(row: Column, index: Column) -> Column:
+        repeats_last_cut = row.eqNullSafe(F.get("_sample", index - _SAMPLES_PER_SLICE))
+        return ((index + 1) % _SAMPLES_PER_SLICE == 0) & ~repeats_last_cut
+
+    long_keys = in_order.where(F.size("_sample") >= _SAMPLES_PER_SLICE)
+    cuts = materialize(long_keys.select(*key, F.filter("_sample", is_cut).alias("_cuts")))
     most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     return _Cuts(cuts, most) if most else None
 

@@ -39,7 +39,8 @@ def person_workload(aged: DataFrame, listed: DataFrame, people: DataFrame) -> Da
     states = aged.groupBy("issue_id").agg(
         F.bool_or("is_open").alias("is_open"), F.bool_or(F.col("age_bucket") == CRITICAL_BUCKET).alias("is_critical")
     )
-    links = listed.select("issue_id", "role_type", "user_id").dropna().distinct()
+    is_known = F.col("issue_id").isNotNull() & F.col("user_id").isNotNull()
+    links = listed.where(is_known).select("issue_id", "role_type", "user_id").distinct()
     teams = links.groupBy("issue_id", "role_type").agg(F.count("*").alias("team_size")).join(states, "issue_id")
     loads = (
         lookup(links, teams, ["issue_id", "role_type"], "inner")

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from casemart.functions.kpis import CLOSED, status_or_default
 from casemart.operators.joins import lookup
+from casemart.operators.rows import union_all
 from casemart.plans.models.features import words
 from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import stage
 
-MAX_THEMES = 50
+MAX_THEMES = 100
 VOCABULARY_SIZE = 4096
 LABEL_TERMS = 4
 
@@ -61,9 +62,21 @@ def _with_tf_idf(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
     return weighted.drop("terms", "counts")
 
 
-def _label(centre: np.ndarray, terms: list[str]) -> str:
+def _heaviest_terms(centre: np.ndarray, terms: list[str]) -> list[str]:
     heaviest = np.argsort(-centre, kind="stable")[:LABEL_TERMS]
-    return ", ".join(terms[index] for index in heaviest if centre[index] >= centre.max() / 3)
+    return sorted(terms[index] for index in heaviest if centre[index] >= centre.max() / 3)
+
+
+def _assign_themes(vectors: DataFrame, terms: list[str], clusters: int, seed: int) -> tuple[DataFrame, list[str]]:
+    """The issues with their `theme_id`, and the label of each id. Clusters with one label are one theme."""
+    has_terms = F.size(F.unwrap_udt("features")["values"]) > 0
+    k_means = KMeans(k=max(clusters, 2), distanceMeasure="cosine", maxIter=10, tol=1e-3, seed=seed)
+    model = k_means.fit(vectors.where(has_terms))
+    cluster_labels = [", ".join(_heaviest_terms(centre, terms)) for centre in model.clusterCenters()]
+    labels = [NO_THEME, *sorted(set(cluster_labels))]
+    theme_id = F.lit([labels.index(label) for label in cluster_labels])[F.col("prediction")]
+    themed = model.transform(vectors.where(has_terms)).withColumn("theme_id", theme_id)
+    return union_all([themed, vectors.where(~has_terms).withColumn("theme_id", F.lit(0))]), labels
 
 
 def cluster_themes(
@@ -83,18 +96,12 @@ def cluster_themes(
     documents = stage(_issue_terms(issues, tags, vocabulary_size))
     count = documents.count()
     weights = _vocabulary(documents, count, vocabulary_size, max_term_share)
-    labels, members = [NO_THEME], documents.select("issue_id", "is_open", F.lit(0).alias("theme_id"))
     if weights:
-        vectors = stage(_with_tf_idf(documents, weights))
-        has_terms = F.size(F.unwrap_udt("features")["values"]) > 0
-        wanted = themes or min(MAX_THEMES, math.isqrt(count))
-        k_means = KMeans(k=max(wanted, 2), distanceMeasure="cosine", maxIter=10, tol=1e-3, seed=seed)
-        model = k_means.fit(vectors.where(has_terms))
-        labels += [_label(centre, list(weights)) for centre in model.clusterCenters()]
-        themed = model.transform(vectors.where(has_terms)).select("issue_id", "is_open", F.col("prediction") + 1)
-        unthemed = vectors.where(~has_terms).select("issue_id", "is_open", F.lit(0).alias("theme_id"))
-        members = unthemed.union(themed)
-    members = stage(members)
+        clusters = themes or min(MAX_THEMES, math.isqrt(count))
+        members, labels = _assign_themes(stage(_with_tf_idf(documents, weights)), list(weights), clusters, seed)
+    else:
+        members, labels = documents.withColumn("theme_id", F.lit(0)), [NO_THEME]
+    members = stage(members.select("issue_id", "is_open", "theme_id"))
     sizes = members.groupBy("theme_id").agg(
         F.lit(labels)[F.col("theme_id")].alias("theme_label"),
         F.count("*").alias("theme_issues"),

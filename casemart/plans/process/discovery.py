@@ -25,37 +25,40 @@ _PAIR = ["from_state", "to_state"]
 class NoiseLimits:
     """What the log must show for something to enter the model.
 
-    state_share: a state's least share of all steps.
-    step_share: a transition's least share of the steps that leave its state.
+    A transition's traffic is the number of issues that take it, so one runaway trace proves nothing.
+
+    state_share: a state's least share of all traffic.
+    transition_share: a transition's least share of the traffic that leaves its state.
     dependency: how clearly it must outweigh the opposite direction, from -1 to 1.
     loop_share: the share at which it needs no such lead, being a way back and not two swapped events.
     """
 
     state_share: float = 0.01
-    step_share: float = 0.05
+    transition_share: float = 0.05
     dependency: float = 0.5
     loop_share: float = 0.1
 
 
 def _without_rare_states(counts: DataFrame, least_share: float) -> DataFrame:
-    traffic = F.least(*(F.sum("steps").over(Window.partitionBy(state)) for state in _PAIR))
-    least_traffic = least_share * counts.agg(F.sum("steps")).scalar()
+    traffic = F.least(*(F.sum("issues").over(Window.partitionBy(state)) for state in _PAIR))
+    least_traffic = least_share * counts.agg(F.sum("issues")).scalar()
     return counts.withColumn("traffic", traffic).where(F.col("traffic") >= least_traffic).drop("traffic")
 
 
 def mine_workflow(steps: DataFrame, limits: NoiseLimits = NoiseLimits()) -> DataFrame:
-    """The transitions of the workflow behind `trace_steps`, with their `construct` and `probability`.
+    """The transitions of the workflow behind `trace_steps`, with their `construct` and their `share` of a split.
 
     Besides the transitions within the limits, each state keeps its busiest way in and out, so that
     none is left unconnected. The windows see one row per pair of states.
     """
-    counts = stage(with_named_ends(steps).groupBy(_PAIR).agg(F.count("*").alias("steps")))
-    opposite = counts.toDF("to_state", "from_state", "steps_back")
+    taken = with_named_ends(steps).groupBy(_PAIR)
+    counts = stage(taken.agg(F.count("*").alias("steps"), F.count_distinct("issue_id").alias("issues")))
+    opposite = counts.drop("steps").toDF("to_state", "from_state", "issues_back")
     pairs = _without_rare_states(counts, limits.state_share).join(opposite, _PAIR, "left").fillna(0)
 
     leaving, arriving = Window.partitionBy("from_state"), Window.partitionBy("to_state")
-    forth, is_repeat = F.col("steps"), F.col("from_state") == F.col("to_state")
-    back, moves = F.when(is_repeat, 0).otherwise(F.col("steps_back")), F.when(~is_repeat, forth)
+    forth, is_repeat = F.col("issues"), F.col("from_state") == F.col("to_state")
+    back, moves = F.when(is_repeat, 0).otherwise(F.col("issues_back")), F.when(~is_repeat, forth)
     share = forth / F.sum(forth).over(leaving)
     scored = pairs.withColumns(
         {
@@ -64,7 +67,8 @@ def mine_workflow(steps: DataFrame, limits: NoiseLimits = NoiseLimits()) -> Data
             "is_busiest": (moves == F.max(moves).over(leaving)) | (moves == F.max(moves).over(arriving)),
         }
     )
-    least_share = F.when(F.col("dependency") >= limits.dependency, limits.step_share).otherwise(limits.loop_share)
+    has_lead = F.col("dependency") >= limits.dependency
+    least_share = F.when(has_lead, limits.transition_share).otherwise(limits.loop_share)
     kept = scored.where((F.col("share") >= least_share) | F.col("is_busiest"))
 
     both_ways = Window.partitionBy(F.least(*_PAIR), F.greatest(*_PAIR))
@@ -75,7 +79,7 @@ def mine_workflow(steps: DataFrame, limits: NoiseLimits = NoiseLimits()) -> Data
         .when(F.count("*").over(leaving) > 1, "choice")
         .otherwise("sequence")
     )
-    return kept.select(*_PAIR, construct.alias("construct"), "dependency", share.alias("probability"), "steps")
+    return kept.select(*_PAIR, construct.alias("construct"), "dependency", share.alias("share"), "issues", "steps")
 
 
 def replay_fitness(steps: DataFrame, workflow: DataFrame) -> DataFrame:

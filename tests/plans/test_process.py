@@ -42,7 +42,11 @@ def test_a_planted_workflow_is_recovered_from_a_noisy_log(spark, tmp_path):
         for day, name in enumerate(path.split(), start=1)
     ]
     odd_events = [events[0], {"issue_id": "untimed", "event_name": "open"}, {**events[1], "event_name": None}]
-    mined = process_model_discovery(spark, write_tracker(tmp_path, src_events=events + odd_events))
+    runaway = [
+        {"issue_id": "runaway", "event_name": name, "event_timestamp": str(1735689600000 + tick)}
+        for tick, name in enumerate(["closed", "ping"] * 200)
+    ]
+    mined = process_model_discovery(spark, write_tracker(tmp_path, src_events=events + odd_events + runaway))
 
     assert_rows(
         mined.where("row_kind = 'transition'").select("from_state", "to_state", "construct"),
@@ -57,12 +61,13 @@ def test_a_planted_workflow_is_recovered_from_a_noisy_log(spark, tmp_path):
             ("closed", "(end)", "end"),
         ],
     )
-    assert mined.where("row_kind = 'issue'").count() == sum(paths.values())
+    assert mined.where("row_kind = 'issue'").count() == sum(paths.values()) + 1
     assert_rows(
         mined.where("fitness < 1").select("issue_id", "fitness", "first_deviation_ts"),
         [
             ("raised triaged open closed review/0", 0.6, datetime(2025, 1, 4)),
             ("raised typo open review closed/0", 0.6, datetime(2025, 1, 2)),
+            ("runaway", 0.0, datetime(2025, 1, 1)),
         ],
     )
 
