@@ -12,9 +12,13 @@ from casemart.operators.sequences import Sequences
 from casemart.sources.storage import materialize
 
 
-def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """A checkpoint of how often (`frequency`) each value, null included, occurs in each group."""
-    return materialize(rows.groupBy(*group, value).agg(F.count("*").alias("frequency")))
+def histogram(rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """A checkpoint of how often (`frequency`) each value, null included, occurs in each group.
+
+    With `weight`, a row counts as often as that column says.
+    """
+    frequency = F.sum(weight) if weight else F.count("*")
+    return materialize(rows.groupBy(*group, value).agg(frequency.alias("frequency")))
 
 
 def weighted_mean(value: str) -> Column:
@@ -23,22 +27,17 @@ def weighted_mean(value: str) -> Column:
 
 
 def exact_percentiles(counts: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per group of a stored histogram, one column for each named percentile of its non-null values.
+    """Per group of a stored histogram, the `value_count` and the named percentiles of its non-null values.
 
     The p-th percentile of n values is the k-th smallest, where k is p * n / 100 rounded up.
     """
     ranked = Sequences.of(counts, group, [value]).numbered(value, weight="frequency")
-    totals = counts.where(F.col(value).isNotNull()).groupBy(*group).agg(F.sum("frequency").alias("_total"))
-    return (
-        lookup(ranked, totals, group, "inner")
-        .groupBy(*group)
-        .agg(
-            *(
-                F.min(F.when(F.col("position") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
-        )
-    )
+    totals = counts.where(F.col(value).isNotNull()).groupBy(*group).agg(F.sum("frequency").alias("value_count"))
+    percentiles = [
+        F.min(F.when(F.col("position") * 100 >= F.col("value_count") * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return lookup(ranked, totals, group, "inner").groupBy(*group, "value_count").agg(*percentiles)
 
 
 def concentration(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:

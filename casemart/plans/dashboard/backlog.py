@@ -59,29 +59,32 @@ def daily_backlog(resolved: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_changes(buckets: Sequence[AgeBucket]) -> Column:
-    """The days on which a stay enters and leaves each age bucket; null where it never does."""
+def _bucket_borders(buckets: Sequence[AgeBucket]) -> list[Column]:
+    """The day on which a stay enters each age bucket, and last the day it `left`; null if it never does."""
     entered, left, identified = F.col("created_date"), F.col("left"), F.col("identified_date")
-    changes, start = [], entered
-    for label, max_days in buckets:
-        # An unknown age makes every limited bucket end on entry, so the stay is spent in the last.
-        end = left if max_days is None else F.least(F.greatest(F.date_add(identified, max_days + 1), entered), left)
-        changes += [_change(start, 1, age_bucket=F.lit(label)), _change(end, -1, age_bucket=F.lit(label))]
-        start = end
-    return F.array(*changes)
+    # An unknown age makes every limited bucket end on entry, so the stay is spent in the last.
+    too_old = [F.greatest(F.date_add(identified, bucket.max_days + 1), entered) for bucket in buckets[:-1]]
+    return [entered, *(F.least(day, left) for day in too_old), left]
 
 
 def month_end_aging(
     resolved: DataFrame, departments: DataFrame, snapshot: Column, buckets: Sequence[AgeBucket] = AGE_BUCKETS
 ) -> DataFrame:
     """Each department's backlog by age bucket at every month end up to the snapshot date."""
+    borders = [F.last_day(day).alias(f"border_{number}") for number, day in enumerate(_bucket_borders(buckets))]
+    per_issue = _stays(resolved).groupBy("issue_id", *borders).agg(F.count("*").alias("stays"))
+    changes = [
+        _change(F.col(f"border_{border}"), amount, age_bucket=F.lit(bucket.label))
+        for number, bucket in enumerate(buckets)
+        for border, amount in ((number, 1), (number + 1, -1))
+    ]
     group = ["department_name", "age_bucket"]
     monthly = (
-        by_department(_stays(resolved), departments)
-        .select("department_name", F.inline(_bucket_changes(buckets)))
+        by_department(per_issue, departments)
+        .select("department_name", "stays", F.inline(F.array(*changes)))
         .where(F.col("day").isNotNull())
-        .groupBy(*group, F.last_day("day").alias("day"))
-        .agg(F.sum("change").alias("change"))
+        .groupBy(*group, "day")
+        .agg(F.sum(F.col("change") * F.col("stays")).alias("change"))
     )
     return (
         running_levels(monthly, group, snapshot, month_ends_between)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casemart.functions.kpis import or_unknown
 from casemart.operators.calendar import trailing_sums
 from casemart.operators.joins import lookup
+from casemart.operators.quantiles import exact_percentiles, histogram
 from casemart.operators.rows import where_present
 from casemart.plans.star.departments import by_department, department_names
 from casemart.plans.star.issues import describe_issues, is_resolved, resolved_issues, snapshot_date
@@ -19,22 +20,36 @@ from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import materialize
 
 TREND_DAYS = 30
-PERCENTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
+PERCENTILES = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
 
 
-def _volume() -> list[Column]:
-    return [F.count("*").alias("issues"), F.count_if("is_open").alias("open_issues")]
+def _subtotals() -> list[Column]:
+    """Sums over the rows of an id, taken before a join repeats them for each department or label."""
+    return [
+        F.count("*").alias("issues"),
+        F.count_if("is_open").alias("open_issues"),
+        F.sum("days_to_identify").alias("to_identify"),
+        F.sum("days_to_resolve").alias("to_resolve"),
+    ]
+
+
+def _volume_from_subtotals() -> list[Column]:
+    return [F.sum("issues").alias("issues"), F.sum("open_issues").alias("open_issues")]
 
 
-def _mean_days() -> list[Column]:
-    return [F.avg("days_to_identify").alias("mtti_days"), F.avg("days_to_resolve").alias("mttr_days")]
+def _mean_days_from_subtotals() -> list[Column]:
+    return [
+        (F.sum("to_identify") / F.sum("issues")).alias("mtti_days"),
+        (F.sum("to_resolve") / F.sum("issues")).alias("mttr_days"),
+    ]
 
 
 def velocity_by_type(resolved: DataFrame) -> DataFrame:
     """MTTI and MTTR per issue type, and MTTR once more over the issues that really are resolved."""
     return resolved.groupBy(or_unknown("issue_type")).agg(
         F.count("*").alias("issues"),
-        *_mean_days(),
+        F.avg("days_to_identify").alias("mtti_days"),
+        F.avg("days_to_resolve").alias("mttr_days"),
         F.count_if(is_resolved()).alias("resolved_issues"),
         F.avg(F.when(is_resolved(), F.col("days_to_resolve"))).alias("mttr_resolved_days"),
     )
@@ -47,11 +62,14 @@ def department_scorecard(resolved: DataFrame, departments: DataFrame) -> DataFra
     counts 1/k, so that this column adds up across departments.
     """
     names = department_names(departments)
-    weighted = lookup(names, names.groupBy("issue_id").agg((1 / F.count("*")).alias("weight")), "issue_id", "inner")
+    shared = lookup(names, names.groupBy("issue_id").agg(F.count("*").alias("departments")), "issue_id", "inner")
+    month = F.trunc("created_date", "month").alias("month_start")
+    per_issue = where_present(resolved, "created_date").groupBy("issue_id", month).agg(*_subtotals())
+    weighted = F.sum(F.col("issues") / F.coalesce("departments", F.lit(1)))
     return (
-        lookup(where_present(resolved, "created_date"), weighted, "issue_id")
-        .groupBy(or_unknown("department_name"), F.trunc("created_date", "month").alias("month_start"))
-        .agg(*_volume(), F.sum(F.coalesce("weight", F.lit(1.0))).alias("weighted_issues"), *_mean_days())
+        lookup(per_issue, shared, "issue_id")
+        .groupBy(or_unknown("department_name"), "month_start")
+        .agg(*_volume_from_subtotals(), weighted.alias("weighted_issues"), *_mean_days_from_subtotals())
     )
 
 
@@ -77,39 +95,24 @@ def velocity_by_label(resolved: DataFrame, attributes: DataFrame, tags: DataFram
     attribute_labels = attributes.select("issue_id", F.lit("attribute"), "attribute_key", "attribute_value")
     tag_labels = tags.where(F.col("tag_value").isNotNull()).select("issue_id", F.lit("tag"), F.lit("tag"), "tag_value")
     labels = attribute_labels.toDF("issue_id", *label).union(tag_labels).distinct()
-    # Summing an id's rows first keeps the join from pairing each of them with each label.
-    per_issue = resolved.groupBy("issue_id").agg(
-        *_volume(), F.sum("days_to_identify").alias("to_identify"), F.sum("days_to_resolve").alias("to_resolve")
-    )
-    return (
-        lookup(labels, per_issue, "issue_id", "inner")
-        .groupBy(label)
-        .agg(
-            F.sum("issues").alias("issues"),
-            F.sum("open_issues").alias("open_issues"),
-            (F.sum("to_identify") / F.sum("issues")).alias("mtti_days"),
-            (F.sum("to_resolve") / F.sum("issues")).alias("mttr_days"),
-        )
-    )
+    per_issue = resolved.groupBy("issue_id").agg(*_subtotals())
+    labelled = lookup(labels, per_issue, "issue_id", "inner")
+    return labelled.groupBy(label).agg(*_volume_from_subtotals(), *_mean_days_from_subtotals())
 
 
-def duration_percentiles(resolved: DataFrame, departments: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Median and tail of the known durations per department, within 1/`accuracy` in rank."""
+def duration_percentiles(resolved: DataFrame, departments: DataFrame) -> DataFrame:
+    """Median and tail of the known durations per department.
+
+    Durations are whole days, so a count per day is as small as a quantile sketch and has no error.
+    """
     is_identified = F.col("occurred_date").isNotNull() & F.col("identified_date").isNotNull()
-    known = resolved.select(
-        "issue_id",
-        F.when(is_identified, F.col("days_to_identify")).alias("days_to_identify"),
-        F.when(is_resolved(), F.col("days_to_resolve")).alias("days_to_resolve"),
-    )
-    estimates = F.percentile_approx("days", list(PERCENTILES.values()), accuracy)
-    percentiles = [estimates[index].alias(name) for index, name in enumerate(PERCENTILES)]
-    return (
-        by_department(known, departments)
-        .unpivot("department_name", ["days_to_identify", "days_to_resolve"], "measure_name", "days")
-        .where(F.col("days").isNotNull())
-        .groupBy("department_name", "measure_name")
-        .agg(F.count("*").alias("value_count"), *percentiles)
-    )
+    is_known = {"days_to_identify": is_identified, "days_to_resolve": is_resolved()}
+    durations = [F.when(condition, F.col(name)).alias(name) for name, condition in is_known.items()]
+    per_issue = resolved.groupBy("issue_id", *durations).agg(F.count("*").alias("rows"))
+    listed = by_department(per_issue, departments)
+    values = listed.unpivot(["department_name", "rows"], list(is_known), "measure_name", "days")
+    group = ["department_name", "measure_name"]
+    return exact_percentiles(histogram(values, group, "days", weight="rows"), group, "days", PERCENTILES)
 
 
 def survival_curves(resolved: DataFrame, snapshot: Column) -> DataFrame:
@@ -154,7 +157,7 @@ def kpis_by_attribute_and_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and tail of the durations per department, where means mislead."""
+    """Median and tail of the durations per department, where means mislead, read off a histogram."""
     bronze = read_bronze(spark, data_dir)
     return duration_percentiles(resolved_issues(bronze), bronze.departments)
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.timetext import parse_date
-from casemart.operators.joins import lookup
+from casemart.operators.joins import broadcast_if_small, lookup
 from casemart.operators.keys import dense_key
 from casemart.plans.models.features import FEATURE_COUNT, is_held_out, text_terms, with_features
 from casemart.plans.star.departments import department_names
@@ -18,6 +19,21 @@ from casemart.sources.storage import stage
 # fewer features, so that every department stays a candidate and the model stays this small.
 MODEL_WEIGHTS = 1 << 22
 
+# From this many rows on, the mean of an id's sparse vectors is smaller than the vectors themselves.
+CROWDED_ID_ROWS = 5000
+
+
+def weighted_examples(rows: DataFrame, crowded_id_rows: int = CROWDED_ID_ROWS) -> DataFrame:
+    """`issue_id`, `features` and `weight`, with the rows of a crowded id merged into their mean.
+
+    Naive Bayes only adds vectors up, so it learns the same, and the id is cheap to repeat per department.
+    """
+    sizes = rows.groupBy("issue_id").count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") >= crowded_id_rows).select("issue_id"))
+    single = lookup(rows, crowded, "issue_id", "left_anti").select("issue_id", "features", F.lit(1).alias("weight"))
+    merged = lookup(rows, crowded, "issue_id", "left_semi").groupBy("issue_id")
+    return single.union(merged.agg(Summarizer.mean(F.col("features")), F.count("*")))
+
 
 def route_issues(issues: DataFrame, departments: DataFrame, smoothing: float = 0.01) -> DataFrame:
     """Give every issue a `suggested_department` by naive Bayes on its title and details.
@@ -36,8 +52,9 @@ def route_issues(issues: DataFrame, departments: DataFrame, smoothing: float = 0
         # Staged, so that a text is split into words once and not once per department.
         rows = stage(with_features(rows, text_terms(), size).drop("title", "details"))
         labels = lookup(names, classes, "department_name", "inner").drop("department_name")
-        bayes = NaiveBayes(smoothing=smoothing, rawPredictionCol="", probabilityCol="")
-        rows = bayes.fit(lookup(rows.where(is_training), labels, "issue_id", "inner")).transform(rows)
+        examples = lookup(weighted_examples(rows.where(is_training)), labels, "issue_id", "inner")
+        bayes = NaiveBayes(smoothing=smoothing, weightCol="weight", rawPredictionCol="", probabilityCol="")
+        rows = bayes.fit(examples).transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(None).cast("double"))
     suggested = lookup(rows, classes.toDF("suggested_department", "prediction"), "prediction")

@@ -97,7 +97,7 @@ def waiting_times(periods: DataFrame, departments: DataFrame) -> DataFrame:
         weighted_mean("days_in_state").alias("mean_days"),
     )
     percentiles = exact_percentiles(lengths, group, "days_in_state", {"median_days": 50, "p90_days": 90})
-    return totals.join(percentiles, group, "left")
+    return totals.join(percentiles.drop("value_count"), group, "left")
 
 
 def issue_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,10 @@ def department_names(departments: DataFrame) -> DataFrame:
 
 
 def by_department(rows: DataFrame, departments: DataFrame) -> DataFrame:
-    """Repeat each row for every department of its issue; an issue without any gets the placeholder."""
+    """Repeat each row for every department of its issue; an issue without any gets the placeholder.
+
+    Sum up the rows of an id first wherever the report allows it, since this multiplies them.
+    """
     named = lookup(rows, department_names(departments), "issue_id")
     return named.withColumn("department_name", or_unknown("department_name"))
 

@@ -17,7 +17,7 @@ def test_percentiles_are_the_kth_smallest_values_of_sliced_groups(spark, configu
     rows = frame(spark, "name string, value int", [*_rows(groups), ("one", None), ("none", None)])
     found = exact_percentiles(histogram(rows, ["name"], "value"), ["name"], "value", {"p50": 50, "p90": 90})
     large = sorted(groups["large"])
-    assert_rows(found, [("large", large[450 - 1], large[810 - 1]), ("ten", 4, 8), ("one", 5, 5)])
+    assert_rows(found, [("large", 900, large[450 - 1], large[810 - 1]), ("ten", 10, 4, 8), ("one", 1, 5, 5)])
 
 
 def test_gini_equals_the_sum_over_all_pairs(spark):

@@ -1,11 +1,12 @@
 """The approximate queries against exact counts, within their stated errors."""
 
+import math
 from collections import Counter
 
 import pytest
 
 from casemart.plans.dashboard.capacity import approx_active_people
-from casemart.plans.dashboard.velocity import PERCENTILES, approx_duration_percentiles
+from casemart.plans.dashboard.velocity import approx_duration_percentiles
 from casemart.plans.quality.attribute_profile import approx_attribute_profile
 from casemart.sql_specs import sql_for
 from tests.compare import rows_of, run_sql
@@ -48,12 +49,8 @@ def test_duration_percentiles(spark, data_dir):
     exact, estimated = _keyed(run_sql(statement, data_dir), 2), _keyed(approx_duration_percentiles(spark, data_dir), 2)
     assert estimated.keys() == exact.keys()
     for key, (days,) in exact.items():
-        count, *estimates = estimated[key]
-        assert count == len(days) and estimates == sorted(estimates)
-        for share, estimate in zip(PERCENTILES.values(), estimates):
-            assert estimate in days
-            assert sum(day < estimate for day in days) <= (share + 0.01) * count
-            assert sum(day <= estimate for day in days) >= (share - 0.01) * count
+        kth_smallest = [sorted(days)[math.ceil(len(days) * percent / 100) - 1] for percent in (50, 90, 99)]
+        assert estimated[key] == (len(days), *kth_smallest)
 
 
 def _assert_profile_is_close(spark, data_dir):

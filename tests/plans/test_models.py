@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from casemart.functions.timetext import parse_date
 from casemart.plans.models.duration import estimate_days_to_resolve, predict_days_to_resolve
-from casemart.plans.models.features import is_held_out
+from casemart.plans.models.features import is_held_out, with_features
 from casemart.plans.models.impact import predict_customer_impact, score_customer_impact
-from casemart.plans.models.routing import suggest_department
+from casemart.plans.models.routing import suggest_department, weighted_examples
 from casemart.plans.models.themes import cluster_themes
 from casemart.sources.bronze import Bronze, read_bronze
 from tests.compare import assert_rows, rows_of
-from tests.tables import write_tracker
+from tests.tables import frame, write_tracker
 
 
 def _in_order(scores, name):
@@ -63,8 +63,8 @@ def test_routing_reads_texts_to_their_end_and_ignores_held_out_labels(spark, tmp
     filler = "and so on " * 20_000
     cases = [
         ("a", "2025-01-01", filler + "invoice", "Finance", "Finance"),
-        ("b", None, filler + "contract", "Legal", "Legal"),
-        ("c", "2025-01-05", filler + "contract", "Secret", "Legal"),
+        ("b", None, filler + "lawsuit", "Legal", "Legal"),
+        ("c", "2025-01-05", filler + "lawsuit", "Secret", "Legal"),
         ("d", "2025-01-02", "invoice", None, "Finance"),
     ]
     tracker = write_tracker(
@@ -76,6 +76,15 @@ def test_routing_reads_texts_to_their_end_and_ignores_held_out_labels(spark, tmp
     assert_rows(suggested, [(case[0], case[-1]) for case in cases])
 
 
+def test_merging_a_crowded_id_keeps_the_sum_of_its_examples(spark):
+    texts = [("crowded", "a b"), ("crowded", "a"), ("crowded", "c"), ("pair", "a"), ("pair", "a")]
+    rows = with_features(frame(spark, "issue_id string, text string", texts), F.split("text", " "), size=16)
+    examples = weighted_examples(rows, crowded_id_rows=3).collect()
+    assert sorted((row.issue_id, row.weight) for row in examples) == [("crowded", 3), ("pair", 1), ("pair", 1)]
+    total = sum(row.features.toArray() for row in rows.collect())
+    assert sum(row.features.toArray() * row.weight for row in examples) == pytest.approx(total)
+
+
 def test_planted_themes_are_found_and_named(spark, tmp_path):
     subjects = ["printer jam", "invoice total", "badge reader", "backup tape", "mail relay", "payroll export"]
     issues = [
