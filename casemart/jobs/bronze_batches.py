@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.joins import broadcast_if_small, lookup
+from casemart.operators.joins import lookup, materialize_and_measure
 from casemart.operators.rows import latest, newer_than, union_all
 from casemart.plans.bronze.documents import documents_of, malformed_files_of, parse_documents, sound_files_of
 from casemart.plans.bronze.unpack import bronze_table
@@ -55,8 +55,9 @@ class BatchedBronze:
         arrived = sound_files_of(parsed)
         candidates = latest(arrived, BATCH_KEY, DELIVERY_ORDER)
         standing = latest(self.accepted.read_keys(arrived.select(*BATCH_KEY)), BATCH_KEY, DELIVERY_ORDER)
-        winners = broadcast_if_small(newer_than(candidates, standing, BATCH_KEY, DELIVERY_ORDER))
-        documents = lookup(documents_of(parsed), winners, DELIVERY_KEY, "left_semi")
+        winners, are_few = materialize_and_measure(newer_than(candidates, standing, BATCH_KEY, DELIVERY_ORDER))
+        wanted = F.broadcast(winners) if are_few else winners
+        documents = lookup(documents_of(parsed), wanted, DELIVERY_KEY, "left_semi")
         writes = {
             name: partial(table.upsert, bronze_table(documents, name, DELIVERY_KEY), clear=winners)
             for name, table in self.tables.items()

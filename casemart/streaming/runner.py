@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from casemart.sources.keyed_table import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No event may be dropped for being late, so state never expires. It is therefore kept on disk by
+# RocksDB, not on the heap, and each batch uploads only what it has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those settings that the session has not made itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _run(rows: DataFrame, writer: DataStreamWriter, state_dir: str, every: str | None) -> None:
-    """Work off what has arrived and return, or with `every` ('1 minute') keep running.
-
-    No event may be dropped for being late, so state never expires. Unless the session has chosen a
-    state store, it is therefore kept on disk by RocksDB and not on the heap.
-    """
-    settings = rows.sparkSession.conf
+    """Work off what has arrived and return, or with `every` ('1 minute') keep running."""
     writer = writer.option("checkpointLocation", state_dir)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    is_unset = settings.get(_STATE_STORE_SETTING, None) is None
-    if is_unset:
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
+    with _unless_set(rows.sparkSession, _STATE_SETTINGS):
         query = writer.start()
-    finally:
-        if is_unset:
-            settings.unset(_STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:

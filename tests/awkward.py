@@ -29,6 +29,12 @@ ATTRIBUTE_VALUES = [None, "", "critical", "12", "null", 12, -7.5, True, [], [1,
 UNREADABLE_TIMES = [None, "", "n/a", "12:30", "2025", "2025-02-30", "1735689600", " 2025-01-05", "2025-01-05\n"]
 MALFORMED_BODIES = [None, "", " \n", "null", "[]", '{"issues": 3}', '{"issues": [{"Id": "i1"', '{"issues": []} x']
 
+# The columns that are never null.
+REQUIRED_COLUMNS = {
+    *("issue_id", "attribute_key", "attribute_value", "delivery_id", "file_path", "landed_at"),
+    *("version_id", "updated_at", "visible_at", "run_id", "cutoff_at", "attempt", "run_status"),
+}
+
 
 class _Dice(random.Random):
     def time_text(self) -> str | None:
@@ -130,6 +136,14 @@ class _Dice(random.Random):
         )
 
 
+def blank_tables() -> dict[str, list[dict]]:
+    """The `awkward_tables` with null wherever it is allowed."""
+    return {
+        table: [{name: row[name] for name in row.keys() & REQUIRED_COLUMNS} for row in rows]
+        for table, rows in awkward_tables().items()
+    }
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every input table."""
     dice = _Dice(seed)

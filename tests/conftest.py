@@ -11,13 +11,13 @@ from pyspark.sql import SparkSession
 from casemart.operators.joins import BROADCAST_BYTES_SETTING
 from casemart.session import build_session
 from casemart.sources.keyed_table import KeyedTable
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, blank_tables
 from tests.tables import write_tracker
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.log.level": "OFF"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "OFF"}
     session = build_session("casemart-tests", "local[*]", settings)
     yield session
     session.stop()
@@ -35,6 +35,12 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tracker(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def blank_dir(spark, tmp_path_factory) -> str:
+    """A tiny tracker in which every optional column is null."""
+    return write_tracker(tmp_path_factory.mktemp("blank"), **blank_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     """A tracker whose tables have no rows."""

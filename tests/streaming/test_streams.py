@@ -1,6 +1,8 @@
 """Each stream is fed in shuffled pieces, stopped, and started again; it must end where its SQL does."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,7 +19,7 @@ from casemart.streaming.owner_workload import WorkloadTables, run_owner_workload
 from casemart.streaming.risk_alerts import read_risk_alerts, run_risk_alerts
 from tests.awkward import MALFORMED_BODIES, awkward_tables
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import append_file, deliver, document, export
+from tests.tables import append_file, deliver, document, export, version
 
 
 @pytest.fixture
@@ -105,3 +107,20 @@ def test_risk_alerts_are_raised_once_across_restarts(spark, awkward_dir, folders
     append_file(folders[0], "issue_feed", awkward_tables()["issue_feed"])
     run_risk_alerts(spark, *folders)
     assert_matches_sql(read_risk_alerts(spark, output_dir), "stream_critical_risk_alerts", awkward_dir)
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, folders):
+    append_file(folders[0], "issue_feed", [version(1, "a", 1, issue_type="risk_event")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run_risk_alerts, spark, *folders, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            append_file(folders[0], "issue_feed", [version(2, "a", 0, issue_type="risk_event")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert_rows(read_risk_alerts(spark, folders[1]).select("version_id"), [(1,), (2,)])

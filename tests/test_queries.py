@@ -1,4 +1,4 @@
-"""Every query on a realistic, an awkward and an empty tracker: against its SQL, and for the shape of its plan."""
+"""Every query on a realistic, an awkward, a blank and an empty tracker: against its SQL, and for its plan."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from casemart.queries import QUERIES
 from casemart.sql_specs import has_sql
 from tests.compare import assert_matches_sql, executed_plan
 
-TRACKERS = ("sample_dir", "awkward_dir", "empty_dir")
+TRACKERS = ("sample_dir", "awkward_dir", "blank_dir", "empty_dir")
 
 # Operators that pair all rows or leave the JVM, and a window without a partition key.
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|windowspecdefinition\([^,]* (ASC|DESC) "
@@ -41,7 +41,7 @@ def outcomes(spark, request):
 def test_query(outcomes, request, name, tracker):
     table, plan = outcomes[name, tracker].result()
     assert not re.search(UNSCALABLE, plan)
-    if tracker != "empty_dir":
+    if tracker in ("sample_dir", "awkward_dir"):
         assert table.num_rows > 0
     if has_sql(name):
         assert_matches_sql(table, name, request.getfixturevalue(tracker))
