@@ -195,8 +195,8 @@ def measured_issues(bronze: Bronze, options: FactOptions = STANDARD) -> DataFram
         status = F.coalesce("source_status", "last_event_name")
         issues = logged.withColumn("source_status", status).select(issues.columns)
     keyed = describe_issues(dense_key(issues, ["issue_id", "content"], "issue_key").drop("content"), options)
-    snapshot = snapshot_date(keyed) if options.snapshot is None else F.lit(options.snapshot)
     active = with_activity(keyed, events=bronze.events, owners=bronze.owners, options=options)
+    snapshot = F.lit(options.snapshot) if options.snapshot else snapshot_date(describe_issues(bronze.issues, options))
     return with_age(active, snapshot, options)
 
 
