@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -124,3 +125,12 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, folders):
             query.stop()
         job.result()
     assert_rows(read_risk_alerts(spark, folders[1]).select("version_id"), [(1,), (2,)])
+
+
+def test_a_file_that_is_noticed_months_late_counts_in_its_own_hour(spark, folders):
+    deliver(Path(folders[0]), "recent.json", export(), at_hour=90 * 24)
+    run_intake_monitor(spark, *folders)
+    deliver(Path(folders[0]), "held up.json", export(document("a")), at_hour=0.5)
+    run_intake_monitor(spark, *folders)
+    hours = monitor_table(spark, folders[1]).read().select("hour_start", "deliveries", "document_count")
+    assert_rows(hours, [(datetime(2025, 1, 1), 1, 1), (datetime(2025, 4, 1), 1, 0)])
