@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,5 +45,5 @@ def run_together(actions: Mapping[str, Callable[[], Result]]) -> dict[str, Resul
     """
     in_this_session = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {name: pool.submit(in_this_session(action)) for name, action in actions.items()}
+        running = {name: pool.submit(copy_context().run, in_this_session(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}

@@ -10,11 +10,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `stage` has made inside the innermost `scratch` block.
+_STAGED: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
@@ -43,13 +47,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: readers prune columns and plan with the true size."""
+def stage(rows: DataFrame, *, keep: bool = False) -> DataFrame:
+    """Like `materialize`, but as Parquet: readers prune columns and plan with the true size.
+
+    Inside a `scratch` block, the files last until the block ends, unless they are to be kept.
+    """
     path = work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    if not keep:
+        _STAGED.get([]).append(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that `stage` made inside it."""
+    made: list[str] = []
+    outer = _STAGED.set(made)
+    try:
+        yield
+    finally:
+        _STAGED.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes read them. Lost parts are recomputed."""
@@ -89,11 +112,16 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small file, such as a marker or a log record, without running a Spark job."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small, new file without running a Spark job."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file, such as a marker or a log record."""
+    write_bytes(spark, path, text.encode())
