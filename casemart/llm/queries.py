@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.llm import warc
+from casemart.llm.archive import archive_pages, restore_records
+from casemart.llm.decontamination import find_contamination
+from casemart.llm.frames import workspace
+from casemart.llm.jaccard import jaccard_join
+from casemart.llm.licenses import scan_licenses
+from casemart.llm.lines import dedup_lines
 from casemart.llm.mixing import plan_mix
+from casemart.llm.neighbours import nearest_neighbours
+from casemart.llm.quality import QualityModel, score_quality, train_quality_model
 from casemart.llm.sharding import assign_shards
+from casemart.llm.token_files import read_token_files, write_token_files
+from casemart.sources.storage import work_folder
 from casemart.sources.tables import table_path
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+QUERY_EVERY = 20
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -18,6 +33,66 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def held_out() -> Column:
+    """Whether a document is in the third whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def learn_quality(docs: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier, fitted to the folder's labels that are not held out."""
+    return train_quality_model(docs, read(docs.sparkSession, data_dir, "labels").where(~held_out()))
+
+
+def encode_and_index(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files, by default to a work folder with the tokenizer in TOKENIZER_DIR, and decode their index."""
+    folder = folder or work_folder(docs.sparkSession, "tokens")
+    write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return read_token_files(docs.sparkSession, folder, with_ids=False)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies and its number of links, at 75 % of five-word shingles."""
+    return jaccard_join(read(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether its label was held out of training."""
+    docs = read(spark, data_dir).select("doc_id", "text")
+    scored = score_quality(docs, learn_quality(docs, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that occur, or nearly occur, earlier in the corpus."""
+    return dedup_lines(read(spark, data_dir).select("doc_id", "text"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's WARC record, read from files that were restored from a content-addressed archive."""
+    folder = work_folder(spark, "warc")
+    archive_pages(read(spark, data_dir, "pages"), f"{folder}/archive")
+    with workspace(spark):
+        warc.write_warc(restore_records(spark, f"{folder}/archive"), f"{folder}/files")
+
+    record_type = warc.field("head", "WARC-Type")
+    has_payload = record_type == "response"
+    # A revisit has no payload of its own; its headers describe that of the response.
+    stated_bytes = F.regexp_extract(F.col("head").cast("string"), r"(\d+)\s*\z", 1).cast("long")
+    stated_digest = F.substring_index(warc.field("head", "WARC-Payload-Digest"), ":", -1)
+    return warc.read_warc(spark, f"{folder}/files").select(
+        warc.field("head", "Page-ID").cast("long").alias("page_id"),
+        F.when(has_payload, F.octet_length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
+        F.when(has_payload, F.sha1("payload")).otherwise(stated_digest).alias("payload_digest"),
+        record_type.alias("record_type"),
+        warc.field("head", "Refers-To-Page-ID").cast("long").alias("refers_to"),
+    )
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, decoded from the compressed token files of the corpus."""
+    return encode_and_index(read(spark, data_dir))
+
+
 def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes, with equal texts kept together."""
     checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
@@ -35,3 +110,34 @@ def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources, in turn, weigh 5, 2 and 1."""
     return plan_mix(read(spark, data_dir), SOURCE_WEIGHTS).drop("row_key")
+
+
+def forest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors by inner product, for every vector whose id is divisible by 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it contains a benchmark item, as it is or re-parameterised, and which."""
+    return find_contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, where its base phrases stand, and the confidence of its best evidence."""
+    base = F.filter("detections", lambda detection: detection["base"])
+    kept = F.filter("detections", lambda detection: detection["kept"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    return scan_licenses(read(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.concat(base, kept)).alias("labels"),
+        F.coalesce(F.array_max(kept["confidence"]), F.lit(0.0)).alias("score"),
+    )
