@@ -1,6 +1,6 @@
 """Removing lines that repeat across a corpus, exactly or with small changes, in plain DataFrame code.
 
-A line is normalised to its lower-case words, with every number as 0. Its SimHash (Charikar, 2002) is
+A line is normalised to its lower-case words, without numbers. Its SimHash (Charikar, 2002) is
 cut into blocks: by the pigeonhole principle, two hashes that differ in fewer bits than there are
 blocks agree in one block, and so do many that differ in more. Two lines are linked if they agree in
 a block, are within a Hamming distance, and reach an edit similarity, counted in words.
@@ -45,26 +45,59 @@ class LineMatching:
 
 
 def normalised(line: Column) -> Column:
-    """The runs of letters and digits in lower case, with each number as 0, joined by single spaces."""
-    numbers_alike = F.regexp_replace(F.lower(line), "[0-9]+", "0")
-    return F.trim(F.regexp_replace(numbers_alike, r"[^\p{L}0\p{M}\p{N}]+", " "))
+    """The runs of letters in lower case, joined by single spaces. Numbers and punctuation leave no trace."""
+    return F.trim(F.regexp_replace(F.lower(line), r"\P{IsAlphabetic}+", " "))
+
+
+def _count_bits(a: str, b: str, c: str, d: str, e: str, f: str, g: str) -> list[str]:
+    """For all 64 positions at once, how many of seven numbers have that bit: the ones, twos and fours of the counts."""
+
+    def add(x: str, y: str, z: str) -> tuple[str, str]:
+        return f"({x} ^ {y} ^ {z})", f"(({x} & {y}) | (({x} ^ {y}) & {z}))"
+
+    (left, left_carry), (right, right_carry) = add(a, b, c), add(d, e, f)
+    ones, carry = add(left, right, g)
+    return [ones, *add(left_carry, right_carry, carry)]
 
 
 def simhashes(variants: DataFrame, bits: int) -> DataFrame:
-    """For each `variant` of a normalised `line`, the `simhash` of its different words, as 64-bit parts."""
-    parts = range(bits // 64)
-    words = variants.select("variant", F.posexplode(F.array_distinct(F.split("line", " "))).alias("no", "word"))
-    hashes = (F.xxhash64(F.lit(part), "word").alias(f"hash{part}") for part in parts)
-    # Taking one off each lane for every second word keeps the lanes near zero however long the line is.
-    hashed = words.select("variant", *hashes, F.expr(f"((no + 1) & 1) * {_LANES}L").alias("half"))
+    """Replace each row's normalised `line` by the `simhash` of its different words, in 64-bit parts.
+
+    A bit is set if more than half of the words' hashes have it. The other columns must tell the rows
+    apart. Votes are counted for seven words at a time, which is several times faster than one by one.
+    """
+    others, parts = [name for name in variants.columns if name != "line"], range(bits // 64)
+    words = compute_once(variants, "line", F.array_distinct(F.split("line", " ")))
+    runs = words.withColumn("no", F.explode(F.sequence(F.lit(0), F.size("line") - 1, F.lit(7))))
+    hashed = runs.selectExpr(
+        *others,
+        *(f"xxhash64(get(line, no + {word})) as word{word}" for word in range(7)),
+        # Less half of the votes, the lanes stay near zero however long the line is.
+        f"(shiftright(least(no + 7, size(line)), 1) - shiftright(no, 1)) * {_LANES}L as half",
+        "size(line) - no as left",
+    )
+    votes = {
+        f"vote{part}_{word}": F.expr(f"if(left > {word}, xxhash64({part}, word{word}), 0L)")
+        for part in parts
+        for word in range(7)
+    }
+    counts = {
+        f"count{part}_{power}": F.expr(plane)
+        for part in parts
+        for power, plane in enumerate(_count_bits(*(f"vote{part}_{word}" for word in range(7))))
+    }
+
+    def lead(part: int, shift: int) -> Column:
+        planes = (f"shiftleft(shiftright(count{part}_{power}, {shift}) & {_LANES}L, {power})" for power in range(3))
+        return F.expr(f"sum(({' | '.join(planes)}) - half)")
 
-    def majority(part: int, shift: int) -> str:
-        lead = f"sum((shiftright(hash{part}, {shift}) & {_LANES}L) - half)"
-        threshold = f"({(1 << _MAJORITY_BIT) - 1} + (count(1) & 1)) * {_LANES}L"
-        return f"shiftleft(shiftright({lead} + {threshold}, {_MAJORITY_BIT}) & {_LANES}L, {shift})"
+    def append_majority(so_far: Column, leads: Column) -> Column:
+        ahead = F.shiftright(leads + ((1 << _MAJORITY_BIT) - 1) * _LANES, _MAJORITY_BIT).bitwiseAND(_LANES)
+        return F.shiftleft(so_far, 1).bitwiseOR(ahead)
 
-    values = (F.expr(" | ".join(majority(part, shift) for shift in range(16))) for part in parts)
-    return hashed.groupBy("variant").agg(F.array(*values).alias("simhash"))
+    leads = F.array(*(F.array(*(lead(part, shift) for shift in reversed(range(16)))) for part in parts))
+    simhash = F.transform(leads, lambda of_part: F.aggregate(of_part, F.lit(0).cast("long"), append_majority))
+    return hashed.withColumns(votes).withColumns(counts).groupBy(others).agg(simhash.alias("simhash"))
 
 
 def _shared_buckets(hashes: DataFrame, matching: LineMatching) -> DataFrame:
@@ -74,7 +107,7 @@ def _shared_buckets(hashes: DataFrame, matching: LineMatching) -> DataFrame:
         F.xxhash64(F.lit(bit), F.shiftrightunsigned(F.shiftleft(F.col("simhash")[bit // 64], bit % 64), 64 - width))
         for bit in range(0, matching.hash_bits, width)
     ]
-    members = hashes.select("variant", F.explode(F.array(*blocks)).alias("bucket"))
+    members = hashes.select("variant", "simhash", F.explode(F.array(*blocks)).alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     return filter_by_keys(members, F.col("bucket"), shared)
 
@@ -110,19 +143,20 @@ def _with_group(rows: DataFrame, column: str, components: DataFrame) -> DataFram
     return joined.withColumn("group", F.coalesce("component", column)).drop("component")
 
 
-def _similar_variants(lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _similar_variants(lines: DataFrame, hashes: DataFrame, matching: LineMatching) -> DataFrame:
     """The connected `group` of each `variant` that shares a bucket.
 
     Members of a bucket are first compared with just one of them. That joins a large family of
     similar lines in linear time, and only the members left outside the bucket's largest group are
     then compared with the others. Pairs that are passed over are thus already connected.
     """
-    hashes = stage(simhashes(lines.select("variant", "line").dropDuplicates(["variant"]), matching.hash_bits))
     members = stage(_shared_buckets(hashes, matching))
-    involved = filter_by_keys(lines, F.col("variant"), members.select("variant").distinct())
-    words = involved.select("variant", "line").dropDuplicates(["variant"]).join(hashes, "variant")
+    involved = members.select("variant", "simhash").distinct()
+    texts = filter_by_keys(lines.select("variant", "line"), F.col("variant"), involved.select("variant"))
+    words = texts.dropDuplicates(["variant"]).join(involved, "variant")
     profiles = stage(words.select("variant", "simhash", _one_letter_per_word(F.col("line")).alias("words")))
 
+    members = members.drop("simhash")
     pivots = members.groupBy("bucket").agg(F.min("variant").alias("pivot"))
     to_pivots = lookup(members, pivots, "bucket").select("variant", "pivot")
     grouped = stage(_with_group(members, "variant", connected_components(_verified(to_pivots, profiles, matching))))
@@ -144,12 +178,15 @@ def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
     lines = compute_once(split, "line", normalised(F.col("line"))).where(F.col("line") != "")
     lines = stage(lines.withColumn("variant", digest("line")))
-    groups = stage(_similar_variants(lines, matching))
-    places = stage(_with_group(lines.drop("line"), "variant", groups).drop("variant"))
     place = F.struct("doc_id", "document", "line_no")
-    firsts = places.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    repeated = lookup(places, firsts.where(F.col("count") > 1), "group", "inner")
-    return repeated.where(~place.eqNullSafe(F.col("first")))
+    variants = lines.groupBy("variant").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("repeats"))
+    hashes = stage(simhashes(variants, matching.hash_bits))
+    groups = stage(_similar_variants(lines, hashes, matching))
+    in_question = hashes.where("repeats").select("variant").union(groups.select("node")).distinct()
+    places = filter_by_keys(lines.drop("line"), F.col("variant"), in_question)
+    places = stage(_with_group(places, "variant", groups).drop("variant"))
+    firsts = places.groupBy("group").agg(F.min(place).alias("first"))
+    return lookup(places, firsts, "group").where(~place.eqNullSafe(F.col("first")))
 
 
 def duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -164,7 +201,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
     Gives every row with all its columns, `text` shortened, and `n_lines` and `n_removed`, which
     replace columns of those names. Lines end at a line feed and may be of any length. Lines without
-    a letter or digit always stay. A null text stays null and has no lines. A null `doc_id` comes
+    a letter always stay. A null text stays null and has no lines. A null `doc_id` comes
     first. Rows with the same `doc_id` and text are one document and all get the same result; between
     different texts with one `doc_id`, a hash of the text decides. An empty table gives no rows.
     """
