@@ -71,9 +71,12 @@ def annotate(docs: DataFrame, measure: Callable[[pa.Array], Iterable], columns:
     """Add `columns`, which `measure` makes from a slice of `text`. They replace columns of the same names."""
     added = StructType.fromDDL(columns)
     kept = docs.drop(*added.names)
+    text = [name.lower() for name in kept.columns].index("text")
 
     def work(batches: Batches) -> Iterator[list]:
-        for part in slices(batches):
-            yield [*part.columns, *measure(part.column("text").fill_null(""))]
+        for part in slices(batches, text):
+            yield [*part.columns, *measure(part.column(text).fill_null(""))]
 
-    return map_batches(kept, work, StructType([*kept.schema, *added]))
+    # Numbered on the way in, because mapInArrow would take a dot in a name for a path.
+    numbered = kept.toDF(*map(str, range(len(kept.columns))))
+    return map_batches(numbered, work, StructType([*kept.schema, *added]))
