@@ -21,8 +21,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from casemart.operators.joins import broadcast_if_small, lookup, materialize_and_measure
 from casemart.operators.rows import compute_once, union_all, where_present
-from casemart.sources.storage import materialize, stage
+from casemart.sources.storage import stage
 
 # The least number of rows that is worth a slice of its own.
 SLICE_ROWS_SETTING = "spark.casemart.sliceRows"
@@ -81,9 +82,9 @@ class Sequences:
 
         if self.cuts is None:
             return within_slices(self.source, None).drop("_slice")
-        key, long_keys = list(self.key), F.broadcast(self.cuts.per_key.select(*self.key))
-        short = within_slices(self.source.join(long_keys, key, "left_anti"), None)
-        long = within_slices(self.source.join(long_keys, key, "left_semi"), self.cuts)
+        key, long_keys = list(self.key), self.cuts.joinable().select(*self.key)
+        short = within_slices(lookup(self.source, long_keys, key, "left_anti"), None)
+        long = within_slices(lookup(self.source, long_keys, key, "left_semi"), self.cuts)
         return short.unionByName(self._carry_across_cuts(stage(long), value, amount)).drop("_slice")
 
     def _arrange(self, rows: DataFrame, cuts: _Cuts | None) -> DataFrame:
@@ -103,7 +104,7 @@ class Sequences:
             *slice_key, running["following"].alias("_after"), (running["position"] - F.col("_amount")).alias("_before")
         )
         whole_key = {"following": F.coalesce("following", "_after"), "position": F.col("position") + F.col("_before")}
-        return rows.join(F.broadcast(outside), slice_key).withColumns(whole_key).select(rows.columns)
+        return rows.join(broadcast_if_small(outside), slice_key).withColumns(whole_key).select(rows.columns)
 
 
 class _Cuts(NamedTuple):
@@ -111,6 +112,11 @@ class _Cuts(NamedTuple):
 
     per_key: DataFrame
     most: int
+    are_small: bool
+
+    def joinable(self) -> DataFrame:
+        """The cuts, broadcast if their measured bytes allow it."""
+        return F.broadcast(self.per_key) if self.are_small else self.per_key
 
 
 def _slice_window(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -141,7 +147,7 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cu
     """Where to cut the keys that a sample shows to be longer than a slice; None if there are none.
 
     The sample and the cuts grow with the number of shuffle partitions and not with the table:
-    there are about `_SLICES_PER_PARTITION` cuts per partition at most, so they can be broadcast.
+    there are about `_SLICES_PER_PARTITION` cuts per partition at most. Their bytes are measured.
     """
     settings = rows.sparkSession.conf
     least_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
@@ -159,9 +165,9 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cu
         return ((index + 1) % _SAMPLES_PER_SLICE == 0) & ~repeats_last_cut
 
     long_keys = in_order.where(F.size("_sample") >= _SAMPLES_PER_SLICE)
-    cuts = materialize(long_keys.select(*key, F.filter("_sample", is_cut).alias("_cuts")))
+    cuts, are_small = materialize_and_measure(long_keys.select(*key, F.filter("_sample", is_cut).alias("_cuts")))
     most = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    return _Cuts(cuts, most) if most else None
+    return _Cuts(cuts, most, are_small) if most else None
 
 
 def _slice(rows: DataFrame, key: Sequence[str], cuts: _Cuts) -> DataFrame:
@@ -178,7 +184,7 @@ def _slice(rows: DataFrame, key: Sequence[str], cuts: _Cuts) -> DataFrame:
     lent = cut_rows.where("_goes_on").withColumn("_slice", F.col("_slice") + 1)
 
     # A binary search for the number of cuts before the row, one projection per bit.
-    placed = rows.join(F.broadcast(cuts.per_key), list(key), "left")
+    placed = lookup(rows, cuts.joinable(), key)
     placed = placed.withColumns({"_slice": F.lit(0), "_row": whole_row})
     for bit in reversed(range((cuts.most - 1).bit_length())):
         further = F.col("_slice") + (1 << bit)

@@ -15,7 +15,7 @@ from casemart.plans.star.departments import by_department
 from casemart.plans.star.issues import aged_issues, describe_issues
 from casemart.plans.star.people import listed_people, person_dimension
 from casemart.sources.bronze import read_bronze
-from casemart.sources.tables import read_table
+from casemart.sources.storage import stage
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8 %.
 SKETCH_PRECISION = 14
@@ -40,7 +40,7 @@ def person_workload(aged: DataFrame, listed: DataFrame, people: DataFrame) -> Da
         F.bool_or("is_open").alias("is_open"), F.bool_or(F.col("age_bucket") == CRITICAL_BUCKET).alias("is_critical")
     )
     is_known = F.col("issue_id").isNotNull() & F.col("user_id").isNotNull()
-    links = listed.where(is_known).select("issue_id", "role_type", "user_id").distinct()
+    links = stage(listed.where(is_known).select("issue_id", "role_type", "user_id").distinct())
     teams = links.groupBy("issue_id", "role_type").agg(F.count("*").alias("team_size")).join(states, "issue_id")
     loads = (
         lookup(links, teams, ["issue_id", "role_type"], "inner")
@@ -134,7 +134,7 @@ def workload_balance_by_department(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_active_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of active people and touched issues per month and channel."""
-    return monthly_activity(read_table(spark, data_dir, "src_events"))
+    return monthly_activity(read_bronze(spark, data_dir).events)
 
 
 def attachment_storage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def category_terms(*names: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in names))
 
 
-def with_features(rows: DataFrame, terms: Column, size: int = FEATURE_COUNT) -> DataFrame:
+def with_features(rows: DataFrame, terms: Column) -> DataFrame:
     """Add the sparse vector `features`, which marks the hashes of the terms that a row has."""
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=size, binary=True)
+    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
     return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")

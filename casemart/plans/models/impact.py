@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from casemart.functions.timetext import parse_date
 from casemart.plans.models.features import category_terms, is_held_out, text_terms, with_features
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import stage, work_folder
-from casemart.sources.tables import read_table
 
 
 def score_customer_impact(issues: DataFrame, prior_strength: float = 10.0, iterations: int = 20) -> DataFrame:
@@ -38,4 +38,4 @@ def score_customer_impact(issues: DataFrame, prior_strength: float = 10.0, itera
 
 def predict_customer_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the customer-impact flag from labelled issues and score all issues with it."""
-    return score_customer_impact(read_table(spark, data_dir, "src_issues"))
+    return score_customer_impact(read_bronze(spark, data_dir).issues)

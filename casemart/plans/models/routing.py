@@ -1,69 +1,75 @@
-"""Suggesting a department for an issue from its text."""
+"""Suggesting a department for an issue from its text, by naive Bayes on counts that stay in a table.
+
+The model has a row for each term and department that occur together. A department's term shares are
+blended with those of all texts, so a term that it has never seen counts the same against every
+department, and scoring needs only the rows that exist: one join and one sum.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.timetext import parse_date
 from casemart.operators.joins import broadcast_if_small, lookup
-from casemart.operators.keys import dense_key
-from casemart.plans.models.features import FEATURE_COUNT, is_held_out, text_terms, with_features
+from casemart.plans.models.features import is_held_out, text_terms
 from casemart.plans.star.departments import department_names
 from casemart.sources.bronze import read_bronze
-from casemart.sources.storage import stage
-
-# The model has one weight per department and feature. With very many departments, words share
-# fewer features, so that every department stays a candidate and the model stays this small.
-MODEL_WEIGHTS = 1 << 22
+from casemart.sources.storage import scratch, stage
 
-# From this many rows on, the mean of an id's sparse vectors is smaller than the vectors themselves.
-CROWDED_ID_ROWS = 5000
+_NAME = "department_name"
 
 
-def weighted_examples(rows: DataFrame, crowded_id_rows: int = CROWDED_ID_ROWS) -> DataFrame:
-    """`issue_id`, `features` and `weight`, with the rows of a crowded id merged into their mean.
+def _candidates(labels: DataFrame) -> DataFrame:
+    """Each department that can be suggested, with its number of `examples`.
 
-    Naive Bayes only adds vectors up, so it learns the same, and the id is cheap to repeat per department.
+    Departments that are listed on exactly the same issues always tie, so the first by name stands for them.
     """
-    sizes = rows.groupBy("issue_id").count()
-    crowded = broadcast_if_small(sizes.where(F.col("count") >= crowded_id_rows).select("issue_id"))
-    single = lookup(rows, crowded, "issue_id", "left_anti").select("issue_id", "features", F.lit(1).alias("weight"))
-    merged = lookup(rows, crowded, "issue_id", "left_semi").groupBy("issue_id")
-    return single.union(merged.agg(Summarizer.mean(F.col("features")), F.count("*")))
+    issues = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "issue_id")) for half in range(2))).alias("issues")
+    per_name = labels.groupBy(_NAME).agg(issues, F.sum("rows").alias("examples"))
+    return per_name.groupBy("issues", "examples").agg(F.min(_NAME).alias(_NAME)).drop("issues")
+
 
+def _evidence(training: DataFrame, labels: DataFrame, smoothing: float) -> DataFrame:
+    """For each `term` and department, the log of how much likelier the department makes it than one without it."""
+    per_issue = training.select("issue_id", F.explode("terms").alias("term")).groupBy("issue_id", "term").count()
+    counts = stage(lookup(per_issue, labels, "issue_id", "inner").groupBy("term", _NAME).agg(F.sum("count").alias("both")))
+    rows = counts
+    for key, total in (("term", "of_term"), (_NAME, "of_department")):
+        rows = lookup(rows, counts.groupBy(key).agg(F.sum("both").alias(total)), key)
+    lift = F.col("both") / F.col("of_department") * counts.agg(F.sum("both")).scalar() / F.col("of_term")
+    return rows.select("term", _NAME, F.log1p(lift * (1 - smoothing) / smoothing).alias("evidence"))
 
-def route_issues(issues: DataFrame, departments: DataFrame, smoothing: float = 0.01) -> DataFrame:
-    """Give every issue a `suggested_department` by naive Bayes on its title and details.
 
-    An issue with several departments is an example of each. Training is a single aggregation.
+def route_issues(issues: DataFrame, departments: DataFrame, smoothing: float = 0.85) -> DataFrame:
+    """Give every issue a `suggested_department` from its title and details; ties go to the first name.
+
+    An issue with several departments is an example of each. `smoothing`, above 0 and below 1, is the
+    part of a department's term shares that is taken from all texts.
     """
-    names = stage(department_names(departments))
-    rows = issues.select("issue_id", "title", "details", is_held_out(parse_date("created_at")).alias("is_held_out"))
-    is_training = ~F.col("is_held_out")
-    taught = lookup(names, rows.where(is_training).select("issue_id").distinct(), "issue_id", "left_semi")
-    classes = dense_key(taught.select("department_name").distinct(), ["department_name"], "number")
-    classes = stage(classes.select("department_name", (F.col("number") - 1).cast("double").alias("label")))
-    class_count = classes.count()
-    if class_count:
-        size = max(1, min(FEATURE_COUNT, MODEL_WEIGHTS // class_count))
-        # Staged, so that a text is split into words once and not once per department.
-        rows = stage(with_features(rows, text_terms(), size).drop("title", "details"))
-        labels = lookup(names, classes, "department_name", "inner").drop("department_name")
-        examples = lookup(weighted_examples(rows.where(is_training)), labels, "issue_id", "inner")
-        bayes = NaiveBayes(smoothing=smoothing, weightCol="weight", rawPredictionCol="", probabilityCol="")
-        rows = bayes.fit(examples).transform(rows)
-    else:
-        rows = rows.withColumn("prediction", F.lit(None).cast("double"))
-    suggested = lookup(rows, classes.toDF("suggested_department", "prediction"), "prediction")
-    label_counts = names.groupBy("issue_id").agg(F.count("*").cast("int").alias("label_count"))
-    return (
-        lookup(suggested, label_counts, "issue_id")
-        .fillna({"label_count": 0})
-        .select("issue_id", "is_held_out", "label_count", "suggested_department")
-    )
+    text = F.unhex(F.md5(F.to_json(F.struct("title", "details")))).alias("text")
+    held_out = is_held_out(parse_date("created_at")).alias("is_held_out")
+    with scratch(issues.sparkSession):
+        names = stage(department_names(departments))
+        rows = stage(issues.select("issue_id", held_out, text, F.array_distinct(text_terms()).alias("terms")))
+        training = rows.where(~F.col("is_held_out"))
+        labels = lookup(names, training.groupBy("issue_id").agg(F.count("*").alias("rows")), "issue_id", "inner")
+        candidates = stage(_candidates(labels).withColumn("number", F.monotonically_increasing_id()))
+        evidence = _evidence(training, lookup(labels, candidates, _NAME, "left_semi"), smoothing)
+        model = broadcast_if_small(lookup(evidence, candidates, _NAME).select("term", "number", "evidence"))
+
+        texts = rows.select("text", "terms").dropDuplicates(["text"])
+        matched = lookup(texts.select("text", F.explode("terms").alias("term")), model, "term", "inner")
+        # Of the departments that share no term with a text, only the commonest can win.
+        commonest = candidates.orderBy(F.desc("examples"), _NAME).limit(1).select("number").scalar()
+        unmatched = texts.select("text", commonest.alias("number"), F.lit(0.0).alias("evidence"))
+        sums = matched.drop("term").unionByName(unmatched).groupBy("text", "number").agg(F.sum("evidence").alias("sum"))
+        best = F.min(F.struct(-F.col("sum") - F.log("examples"), _NAME))[_NAME].alias("suggested_department")
+        suggestions = lookup(sums, candidates, "number").groupBy("text").agg(best)
+
+        label_counts = names.groupBy("issue_id").agg(F.count("*").cast("int").alias("label_count"))
+        routed = lookup(lookup(rows, suggestions, "text"), label_counts, "issue_id").fillna({"label_count": 0})
+        return stage(routed.select("issue_id", "is_held_out", "label_count", "suggested_department"), keep=True)
 
 
 def suggest_department(spark: SparkSession, data_dir: str) -> DataFrame:

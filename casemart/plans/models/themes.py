@@ -2,112 +2,91 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemart.functions.kpis import CLOSED, status_or_default
-from casemart.operators.joins import lookup
-from casemart.operators.rows import union_all
+from casemart.operators.joins import broadcast_if_small, lookup
+from casemart.operators.keys import dense_key
+from casemart.operators.rows import top_per_group
 from casemart.plans.models.features import words
 from casemart.sources.bronze import read_bronze
-from casemart.sources.storage import stage
+from casemart.sources.storage import scratch, stage
 
-MAX_THEMES = 100
-VOCABULARY_SIZE = 4096
+THEMES = 60
 LABEL_TERMS = 4
+# Every term is hashed to one of this many dimensions, so the centres have one size for any corpus.
+DIMENSIONS = 1 << 15
 
-# Theme 0 holds the issues that share no telling term with any other.
+# Theme 0 holds the issues that have neither a word nor a tag.
 NO_THEME = "(no theme)"
 
 
-def _issue_terms(issues: DataFrame, tags: DataFrame, vocabulary_size: int) -> DataFrame:
-    """One row per issue id with `is_open` and its `terms`: words, those of the title twice, and #tags."""
-    texts = issues.groupBy("issue_id").agg(
-        F.max("title").alias("title"),
-        F.max("details").alias("details"),
-        F.bool_or(status_or_default("source_status") != CLOSED).alias("is_open"),
+def _term_weights(issues: DataFrame, tags: DataFrame, ids: DataFrame) -> DataFrame:
+    """The TF-IDF `weight` of each `term` of each issue id: words of all its rows, those of a title twice, and #tags."""
+    texts = issues.select("issue_id", "title", "details").distinct()
+    in_texts = texts.select("issue_id", F.explode(F.concat(words("title"), words("title"), words("details"))))
+    tagged = tags.select("issue_id", F.concat(F.lit("#"), F.lower(F.trim("tag_value"))).alias("term"))
+    in_tags = lookup(tagged.where(F.col("term") != "#").distinct(), ids, "issue_id", "left_semi")
+    counts = stage(in_tags.union(in_texts).groupBy("issue_id", "term").count())
+    rarities = counts.groupBy("term").agg(F.log((ids.count() + 1) / F.count("*")).alias("rarity"))
+    weight = (1 + F.log("count")) * F.col("rarity")
+    return lookup(counts, broadcast_if_small(rarities), "term").select("issue_id", "term", weight.alias("weight"))
+
+
+def _clusters(weights: DataFrame, themes: int, seed: int) -> DataFrame:
+    """The `cluster` of each issue id that has a term, and the `length` of its vector."""
+    cells = weights.groupBy("issue_id", F.pmod(F.hash("term"), DIMENSIONS).alias("index"))
+    rows = cells.agg(F.sum("weight").alias("value")).groupBy("issue_id")
+    rows = rows.agg(
+        F.sort_array(F.collect_list(F.struct("index", "value"))).alias("cells"),
+        F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
     )
-    tagged = tags.select("issue_id", F.concat(F.lit("#"), F.lower(F.trim("tag_value"))).alias("tag"))
-    tagged = tagged.where(F.col("tag") != "#").distinct()
-    # Rarer tags would not enter the vocabulary, and leaving them out bounds every issue's list.
-    common = tagged.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(vocabulary_size)
-    lists = lookup(tagged, common, "tag", "left_semi").groupBy("issue_id").agg(F.collect_list("tag").alias("tags"))
-    terms = F.concat(words("title"), words("title"), words("details"), F.coalesce("tags", F.array()))
-    return texts.join(lists, "issue_id", "left").select("issue_id", "is_open", terms.alias("terms"))
+    # SQL has no constructor for MLlib's sparse vectors, but it can parse one from its stored form.
+    stored = F.expr(f"struct(struct(0 as type, {DIMENSIONS} as size, cells.index as indices, cells.value as values) as v)")
+    vector = F.from_json(F.to_json(stored), StructType().add("v", VectorUDT()))["v"]
+    vectors = stage(rows.select("issue_id", "length", vector.alias("features")))
+    if vectors.isEmpty():
+        return vectors.select("issue_id", "length", F.lit(0).alias("cluster"))
+    k_means = KMeans(k=themes, distanceMeasure="cosine", maxIter=10, tol=1e-3, seed=seed, predictionCol="cluster")
+    return stage(k_means.fit(vectors).transform(vectors).drop("features"))
+
+
+def _labels(weights: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The `theme_label` of each `cluster`: the heaviest terms of its members, with stop words only as a last resort."""
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    sums = lookup(weights, clusters, "issue_id").groupBy("cluster", "term")
+    sums = sums.agg(F.sum(F.col("weight") / F.col("length")).alias("weight"))
+    telling = sums.withColumn("weight", F.when(F.array_contains(stop_words, F.col("term")), 0).otherwise(F.col("weight")))
+    heaviest = top_per_group(telling, ["cluster"], [F.desc("weight"), "term"], LABEL_TERMS, "rank")
+    named = heaviest.withColumn("top", F.max("weight").over(Window.partitionBy("cluster"))).where("weight >= top / 3")
+    return named.groupBy("cluster").agg(F.array_join(F.sort_array(F.collect_list("term")), ", ").alias("theme_label"))
 
 
-def _vocabulary(documents: DataFrame, count: int, size: int, max_share: float) -> dict[str, float]:
-    """Up to `size` common terms that recur without being boilerplate, and their inverse frequencies."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    frequent = (
-        documents.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count").between(2, max_share * count) & ~F.array_contains(stop_words, F.col("term")))
-        .orderBy(F.desc("count"), "term")
-    )
-    return {term: math.log1p(count / frequency) for term, frequency in frequent.take(size)}
-
-
-def _with_tf_idf(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
-    counted = CountVectorizerModel.from_vocabulary(list(weights), "terms", "counts").transform(documents)
-    idf = Vectors.dense(list(weights.values()))
-    weighted = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features").transform(counted)
-    return weighted.drop("terms", "counts")
-
-
-def _heaviest_terms(centre: np.ndarray, terms: list[str]) -> list[str]:
-    heaviest = np.argsort(-centre, kind="stable")[:LABEL_TERMS]
-    return sorted(terms[index] for index in heaviest if centre[index] >= centre.max() / 3)
-
-
-def _assign_themes(vectors: DataFrame, terms: list[str], clusters: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """The issues with their `theme_id`, and the label of each id. Clusters with one label are one theme."""
-    has_terms = F.size(F.unwrap_udt("features")["values"]) > 0
-    k_means = KMeans(k=max(clusters, 2), distanceMeasure="cosine", maxIter=10, tol=1e-3, seed=seed)
-    model = k_means.fit(vectors.where(has_terms))
-    cluster_labels = [", ".join(_heaviest_terms(centre, terms)) for centre in model.clusterCenters()]
-    labels = [NO_THEME, *sorted(set(cluster_labels))]
-    theme_id = F.lit([labels.index(label) for label in cluster_labels])[F.col("prediction")]
-    themed = model.transform(vectors.where(has_terms)).withColumn("theme_id", theme_id)
-    return union_all([themed, vectors.where(~has_terms).withColumn("theme_id", F.lit(0))]), labels
-
-
-def cluster_themes(
-    issues: DataFrame,
-    tags: DataFrame,
-    themes: int | None = None,
-    *,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    max_term_share: float = 0.2,
-    seed: int = 7,
-) -> DataFrame:
-    """Put every issue id in a theme by spherical k-means on the TF-IDF of its title, details and tags.
-
-    A theme is labelled with the heaviest terms of its centre, and each row tells the theme's total
-    and open issues. Without `themes`, their number grows with the root of the number of issues.
+def cluster_themes(issues: DataFrame, tags: DataFrame, themes: int = THEMES, *, seed: int = 7) -> DataFrame:
+    """Put every issue id in one of at most `themes` themes, by spherical k-means on the TF-IDF of its texts and tags.
+
+    Every term counts, and the commoner it is the less. Clusters with one label are one theme. Each
+    row tells its theme's label and its total and open issues.
     """
-    documents = stage(_issue_terms(issues, tags, vocabulary_size))
-    count = documents.count()
-    weights = _vocabulary(documents, count, vocabulary_size, max_term_share)
-    if weights:
-        clusters = themes or min(MAX_THEMES, math.isqrt(count))
-        members, labels = _assign_themes(stage(_with_tf_idf(documents, weights)), list(weights), clusters, seed)
-    else:
-        members, labels = documents.withColumn("theme_id", F.lit(0)), [NO_THEME]
-    members = stage(members.select("issue_id", "is_open", "theme_id"))
+    with scratch(issues.sparkSession):
+        is_open = F.bool_or(status_or_default("source_status") != CLOSED).alias("is_open")
+        ids = stage(issues.groupBy("issue_id").agg(is_open))
+        weights = _term_weights(issues, tags, ids)
+        clusters = _clusters(weights, themes, seed)
+        labels = stage(_labels(weights, clusters))
+        numbered = dense_key(labels.select("theme_label").distinct(), ["theme_label"], "theme_id")
+        themed = lookup(ids.join(clusters, "issue_id", "left"), labels.join(numbered, "theme_label"), "cluster")
+        members = themed.select("issue_id", "is_open", F.col("theme_id").cast("int"), "theme_label")
+        members = stage(members.fillna({"theme_id": 0, "theme_label": NO_THEME}), keep=True)
     sizes = members.groupBy("theme_id").agg(
-        F.lit(labels)[F.col("theme_id")].alias("theme_label"),
-        F.count("*").alias("theme_issues"),
-        F.count_if("is_open").alias("theme_open_issues"),
+        F.count("*").alias("theme_issues"), F.count_if("is_open").alias("theme_open_issues")
     )
-    return lookup(members, sizes, "theme_id", "inner").select("issue_id", "is_open", *sizes.columns)
+    return lookup(members, sizes, "theme_id", "inner").select(*members.columns, "theme_issues", "theme_open_issues")
 
 
 def issue_theme_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemart.functions.kpis import CLOSED, RAISED, REOPENED
 from casemart.functions.timetext import elapsed_days, utc_date
 from casemart.plans.process.timeline import linked_entries
-from casemart.sources.tables import read_table
+from casemart.sources.bronze import read_bronze
 
 
 def rework_by_month(entries: DataFrame) -> DataFrame:
@@ -54,9 +54,9 @@ def lifecycle_violations(entries: DataFrame) -> DataFrame:
 
 def reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rework: how often closed issues come back, and how soon, by month of first closing."""
-    return rework_by_month(linked_entries(read_table(spark, data_dir, "src_events")))
+    return rework_by_month(linked_entries(read_bronze(spark, data_dir).events))
 
 
 def lifecycle_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issues whose event log breaks the expected life cycle."""
-    return lifecycle_violations(linked_entries(read_table(spark, data_dir, "src_events")))
+    return lifecycle_violations(linked_entries(read_bronze(spark, data_dir).events))

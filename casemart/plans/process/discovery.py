@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from casemart.operators.joins import lookup
 from casemart.operators.rows import union_all
 from casemart.plans.process.paths import END, START, trace_steps, with_named_ends
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import stage
-from casemart.sources.tables import read_table
 
 _PAIR = ["from_state", "to_state"]
 
@@ -106,7 +106,7 @@ def process_model_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows whose `row_kind` is 'transition' are the model; those with 'issue' are the scores.
     """
-    steps = stage(trace_steps(read_table(spark, data_dir, "src_events")).drop("days"))
+    steps = stage(trace_steps(read_bronze(spark, data_dir).events).drop("days"))
     workflow = stage(mine_workflow(steps))
     parts = {"transition": workflow, "issue": replay_fitness(steps, workflow)}
     return union_all(rows.select(F.lit(kind).alias("row_kind"), "*") for kind, rows in parts.items())

@@ -2,43 +2,24 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.kpis import CLOSED
 from casemart.operators.joins import lookup
 from casemart.plans.process.paths import trace_steps
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import materialize, stage
-from casemart.sources.tables import read_table
 
 HORIZON_STEPS = 30
 
-# A chain with up to this many distinct transitions is a small model and is solved in memory.
-SMALL_CHAIN = 10_000
-
 
-def remaining_days(transitions: DataFrame, horizon: int = HORIZON_STEPS, small_chain: int = SMALL_CHAIN) -> DataFrame:
-    """Per `state_name`, the `expected_days` of its next `horizon` steps, by value iteration.
+def remaining_days(transitions: DataFrame, horizon: int = HORIZON_STEPS) -> DataFrame:
+    """Per `state_name`, the `expected_days` of its next `horizon` steps, by value iteration with joins.
 
-    `transitions` has one row per `from_state` and `to_state`, with its number of `steps` and their
-    total `days`. A workflow has a few dozen states; a larger chain is iterated with joins.
+    `transitions` has one row per `from_state` and `to_state`, with its number of `steps` and their total `days`.
     """
-    spark = transitions.sparkSession
-    chain = transitions.select("from_state", "to_state", "steps", "days").take(small_chain + 1)
-    if len(chain) <= small_chain:
-        values: dict[str, float] = {}
-        for _ in range(horizon):
-            totals, counts = defaultdict(float), defaultdict(int)
-            for from_state, to_state, steps, days in chain:
-                totals[from_state] += days + steps * values.get(to_state, 0.0)
-                counts[from_state] += steps
-            values = {state: total / counts[state] for state, total in totals.items()}
-        columns = [pa.array(values.keys(), pa.string()), pa.array(values.values(), pa.float64())]
-        return spark.createDataFrame(pa.table(columns, ["state_name", "expected_days"]))
-
+    transitions = materialize(transitions.select("from_state", "to_state", "steps", "days").hint("rebalance"))
     reached = transitions.withColumn("expected_days", F.lit(0.0))
     for _ in range(horizon):
         total = F.sum(F.col("days") + F.col("steps") * F.coalesce("expected_days", F.lit(0.0)))
@@ -66,4 +47,4 @@ def forecast_closing(steps: DataFrame, horizon: int = HORIZON_STEPS) -> DataFram
 
 def expected_days_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unfinished issue's remaining time, from how all issues have moved between states."""
-    return forecast_closing(trace_steps(read_table(spark, data_dir, "src_events")))
+    return forecast_closing(trace_steps(read_bronze(spark, data_dir).events))

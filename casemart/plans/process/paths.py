@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.timetext import elapsed_days
+from casemart.functions.timetext import elapsed_days, parse_instant
 from casemart.operators.joins import lookup
 from casemart.operators.keys import dense_key
+from casemart.operators.sequences import Sequences
 from casemart.plans.process.timeline import linked_entries
-from casemart.sources.storage import stage
-from casemart.sources.tables import read_table
+from casemart.sources.bronze import read_bronze
+from casemart.sources.storage import scratch, stage
 
 START = "(start)"
 END = "(end)"
 SEPARATOR = ">"
+_STATES_PER_SLICE = 10_000
 
 
 def trace_steps(events: DataFrame) -> DataFrame:
@@ -54,40 +56,51 @@ def transition_graph(steps: DataFrame) -> DataFrame:
     return edges.select("from_state", "to_state", "step_count", "issues", share.alias("step_share"), "mean_days")
 
 
-def shared_variants(entries: DataFrame) -> DataFrame:
+def _joined_in_order(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Per key, the `text` of its rows joined in the order of their `position`."""
+    texts = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    return rows.groupBy(*key).agg(F.min("position").alias("position"), F.array_join(texts, SEPARATOR).alias("text"))
+
+
+def shared_variants(events: DataFrame) -> DataFrame:
     """The paths that at least two issues took, with a repeated state written once, ranked by frequency.
 
-    Equal paths have equal lengths, and a length is a plain sum. Only the traces whose length occurs
-    twice are spelled out, so a runaway trace is never gathered and no trace is cut short.
+    Paths are compared by a 128-bit digest of their states and places, which tasks build in parts.
+    Only one trace of each shared path is spelled out, slice by slice, and none is cut short.
     """
-    is_change = ~F.col("previous_event_name").eqNullSafe(F.col("event_name"))
-    state = F.when(is_change, F.col("event_name"))
-    changes = stage(entries.where(is_change | F.col("is_last")).select("issue_id", "event_ts", state.alias("state")))
-    lengths = changes.groupBy("issue_id").agg(F.sum(F.octet_length("state") + len(SEPARATOR)).alias("length"))
-    by_length = stage(lengths.groupBy("length").agg(F.count("*").alias("issues"), F.max("issue_id").alias("issue_id")))
-    alone = by_length.where(F.col("issues") == 1).select("issue_id")
-
-    states = F.sort_array(F.collect_list(F.when(F.col("state").isNotNull(), F.struct("event_ts", "state"))))["state"]
-    duration = elapsed_days(F.min("event_ts"), F.max("event_ts"))
-    variants = (
-        lookup(changes, alone, "issue_id", "left_anti")
-        .groupBy("issue_id")
-        .agg(F.array_join(states, SEPARATOR).alias("variant"), duration.alias("days"))
-        .groupBy("variant")
-        .agg(F.count("*").alias("issues"), F.avg("days").alias("mean_days"))
-        .where(F.col("issues") > 1)
+    entries = events.select("issue_id", parse_instant("event_timestamp").alias("event_ts"), "event_name")
+    # A name that holds the separator reads like several states, so it counts as those.
+    parts = F.split("event_name", SEPARATOR)
+    runs = Sequences.of(entries.withColumn("parts", F.size(parts)), ["issue_id"], ["event_ts", "event_name"])
+    states = runs.runs("event_name").numbered("event_ts", "parts")
+    states = states.select("issue_id", "position", "parts", F.posexplode(parts).alias("part", "text"))
+    states = stage(states.selectExpr("issue_id", "position - parts + part as position", "text"))
+
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "position", "text")) for half in range(2))
+    digests = states.groupBy("issue_id").agg(F.struct(*halves).alias("digest"))
+    duration = elapsed_days(F.min("event_ts"), F.max("event_ts")).alias("days")
+    durations = entries.where(F.col("event_name").isNotNull()).groupBy("issue_id").agg(duration)
+    paths = digests.join(durations, "issue_id").groupBy("digest")
+    paths = stage(
+        paths.agg(F.count("*").alias("issues"), F.avg("days").alias("mean_days"), F.min("issue_id").alias("issue_id"))
     )
-    share = F.col("issues") / by_length.agg(F.sum("issues")).scalar()
-    return dense_key(variants, [F.desc("issues"), "variant"], "variant_rank").select(
-        "variant", "issues", share.alias("issue_share"), "mean_days", "variant_rank"
+
+    shared = paths.where(F.col("issues") > 1)
+    examples = lookup(states, shared, "issue_id", "left_semi")
+    slices = _joined_in_order(examples, "issue_id", F.floor(F.col("position") / _STATES_PER_SLICE))
+    variants = _joined_in_order(slices, "issue_id").withColumnRenamed("text", "variant").join(shared, "issue_id")
+    share = F.col("issues") / paths.agg(F.sum("issues")).scalar()
+    return dense_key(variants.withColumn("issue_share", share), [F.desc("issues"), "variant"], "variant_rank").select(
+        "variant", "issues", "issue_share", "mean_days", "variant_rank"
     )
 
 
 def state_transition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The process map: which state directly follows which, how often and after how long."""
-    return transition_graph(trace_steps(read_table(spark, data_dir, "src_events")))
+    return transition_graph(trace_steps(read_bronze(spark, data_dir).events))
 
 
 def process_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring paths that issues take through their states, with frequency and duration."""
-    return shared_variants(linked_entries(read_table(spark, data_dir, "src_events")))
+    with scratch(spark):
+        return shared_variants(read_bronze(spark, data_dir).events)

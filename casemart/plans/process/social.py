@@ -9,8 +9,8 @@ from casemart.functions.timetext import elapsed_days, parse_instant
 from casemart.operators.graph import connected_components, page_rank
 from casemart.operators.joins import lookup
 from casemart.operators.sequences import Sequences
+from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import materialize, stage
-from casemart.sources.tables import read_table
 
 CENTRALITY_ITERATIONS = 20
 
@@ -66,14 +66,14 @@ def owner_groups(owners: DataFrame) -> DataFrame:
 
 def handover_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handover of work: who passes issues to whom, how often and with what delay."""
-    return handover_graph(handovers(read_table(spark, data_dir, "src_events")))
+    return handover_graph(handovers(read_bronze(spark, data_dir).events))
 
 
 def handover_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-person risk: how much handed-over work flows to each person, directly or through others."""
-    return key_people(handovers(read_table(spark, data_dir, "src_events")))
+    return key_people(handovers(read_bronze(spark, data_dir).events))
 
 
 def co_owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The de facto teams: people connected by any chain of jointly owned issues."""
-    return owner_groups(read_table(spark, data_dir, "src_owners"))
+    return owner_groups(read_bronze(spark, data_dir).owners)

@@ -20,7 +20,6 @@ from casemart.plans.star.issues import describe_issues, snapshot_date, with_age
 from casemart.plans.star.status import timed_events, with_log_summary
 from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import materialize
-from casemart.sources.tables import read_table
 
 LOOK_BACK_DAYS = 180
 
@@ -102,7 +101,7 @@ def waiting_times(periods: DataFrame, departments: DataFrame) -> DataFrame:
 
 def issue_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issue's history as consecutive state periods without gaps or overlaps."""
-    return state_periods(read_table(spark, data_dir, "src_events"))
+    return state_periods(read_bronze(spark, data_dir).events)
 
 
 def issue_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def issue_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative flow diagram: how many issues stand in each state at the end of every day."""
-    return cumulative_flow(read_table(spark, data_dir, "src_events"))
+    return cumulative_flow(read_bronze(spark, data_dir).events)
 
 
 def time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.timetext import matches
-from casemart.sources.tables import read_table
+from casemart.sources.bronze import read_bronze
 
 ATTRIBUTE_COLUMNS = ("issue_id", "attribute_key", "attribute_value")
 
@@ -48,9 +48,9 @@ def pivot_attributes(attributes: DataFrame, types: Mapping[str, str] = PIVOTED_A
 
 def fct_issue_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute fact, to which a new upstream key adds rows but never columns."""
-    return attribute_fact(read_table(spark, data_dir, "src_custom_attributes"))
+    return attribute_fact(read_bronze(spark, data_dir).attributes)
 
 
 def attribute_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used custom attributes as typed columns, one row per issue."""
-    return pivot_attributes(read_table(spark, data_dir, "src_custom_attributes"))
+    return pivot_attributes(read_bronze(spark, data_dir).attributes)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemart.functions.kpis import or_unknown
 from casemart.operators.joins import lookup
 from casemart.operators.keys import dense_key
-from casemart.sources.tables import read_table
+from casemart.sources.bronze import read_bronze
 
 
 def department_bridge(departments: DataFrame) -> DataFrame:
@@ -40,9 +40,9 @@ def by_department(rows: DataFrame, departments: DataFrame) -> DataFrame:
 
 def bridge_issue_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many-to-many link between issues and departments."""
-    return department_bridge(read_table(spark, data_dir, "src_departments"))
+    return department_bridge(read_bronze(spark, data_dir).departments)
 
 
 def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments keyed by name, because the tracker's department ids are not stable."""
-    return department_dimension(read_table(spark, data_dir, "src_departments"))
+    return department_dimension(read_bronze(spark, data_dir).departments)

@@ -46,30 +46,40 @@ class Bronze:
         return self._opened[name]
 
 
-def read_bronze(spark: SparkSession, folder: str) -> Bronze:
-    """The bronze layer in a folder of plain Parquet tables."""
-    return Bronze(lambda name: read_table(spark, folder, name))
-
-
 def batched_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
     """A table of an incremental bronze layer, whose rows carry their file and its delivery."""
     schema = f"file_path string, delivery_id bigint, {BRONZE_SCHEMAS[name]}"
     return KeyedTable(spark, f"{folder}/{name}", BATCH_KEY, schema)
 
 
+def _is_incremental(spark: SparkSession, folder: str, name: str) -> bool:
+    return not exists(spark, table_path(folder, name)) and batched_table(spark, folder, name).version > 0
+
+
+def read_bronze(spark: SparkSession, folder: str) -> Bronze:
+    """The bronze layer in a folder, be it plain or incremental. Using a table that it lacks is an error."""
+
+    def open_table(name: str) -> DataFrame:
+        if _is_incremental(spark, folder, name):
+            return batched_table(spark, folder, name).read().drop(*DELIVERY_KEY)
+        return read_table(spark, folder, name)
+
+    return Bronze(open_table)
+
+
 def open_bronze(spark: SparkSession, folder: str) -> Bronze:
-    """The bronze layer that a job was pointed at, be it incremental, plain or incomplete.
+    """Like `read_bronze`, for jobs that go on without a child table: it is reported by name and taken as empty.
 
-    A missing child table is reported by name and taken as empty. Without the issue table the folder
-    is no bronze layer at all, and that is an error.
+    Without the issue table the folder is no bronze layer at all, and that is an error.
     """
-    missing = [name for name in BRONZE_SCHEMAS if not exists(spark, table_path(folder, name))]
-    if "src_issues" in missing and batched_table(spark, folder, "src_issues").version > 0:
-        return Bronze(lambda name: batched_table(spark, folder, name).read().drop(*DELIVERY_KEY))
+    missing = [
+        name
+        for name in BRONZE_SCHEMAS
+        if not exists(spark, table_path(folder, name)) and not _is_incremental(spark, folder, name)
+    ]
     for name in missing:
         log.warning("Bronze table %s is missing from %s.", name, folder)
     if "src_issues" in missing:
         raise FileNotFoundError(table_path(folder, "src_issues"))
-    return Bronze(
-        lambda name: empty_table(spark, BRONZE_SCHEMAS[name]) if name in missing else read_table(spark, folder, name)
-    )
+    stored = read_bronze(spark, folder)
+    return Bronze(lambda name: empty_table(spark, BRONZE_SCHEMAS[name]) if name in missing else stored.table(name))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from casemart.functions.timetext import parse_date
 from casemart.plans.models.duration import estimate_days_to_resolve, predict_days_to_resolve
-from casemart.plans.models.features import is_held_out, with_features
+from casemart.plans.models.features import is_held_out
 from casemart.plans.models.impact import predict_customer_impact, score_customer_impact
-from casemart.plans.models.routing import suggest_department, weighted_examples
+from casemart.plans.models.routing import route_issues, suggest_department
 from casemart.plans.models.themes import cluster_themes
 from casemart.sources.bronze import Bronze, read_bronze
 from tests.compare import assert_rows, rows_of
-from tests.tables import frame, write_tracker
+from tests.tables import write_tracker
 
 
 def _in_order(scores, name):
@@ -52,11 +52,20 @@ def test_customer_impact_ranks_held_out_issues_without_seeing_their_labels(spark
     assert _in_order(again.toPandas(), "impact_probability") == pytest.approx(_in_order(scores, "impact_probability"))
 
 
-def test_most_held_out_issues_are_routed_to_one_of_their_departments(spark, sample_dir):
-    listed = set(rows_of(read_bronze(spark, sample_dir).departments.select("issue_id", "department_name")))
-    tested = suggest_department(spark, sample_dir).where("is_held_out and label_count > 0")
-    hits = [pair in listed for pair in rows_of(tested.select("issue_id", "suggested_department"))]
-    assert len(hits) >= 150 and np.mean(hits) >= 0.65
+def test_most_held_out_issues_are_routed_rightly_however_many_stray_names_there_are(spark, sample_dir):
+    bronze = read_bronze(spark, sample_dir)
+    listed = set(rows_of(bronze.departments.select("issue_id", "department_name")))
+
+    def accuracy(departments):
+        tested = route_issues(bronze.issues, departments).where("is_held_out and label_count > 0")
+        hits = [pair in listed for pair in rows_of(tested.select("issue_id", "suggested_department"))]
+        assert len(hits) >= 150
+        return np.mean(hits)
+
+    victim = bronze.issues.where(~is_held_out(parse_date("created_at"))).agg(F.min("issue_id")).first()[0]
+    strays = spark.range(20_000).select(F.lit(victim), F.lit(None).cast("string"), F.concat(F.lit("stray "), "id"))
+    plain = accuracy(bronze.departments)
+    assert plain >= 0.65 and accuracy(bronze.departments.union(strays)) == pytest.approx(plain, abs=0.02)
 
 
 def test_routing_reads_texts_to_their_end_and_ignores_held_out_labels(spark, tmp_path):
@@ -76,15 +85,6 @@ def test_routing_reads_texts_to_their_end_and_ignores_held_out_labels(spark, tmp
     assert_rows(suggested, [(case[0], case[-1]) for case in cases])
 
 
-def test_merging_a_crowded_id_keeps_the_sum_of_its_examples(spark):
-    texts = [("crowded", "a b"), ("crowded", "a"), ("crowded", "c"), ("pair", "a"), ("pair", "a")]
-    rows = with_features(frame(spark, "issue_id string, text string", texts), F.split("text", " "), size=16)
-    examples = weighted_examples(rows, crowded_id_rows=3).collect()
-    assert sorted((row.issue_id, row.weight) for row in examples) == [("crowded", 3), ("pair", 1), ("pair", 1)]
-    total = sum(row.features.toArray() for row in rows.collect())
-    assert sum(row.features.toArray() * row.weight for row in examples) == pytest.approx(total)
-
-
 def test_planted_themes_are_found_and_named(spark, tmp_path):
     subjects = ["printer jam", "invoice total", "badge reader", "backup tape", "mail relay", "payroll export"]
     issues = [
@@ -99,3 +99,21 @@ def test_planted_themes_are_found_and_named(spark, tmp_path):
     themes = rows_of(members.select(F.substring_index("issue_id", "/", 1), "theme_label", "theme_issues").distinct())
     assert themes[0] == ("", "(no theme)", 1) and len(themes) == len(subjects) + 1
     assert all(set(label.split(", ")) == set(subject.split()) and size == 10 for subject, label, size in themes[1:])
+
+
+def test_a_dominant_theme_is_named_and_no_term_or_row_is_left_out(spark, tmp_path):
+    def word(group, number):
+        return "".join(chr(97 + int(digit)) for digit in f"{group:02d}{number % 200:03d}")
+
+    issues = [{"issue_id": f"outage/{number}", "title": "payment outage"} for number in range(500)]
+    issues += [
+        {"issue_id": f"{group}/{number}", "details": " ".join(word(group, 5 * number + step) for step in range(60))}
+        for group in range(30)
+        for number in range(40)
+    ]
+    issues += [{"issue_id": "outage/twice", "title": title} for title in ("payment outage", "~")] + [{"issue_id": "tag"}]
+    tags = [{"issue_id": "tag", "tag_value": "once"}]
+    bronze = read_bronze(spark, write_tracker(tmp_path, src_issues=issues, src_tags=tags))
+    labels = dict(rows_of(cluster_themes(bronze.issues, bronze.tags).select("issue_id", "theme_label")))
+    assert len(labels) == 1702 and "(no theme)" not in labels.values()
+    assert {label for issue, label in labels.items() if issue.startswith("outage")} == {"outage, payment"}

@@ -5,6 +5,7 @@ import pytest
 from casemart.operators.sequences import SLICE_ROWS_SETTING
 from casemart.plans.process.discovery import process_model_discovery
 from casemart.plans.process.forecast import remaining_days
+from casemart.plans.process.paths import shared_variants
 from casemart.queries import QUERIES
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import frame, write_tracker
@@ -72,8 +73,16 @@ def test_a_planted_workflow_is_recovered_from_a_noisy_log(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("small_chain", [100, 0], ids=["in memory", "with joins"])
-def test_remaining_days_follow_loops(spark, small_chain):
+def test_remaining_days_follow_loops(spark):
     schema = "from_state string, to_state string, steps bigint, days double"
     chain = frame(spark, schema, [("open", "review", 2, 4.0), ("review", "open", 1, 1.0), ("review", "closed", 1, 1.0)])
-    assert_rows(remaining_days(chain, 3, small_chain), [("open", 4.0), ("review", 2.5)])
+    assert_rows(remaining_days(chain, 3), [("open", 4.0), ("review", 2.5)])
+
+
+def test_long_paths_of_one_length_are_told_apart_and_spelled_out_whole(spark):
+    events = spark.range(3 * 25_000).selectExpr(
+        "string(id % 3) as issue_id",
+        "if(id = 50000, 'c', if(id div 3 % 2 = 0, 'a', 'b')) as event_name",
+        "string(1735689600000 + id div 3) as event_timestamp",
+    )
+    assert_rows(shared_variants(events).drop("mean_days"), [(">".join("ab" * 12_500), 2, 2 / 3, 1)])
