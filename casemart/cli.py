@@ -14,16 +14,20 @@ from pyspark.sql import SparkSession
 from casemart.jobs.bronze_batches import run_batch_load
 from casemart.jobs.dashboard import run_dashboard_refresh
 from casemart.jobs.full_refresh import run_full_refresh
-from casemart.jobs.gold_upserts import run_attribute_merge, run_feed_merge, run_gold_export
+from casemart.jobs.gated_refresh import run_gated_refresh
+from casemart.jobs.gold_upserts import run_attribute_merge, run_feed_merge
 from casemart.jobs.marts import run_marts
 from casemart.jobs.pull import run_backfill, run_pull
 from casemart.jobs.quarantine import run_quarantine
 from casemart.jobs.raw_zone import run_landing
+from casemart.jobs.star_check import run_star_check
+from casemart.jobs.stored_star import run_gold_export, run_star_merge
 from casemart.jobs.unpack import run_unpack
 from casemart.jobs.validation import run_validation
 from casemart.plans.star.issues import FactOptions
 from casemart.queries import QUERIES, describe_queries
 from casemart.session import build_session
+from casemart.sources.storage import scratch
 from casemart.sources.tables import FILES_PER_BATCH, write_table
 from casemart.streaming.event_log import run_event_log
 from casemart.streaming.event_state import run_event_state
@@ -31,6 +35,7 @@ from casemart.streaming.file_arrival import run_file_arrival
 from casemart.streaming.intake_monitor import INTAKE_LIMIT, run_intake_monitor
 from casemart.streaming.owner_workload import run_owner_workload
 from casemart.streaming.risk_alerts import run_risk_alerts
+from casemart.streaming.star_arrival import run_star_arrival
 from casemart.views import register_views
 
 
@@ -42,10 +47,14 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | N
     return {name: write_table(result, output_dir, name)}
 
 
-def run_sql(spark: SparkSession, statement: str, bronze_dir: str, mart_dir: str | None = None) -> None:
-    """Run a Spark SQL statement over the bronze tables and exported marts, and show its first rows."""
+def run_sql(
+    spark: SparkSession, statement: str, bronze_dir: str, mart_dir: str | None = None, output_dir: str | None = None
+) -> dict[str, int] | None:
+    """Run a Spark SQL statement over the bronze tables and exported marts; show its first rows or write them all."""
     register_views(spark, bronze_dir, mart_dir)
-    spark.sql(statement).show(truncate=False)
+    if output_dir is None:
+        return spark.sql(statement).show(truncate=False)
+    return {"result": write_table(spark.sql(statement), output_dir, "result")}
 
 
 def run_preview(spark: SparkSession, bronze_dir: str, mart_dir: str | None = None, rows: int = 3) -> None:
@@ -55,10 +64,19 @@ def run_preview(spark: SparkSession, bronze_dir: str, mart_dir: str | None = Non
         spark.table(name).show(rows)
 
 
-def _add_mart_options(command: argparse.ArgumentParser) -> None:
+def _add_export_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("--single-file", action="store_true", help="write each mart as one CSV file")
     add("--report-names", action="store_true", help="name marts and columns as report models do: fct_Issues, IssueKey")
+
+
+def _add_mart_options(command: argparse.ArgumentParser) -> None:
+    _add_export_options(command)
+    _add_fact_options(command)
+
+
+def _add_fact_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument
     add("--snapshot", type=date.fromisoformat, help="measure ages on this day, not the latest creation date")
     add("--unknown-as-null", dest="unknown_as_zero", action="store_false", help="leave unknown durations null")
     add("--status-from-events", action="store_true", help="take a missing status from the last event")
@@ -80,17 +98,20 @@ def _parser() -> argparse.ArgumentParser:
 
     def stream(name: str, run: Callable, source: str) -> argparse.ArgumentParser:
         command = job(name, run, source, "output_dir", "state_dir")
-        command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="files to take at a time")
+        if source == "landing_dir":
+            command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="files to take at a time")
         command.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
         return command
 
     job("unpack", run_unpack, "input_dir", "bronze_dir")
     _add_mart_options(job("marts", run_marts, "bronze_dir", "mart_dir"))
-    job("dashboard", run_dashboard_refresh, "bronze_dir", "dashboard_dir")
+    _add_fact_options(job("dashboard", run_dashboard_refresh, "bronze_dir", "dashboard_dir"))
     full_refresh = job("full-refresh", run_full_refresh, "input_dir", "output_dir")
     full_refresh.add_argument("--with-dashboard", action="store_true", help="refresh the dashboard tables too")
     _add_mart_options(full_refresh)
     job("validate", run_validation, "bronze_dir", "silver_dir")
+    _add_mart_options(job("gated-refresh", run_gated_refresh, "bronze_dir", "output_dir"))
+    job("check-star", run_star_check, "mart_dir", "dashboard_dir")
     job("land", run_landing, "input_dir", "raw_dir")
     job("quarantine", run_quarantine, "input_dir", "output_dir")
     job("load-files", run_batch_load, "input_dir", "bronze_dir").add_argument("files", nargs="*")
@@ -98,9 +119,14 @@ def _parser() -> argparse.ArgumentParser:
     job("backfill", run_backfill, "feed_dir", "output_dir")
     job("merge-feed", run_feed_merge, "bronze_dir", "feed_dir", "gold_dir")
     job("merge-attributes", run_attribute_merge, "bronze_dir", "input_dir", "gold_dir")
-    job("export-gold", run_gold_export, "gold_dir", "mart_dir")
-
-    stream("stream-files", run_file_arrival, "landing_dir")
+    merge = job("merge", run_star_merge, "gold_dir")
+    merge.add_argument("--bronze-dir", help="start a new star from these tables, through the quality gate")
+    merge.add_argument("--feed-dir", help="merge the API versions in this folder")
+    merge.add_argument("--input-dir", help="merge the files delivered to this folder")
+    _add_export_options(job("export-gold", run_gold_export, "gold_dir", "mart_dir"))
+
+    stream("stream-files", run_star_arrival, "landing_dir")
+    stream("stream-fact", run_file_arrival, "landing_dir")
     stream("stream-event-log", run_event_log, "landing_dir")
     stream("stream-event-state", run_event_state, "bronze_dir")
     stream("stream-workload", run_owner_workload, "feed_dir")
@@ -112,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command list")
     query.add_argument("data_dir")
     query.add_argument("output_dir", nargs="?")
-    job("sql", run_sql, "statement", "bronze_dir").add_argument("mart_dir", nargs="?")
+    sql = job("sql", run_sql, "statement", "bronze_dir")
+    sql.add_argument("mart_dir", nargs="?")
+    sql.add_argument("--output-dir", help="write the whole result to this folder as result.parquet")
     preview = job("preview", run_preview, "bronze_dir")
     preview.add_argument("mart_dir", nargs="?")
     preview.add_argument("--rows", type=int, default=3, help="rows to show per table")
@@ -131,6 +159,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["options"] = FactOptions(**{field.name: options.pop(field.name) for field in fields(FactOptions)})
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("casemart").setLevel(logging.INFO)
-    outcome = run(SparkSession.getActiveSession() or build_session(master=master), **options)
+    spark = SparkSession.getActiveSession() or build_session(master=master)
+    with scratch(spark):
+        outcome = run(spark, **options)
     if isinstance(outcome, dict):
         print(json.dumps(outcome))

@@ -1,7 +1,8 @@
 """Strict, lossless use of Spark's JSON parser.
 
 On its own, `from_json` accepts single quotes and NaN, ignores whatever follows the first value
-and respells numbers (`1.50` becomes `1.5`). These expressions close the three gaps.
+and respells numbers (`1.50` becomes `1.5`) and, in nested values, characters beyond U+FFFF.
+These expressions close the gaps.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An arbitrary name that no real document uses.
+# Arbitrary names that no real document uses.
 _MARK = "casemart_7d41c9e2b0a65f38"
+_LITERAL, _PAIR = f"{_MARK}_literal_", f"{_MARK}_pair_"
 _END = f'{{"{_MARK}":true}}'
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -74,6 +76,23 @@ def restore_numbers(value: Column) -> Column:
     return F.regexp_replace(value, f'"?{_MARK}({_NUMBER})"?', "$1")
 
 
+def has_escaped_pair(value: Column) -> Column:
+    """Whether a parsed value may hold a character that the parser wrote as two escapes."""
+    return value.contains("\\uD")
+
+
+def protect_backslashes(text: Column) -> Column:
+    """Mark each backslash that JSON text holds as content, to tell it from an escape that the parser writes."""
+    return F.regexp_replace(text, r"\\(?:\\|u005[cC])", f"$0{_LITERAL}")
+
+
+def decode_pairs(value: Column) -> Column:
+    """Undo `protect_backslashes` in a parsed value, and turn the parser's pairs of escapes into characters."""
+    pieces = F.split(F.regexp_replace(value, r"\\u(D[89AB]..)\\u(D[C-F]..)", f"{_PAIR}$1$2{_PAIR}"), _PAIR)
+    decoded = F.transform(pieces, lambda piece, no: F.when(no % 2 == 1, F.decode(F.unhex(piece), "UTF-16BE")).otherwise(piece))
+    return F.replace(F.array_join(decoded, ""), F.lit(_LITERAL))
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: array, boolean, number, object or string; null for JSON null."""
     opening = F.substring(F.to_json(value), 1, 1)

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from casemart.operators.joins import lookup, materialize_and_measure
 from casemart.operators.rows import latest, newer_than, union_all
-from casemart.plans.bronze.documents import documents_of, malformed_files_of, parse_documents, sound_files_of
+from casemart.plans.bronze.documents import (
+    documents_of,
+    malformed_files_of,
+    mistyped_documents_of,
+    parse_documents,
+    sound_files_of,
+)
 from casemart.plans.bronze.unpack import bronze_table
 from casemart.session import run_together
 from casemart.sources.bronze import BATCH_KEY, batched_table
 from casemart.sources.journal import Journal
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.landing import DELIVERY_KEY, DELIVERY_ORDER, read_deliveries
-from casemart.sources.schemas import ACCEPTED_TABLE, BRONZE_SCHEMAS, QUARANTINE_TABLE, TABLE_SCHEMAS
-from casemart.sources.storage import cached, work_folder
+from casemart.sources.schemas import ACCEPTED_TABLE, BRONZE_SCHEMAS, MISTYPED_TABLE, QUARANTINE_TABLE, TABLE_SCHEMAS
+from casemart.sources.storage import scratch, stage, work_folder
 
 _ROW_COUNTS = {
     "src_issues": "issue_rows",
@@ -41,13 +47,13 @@ class BatchedBronze:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tables = {name: batched_table(spark, folder, name) for name in BRONZE_SCHEMAS}
-        self.accepted, self.quarantined = (
+        self.accepted, self.quarantined, self.mistyped = (
             KeyedTable(spark, f"{folder}/{name}", DELIVERY_KEY, TABLE_SCHEMAS[name])
-            for name in (ACCEPTED_TABLE, QUARANTINE_TABLE)
+            for name in (ACCEPTED_TABLE, QUARANTINE_TABLE, MISTYPED_TABLE)
         )
 
     def load(self, parsed: DataFrame, journal: Journal) -> dict[str, int]:
-        """Load cached rows of `parse_documents`; returns the numbers of accepted and quarantined files.
+        """Load staged rows of `parse_documents`; returns the numbers of accepted and quarantined files.
 
         A delivery is entered as accepted only after all tables have it, so a stopped load is
         finished by repeating it.
@@ -63,8 +69,10 @@ class BatchedBronze:
             for name, table in self.tables.items()
         }
         writes[QUARANTINE_TABLE] = partial(self.quarantined.upsert, malformed_files_of(parsed))
+        writes[MISTYPED_TABLE] = partial(self.mistyped.upsert, mistyped_documents_of(parsed))
         written = run_together(writes)
-        journal.alert(QUARANTINE_TABLE, written[QUARANTINE_TABLE])
+        for name in (QUARANTINE_TABLE, MISTYPED_TABLE):
+            journal.alert(name, written[name])
         return {ACCEPTED_TABLE: self.accepted.upsert(arrived), QUARANTINE_TABLE: written[QUARANTINE_TABLE]}
 
     def batches(self) -> DataFrame:
@@ -83,7 +91,8 @@ class BatchedBronze:
 
 def run_batch_load(spark: SparkSession, input_dir: str, bronze_dir: str, files: Sequence[str] = ()) -> dict[str, int]:
     """Load the named files of `input_dir`, or all of them, and leave every other batch alone."""
-    with cached(parse_documents(read_deliveries(spark, input_dir, files))) as parsed:
+    with scratch(spark):
+        parsed = stage(parse_documents(read_deliveries(spark, input_dir, files, alert_dir=bronze_dir)))
         return BatchedBronze(spark, bronze_dir).load(parsed, Journal(spark, bronze_dir))
 
 

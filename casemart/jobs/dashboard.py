@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.kpis import CRITICAL_BUCKET
@@ -14,7 +14,7 @@ from casemart.plans.dashboard.capacity import ownerships, person_workload
 from casemart.plans.dashboard.risk import risk_summary
 from casemart.plans.dashboard.velocity import velocity_by_type
 from casemart.plans.star.dates import date_dimension
-from casemart.plans.star.issues import describe_issues, with_activity, with_age
+from casemart.plans.star.issues import STANDARD, FactOptions, describe_issues, with_activity, with_age
 from casemart.plans.star.people import listed_people, person_dimension
 from casemart.session import run_together
 from casemart.sources.bronze import open_bronze
@@ -26,14 +26,14 @@ HEADLINE_TABLE = "headline"
 _UNUSED_COLUMNS = ("title", "details", "source_status", "modified_by_user_id", "modified_by_name", "modified_by_email")
 
 
-def headline_figures(issues: DataFrame, owners: DataFrame) -> DataFrame:
+def headline_figures(issues: DataFrame, owners: DataFrame, snapshot: Column) -> DataFrame:
     """One row of risk, velocity and capacity figures for issue rows with their activity and age."""
     is_open = F.col("is_open")
     open_ids = issues.where(is_open).select("issue_id").distinct()
     loads = lookup(ownerships(owners), open_ids, "issue_id", "left_semi").groupBy("user_id").count()
     capacity = F.struct(F.count("*").alias("busy_owners"), F.coalesce(F.max("count"), F.lit(0)).alias("max_owner_load"))
     figures = issues.agg(
-        F.max("created_date").alias("snapshot_date"),
+        snapshot.alias("snapshot_date"),
         F.count("*").alias("issues"),
         F.count_if(is_open).alias("open_issues"),
         F.count_if(F.col("age_bucket") == CRITICAL_BUCKET).alias("critical_open"),
@@ -45,24 +45,27 @@ def headline_figures(issues: DataFrame, owners: DataFrame) -> DataFrame:
     return figures.withColumn("capacity", loads.agg(capacity).scalar()).select(*figures.columns, "capacity.*")
 
 
-def run_dashboard_refresh(spark: SparkSession, bronze_dir: str, dashboard_dir: str) -> dict[str, int]:
+def run_dashboard_refresh(
+    spark: SparkSession, bronze_dir: str, dashboard_dir: str, options: FactOptions = STANDARD
+) -> dict[str, int]:
     """Rebuild the dashboard's date, velocity, volume, risk, capacity and headline tables.
 
     The issue measures and the snapshot date are computed once, so the tables agree with each other.
     Returns the rows of each table.
     """
     bronze = open_bronze(spark, bronze_dir)
-    described = describe_issues(bronze.issues).drop(*_UNUSED_COLUMNS)
-    measured = stage(with_activity(described, events=bronze.events, owners=bronze.owners))
+    described = describe_issues(bronze.issues, options).drop(*_UNUSED_COLUMNS)
+    measured = stage(with_activity(described, events=bronze.events, owners=bronze.owners, options=options))
     snapshot_day = measured.agg(F.unix_date(F.max("created_date"))).first()[0]
-    issues = with_age(measured, F.date_from_unix_date(F.lit(snapshot_day)))
+    snapshot = F.lit(options.snapshot) if options.snapshot else F.date_from_unix_date(F.lit(snapshot_day))
+    issues = with_age(measured, snapshot, options)
     builders = {
         "dim_date": lambda: date_dimension(issues),
         "mtti_mttr_by_type": lambda: velocity_by_type(issues),
         "backlog_trend_daily": lambda: daily_backlog(issues),
         "open_risk_summary": lambda: risk_summary(issues),
         "workload_by_person": lambda: person_workload(issues, listed_people(bronze), person_dimension(bronze)),
-        HEADLINE_TABLE: lambda: headline_figures(issues, bronze.owners),
+        HEADLINE_TABLE: lambda: headline_figures(issues, bronze.owners, snapshot),
     }
 
     def refresh(name: str) -> int:

@@ -38,7 +38,7 @@ def run_full_refresh(
         )
     if with_dashboard:
         with journal.stage("dashboard"):
-            written |= run_dashboard_refresh(spark, bronze_dir, f"{output_dir}/dashboard")
+            written |= run_dashboard_refresh(spark, bronze_dir, f"{output_dir}/dashboard", options)
     return written
 
 

@@ -6,41 +6,34 @@ writes only the changed keys, commits all of them or none, and changes nothing w
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.kpis import or_unknown
-from casemart.operators.expectations import contested_rows
+from casemart.operators.expectations import collapse_copies
 from casemart.operators.joins import lookup
-from casemart.operators.keys import dense_key, extend_keys
+from casemart.operators.keys import dense_key
 from casemart.operators.rows import latest, newer_than, union_all
 from casemart.operators.unnest import project_paths
 from casemart.plans.bronze.documents import DOCUMENT_ORDER, read_documents
 from casemart.plans.bronze.unpack import ROLE_ARRAYS, bronze_table, members_for
 from casemart.plans.feed.versions import VERSION_FIELDS, VERSION_ORDER, latest_versions, listed_user_ids
-from casemart.plans.star.attributes import ATTRIBUTE_COLUMNS, attribute_fact
+from casemart.plans.star.attributes import ATTRIBUTE_COLUMNS
+from casemart.plans.star.departments import department_bridge
 from casemart.plans.star.issues import (
     STORED_FACT_SCHEMA,
     SUMMARY_COLUMNS,
     describe_issues,
     describe_nested_issues,
-    issue_fact,
     with_activity,
     with_current_age,
 )
-from casemart.plans.star.people import (
-    feed_mentions,
-    keyed_profiles,
-    people_bridge,
-    people_links,
-    person_profiles,
-    with_placeholders,
-)
+from casemart.plans.star.people import feed_mentions, keyed_profiles, people_links, person_profiles, with_placeholders
 from casemart.session import run_together
 from casemart.sources.bronze import Bronze, open_bronze, read_bronze
-from casemart.sources.csv_files import write_csv_tables
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.landing import read_deliveries
 from casemart.sources.schemas import BRONZE_SCHEMAS
@@ -49,7 +42,6 @@ from casemart.sources.tables import read_table
 
 _ISSUE = ["issue_id"]
 _USER = ["source_user_id"]
-_LINK = ["issue_id", "user_id", "role_type"]
 _VERSION = "updated_at timestamp, version_id bigint"
 
 
@@ -63,27 +55,28 @@ class IssueFact:
     """The issue fact with one row and one lasting `issue_key` per issue id."""
 
     def __init__(self, spark: SparkSession, gold_dir: str):
-        schema = f"issue_key bigint, {STORED_FACT_SCHEMA}, {_VERSION}"
-        self.table = KeyedTable(spark, f"{gold_dir}/fct_issues", _ISSUE, schema)
+        schema = f"issue_key bigint, {STORED_FACT_SCHEMA}, {_VERSION}, from_feed boolean, position int"
+        self.table = KeyedTable(spark, f"{gold_dir}/fct_issues", _ISSUE, schema, surrogate="issue_key")
         self.set_aside = KeyedTable(spark, f"{gold_dir}/conflicting_issues", _ISSUE, BRONZE_SCHEMAS["src_issues"])
 
     def load(self, bronze: Bronze) -> None:
         """Store the starting fact. Ids whose bronze rows differ are set aside for a person to settle."""
-        issues = bronze.issues.dropna(subset=_ISSUE)
-        self.set_aside.upsert(contested_rows(issues, "issue_id"))
-        contested = self.set_aside.read().select(_ISSUE).distinct()
-        agreed = lookup(issues.select(*VERSION_FIELDS), contested, _ISSUE, "left_anti")
-        keyed = dense_key(describe_issues(agreed).distinct(), _ISSUE, "issue_key")
-        self.table.upsert(with_activity(keyed, events=bronze.events, owners=bronze.owners))
+        issues = collapse_copies(bronze.issues.dropna(subset=_ISSUE), "issue_id")
+        agreed = describe_issues(issues.where(~F.col("is_contested")).select(*VERSION_FIELDS))
+        steps = {
+            "keyed": partial(dense_key, agreed, _ISSUE, "issue_key"),
+            "set_aside": partial(self.set_aside.upsert, issues.where("is_contested")),
+        }
+        self.table.upsert(with_activity(run_together(steps)["keyed"], events=bronze.events, owners=bronze.owners))
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Take each issue's latest version unless a later one is stored; gives the fact with `merge_action`."""
         versions = project_paths(feed, VERSION_FIELDS, [*VERSION_ORDER, "owners", "events"])
-        incoming = materialize(latest(describe_nested_issues(versions), _ISSUE, VERSION_ORDER))
+        incoming = materialize(describe_nested_issues(latest(versions, _ISSUE, VERSION_ORDER)))
         changes = newer_than(incoming, self.table.read_keys(incoming), _ISSUE, VERSION_ORDER, inherit=["issue_key"])
         action = F.when(F.col("issue_key").isNull(), "inserted").otherwise("updated")
-        changes = extend_keys(changes.withColumn("merge_action", action), _ISSUE, "issue_key", self.table.read())
-        self.table.upsert(changes)
+        changes = self.table.with_keys(changes.withColumn("merge_action", action))
+        self.table.upsert(changes.withColumns({"from_feed": F.lit(True), "position": F.lit(0)}))
         return _with_merge_actions(self.read().select("issue_key", "issue_id", *SUMMARY_COLUMNS), changes, _ISSUE)
 
     def read(self) -> DataFrame:
@@ -99,7 +92,7 @@ class PersonDimension:
 
     def __init__(self, spark: SparkSession, gold_dir: str):
         schema = "person_key bigint, source_user_id string, person_name string, email string, known_roles string"
-        self.table = KeyedTable(spark, f"{gold_dir}/dim_person", _USER, schema)
+        self.table = KeyedTable(spark, f"{gold_dir}/dim_person", _USER, schema, surrogate="person_key")
 
     def load(self, bronze: Bronze) -> None:
         """Store the starting dimension."""
@@ -107,7 +100,12 @@ class PersonDimension:
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Add the users and roles that the feed mentions; gives the dimension with `merge_action`."""
-        incoming = materialize(person_profiles(feed_mentions(feed)))
+        changes = self.add(feed_mentions(feed))
+        return _with_merge_actions(self.read(), changes, _USER)
+
+    def add(self, mentions: DataFrame) -> DataFrame:
+        """Store what the mentions add to the dimension, and give just those profiles, with their `merge_action`."""
+        incoming = materialize(person_profiles(mentions))
         shown = F.struct(or_unknown("person_name"), or_unknown("email"), "known_roles")
         stored = self.table.read_keys(incoming).select(*_USER, F.struct("*", shown.alias("shown")).alias("stored"))
         roles = F.split(F.concat_ws(",", "known_roles", "stored.known_roles"), ",")
@@ -119,47 +117,45 @@ class PersonDimension:
         }
         action = F.when(F.col("person_key").isNull(), "inserted").when(shown != F.col("stored.shown"), "updated")
         changes = incoming.join(stored, _USER, "left").withColumns(combined).withColumn("merge_action", action)
-        changes = extend_keys(changes.drop("stored"), _USER, "person_key", self.table.read())
+        is_same = F.struct(*combined).eqNullSafe(F.struct(*(f"stored.{name}" for name in combined)))
+        changes = self.table.with_keys(changes.where(~is_same).drop("stored"))
         self.table.upsert(changes)
-        return _with_merge_actions(self.read(), changes, _USER)
+        return changes
 
     def read(self) -> DataFrame:
         """The dimension as reports show it."""
         return with_placeholders(self.table.read())
 
 
-class PeopleBridge:
-    """The links from issues to owners and contributors, which a newer version replaces as a set.
+class _Bridge(ABC):
+    """Links from issues to something else, which a newer version of an issue replaces as a set.
 
-    A merged issue also keeps a row without a user. It remembers the version even if no link is
-    left, so that an older version cannot bring links back.
+    A merged issue also keeps one row that holds only its version. That is remembered even if no link
+    is left, so an older version cannot bring links back.
     """
 
-    def __init__(self, spark: SparkSession, gold_dir: str):
-        schema = f"issue_id string, user_id string, role_type string, {_VERSION}"
-        self.table = KeyedTable(spark, f"{gold_dir}/bridge_issue_people", _ISSUE, schema)
+    def __init__(self, spark: SparkSession, folder: str, *columns: str):
+        self.link = ["issue_id", *columns]
+        schema = ", ".join([*(f"{name} string" for name in self.link), _VERSION])
+        self.table = KeyedTable(spark, folder, _ISSUE, schema)
 
-    def load(self, bronze: Bronze) -> None:
-        """Store the starting bridge."""
-        self.table.upsert(people_links(bronze))
+    @abstractmethod
+    def _listed(self) -> Column:
+        """A version's different links, as an array of structs."""
 
     def merge(self, feed: DataFrame) -> DataFrame:
         """Replace the links of the feed's issues; gives every old or new link with `merge_action`."""
-        lists = [listed_user_ids(array).alias(array) for array in ROLE_ARRAYS.values()]
-        incoming = materialize(latest_versions(feed, *lists))
+        incoming = materialize(latest_versions(feed, self._listed().alias("links")))
         before = self.read()
-        merged = self.table.read_keys(incoming).where(F.col("user_id").isNull())
+        merged = self.table.read_keys(incoming).where(F.col("version_id").isNotNull())
         changes = materialize(newer_than(incoming, merged, _ISSUE, VERSION_ORDER))
-        links = union_all(
-            changes.select("issue_id", F.explode(array).alias("user_id"), F.lit(role).alias("role_type"))
-            for role, array in ROLE_ARRAYS.items()
-        )
+        links = changes.select("issue_id", F.inline("links")).toDF(*self.link)
         self.table.upsert(union_all([links, changes.select("issue_id", *VERSION_ORDER)]))
 
         replaced = lookup(before, changes, _ISSUE, "left_semi").withColumn("merge_action", F.lit("deleted"))
         compared = (
             replaced.unionByName(links.withColumn("merge_action", F.lit("inserted")))
-            .groupBy(_LINK)
+            .groupBy(self.link)
             .agg(F.when(F.count("*") > 1, "confirmed").otherwise(F.max("merge_action")).alias("merge_action"))
         )
         untouched = lookup(before, changes, _ISSUE, "left_anti").withColumn("merge_action", F.lit("untouched"))
@@ -167,13 +163,44 @@ class PeopleBridge:
 
     def read(self) -> DataFrame:
         """The links that hold now."""
-        return self.table.read().where(F.col("user_id").isNotNull()).select(_LINK)
+        return self.table.read().where(F.col("version_id").isNull()).select(self.link)
+
+
+class PeopleBridge(_Bridge):
+    """The links from issues to their owners and contributors."""
+
+    def __init__(self, spark: SparkSession, gold_dir: str):
+        super().__init__(spark, f"{gold_dir}/bridge_issue_people", "user_id", "role_type")
+
+    def load(self, bronze: Bronze) -> None:
+        """Store the starting bridge."""
+        self.table.upsert(people_links(bronze))
+
+    def _listed(self) -> Column:
+        def in_role(role: str, array: str) -> Column:
+            return F.transform(listed_user_ids(array), lambda user: F.struct(user.alias("id"), F.lit(role).alias("role")))
+
+        return F.concat(*(in_role(role, array) for role, array in ROLE_ARRAYS.items()))
+
+
+class DepartmentBridge(_Bridge):
+    """The links from issues to their departments. A link may have a null id, a null name or both."""
+
+    def __init__(self, spark: SparkSession, gold_dir: str):
+        super().__init__(spark, f"{gold_dir}/bridge_issue_departments", "department_type_id", "department_name")
+
+    def load(self, bronze: Bronze) -> None:
+        """Store the starting bridge."""
+        self.table.upsert(department_bridge(bronze.departments.dropna(subset=_ISSUE)))
+
+    def _listed(self) -> Column:
+        return F.array_distinct(F.arrays_zip("departments.type.department_type_id", "departments.type.name"))
 
 
 class AttributeFact:
     """The attribute fact, in which an issue's latest document replaces all its rows.
 
-    As in the bridge, a merged issue keeps one row without a key to remember that document.
+    As in the bridges, a merged issue keeps one row without a key to remember that document.
     """
 
     def __init__(self, spark: SparkSession, gold_dir: str):
@@ -201,40 +228,38 @@ class AttributeFact:
 
 
 def _load_and_merge(
-    target: IssueFact | PersonDimension | PeopleBridge | AttributeFact, bronze: Bronze, changes: DataFrame
+    target: IssueFact | PersonDimension | PeopleBridge | DepartmentBridge | AttributeFact,
+    bronze: Bronze,
+    changes: DataFrame,
 ) -> DataFrame:
     if target.table.version == 0:
         target.load(bronze)
     return target.merge(changes)
 
 
+def _refuse_a_merged_star(spark: SparkSession, gold_dir: str) -> None:
+    if exists(spark, f"{gold_dir}/merges"):
+        raise ValueError(f"The marts in {gold_dir} are merged all together; use the star merge for them.")
+
+
 def run_feed_merge(spark: SparkSession, bronze_dir: str, feed_dir: str, gold_dir: str) -> None:
-    """Merge the feed into the stored issue fact, person dimension and people bridge.
+    """Merge the feed, unvalidated and table by table, into the issue fact, the person dimension and the bridges.
 
-    A table that does not exist yet is first loaded from the bronze layer.
+    A table that does not exist yet, the attribute fact included, is first loaded from the bronze layer.
     """
+    _refuse_a_merged_star(spark, gold_dir)
     bronze, feed = open_bronze(spark, bronze_dir), read_table(spark, feed_dir, "issue_feed")
-    targets = [kind(spark, gold_dir) for kind in (IssueFact, PersonDimension, PeopleBridge)]
+    targets = [kind(spark, gold_dir) for kind in (IssueFact, PersonDimension, PeopleBridge, DepartmentBridge)]
     run_together({target.table.folder: partial(_load_and_merge, target, bronze, feed) for target in targets})
+    if (attributes := AttributeFact(spark, gold_dir)).table.version == 0:
+        attributes.load(bronze)
 
 
 def run_attribute_merge(spark: SparkSession, bronze_dir: str, input_dir: str, gold_dir: str) -> None:
     """Merge the attributes of delivered files into the stored attribute fact, loading it first if need be."""
-    _load_and_merge(AttributeFact(spark, gold_dir), open_bronze(spark, bronze_dir), read_deliveries(spark, input_dir))
-
-
-def run_gold_export(spark: SparkSession, gold_dir: str, mart_dir: str) -> dict[str, int]:
-    """Export the upserted tables as CSV, with the columns of the marts of the same names."""
-    people = PersonDimension(spark, gold_dir).read()
-    issues = IssueFact(spark, gold_dir).read().withColumn("is_orphaned", F.col("owner_count") == 0)
-    marts = {
-        "dim_person": people,
-        "fct_issues": issue_fact(issues, people),
-        "bridge_issue_people": people_bridge(PeopleBridge(spark, gold_dir).read(), people),
-        "fct_issue_attributes": attribute_fact(AttributeFact(spark, gold_dir).read()),
-    }
-    stored = {name: rows for name, rows in marts.items() if exists(spark, f"{gold_dir}/{name}")}
-    return write_csv_tables(stored, mart_dir)
+    _refuse_a_merged_star(spark, gold_dir)
+    deliveries = read_deliveries(spark, input_dir, alert_dir=gold_dir)
+    _load_and_merge(AttributeFact(spark, gold_dir), open_bronze(spark, bronze_dir), deliveries)
 
 
 def gold_issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +280,12 @@ def bridge_people_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_and_merge(bridge, read_bronze(spark, data_dir), read_table(spark, data_dir, "issue_feed"))
 
 
+def bridge_departments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the department bridge and apply the feed's moves, removing links that no longer hold."""
+    bridge = DepartmentBridge(spark, work_folder(spark, "gold"))
+    return _load_and_merge(bridge, read_bronze(spark, data_dir), read_table(spark, data_dir, "issue_feed"))
+
+
 def attribute_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the attribute fact and merge the delivered files into it, new keys included."""
     attributes = AttributeFact(spark, work_folder(spark, "gold"))

@@ -13,7 +13,7 @@ from casemart.plans.star.issues import STANDARD, FactOptions
 from casemart.plans.star.marts import build_marts
 from casemart.sources.bronze import open_bronze
 from casemart.sources.csv_files import read_csv, write_csv_tables
-from casemart.sources.storage import work_folder
+from casemart.sources.storage import exists, work_folder
 
 MART_SCHEMAS = {
     "dim_person": "person_key bigint, source_user_id string, person_name string, email string, known_roles string",
@@ -33,6 +33,17 @@ MART_SCHEMAS = {
 _REPORT_HEADERS = {"issue_id": "IssueKey", "person_name": "Name", "issue_type": "Type"}
 _FACT_REPORT_HEADERS = {**_REPORT_HEADERS, "issue_id": "NaturalKey"}
 
+_LINK_MARTS = {
+    "people_links": "bridge_issue_people",
+    "department_links": "bridge_issue_departments",
+    "attribute_rows": "fct_issue_attributes",
+}
+
+
+def _report_name(mart: str) -> str:
+    kind, _, subject = mart.partition("_")
+    return f"{kind}_{subject.title()}"
+
 
 def with_report_names(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The marts under the names that report models bind to, such as `fct_Issues` and `DaysToResolve`."""
@@ -40,11 +51,17 @@ def with_report_names(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     for name, rows in marts.items():
         special = _FACT_REPORT_HEADERS if name == "fct_issues" else _REPORT_HEADERS
         headers = [special.get(column, column.title().replace("_", "")) for column in rows.columns]
-        kind, _, subject = name.partition("_")
-        renamed[f"{kind}_{subject.title()}"] = rows.toDF(*headers)
+        renamed[_report_name(name)] = rows.toDF(*headers)
     return renamed
 
 
+def export_marts(
+    marts: Mapping[str, DataFrame], mart_dir: str, *, single_file: bool = False, report_names: bool = False
+) -> dict[str, int]:
+    """Write each mart as a CSV folder, in place of its earlier version; returns the rows of each."""
+    return write_csv_tables(with_report_names(marts) if report_names else marts, mart_dir, single_file=single_file)
+
+
 def run_marts(
     spark: SparkSession,
     bronze_dir: str,
@@ -60,14 +77,19 @@ def run_marts(
     mart, for reporting tools that cannot read a folder; `report_names` applies `with_report_names`.
     """
     marts = build_marts(open_bronze(spark, bronze_dir), options)
-    if report_names:
-        marts = with_report_names(marts)
-    return write_csv_tables(marts, mart_dir, single_file=single_file)
+    return export_marts(marts, mart_dir, single_file=single_file, report_names=report_names)
 
 
 def read_mart(spark: SparkSession, mart_dir: str, name: str) -> DataFrame:
-    """An exported mart with its column types."""
-    return read_csv(spark, mart_dir, name, MART_SCHEMAS[name])
+    """An exported mart with its own column names and types, also if it was exported under report names."""
+    folder = name if exists(spark, f"{mart_dir}/{name}") else _report_name(name)
+    return read_csv(spark, mart_dir, folder, MART_SCHEMAS[name])
+
+
+def link_counts(spark: SparkSession, mart_dir: str, *counts: str) -> DataFrame:
+    """Per issue id, the chosen counts of its exported rows: `people_links`, `department_links`, `attribute_rows`."""
+    rows = (read_mart(spark, mart_dir, _LINK_MARTS[name]).select("issue_id", F.lit(1).alias(name)) for name in counts)
+    return union_all(rows).groupBy("issue_id").agg(*(F.count(name).alias(name) for name in counts))
 
 
 def marts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from casemart.plans.feed.history import SUCCEEDED, missed_versions
 from casemart.plans.feed.versions import VERSION_ORDER
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.schemas import TABLE_SCHEMAS
-from casemart.sources.storage import exists, stage, work_folder
+from casemart.sources.storage import exists, scratch, stage, work_folder
 from casemart.sources.tables import count_while_writing, read_table, read_table_as_stored, table_path
 
 _ISSUE = ["issue_id"]
@@ -60,16 +62,27 @@ class PulledIssues:
             mark = newest
         return _outcome(before, pulled, self.issues.read()).withColumn("new_mark", _instant(mark))
 
+    def start_as_pulled(self) -> None:
+        """Store the issue table that the recorded runs would have left: without the versions they missed."""
+        mark = self.runs().where(F.col("run_status") == SUCCEEDED).agg(F.max("cutoff_at")).scalar()
+        taken = lookup(self.feed.where(F.col("updated_at") <= mark), self.missed, "version_id", "left_anti")
+        self.issues.upsert(latest(taken, _ISSUE, VERSION_ORDER))
+
+    @cached_property
+    def missed(self) -> DataFrame:
+        """The `version_id` and `issue_id` of the versions that were served too late for their pull."""
+        return broadcast_if_small(missed_versions(self.feed, self.runs()).select("version_id", "issue_id"))
+
     def backfill(self) -> dict[str, int]:
-        """Land the versions that were served too late for their pull, and upsert those that are newest."""
+        """Land the missed versions, then upsert those that are newer than the stored ones. The mark stays."""
         if self.issues.version == 0:
             raise FileNotFoundError(f"Nothing has been pulled into {self.issues.folder} yet.")
-        missed_ids = broadcast_if_small(missed_versions(self.feed, self.runs()).select("version_id"))
-        missed = stage(lookup(self.feed, missed_ids, "version_id", "left_semi"))
-        landed = self._land(missed, "backfill")
-        incoming = latest(missed, _ISSUE, VERSION_ORDER)
-        changes = newer_than(incoming, self.issues.read_keys(missed), _ISSUE, VERSION_ORDER)
-        return {"versions_landed": landed, "issues_changed": self.issues.upsert(changes)}
+        with scratch(self.spark):
+            missed = stage(lookup(self.feed, self.missed, "version_id", "left_semi").dropDuplicates(["version_id"]))
+            landed = self._land(missed, "backfill")
+            incoming = latest(missed, _ISSUE, VERSION_ORDER)
+            changes = newer_than(incoming, self.issues.read_keys(missed), _ISSUE, VERSION_ORDER)
+            return {"versions_landed": landed, "issues_changed": self.issues.upsert(changes)}
 
     def _land(self, versions: DataFrame, batch: str) -> int:
         """Append the versions as they were served. A repeated run adds only those that are not there."""
@@ -90,13 +103,16 @@ class PulledIssues:
         self.control.upsert(self.spark.range(1, numPartitions=1).withColumns(run))
 
 
+def _states(issues: DataFrame) -> DataFrame:
+    status = F.col("issue_status.status").alias("source_status")
+    return issues.select("issue_id", "version_id", "updated_at", "title", status)
+
+
 def _outcome(before: DataFrame, pulled: DataFrame, after: DataFrame) -> DataFrame:
     counts = pulled.groupBy("issue_id").agg(F.count_distinct("version_id").alias("versions_pulled"))
     held = before.select("issue_id", F.lit("updated").alias("merge_action"))
     changes = counts.join(held, "issue_id", "left").fillna({"merge_action": "inserted"})
-    status = F.col("issue_status.status").alias("source_status")
-    state = after.select("issue_id", "version_id", "updated_at", "title", status)
-    return state.join(changes, "issue_id", "left").fillna({"versions_pulled": 0, "merge_action": "untouched"})
+    return _states(after).join(changes, "issue_id", "left").fillna({"versions_pulled": 0, "merge_action": "untouched"})
 
 
 def run_pull(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
@@ -112,3 +128,16 @@ def run_backfill(spark: SparkSession, feed_dir: str, output_dir: str) -> dict[st
 def watermark_pull_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one pull from the mark in the control table and give every issue with what happened to it."""
     return run_pull(spark, data_dir, work_folder(spark, "pull"))
+
+
+def watermark_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the issue table that the recorded pulls left, and give every issue with what happened to it."""
+    pulled = PulledIssues(spark, data_dir, work_folder(spark, "backfill"))
+    pulled.start_as_pulled()
+    before = pulled.issues.read().select("issue_id", F.col("version_id").alias("previous_version_id"))
+    pulled.backfill()
+    counts = pulled.missed.groupBy("issue_id").agg(F.count("*").alias("versions_backfilled"))
+    previous = F.col("previous_version_id")
+    action = F.when(previous.isNull(), "inserted").when(previous != F.col("version_id"), "updated")
+    compared = _states(pulled.issues.read()).join(before, "issue_id", "left").join(counts, "issue_id", "left")
+    return compared.fillna({"versions_backfilled": 0}).withColumn("merge_action", action.otherwise("untouched"))

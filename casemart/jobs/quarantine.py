@@ -11,13 +11,14 @@ from casemart.plans.bronze.documents import (
     DELIVERY_COLUMNS,
     documents_of,
     malformed_files_of,
+    mistyped_documents_of,
     parse_documents,
     sound_files_of,
 )
 from casemart.sources.journal import Journal
 from casemart.sources.landing import DELIVERY_KEY, DELIVERY_ORDER, read_deliveries
-from casemart.sources.schemas import ACCEPTED_TABLE, QUARANTINE_TABLE
-from casemart.sources.storage import cached, work_folder
+from casemart.sources.schemas import ACCEPTED_TABLE, MISTYPED_TABLE, QUARANTINE_TABLE
+from casemart.sources.storage import scratch, stage, work_folder
 from casemart.sources.tables import read_table, write_tables
 
 DOCUMENT_TABLE = "documents"
@@ -28,14 +29,17 @@ def run_quarantine(spark: SparkSession, input_dir: str, output_dir: str) -> dict
 
     Bad input raises an alert with its count and never an error. Returns the rows of each table.
     """
-    with cached(parse_documents(read_deliveries(spark, input_dir))) as parsed:
+    with scratch(spark):
+        parsed = stage(parse_documents(read_deliveries(spark, input_dir, alert_dir=output_dir)))
         tables = {
             ACCEPTED_TABLE: sound_files_of(parsed),
             DOCUMENT_TABLE: documents_of(parsed),
             QUARANTINE_TABLE: malformed_files_of(parsed),
+            MISTYPED_TABLE: mistyped_documents_of(parsed),
         }
         written = write_tables(tables, output_dir)
-    Journal(spark, output_dir).alert(QUARANTINE_TABLE, written[QUARANTINE_TABLE])
+    for name in (QUARANTINE_TABLE, MISTYPED_TABLE):
+        Journal(spark, output_dir).alert(name, written[name])
     return written
 
 

@@ -26,7 +26,7 @@ def run_landing(spark: SparkSession, input_dir: str, raw_dir: str) -> dict[str,
     The zone is itself an `issue_files` table, so any job can be replayed from it.
     """
     path, key = table_path(raw_dir, DELIVERY_TABLE), list(DELIVERY_KEY)
-    arrived = read_deliveries(spark, input_dir)
+    arrived = read_deliveries(spark, input_dir, alert_dir=raw_dir)
     if exists(spark, path):
         # Finding the overlap on keys alone keeps the bodies out of a shuffle while it is small.
         overlap = stage(read_raw_zone(spark, raw_dir).select(key).join(arrived.select(key), key, "left_semi"))

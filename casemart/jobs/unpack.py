@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from casemart.operators.expectations import profile_columns
 from casemart.operators.rows import union_all
-from casemart.plans.bronze.documents import documents_of, malformed_files_of, parse_documents
+from casemart.plans.bronze.documents import documents_of, malformed_files_of, mistyped_documents_of, parse_documents
 from casemart.plans.bronze.unpack import bronze_table
 from casemart.sources.journal import Journal
 from casemart.sources.landing import read_deliveries
-from casemart.sources.schemas import BRONZE_SCHEMAS, QUARANTINE_TABLE
-from casemart.sources.storage import cached, work_folder
+from casemart.sources.schemas import BRONZE_SCHEMAS, MISTYPED_TABLE, QUARANTINE_TABLE
+from casemart.sources.storage import scratch, stage, work_folder
 from casemart.sources.tables import read_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -23,14 +23,17 @@ log = logging.getLogger(__name__)
 def run_unpack(spark: SparkSession, input_dir: str, bronze_dir: str) -> dict[str, int]:
     """Rebuild the bronze tables from all deliveries in `input_dir`; returns the rows of each.
 
-    Every file is parsed once. Malformed files go to a quarantine table and raise an alert, and the
-    load goes on. A table is written even if no document has its array.
+    Every file is parsed once, into a staged table from which each writer reads just its columns.
+    Malformed files and mistyped documents are listed and raise an alert, and the load goes on. A table
+    is written even if no document has its array.
     """
-    with cached(parse_documents(read_deliveries(spark, input_dir))) as parsed:
-        documents = documents_of(parsed)
-        tables = {name: bronze_table(documents, name) for name in BRONZE_SCHEMAS}
-        written = write_tables({**tables, QUARANTINE_TABLE: malformed_files_of(parsed)}, bronze_dir)
-    Journal(spark, bronze_dir).alert(QUARANTINE_TABLE, written[QUARANTINE_TABLE])
+    with scratch(spark):
+        parsed = stage(parse_documents(read_deliveries(spark, input_dir, alert_dir=bronze_dir)))
+        tables = {name: bronze_table(documents_of(parsed), name) for name in BRONZE_SCHEMAS}
+        faults = {QUARANTINE_TABLE: malformed_files_of(parsed), MISTYPED_TABLE: mistyped_documents_of(parsed)}
+        written = write_tables(tables | faults, bronze_dir)
+    for name in faults:
+        Journal(spark, bronze_dir).alert(name, written[name])
     log.info("Loaded %d issues into %s.", written["src_issues"], bronze_dir)
     return written
 

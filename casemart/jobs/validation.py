@@ -18,6 +18,12 @@ _SCHEMA = f"""
     {BRONZE_SCHEMAS["src_issues"]}, copies bigint, created_ts timestamp, failed_rules string, destination string"""
 
 
+def write_by_destination(rows: DataFrame, silver_dir: str, name: str) -> None:
+    """Write a table in place of its earlier version, with a folder for each `destination`."""
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("destination")
+    writer.parquet(table_path(silver_dir, name), "overwrite")
+
+
 def run_validation(spark: SparkSession, bronze_dir: str, silver_dir: str) -> dict[str, int]:
     """Split the issues into a silver and a quarantine folder; returns the failures per rule.
 
@@ -30,8 +36,7 @@ def run_validation(spark: SparkSession, bronze_dir: str, silver_dir: str) -> dic
         F.count_if(F.col("destination") == "quarantine").alias("quarantined_issues"),
         *(F.count_if(F.array_contains(failed_rules, rule)).alias(rule) for rule in VALIDATION_RULES),
     )
-    writer = validated.write.option("partitionOverwriteMode", "static").partitionBy("destination")
-    writer.parquet(table_path(silver_dir, VALIDATED_TABLE), "overwrite")
+    write_by_destination(validated, silver_dir, VALIDATED_TABLE)
     Journal(spark, silver_dir).alert("quarantined_issues", failures.get["quarantined_issues"])
     return failures.get
 

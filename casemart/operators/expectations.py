@@ -70,11 +70,6 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def contested_rows(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct rows of the keys that have several different ones."""
-    return collapse_copies(rows, key).where("is_contested").select(rows.columns)
-
-
 def check_foreign_keys(parent: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
     """Look up the ids of several children in one parent; every DataFrame is a single id column.
 

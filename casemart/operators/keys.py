@@ -33,11 +33,11 @@ def dense_key(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return placed.select(key.alias(name), *rows.columns)
 
 
-def extend_keys(rows: DataFrame, order: Sequence[str], name: str, registry: DataFrame) -> DataFrame:
+def extend_keys(rows: DataFrame, order: Sequence[str], name: str, greatest: int) -> DataFrame:
     """Fill in the key column `name` where it is null, leaving the keys that rows already have.
 
-    The new keys continue, in the given order, after the greatest one in `registry`.
+    The new keys continue after `greatest`, in the given order. Only their rows are sorted.
     """
-    numbered = dense_key(rows, [F.col(name).asc_nulls_first(), *order], "_number")
-    greatest = F.coalesce(registry.agg(F.max(name)).scalar(), F.lit(0))
-    return numbered.withColumn(name, F.coalesce(name, greatest + F.col("_number"))).drop("_number")
+    rows, is_new = materialize(rows), F.col(name).isNull()
+    numbered = dense_key(rows.where(is_new).drop(name), order, name)
+    return rows.where(~is_new).unionByName(numbered.withColumn(name, F.col(name) + greatest))

@@ -79,16 +79,18 @@ def _as_text(value: Column, data_type: DataType) -> Column:
     return F.to_json(value) if isinstance(data_type, (ArrayType, MapType, StructType)) else value.cast("string")
 
 
+def as_text_map(rows: DataFrame, bag: str) -> Column:
+    """A struct column as a map from its field names to their values as text."""
+    pairs = [(F.lit(field.name), _as_text(F.col(bag)[field.name], field.dataType)) for field in rows.schema[bag].dataType]
+    return F.create_map(*(part for pair in pairs for part in pair))
+
+
 def to_attribute_rows(rows: DataFrame, keep: Sequence[str], bag: str) -> DataFrame:
     """Unpivot a map or struct into `attribute_key` and `attribute_value` rows, without null values.
 
     The keys come from the data or its schema, so a new attribute adds rows and needs no change.
     """
-    bag_type = rows.schema[bag].dataType
-    entries = F.col(bag)
-    if isinstance(bag_type, StructType):
-        pairs = [(F.lit(field.name), _as_text(entries[field.name], field.dataType)) for field in bag_type]
-        entries = F.create_map(*(part for pair in pairs for part in pair))
+    entries = as_text_map(rows, bag) if isinstance(rows.schema[bag].dataType, StructType) else F.col(bag)
     unpivoted = rows.select(*keep, F.explode(entries).alias("attribute_key", "attribute_value"))
     value = _as_text(F.col("attribute_value"), unpivoted.schema["attribute_value"].dataType)
     return unpivoted.where(F.col("attribute_value").isNotNull()).withColumn("attribute_value", value)

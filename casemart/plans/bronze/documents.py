@@ -2,6 +2,7 @@
 
 A file is sound if its body is exactly one JSON object whose member `issues` is an array; the
 elements are its documents. Any other file is malformed as a whole and yields no documents.
+A member of the wrong type spoils nothing but itself: it reads as null, and the jobs report its document.
 """
 
 from __future__ import annotations
@@ -23,41 +24,56 @@ DOCUMENT_ORDER = (*DELIVERY_ORDER, "position")
 
 
 def _defect(body: Column) -> Column:
-    """Why a body gave no documents. Only the few malformed files are parsed this second time."""
+    """Why a body is malformed; null if it is sound. Only files that fail the typed parse get this second one."""
     return (
         F.when(body.isNull() | jsontext.is_blank(body), "empty")
         .when(~jsontext.is_json(body), "invalid_json")
-        .when(F.from_json(body, "issues array<string>")["issues"].isNull(), "no_issues_array")
-        .otherwise("unexpected_type")
+        .when(_document_texts(body).isNull(), "no_issues_array")
     )
 
 
+def _document_texts(body: Column) -> Column:
+    return F.from_json(body, "issues array<string>")["issues"]
+
+
+def _each_for_itself(body: Column, document_type: str) -> Column:
+    """The documents of a sound file, with null for whatever contradicts its declared type."""
+    return F.transform(_document_texts(body), lambda text: F.from_json(text, document_type))
+
+
 def parse_files(deliveries: DataFrame, document_type: str = "struct<Id: string>") -> DataFrame:
     """Add `documents`, an array of the given type, or for a malformed file its `defect`.
 
-    A file in which a member contradicts its declared type is refused as `unexpected_type`, rather
-    than loaded in part.
+    The verdict does not depend on the type. `is_mistyped` marks the sound files that contradict it.
     """
     body = F.col("body")
     parsed = compute_once(deliveries, "_parsed", jsontext.parse_object(body, f"issues: array<{document_type}>"))
+    typed = jsontext.parsed_member(F.col("_parsed"), "issues")
     return (
-        parsed.withColumn("documents", jsontext.parsed_member(F.col("_parsed"), "issues"))
-        .withColumn("defect", F.when(F.col("documents").isNull(), _defect(body)))
+        compute_once(parsed, "defect", F.when(typed.isNull(), _defect(body)))
+        .withColumn("is_mistyped", typed.isNull() & F.col("defect").isNull())
+        .withColumn("documents", F.when(F.col("is_mistyped"), _each_for_itself(body, document_type)).otherwise(typed))
         .drop("_parsed")
     )
 
 
-def _with_numbers_as_written(files: DataFrame) -> DataFrame:
-    """Read the attribute bags again in the rare files where the parser has respelled a number."""
+def _with_values_as_written(files: DataFrame) -> DataFrame:
+    """Read the attribute bags again in the rare files where the parser has respelled a number or a character."""
     body, documents = F.col("body"), F.col("documents")
-    bags = F.from_json(jsontext.protect_numbers(body), f"issues array<struct<{ATTRIBUTE_BAG}: map<string, string>>>")
+    protected = jsontext.protect_backslashes(jsontext.protect_numbers(body))
+
+    def with_exact_bag(document: Column, again: Column) -> Column:
+        bag, exact_values = document[ATTRIBUTE_BAG], F.map_values(again[ATTRIBUTE_BAG])
 
-    def with_exact_bag(document: Column, protected: Column) -> Column:
-        bag = F.transform_values(protected[ATTRIBUTE_BAG], lambda _, value: jsontext.restore_numbers(value))
-        return document.withField(ATTRIBUTE_BAG, bag)
+        def as_written(key: Column, _: Column) -> Column:
+            value = F.get(exact_values, F.array_position(F.map_keys(bag), key).cast("int") - 1)
+            return jsontext.restore_numbers(jsontext.decode_pairs(value))
 
-    is_affected = documents.isNotNull() & jsontext.has_fragile_number(body)
-    exact = F.zip_with(documents, bags["issues"], with_exact_bag)
+        return document.withField(ATTRIBUTE_BAG, F.transform_values(bag, as_written))
+
+    has_pair = F.exists(documents[ATTRIBUTE_BAG], lambda bag: F.exists(F.map_values(bag), jsontext.has_escaped_pair))
+    is_affected = documents.isNotNull() & (has_pair | jsontext.has_fragile_number(body))
+    exact = F.zip_with(documents, _each_for_itself(protected, f"{ATTRIBUTE_BAG} map<string, string>"), with_exact_bag)
     return files.withColumn("documents", F.when(is_affected, exact).otherwise(documents))
 
 
@@ -65,16 +81,26 @@ def parse_documents(deliveries: DataFrame, members: Collection[str] = DOCUMENT_M
     """One row per document, with its delivery, its `position` in the file and the given members.
 
     Only those members are built; the parser skips the others. A file without documents keeps one
-    row whose position is null, and if it is malformed that row has its `defect` and `body`.
+    row whose position is null, and if it is malformed that row has its `defect` and `body`. A document
+    in which one of the members has the wrong type has its own text as `body`.
     """
     document_type = ", ".join(f"{name}: {DOCUMENT_MEMBERS[name]}" for name in members)
     files = parse_files(deliveries, f"struct<{document_type}>")
     if ATTRIBUTE_BAG in members:
-        files = _with_numbers_as_written(files)
-    files = files.withColumn("body", F.when(F.col("defect").isNotNull(), F.col("body")))
-    of_file = [*DELIVERY_COLUMNS, "defect", "body"]
-    rows = files.select(*of_file, F.posexplode_outer("documents").alias("position", "document"))
-    return rows.select(*of_file, "position", "document.*")
+        files = _with_values_as_written(files)
+
+    with_text = f"struct<{document_type}, _corrupt_record: string>"
+    checked = F.when(F.col("is_mistyped"), _each_for_itself(F.col("body"), with_text))
+    files = compute_once(files, "checked", checked).select(
+        *DELIVERY_COLUMNS,
+        "defect",
+        F.when(F.col("defect").isNotNull(), F.col("body")).alias("body"),
+        F.col("checked._corrupt_record").alias("mistyped"),
+        "documents",
+    )
+    rows = files.select("*", F.posexplode_outer("documents").alias("position", "document"))
+    body = F.coalesce("body", F.get("mistyped", F.col("position"))).alias("body")
+    return rows.select(*DELIVERY_COLUMNS, "defect", body, "position", "document.*")
 
 
 def documents_of(parsed: DataFrame) -> DataFrame:
@@ -93,6 +119,11 @@ def malformed_files_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("defect").isNotNull()).select(*DELIVERY_COLUMNS, "body", F.col("defect").alias("reason"))
 
 
+def mistyped_documents_of(parsed: DataFrame) -> DataFrame:
+    """The text, as `body`, of each document among the rows of `parse_documents` that lost a member to its type."""
+    return parsed.where(F.col("defect").isNull() & F.col("body").isNotNull()).select(*DELIVERY_COLUMNS, "position", "body")
+
+
 def read_documents(deliveries: DataFrame, members: Collection[str] = DOCUMENT_MEMBERS) -> DataFrame:
     """All documents of all sound deliveries, repeats included."""
     return documents_of(parse_documents(deliveries, members))

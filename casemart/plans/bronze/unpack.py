@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from casemart.operators.unnest import ELEMENT, ChildSpec, project_paths, to_attribute_rows, unnest_children
 from casemart.plans.bronze.documents import read_documents
+from casemart.sources.landing import read_deliveries
 from casemart.sources.schemas import ATTRIBUTE_BAG
-from casemart.sources.tables import read_table
 
 # Each bronze column and the path of its value in a document or in an element of a child array.
 ISSUE_FIELDS = {
@@ -82,7 +82,7 @@ def bronze_table(documents: DataFrame, table: str, keep: Sequence[str] = ()) ->
 
 
 def _unpack(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return bronze_table(read_documents(read_table(spark, data_dir, "issue_files"), members_for(table)), table)
+    return bronze_table(read_documents(read_deliveries(spark, data_dir), members_for(table)), table)
 
 
 def unpack_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def unpack_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpack_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed owner and contributor, told apart by `role_type`, from a single parse."""
-    documents = read_documents(read_table(spark, data_dir, "issue_files"), ["Id", *ROLE_ARRAYS.values()])
+    documents = read_documents(read_deliveries(spark, data_dir), ["Id", *ROLE_ARRAYS.values()])
     lists = [
         F.struct(F.lit(role).alias("role_type"), F.col(array).alias("people")) for role, array in ROLE_ARRAYS.items()
     ]

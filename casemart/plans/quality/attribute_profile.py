@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.sources.tables import read_table
+from casemart.sources.bronze import read_bronze
 
 # Sketch sizes: a standard error of 0.8 % for distinct values, and counts within 0.2 % of the rows.
 SKETCH_PRECISION = 14
@@ -36,4 +36,4 @@ def profile_attributes(attributes: DataFrame) -> DataFrame:
 
 def approx_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate variety and the dominant value of every custom attribute key."""
-    return profile_attributes(read_table(spark, data_dir, "src_custom_attributes"))
+    return profile_attributes(read_bronze(spark, data_dir).attributes)

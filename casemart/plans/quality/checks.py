@@ -16,13 +16,10 @@ from casemart.operators.expectations import (
     profile_columns,
 )
 from casemart.operators.rows import union_all
-from casemart.plans.star.dates import date_dimension
-from casemart.plans.star.marts import build_marts
 from casemart.plans.star.people import bronze_mentions
 from casemart.sources.bronze import Bronze, read_bronze
 from casemart.sources.schemas import BRONZE_SCHEMAS
 from casemart.sources.storage import stage
-from casemart.sources.tables import read_table
 
 MANDATORY_FIELDS = ("created_at", "title")
 VALIDATION_RULES = ("duplicate_id", "missing_created_at", "unreadable_created_at", "missing_title")
@@ -66,9 +63,10 @@ def integrity_report(bronze: Bronze, people: DataFrame) -> DataFrame:
     )
 
 
-def star_integrity_report(marts: Mapping[str, DataFrame]) -> DataFrame:
+def star_integrity_report(marts: Mapping[str, DataFrame], dates: DataFrame) -> DataFrame:
     """Follow every relationship between the five marts and from the issue fact to the date dimension."""
-    fact, bridge = stage(marts["fct_issues"].drop("title")), stage(marts["bridge_issue_people"])
+    fact = stage(marts["fct_issues"].select("issue_id", "modified_by_person_key", "created_date_key"))
+    bridge = marts["bridge_issue_people"]
     of_issues = {
         "bridge_issue_people": bridge.select("issue_id"),
         "bridge_issue_departments": marts["bridge_issue_departments"].select("issue_id"),
@@ -83,7 +81,7 @@ def star_integrity_report(marts: Mapping[str, DataFrame]) -> DataFrame:
         {
             "fct_issues": check_foreign_keys(fact.select("issue_id"), of_issues),
             "dim_person": check_foreign_keys(marts["dim_person"].select("person_key"), of_people),
-            "dim_date": check_foreign_keys(date_dimension(fact).select("date_key"), of_dates),
+            "dim_date": check_foreign_keys(dates.select("date_key"), of_dates),
         }
     )
 
@@ -97,7 +95,7 @@ def completeness_report(issues: DataFrame) -> DataFrame:
 
 def check_issue_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issue ids that occur more than once, and the columns in which their rows disagree."""
-    return check_unique(read_table(spark, data_dir, "src_issues"), "issue_id")
+    return check_unique(read_bronze(spark, data_dir).issues, "issue_id")
 
 
 def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +104,6 @@ def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame
     return integrity_report(bronze, bronze_mentions(bronze))
 
 
-def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per relationship of the star schema, how many rows a report would show without their parent."""
-    return star_integrity_report(build_marts(read_bronze(spark, data_dir)))
-
-
 def check_mandatory_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mandatory-field expectation, with a completeness profile of every issue column."""
-    return completeness_report(read_table(spark, data_dir, "src_issues"))
+    return completeness_report(read_bronze(spark, data_dir).issues)

@@ -9,10 +9,10 @@ from casemart.functions.jsontext import json_type
 from casemart.functions.kpis import sum_or_zero
 from casemart.operators.expectations import names_where
 from casemart.plans.bronze.documents import parse_files
-from casemart.sources.landing import DELIVERY_KEY
+from casemart.sources.bronze import read_bronze
+from casemart.sources.landing import DELIVERY_KEY, read_deliveries
 from casemart.sources.schemas import ATTRIBUTE_BAG, DOCUMENT_MEMBERS
 from casemart.sources.storage import materialize
-from casemart.sources.tables import read_table
 
 JSON_TYPES = ("array", "boolean", "number", "object", "string")
 
@@ -76,10 +76,10 @@ def member_drift(deliveries: DataFrame) -> DataFrame:
 
 def attribute_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which custom attribute keys are new since the first export, and which change their type."""
-    deliveries = read_table(spark, data_dir, "issue_files")
-    return attribute_drift(deliveries, read_table(spark, data_dir, "src_custom_attributes"))
+    deliveries = read_deliveries(spark, data_dir)
+    return attribute_drift(deliveries, read_bronze(spark, data_dir).attributes)
 
 
 def document_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known members that files leave out, and unknown ones that the load would silently ignore."""
-    return member_drift(read_table(spark, data_dir, "issue_files"))
+    return member_drift(read_deliveries(spark, data_dir))

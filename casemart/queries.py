@@ -6,9 +6,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.jobs import bronze_batches, dashboard, full_refresh, gold_upserts, marts, pull, quarantine, raw_zone
+from casemart.jobs import (
+    bronze_batches,
+    dashboard,
+    full_refresh,
+    gated_refresh,
+    gold_upserts,
+    marts,
+    pull,
+    quarantine,
+    raw_zone,
+    star_check,
+    stored_star,
+    validation,
+)
 from casemart.jobs import unpack as ingestion
-from casemart.jobs import validation
 from casemart.plans.bronze import unpack
 from casemart.plans.dashboard import backlog, capacity, risk, velocity
 from casemart.plans.feed import history, versions
@@ -16,7 +28,15 @@ from casemart.plans.models import duration, impact, routing, themes
 from casemart.plans.process import conformance, discovery, forecast, paths, social, timeline
 from casemart.plans.quality import attribute_profile, audits, checks, drift, timestamps
 from casemart.plans.star import attributes, dates, departments, issues, people, status
-from casemart.streaming import event_log, event_state, file_arrival, intake_monitor, owner_workload, risk_alerts
+from casemart.streaming import (
+    event_log,
+    event_state,
+    file_arrival,
+    intake_monitor,
+    owner_workload,
+    risk_alerts,
+    star_arrival,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -26,18 +46,23 @@ _BY_SUBJECT: dict[str, tuple[Query, ...]] = {
         marts.marts_job,
         full_refresh.full_refresh_job,
         validation.silver_validation_job,
+        gated_refresh.gated_refresh_job,
         dashboard.dashboard_refresh_job,
         raw_zone.land_raw_files,
         quarantine.quarantine_malformed_files,
         bronze_batches.bronze_batch_overwrite,
         pull.watermark_pull_job,
+        pull.watermark_backfill_job,
+        stored_star.all_sources_star_job,
         gold_upserts.gold_issue_upsert,
         gold_upserts.dim_person_upsert,
         gold_upserts.bridge_people_upsert,
+        gold_upserts.bridge_departments_upsert,
         gold_upserts.attribute_fact_upsert,
     ),
     "streams": (
         file_arrival.file_arrival_job,
+        star_arrival.file_arrival_star_job,
         event_log.stream_event_log,
         event_state.stream_event_state,
         intake_monitor.stream_intake_monitor,
@@ -74,7 +99,7 @@ _BY_SUBJECT: dict[str, tuple[Query, ...]] = {
     "quality": (
         checks.check_issue_id_unique,
         checks.check_referential_integrity,
-        checks.check_star_integrity,
+        star_check.check_star_integrity,
         checks.check_mandatory_fields,
         timestamps.normalize_timestamps,
         timestamps.timestamp_format_audit,

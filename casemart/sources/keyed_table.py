@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemart.operators.joins import broadcast_if_small, lookup
-from casemart.sources.storage import literal_pattern, matching_paths, write_text
-from casemart.sources.tables import count_while_writing, empty_table
+from casemart.operators.keys import extend_keys
+from casemart.sources.storage import literal_pattern, matching_paths, read_text, write_text
+from casemart.sources.tables import empty_table
 
 _MARKER = "_COMMITTED"
 
+# Up to this many keys are pushed into the scan, which then skips the pages of a part that have none of them.
+_PUSHED_KEYS = 200
+_PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
+
 
 class _Part(NamedTuple):
     """A subfolder that holds the upserts numbered `first` to `last`."""
@@ -33,11 +40,18 @@ class KeyedTable:
     newest upsert, never sees a mix. Every `fold_every` upserts are folded into one subfolder, as many
     of those into one again, and so on, so a row is rewritten only a few times in the table's life.
 
-    A key may have several rows but no nulls. One writer at a time.
+    A key may have several rows but no nulls. One writer at a time. Each marker carries `notes` that
+    last until they are changed, among them the greatest value so far of the `surrogate` key column.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType | str, fold_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        schema: StructType | str,
+        fold_every: int = 16,
+        surrogate: str | None = None,
     ):
         if fold_every < 2:
             raise ValueError("It takes at least two upserts to fold.")
@@ -46,49 +60,78 @@ class KeyedTable:
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.fold_every = fold_every
+        self.surrogate = surrogate
+        # Set to an earlier version, to read the table as it was then.
+        self.as_of: float = math.inf
 
     @property
     def version(self) -> int:
         """The number of finished upserts; 0 for a table that was never written."""
         return max((part.last for part in self._live_parts()), default=0)
 
+    @property
+    def notes(self) -> dict:
+        """What the last upsert left for the next."""
+        return self._notes_of(self._live_parts())
+
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes don't change the returned DataFrame."""
-        return self._current_rows(lambda rows: rows)
+        return self._current_rows(self._live_parts(), lambda rows: rows)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `keys` in the key columns that it has.
 
-        The keys of an ordinary batch are few enough to filter the table as it is scanned.
+        Files are sorted by key, so a few keys cost a few pages each. More keys filter the table as it
+        is scanned, and only more than fit a broadcast shuffle it.
         """
-        if self.version == 0:
-            return self.read()
-        shared = [name for name in self.key if name in keys.columns]
+        parts, shared = self._live_parts(), [name for name in self.key if name in keys.columns]
+        if not parts:
+            return empty_table(self.spark, self.schema)
         wanted = broadcast_if_small(keys.select(shared).distinct())
-        return self._current_rows(lambda rows: lookup(rows, wanted, shared, "left_semi"))
+        few = [row[0] for row in wanted.take(_PUSHED_KEYS + 1)]
+        is_plain = all(isinstance(value, str | int | None) for value in few)
+        pushed = F.col(shared[0]).isin(few) if is_plain and len(few) <= _PUSHED_KEYS else F.lit(True)
+        return self._current_rows(parts, lambda rows: lookup(rows.where(pushed), wanted, shared, "left_semi"))
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> int:
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        """Fill in the surrogate key where it is null, after the greatest that was ever stored and in key order."""
+        return extend_keys(rows, self.key, self.surrogate, self.notes.get(self.surrogate, 0))
+
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None, **notes) -> int:
         """Replace the stored rows of every key in `rows`; keys that are only in `clear` lose theirs.
 
-        Columns that `rows` lacks are stored as null. Returns the number of rows and cleared keys.
+        Columns that `rows` lacks are stored as null. Returns the number of rows and cleared keys. If
+        there is none and the table exists, it is left as it is, notes included.
         """
-        version, given = self.version + 1, set(rows.columns)
+        parts, given = self._live_parts(), set(rows.columns)
+        version = parts[-1].last + 1 if parts else 1
         absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in given}
         changes = rows.withColumns(absent).select(*self.schema.names, F.lit(False).alias("_removed"))
-        if clear is not None and version > 1:
+        if clear is not None and parts:
             removals = clear.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        written = self._write(changes.withColumn("_version", F.lit(version)), version, version)
-        self._fold(version)
+        changes = changes.withColumn("_version", F.lit(version))
+        if written := self._write(changes, version, version, self._notes_of(parts) | notes):
+            self._fold(version)
         return written
 
+    def insert_new(self, rows: DataFrame) -> int:
+        """Store the rows of the keys that the table does not have yet, and return their number."""
+        return self.upsert(lookup(rows, self.read_keys(rows), self.key, "left_anti"))
+
     def obsolete_folders(self) -> list[str]:
         """Folded and unfinished subfolders, which a retention job may remove between runs."""
         live = {part.path for part in self._live_parts()}
         return [path for path in matching_paths(self.spark, self.folder, "[0-9]*-*-*") if path not in live]
 
-    def _current_rows(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        parts = self._live_parts()
+    def _notes_of(self, parts: Sequence[_Part]) -> dict:
+        notes = json.loads(read_text(self.spark, f"{parts[-1].path}/{_MARKER}") or "{}") if parts else {}
+        if parts and self.surrogate and self.surrogate not in notes:
+            # The table was written by an earlier release, whose markers are empty.
+            notes[self.surrogate] = self._read(parts).agg(F.max(self.surrogate)).first()[0] or 0
+        return notes
+
+    def _current_rows(self, parts: Sequence[_Part], restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not parts:
             return empty_table(self.spark, self.schema)
         return self._overlay(parts, restrict).where(~F.col("_removed")).select(self.schema.names)
@@ -110,17 +153,22 @@ class KeyedTable:
             span *= self.fold_every
         if span > 1:
             recent = [part for part in self._live_parts() if part.first > version - span]
-            self._write(self._overlay(recent, lambda rows: rows), recent[0].first, version)
+            self._write(self._overlay(recent, lambda rows: rows), recent[0].first, version, self.notes)
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_removed", "boolean").add("_version", "integer")
         return self.spark.read.schema(schema).parquet(*(literal_pattern(part.path) for part in parts))
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> int:
-        path = f"{self.folder}/{first:08d}-{last:08d}-{uuid.uuid4().hex}"
-        written = count_while_writing(rows, lambda counted: counted.write.parquet(path))
-        write_text(self.spark, f"{path}/{_MARKER}", "")
-        return written
+    def _write(self, rows: DataFrame, first: int, last: int, notes: dict) -> int:
+        path, totals = f"{self.folder}/{first:08d}-{last:08d}-{uuid.uuid4().hex}", Observation()
+        greatest = F.coalesce(F.max(self.surrogate or F.lit(0)), F.lit(0)).alias("greatest")
+        counted = rows.sortWithinPartitions(self.key).observe(totals, F.count("*").alias("rows"), greatest)
+        counted.write.options(**_PAGE_ROWS).parquet(path)
+        if self.surrogate:
+            notes = {**notes, self.surrogate: max(notes.get(self.surrogate, 0), totals.get["greatest"])}
+        if totals.get["rows"] or first == 1:
+            write_text(self.spark, f"{path}/{_MARKER}", json.dumps(notes))
+        return totals.get["rows"]
 
     def _live_parts(self) -> list[_Part]:
         """The finished parts that have not been folded into another, oldest first."""
@@ -130,6 +178,6 @@ class KeyedTable:
             first, last, _ = path.rpartition("/")[2].split("-")
             finished.append(_Part(int(first), int(last), path))
         for part in sorted(finished, key=lambda part: (part.first, -part.last)):
-            if not live or part.first > live[-1].last:
+            if part.last <= self.as_of and (not live or part.first > live[-1].last):
                 live.append(part)
         return live

@@ -1,7 +1,8 @@
 """JSON files in a landing folder, read as deliveries.
 
 A delivery is one arrival of one file: `delivery_id`, `file_path`, `landed_at` and the untouched
-`body`, just like a row of the table `issue_files`. Spark does not list files of zero bytes.
+`body`, just like a row of the table `issue_files`. Every file that ends in `.json`, in any case, is
+one, even if it is empty. Other files, and those hidden by a leading `_` or `.`, raise an alert.
 
 A file stream notices new paths only. To send a file again, drop it under a top folder named
 `delivery=<anything>`; that folder is not part of its `file_path`.
@@ -9,13 +10,19 @@ A file stream notices new paths only. To send a file again, drop it under a top
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.sources.journal import Journal
+from casemart.sources.listing import unread_files
 from casemart.sources.storage import exists, literal_pattern, qualified
-from casemart.sources.tables import FILES_PER_BATCH, intake_options, read_table, stream_table, table_path
+from casemart.sources.tables import FILES_PER_BATCH, empty_table, intake_options, read_table, stream_table, table_path
+
+log = logging.getLogger(__name__)
 
 DELIVERY_TABLE = "issue_files"
 
@@ -24,7 +31,7 @@ DELIVERY_KEY = ("file_path", "delivery_id")
 DELIVERY_ORDER = ("landed_at", "delivery_id")
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[jJ][sS][oO][nN]"}
 
 
 def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
@@ -39,22 +46,72 @@ def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_deliveries(spark: SparkSession, folder: str, file_paths: Sequence[str] = ()) -> DataFrame:
+def _empty_files(spark: SparkSession, folder: str, alert_dir: str | None) -> DataFrame:
+    """The JSON files of zero bytes, which Spark's scan leaves out. Each new set of skipped files raises one alert."""
+
+    def alert(subject: str, count: int, occasion: str) -> None:
+        if alert_dir:
+            Journal(spark, alert_dir, occasion).alert(subject, count)
+        elif count:
+            log.warning("In %s: %s, %d in all.", folder, subject, count)
+
+    try:
+        unread = unread_files(spark, folder, ".json")
+    except PythonException as error:
+        log.warning("PyArrow cannot list %s, so empty and skipped files go unnoticed: %s", folder, error)
+        alert("unlisted_landing_folder", 1, "always")
+        return empty_table(spark, _FILE_SCHEMA)
+    skipped = unread.where(F.col("kind") == "skipped").agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path"))))
+    alert("skipped_files", *skipped.first())
+    empty = unread.where(F.col("kind") == "empty").drop("kind")
+    return empty.withColumns({"length": F.lit(0).cast("bigint"), "content": F.lit(b"")})
+
+
+def read_deliveries(
+    spark: SparkSession, folder: str, file_paths: Sequence[str] = (), alert_dir: str | None = None
+) -> DataFrame:
     """The deliveries in a folder: its `issue_files` table if it has one, else its JSON files.
 
     With `file_paths`, given relative to the folder, only those files are read. The path of a single
-    JSON file may stand in for the folder.
+    JSON file may stand in for the folder. Without `alert_dir`, skipped files are only logged.
     """
     if exists(spark, table_path(folder, DELIVERY_TABLE)):
         deliveries = read_table(spark, folder, DELIVERY_TABLE)
         return deliveries.where(F.col("file_path").isin(*file_paths)) if file_paths else deliveries
-    paths = [literal_pattern(f"{folder}/{path}") for path in set(file_paths)] or [literal_pattern(folder)]
-    return _as_deliveries(spark.read.load(paths, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS), folder)
+    paths = [qualified(spark, f"{folder}/{path}") for path in set(file_paths)]
+    scanned = spark.read.load(list(map(literal_pattern, paths or [folder])), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+    empty = _empty_files(spark, folder, alert_dir)
+    return _as_deliveries(scanned.unionByName(empty.where(F.col("path").isin(paths)) if paths else empty), folder)
 
 
-def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The deliveries in a folder as a stream that takes a bounded number of new files at a time."""
-    if exists(spark, table_path(folder, DELIVERY_TABLE)):
-        return stream_table(spark, folder, DELIVERY_TABLE, files_per_batch)
-    options = {**_FILE_OPTIONS, **intake_options(files_per_batch)}
-    return _as_deliveries(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options), folder)
+class DeliveryStream:
+    """The deliveries in a folder as a stream that takes a bounded number of new files at a time.
+
+    Empty files enter it through a table under `state_dir`, to which `catch_up` adds them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, state_dir: str, alert_dir: str):
+        self.spark, self.folder, self.alert_dir = spark, folder, alert_dir
+        self.empty_dir = f"{state_dir}/empty_files"
+        self.is_table = exists(spark, table_path(folder, DELIVERY_TABLE))
+
+    def rows(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The stream, with the empty files that have landed so far."""
+        if self.is_table:
+            return stream_table(self.spark, self.folder, DELIVERY_TABLE)
+        self.catch_up()
+        options = {**_FILE_OPTIONS, **intake_options(maxFilesPerTrigger=files_per_batch)}
+        files = self.spark.readStream.load(self.folder, "binaryFile", _FILE_SCHEMA, **options)
+        return _as_deliveries(files, self.folder).unionByName(stream_table(self.spark, self.empty_dir, DELIVERY_TABLE))
+
+    def catch_up(self) -> None:
+        """Look for empty and skipped files again. A stream that keeps running calls this after each batch."""
+        if self.is_table:
+            return
+        path = table_path(self.empty_dir, DELIVERY_TABLE)
+        empty = _as_deliveries(_empty_files(self.spark, self.folder, self.alert_dir), self.folder)
+        if exists(self.spark, path):
+            empty = empty.join(read_table(self.spark, self.empty_dir, DELIVERY_TABLE), list(DELIVERY_KEY), "left_anti")
+            if empty.isEmpty():
+                return
+        empty.write.parquet(path, "append")

@@ -7,6 +7,8 @@ ATTRIBUTE_BAG = "CustomAttributeData"
 # The tables in which every ingesting job lists the deliveries that it took and those that it refused.
 ACCEPTED_TABLE = "accepted_files"
 QUARANTINE_TABLE = "quarantined_files"
+# The documents that were loaded without a member, because it had the wrong type.
+MISTYPED_TABLE = "mistyped_documents"
 
 # The members of one element of a file's `issues` array, as the tracker names them.
 DOCUMENT_MEMBERS = {
@@ -58,6 +60,7 @@ TABLE_SCHEMAS = {
     "issue_files": f"{_DELIVERY}, body string",
     ACCEPTED_TABLE: _DELIVERY,
     QUARANTINE_TABLE: f"{_DELIVERY}, body string, reason string",
+    MISTYPED_TABLE: f"{_DELIVERY}, position int, body string",
     "issue_feed": f"""
         version_id bigint, issue_id string, updated_at timestamp, visible_at timestamp, title string,
         issue_type string, raised_at_timestamp string, date_identified string, date_occurred string,

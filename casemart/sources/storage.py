@@ -113,13 +113,28 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one small, new file without running a Spark job."""
+    """Write one small, new file without running a Spark job. It gets its name only once it is complete."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    _, unfinished = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = file_system.create(unfinished, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"{path} could not be created.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small text file without running a Spark job."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -11,8 +11,12 @@ from pyspark.sql.types import StructType
 
 from casemart.session import run_together
 from casemart.sources.schemas import TABLE_SCHEMAS
+from casemart.sources.storage import exists
 
+# What a stream takes at a time: so many files of a landing folder, or Parquet files of so many bytes.
 FILES_PER_BATCH = 1000
+BATCH_BYTES_SETTING = "spark.casemart.batchBytes"
+DEFAULT_BATCH_BYTES = 1024**3
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,16 +34,18 @@ def read_table_as_stored(spark: SparkSession, folder: str, name: str) -> DataFra
     return spark.read.option("mergeSchema", True).parquet(table_path(folder, name))
 
 
-def intake_options(files_per_batch: int) -> dict[str, str]:
+def intake_options(**bound: int | str) -> dict[str, int | str]:
     """The options of a file stream that bound its batches and let no file be too old to count."""
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+    return {**bound, "maxFileAge": "36500d"}
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Read an input table as a stream that takes a bounded number of new Parquet files at a time."""
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read an input table as a stream that takes new Parquet files up to a number of bytes, but at least one."""
+    if not exists(spark, table_path(folder, name)):
+        raise FileNotFoundError(f"A stream needs a plain table to which files are added: {table_path(folder, name)}")
+    options = intake_options(maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    pattern = table_path(folder, "{" + name + "}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**intake_options(files_per_batch)).parquet(pattern)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(table_path(folder, "{" + name + "}"))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

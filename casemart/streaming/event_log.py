@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.timetext import parse_instant
 from casemart.plans.bronze.documents import parse_documents
-from casemart.sources.landing import DELIVERY_KEY, stream_deliveries
+from casemart.sources.journal import Journal
+from casemart.sources.landing import DELIVERY_KEY, DeliveryStream
 from casemart.sources.storage import work_folder
 from casemart.sources.tables import FILES_PER_BATCH
-from casemart.streaming.runner import append_rows
+from casemart.streaming.runner import append_batch, first_seen, for_each_batch, read_appended
 
 # Two events are the same if these agree; times compare as instants, however they were written.
 EVENT_COLUMNS = ("issue_id", "event_name", "event_ts", "triggered_by_user_id", "carrier")
@@ -55,17 +56,21 @@ def run_event_log(
 ) -> None:
     """Append the events of new files to the log, each once, and quarantine what cannot be read.
 
-    The stream's state knows which events are stored, so a batch never has to scan the log. All copies
-    of an event go to one task, but only those of one batch at a time, which `files_per_batch` bounds.
+    The stream's state knows which events are stored, so a batch never has to scan the log. A batch
+    that quarantines anything raises an alert.
     """
-    routed = route_events(stream_deliveries(spark, landing_dir, files_per_batch))
-    # A digest stands in for the rejected text, which can be a whole file, in the stream's state.
-    unseen = routed.withColumn("digest", F.sha2(F.to_json("rejected"), 256)).dropDuplicates([*EVENT_COLUMNS, "digest"])
-    append_rows(unseen.drop("digest"), f"{output_dir}/events", state_dir, every, partition_by="destination")
+
+    def store(unseen: DataFrame, batch_id: int) -> None:
+        refused = Observation()
+        append_batch(unseen.observe(refused, F.count("rejected").alias("rows")), f"{output_dir}/events", batch_id, "destination")
+        Journal(spark, output_dir, f"batch-{batch_id}").alert("quarantined_files_and_events", refused.get["rows"])
+
+    landing = DeliveryStream(spark, landing_dir, state_dir, output_dir)
+    for_each_batch(first_seen(route_events(landing.rows(files_per_batch))), store, state_dir, every, landing.catch_up)
 
 
 def _read(spark: SparkSession, output_dir: str, destination: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).parquet(f"{output_dir}/events").where(F.col("destination") == destination)
+    return read_appended(spark, f"{output_dir}/events", _SCHEMA).where(F.col("destination") == destination)
 
 
 def read_event_log(spark: SparkSession, output_dir: str) -> DataFrame:

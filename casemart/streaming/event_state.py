@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from casemart.plans.star.status import log_summary, timed_events
 from casemart.sources.keyed_table import KeyedTable
-from casemart.sources.storage import work_folder
-from casemart.sources.tables import FILES_PER_BATCH, stream_table
-from casemart.streaming.runner import upsert_aggregate
+from casemart.sources.storage import exists, matching_paths, read_text, work_folder, write_text
+from casemart.sources.tables import stream_table, table_path
+from casemart.streaming.runner import for_each_batch, upserting
 
 _SCHEMA = """
     issue_id string, event_rows bigint, first_event_ts timestamp, last_event_ts timestamp,
@@ -27,18 +27,26 @@ def issue_states(events: DataFrame) -> DataFrame:
     return timed_events(events).groupBy("issue_id").agg(*totals, *log_summary())
 
 
+def _require_only_appended(spark: SparkSession, table: str, state_dir: str) -> None:
+    """Remember one file of the table, and fail once it is gone: a rebuilt table's events would all count again."""
+    witness = f"{state_dir}/first_source_file"
+    if not exists(spark, witness):
+        write_text(spark, witness, next(iter(matching_paths(spark, table, "*.parquet")), table))
+    elif not exists(spark, read_text(spark, witness)):
+        raise RuntimeError(f"{table} was rebuilt since this stream began. Start with new output and state folders.")
+
+
 def run_event_state(
-    spark: SparkSession,
-    bronze_dir: str,
-    output_dir: str,
-    state_dir: str,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
+    spark: SparkSession, bronze_dir: str, output_dir: str, state_dir: str, *, every: str | None = None
 ) -> None:
-    """Fold the files that are new in the event table into the stored state of their issues."""
-    events = stream_table(spark, bronze_dir, "src_events", files_per_batch)
-    upsert_aggregate(issue_states(events), state_table(spark, output_dir), state_dir, every)
+    """Fold the files that are new in the event table into the stored state of their issues.
+
+    The table must be a plain one that only grows. An incremental layer, in which a re-sent file takes
+    rows back, is refused, and so is a table that was rebuilt.
+    """
+    events = stream_table(spark, bronze_dir, "src_events")
+    _require_only_appended(spark, table_path(bronze_dir, "src_events"), state_dir)
+    for_each_batch(issue_states(events), upserting(state_table(spark, output_dir)), state_dir, every)
 
 
 def stream_event_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.functions.timetext import parse_instant
 from casemart.jobs.bronze_batches import BatchedBronze
-from casemart.operators.expectations import names_where
 from casemart.operators.rows import latest, newer_than
 from casemart.operators.unnest import project_paths
 from casemart.plans.bronze.documents import DELIVERY_COLUMNS, DOCUMENT_ORDER, documents_of, parse_documents
 from casemart.plans.bronze.unpack import ISSUE_FIELDS
+from casemart.plans.feed.changes import with_failed_rules
 from casemart.plans.star.issues import STORED_FACT_SCHEMA, SUMMARY_COLUMNS, describe_nested_issues, with_current_age
 from casemart.session import run_together
 from casemart.sources.journal import Journal
 from casemart.sources.keyed_table import KeyedTable
-from casemart.sources.landing import DELIVERY_KEY, stream_deliveries
+from casemart.sources.landing import DELIVERY_KEY, DeliveryStream
 from casemart.sources.schemas import ACCEPTED_TABLE, DOCUMENT_MEMBERS, TABLE_SCHEMAS
-from casemart.sources.storage import cached, work_folder
+from casemart.sources.storage import stage, work_folder
 from casemart.sources.tables import FILES_PER_BATCH
 from casemart.streaming.runner import for_each_batch
 
@@ -28,44 +28,37 @@ _REJECTED = "quarantined_documents"
 _ORIGIN = f"{TABLE_SCHEMAS[ACCEPTED_TABLE]}, position int"
 
 
-def with_failed_rules(documents: DataFrame) -> DataFrame:
-    """Add `failed_rules`, which is empty text for a document that may enter the fact."""
-    created_at = F.col("RaisedAtTimestamp")
-    rules = {
-        "missing_id": F.col("Id").isNull(),
-        "missing_created_at": created_at.isNull(),
-        "unreadable_created_at": created_at.isNotNull() & parse_instant(created_at).isNull(),
-        "missing_title": F.col("Title").isNull(),
-    }
-    return documents.withColumn("failed_rules", names_where(rules))
+class Intake:
+    """What every push flow does with arriving files before `publish` gets their valid documents."""
 
-
-class ArrivalTables:
-    """The tables that the push flow keeps under its output folder."""
-
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, publish: Callable[[DataFrame, Journal], object]):
         self.output_dir = output_dir
+        self.publish = publish
         self.bronze = BatchedBronze(spark, f"{output_dir}/bronze")
         self.rejected = KeyedTable(
             spark, f"{output_dir}/{_REJECTED}", DELIVERY_KEY, f"{_ORIGIN}, failed_rules string, document string"
         )
-        self.gold = KeyedTable(spark, f"{output_dir}/fct_issues", ["issue_id"], f"{STORED_FACT_SCHEMA}, {_ORIGIN}")
 
     def ingest(self, deliveries: DataFrame, batch_id: int) -> None:
         """Take one batch of deliveries. Every step is an upsert, so a batch may come any number of times."""
         journal = Journal(deliveries.sparkSession, self.output_dir, f"batch-{batch_id}")
-        with cached(parse_documents(deliveries)) as parsed:
-            self.bronze.load(parsed, journal)
-            documents = with_failed_rules(documents_of(parsed))
-            is_valid = F.col("failed_rules") == ""
-            invalid = documents.where(~is_valid).withColumn("document", F.to_json(F.struct(*DOCUMENT_MEMBERS)))
-            written = run_together(
-                {
-                    _REJECTED: partial(self.rejected.upsert, invalid),
-                    "fct_issues": partial(self._upsert_gold, documents.where(is_valid)),
-                }
-            )
-        journal.alert(_REJECTED, written[_REJECTED])
+        parsed = stage(parse_documents(deliveries))
+        self.bronze.load(parsed, journal)
+        documents, is_valid = with_failed_rules(documents_of(parsed)), F.col("failed_rules") == ""
+        invalid = documents.where(~is_valid).withColumn("document", F.to_json(F.struct(*DOCUMENT_MEMBERS)))
+        steps = {
+            "reject": lambda: journal.alert(_REJECTED, self.rejected.upsert(invalid)),
+            "publish": partial(self.publish, documents.where(is_valid), journal),
+        }
+        run_together(steps)
+
+
+class ArrivalTables(Intake):
+    """The push flow that keeps just the issue fact, without surrogate keys."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir, lambda documents, _: self._upsert_gold(documents))
+        self.gold = KeyedTable(spark, f"{output_dir}/fct_issues", ["issue_id"], f"{STORED_FACT_SCHEMA}, {_ORIGIN}")
 
     def read_fact(self) -> DataFrame:
         """The issue fact, with ages on the snapshot date as it is now."""
@@ -90,8 +83,9 @@ def run_file_arrival(
 
     An issue's row comes from its latest valid document, whatever the order in which files are seen.
     """
-    deliveries = stream_deliveries(spark, landing_dir, files_per_batch)
-    for_each_batch(deliveries, ArrivalTables(spark, output_dir).ingest, state_dir, every)
+    landing = DeliveryStream(spark, landing_dir, state_dir, output_dir)
+    ingest = ArrivalTables(spark, output_dir).ingest
+    for_each_batch(landing.rows(files_per_batch), ingest, state_dir, every, landing.catch_up)
 
 
 def file_arrival_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from casemart.functions.kpis import sum_or_zero
 from casemart.functions.timetext import utc_hour
 from casemart.plans.bronze.documents import parse_files
 from casemart.sources.keyed_table import KeyedTable
-from casemart.sources.landing import stream_deliveries
+from casemart.sources.landing import DeliveryStream
 from casemart.sources.storage import work_folder
 from casemart.sources.tables import FILES_PER_BATCH
-from casemart.streaming.runner import upsert_aggregate
+from casemart.streaming.runner import for_each_batch, upserting
 
 # More deliveries than this in one hour are a burst.
 INTAKE_LIMIT = 10
@@ -53,8 +53,9 @@ def run_intake_monitor(
     every: str | None = None,
 ) -> None:
     """Add the files that are new in `landing_dir` to the stored monitoring table."""
-    hours = hourly_intake(stream_deliveries(spark, landing_dir, files_per_batch), intake_limit)
-    upsert_aggregate(hours, monitor_table(spark, output_dir), state_dir, every)
+    landing = DeliveryStream(spark, landing_dir, state_dir, output_dir)
+    hours = hourly_intake(landing.rows(files_per_batch), intake_limit)
+    for_each_batch(hours, upserting(monitor_table(spark, output_dir)), state_dir, every, landing.catch_up)
 
 
 def stream_intake_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

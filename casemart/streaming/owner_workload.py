@@ -10,7 +10,7 @@ from casemart.operators.rows import newer_than, union_all
 from casemart.plans.feed.versions import VERSION_ORDER, latest_versions, listed_user_ids
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.storage import cached, work_folder
-from casemart.sources.tables import FILES_PER_BATCH, stream_table
+from casemart.sources.tables import stream_table
 from casemart.streaming.runner import for_each_batch
 
 _COUNTS = ("issues", "open_issues", "customer_impacting")
@@ -34,11 +34,11 @@ class WorkloadTables:
         self.issues = KeyedTable(spark, f"{output_dir}/current_issues", ["issue_id"], _ISSUE_SCHEMA)
         self.workload = KeyedTable(spark, f"{output_dir}/owner_workload", ["user_id"], _WORKLOAD_SCHEMA)
 
-    def apply(self, versions: DataFrame, _batch_id: int) -> None:
+    def apply(self, versions: DataFrame, batch_id: int) -> None:
         """Count the versions that are newer than the stored ones, and take back those they replace.
 
-        Each table is written once per batch, the workload first. If it is a write ahead, the job
-        stopped in between, and the replayed batch must not be counted again.
+        The workload is written first and notes the batch, so that a batch which is replayed after a
+        stop between the two tables is not counted again.
         """
         incoming = latest_versions(
             versions,
@@ -48,11 +48,12 @@ class WorkloadTables:
         )
         with cached(incoming), cached(self.issues.read_keys(incoming)) as stored:
             newer = newer_than(incoming, stored, ["issue_id"], VERSION_ORDER)
-            if self.workload.version == self.issues.version:
+            counted = {"batch_id": batch_id, "after_version": self.issues.version}
+            if self.workload.notes.get("counted") != counted:
                 replaced = stored.join(newer, "issue_id", "left_semi")
                 changes = _contributions(newer, 1).union(_contributions(replaced, -1))
                 counts = union_all([changes, self.workload.read_keys(changes)]).groupBy("user_id")
-                self.workload.upsert(counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+                self.workload.upsert(counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)), counted=counted)
             self.issues.upsert(newer)
 
     def read(self) -> DataFrame:
@@ -61,16 +62,10 @@ class WorkloadTables:
 
 
 def run_owner_workload(
-    spark: SparkSession,
-    feed_dir: str,
-    output_dir: str,
-    state_dir: str,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
+    spark: SparkSession, feed_dir: str, output_dir: str, state_dir: str, *, every: str | None = None
 ) -> None:
     """Apply the versions that are new in the feed to the stored issues and their owners' workload."""
-    versions = stream_table(spark, feed_dir, "issue_feed", files_per_batch)
+    versions = stream_table(spark, feed_dir, "issue_feed")
     needed = versions.select("issue_id", *VERSION_ORDER, "owners", "issue_status", "impacts_customer")
     for_each_batch(needed, WorkloadTables(spark, output_dir).apply, state_dir, every)
 

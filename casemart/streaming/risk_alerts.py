@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from casemart.functions.kpis import CLOSED, CRITICAL_BUCKET, age_bucket, status_or_default
 from casemart.functions.timetext import parse_date, utc_date
 from casemart.sources.storage import work_folder
-from casemart.sources.tables import FILES_PER_BATCH, stream_table
-from casemart.streaming.runner import append_rows
+from casemart.sources.tables import stream_table
+from casemart.streaming.runner import append_batch, first_seen, for_each_batch, read_appended
 
 RISK_TYPE = "risk_event"
 CRITICAL_SEVERITY = "critical"
@@ -35,22 +35,16 @@ def risk_alerts(feed: DataFrame) -> DataFrame:
 
 
 def run_risk_alerts(
-    spark: SparkSession,
-    feed_dir: str,
-    output_dir: str,
-    state_dir: str,
-    *,
-    files_per_batch: int = FILES_PER_BATCH,
-    every: str | None = None,
+    spark: SparkSession, feed_dir: str, output_dir: str, state_dir: str, *, every: str | None = None
 ) -> None:
     """Append an alert for each critical version that is new in the feed, never twice for the same."""
-    alerts = risk_alerts(stream_table(spark, feed_dir, "issue_feed", files_per_batch))
-    append_rows(alerts.dropDuplicates(["version_id"]), f"{output_dir}/risk_alerts", state_dir, every)
+    alerts, folder = first_seen(risk_alerts(stream_table(spark, feed_dir, "issue_feed"))), f"{output_dir}/risk_alerts"
+    for_each_batch(alerts, lambda new, batch_id: append_batch(new, folder, batch_id), state_dir, every)
 
 
 def read_risk_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """All alerts raised so far."""
-    return spark.read.schema(_SCHEMA).parquet(f"{output_dir}/risk_alerts")
+    return read_appended(spark, f"{output_dir}/risk_alerts", _SCHEMA)
 
 
 def stream_critical_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from casemart.sources.keyed_table import KeyedTable
+from casemart.sources.storage import exists, scratch
+from casemart.sources.tables import empty_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -35,9 +37,22 @@ def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.unset(name)
 
 
-def _run(rows: DataFrame, writer: DataStreamWriter, state_dir: str, every: str | None) -> None:
-    """Work off what has arrived and return, or with `every` ('1 minute') keep running."""
-    writer = writer.option("checkpointLocation", state_dir)
+def for_each_batch(
+    rows: DataFrame, process: BatchHandler, state_dir: str, every: str | None, between: Callable[[], None] | None = None
+) -> None:
+    """Hand each micro-batch to `process`, which must be safe to repeat with the same batch.
+
+    Works off what has arrived and returns, or with `every` ('1 minute') keeps running and calls
+    `between` after each batch. Tables that a batch stages are removed when it ends.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch(batch.sparkSession):
+            process(batch, batch_id)
+        if every and between:
+            between()
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", state_dir)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _unless_set(rows.sparkSession, _STATE_SETTINGS):
         query = writer.start()
@@ -47,13 +62,8 @@ def _run(rows: DataFrame, writer: DataStreamWriter, state_dir: str, every: str |
         query.stop()
 
 
-def for_each_batch(rows: DataFrame, process: BatchHandler, state_dir: str, every: str | None) -> None:
-    """Hand each micro-batch to `process`, which must be safe to repeat with the same batch."""
-    _run(rows, rows.writeStream.outputMode("update").foreachBatch(process), state_dir, every)
-
-
-def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, state_dir: str, every: str | None) -> None:
-    """Keep a table equal to a streaming aggregate.
+def upserting(table: KeyedTable) -> BatchHandler:
+    """A handler that keeps a table equal to a streaming aggregate.
 
     Each batch writes the new totals of the keys it touched, not increments, so a replay is harmless.
     """
@@ -61,12 +71,25 @@ def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, state_dir: str, ev
     def store(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed)
 
-    for_each_batch(aggregate, store, state_dir, every)
+    return store
 
 
-def append_rows(
-    rows: DataFrame, folder: str, state_dir: str, every: str | None, partition_by: str | None = None
-) -> None:
-    """Append a stream to a Parquet folder exactly once, through Spark's file sink and its commit log."""
-    writer = rows.writeStream.format("parquet").option("path", folder)
-    _run(rows, writer.partitionBy(partition_by) if partition_by else writer, state_dir, every)
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Each different row of a stream, in the batch that first has it.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate combines them before
+    the shuffle, and a row is new as long as the first and the last batch that had it are the same.
+    """
+    batches = rows.withColumn("_batch", F.current_timestamp()).groupBy(rows.columns)
+    spans = batches.agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return spans.where("_is_new").drop("_is_new")
+
+
+def append_batch(rows: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
+    """Add a batch to a Parquet folder. It gets a subfolder of its own, which a replay overwrites."""
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/batch={batch_id}", "overwrite")
+
+
+def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows that `append_batch` has written."""
+    return spark.read.schema(schema).parquet(folder).drop("batch") if exists(spark, folder) else empty_table(spark, schema)

@@ -1,27 +1,35 @@
 """The batch jobs on real files. The cut-off JSON is made up for the tests."""
 
 import hashlib
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from casemart.jobs import full_refresh
 from casemart.jobs.bronze_batches import BatchedBronze, run_batch_load
 from casemart.jobs.dashboard import run_dashboard_refresh
 from casemart.jobs.full_refresh import run_full_refresh
-from casemart.jobs.marts import read_mart, run_marts
+from casemart.jobs.gated_refresh import read_gated, run_gated_refresh
+from casemart.jobs.marts import export_marts, read_mart, run_marts
 from casemart.jobs.quarantine import run_quarantine
 from casemart.jobs.raw_zone import delivery_audit, read_raw_zone, run_landing
+from casemart.jobs.star_check import run_star_check
 from casemart.jobs.unpack import run_unpack
 from casemart.jobs.validation import read_validated, run_validation
+from casemart.plans.star.issues import FactOptions
+from casemart.plans.star.marts import build_marts
+from casemart.queries import QUERIES
 from casemart.sources.bronze import open_bronze
 from casemart.sources.journal import Journal
 from casemart.sources.schemas import BRONZE_SCHEMAS
-from casemart.sources.tables import read_table, read_table_as_stored
+from casemart.sources.tables import read_table, read_table_as_stored, write_table
+from casemart.views import register_views
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import append_file, deliver, document, export, write_tracker
 
 CUT_OFF = '{"issues": [{"Id": "lost"}, {"Id": '
-NO_ROWS = dict.fromkeys([*BRONZE_SCHEMAS, "quarantined_files"], 0)
+NO_ROWS = dict.fromkeys([*BRONZE_SCHEMAS, "quarantined_files", "mistyped_documents"], 0)
 
 
 @pytest.fixture
@@ -48,9 +56,52 @@ def test_unpack_sets_malformed_files_aside_and_replaces_an_earlier_run(spark, la
     assert_rows(Journal(spark, output).alerts().select("subject", "count"), [("quarantined_files", 1)])
 
 
-def test_every_delivery_is_either_accepted_or_quarantined(spark, landing, output):
-    deliver(landing, "d.json", export())
-    assert run_quarantine(spark, str(landing), output) == {"accepted_files": 3, "documents": 3, "quarantined_files": 1}
+def test_every_landed_file_is_accepted_quarantined_or_reported(spark, landing, output):
+    for name, body in {"D.JSON": export(document("d", tags="x")), "deep/er/empty.json": "", "_c.json": export(), "e.txt": ""}.items():
+        deliver(landing, name, body)
+    written = run_quarantine(spark, str(landing), output)
+    assert written == {"accepted_files": 3, "documents": 4, "quarantined_files": 2, "mistyped_documents": 1}
+    refused = read_table(spark, output, "quarantined_files").select("file_path", "reason")
+    assert_rows(refused, [("c.json", "invalid_json"), ("deep/er/empty.json", "empty")])
+    assert run_landing(spark, str(landing), output) == {"issue_files": 5}
+    alerts = Journal(spark, output).alerts().select("subject", "count")
+    assert_rows(alerts, [("mistyped_documents", 1), ("quarantined_files", 2), ("skipped_files", 2)])
+
+
+def test_one_run_has_one_snapshot_and_its_marts_can_be_queried_under_report_names(spark, tmp_path, output):
+    deliver(tmp_path / "in", "a.json", export(document("a", DateIdentified="2025-01-01")))
+    options = FactOptions(snapshot=date(2026, 1, 1))
+    run_full_refresh(spark, f"{tmp_path}/in", output, report_names=True, with_dashboard=True, options=options)
+    headline = read_table_as_stored(spark, f"{output}/dashboard", "headline")
+    assert_rows(headline.select("snapshot_date", "critical_open"), [(date(2026, 1, 1), 1)])
+    register_views(spark, f"{output}/bronze", f"{output}/marts")
+    assert_rows(spark.sql("SELECT issue_id, issue_age_days FROM fct_issues"), [("a", 365)])
+
+
+def test_each_relationship_of_a_damaged_export_fails(spark, tmp_path, output):
+    child = {"issue_id": "a", "user_id": "u", "attribute_key": "k", "attribute_value": "v"}
+    children = dict.fromkeys(["src_owners", "src_departments", "src_custom_attributes"], [child])
+    tracker = write_tracker(tmp_path / "in", src_issues=[{"issue_id": "a", "modified_by_user_id": "u"}], **children)
+    marts = build_marts(open_bronze(spark, tracker))
+    marts["fct_issues"] = marts["fct_issues"].withColumn("issue_id", F.lit("other"))
+    marts["dim_person"] = marts["dim_person"].limit(0)
+    export_marts(marts, output)
+    write_table(spark.range(1).toDF("date_key"), output, "dim_date")
+    assert list(run_star_check(spark, output, output).values()) == [1] * 6
+
+
+def test_quarantined_issues_and_their_people_reach_no_mart(spark, tmp_path, output):
+    tracker = write_tracker(
+        tmp_path / "in",
+        src_issues=[{"issue_id": "good", "title": "", "created_at": "2025-01-01"}] * 2
+        + [{"issue_id": "bad", "created_at": "2030-01-01", "modified_by_user_id": "ghost"}],
+        src_owners=[{"issue_id": issue, "user_id": f"of {issue}"} for issue in ("good", "good", "bad", "gone")],
+    )
+    run_gated_refresh(spark, tracker, output)
+    assert list(run_gated_refresh(spark, tracker, output).values()) == [1, 1, 1, 0, 0]
+    assert_rows(read_mart(spark, f"{output}/marts", "fct_issues").select("issue_id", "owner_count"), [("good", 2)])
+    held = read_gated(spark, f"{output}/silver", "src_owners", "quarantine").select("issue_id", "reason")
+    assert_rows(held, [("bad", "issue_quarantined"), ("gone", "no_issue")])
 
 
 def test_marts_warn_about_missing_tables_and_can_take_report_names(spark, tmp_path, output, caplog):
@@ -145,4 +196,5 @@ def test_a_resent_file_replaces_only_its_own_rows_and_only_if_sound_and_later(sp
     batches = BatchedBronze(spark, output).batches()
     assert_rows(batches.select("file_path", "replaced", "issue_rows"), [("a.json", 1, 0), ("b.json", 1, 1)])
     assert_rows(open_bronze(spark, output).tags, [("b", "y")])
+    assert_rows(QUERIES["fct_issue_attributes"](spark, output), [("b", "new", "1")])
     assert run_marts(spark, output, f"{output}/marts")["fct_issues"] == 1

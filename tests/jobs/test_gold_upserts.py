@@ -2,13 +2,14 @@ import pytest
 
 from casemart.jobs.gold_upserts import (
     AttributeFact,
+    DepartmentBridge,
     IssueFact,
     PeopleBridge,
     PersonDimension,
     run_feed_merge,
-    run_gold_export,
 )
 from casemart.jobs.marts import read_mart
+from casemart.jobs.stored_star import run_gold_export
 from casemart.sources.bronze import read_bronze
 from casemart.sources.landing import read_deliveries
 from casemart.sources.tables import read_table
@@ -73,6 +74,23 @@ def test_a_stopped_person_merge_gives_no_key_twice(spark, tmp_path, bronze, feed
             (4, "a", "Unknown", "Owner", "inserted"),
         ],
     )
+    written = people.table.version
+    people.merge(feed(first))
+    assert people.table.version == written
+
+
+def test_department_links_with_nulls_are_confirmed_replaced_and_not_brought_back(spark, tmp_path, feed):
+    listed = [{"issue_id": "m"}, {"issue_id": "m", "department_name": "Old"}, {"issue_id": "n", "department_name": "Old"}]
+    bridge = DepartmentBridge(spark, str(tmp_path))
+    bridge.load(read_bronze(spark, write_tracker(tmp_path / "in", src_departments=listed * 2)))
+    moved = version(1, "m", 5, departments=[None, {"type": None}, {"type": {"name": "New"}}, {"type": {"name": "New"}}])
+    assert_rows(
+        bridge.merge(feed(moved, moved)).drop("department_type_id"),
+        [("m", None, "confirmed"), ("m", "New", "inserted"), ("m", "Old", "deleted"), ("n", "Old", "untouched")],
+    )
+    bridge.merge(feed(moved, version(2, "m", 4, departments=[{"type": {"name": "Old"}}])))
+    assert_rows(bridge.read(), [("m", None, None), ("m", None, "New"), ("n", None, "Old")])
+    assert bridge.table.version == 2
 
 
 def test_an_older_version_cannot_bring_removed_links_back(spark, tmp_path, bronze, feed):
@@ -88,11 +106,17 @@ def test_merged_tables_are_exported_as_marts_that_share_their_keys(spark, tmp_pa
     tracker = write_tracker(
         tmp_path / "tracker",
         src_issues=[{"issue_id": "m", "modified_by_user_id": "old"}],
-        issue_feed=[version(1, "a", 1, ["new"], modified_by_user={"id": "new"})],
+        issue_feed=[version(1, "a", 1, ["new"], modified_by_user={"id": "new"}, departments=[None])],
     )
     gold_dir, mart_dir = str(tmp_path / "gold"), str(tmp_path / "marts")
     run_feed_merge(spark, tracker, tracker, gold_dir)
-    assert run_gold_export(spark, gold_dir, mart_dir) == {"dim_person": 2, "fct_issues": 2, "bridge_issue_people": 1}
+    assert run_gold_export(spark, gold_dir, mart_dir) == {
+        "dim_person": 2,
+        "fct_issues": 2,
+        "bridge_issue_people": 1,
+        "bridge_issue_departments": 1,
+        "fct_issue_attributes": 0,
+    }
     fact = read_mart(spark, mart_dir, "fct_issues").select("issue_key", "modified_by_person_key", "is_orphaned")
     assert_rows(fact, [(1, 1, True), (2, 2, False)])
     assert_rows(read_mart(spark, mart_dir, "bridge_issue_people"), [("a", 2, "Owner")])

@@ -23,7 +23,6 @@ def test_a_large_group_of_ties_is_numbered_by_several_tasks(spark, configure):
 
 
 def test_new_keys_follow_the_greatest_and_old_ones_stay(spark):
-    registry = frame(spark, "key bigint", [(1,), (7,)])
     rows = frame(spark, "name string, key bigint", [("m", 1), ("z", None), ("a", None)])
-    assert_rows(extend_keys(rows, ["name"], "key", registry), [("m", 1), ("a", 8), ("z", 9)])
-    assert_rows(extend_keys(rows.where("key is null"), ["name"], "key", registry.limit(0)), [("a", 1), ("z", 2)])
+    assert_rows(extend_keys(rows, ["name"], "key", 7), [("m", 1), ("a", 8), ("z", 9)])
+    assert_rows(extend_keys(rows.where("key is null"), ["name"], "key", 0), [("a", 1), ("z", 2)])

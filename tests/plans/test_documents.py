@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from casemart.plans.bronze.documents import parse_files, read_documents
+from casemart.plans.bronze.documents import mistyped_documents_of, parse_documents, parse_files, read_documents
 from casemart.plans.bronze.unpack import bronze_table
 from casemart.plans.quality.drift import attribute_drift
 from casemart.sources.schemas import BRONZE_SCHEMAS, TABLE_SCHEMAS
@@ -51,9 +51,12 @@ def test_damaged_files_are_judged_like_the_standard_parser_does(spark):
     assert_rows(judged, [(body, is_sound(body)) for body in bodies])
 
 
-def test_a_member_of_the_wrong_type_refuses_the_file(spark):
-    files = parse_files(_deliveries(spark, [export(document("a", tags="x"))]), "struct<tags: array<string>>")
-    assert_rows(files.select("documents", "defect"), [(None, "unexpected_type")])
+def test_a_member_of_the_wrong_type_spoils_nothing_else_whatever_is_asked_for(spark):
+    deliveries = _deliveries(spark, [export({"tags": "x", "Id": "a"}, document("b", tags=["y"]))])
+    assert_rows(parse_documents(deliveries, ["Id"]).select("defect", "Id"), [(None, "a"), (None, "b")])
+    parsed = parse_documents(deliveries)
+    assert_rows(parsed.select("defect", "Id", "tags"), [(None, "a", None), (None, "b", ["y"])])
+    assert_rows(mistyped_documents_of(parsed).select("position", "body"), [(0, '{"tags":"x","Id":"a"}')])
 
 
 def _bags(values):
@@ -67,6 +70,9 @@ def test_attribute_values_keep_their_spelling(spark):
         **{number: number for number in numbers},
         '"1.50, \\"x\\": 2.0] \\u00e9"': '1.50, "x": 2.0] é',
         '""': "",
+        '["😀", {"\\ud842\\udfb7": 1.50}]': '["😀",{"𠮷":1.50}]',
+        '"[\\"\\\\uD83D\\u005CuDE00\\"]"': '["\\uD83D\\uDE00"]',
+        '["\\\\uD83D\\\\uDE00\\\\😀"]': '["\\\\uD83D\\\\uDE00\\\\😀"]',
         "false": "false",
         '[ 1.10, "a b", null, {"z": 1e2, "a": [ ]} ]': '[1.10,"a b",null,{"z":1e2,"a":[]}]',
     }

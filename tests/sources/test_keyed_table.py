@@ -56,3 +56,19 @@ def test_a_write_that_stops_before_its_commit_leaves_the_old_table(spark, table,
     assert_rows(table.read(), [("a", 1), ("a", 2), ("b", 3)])
     table.upsert(change)
     assert_rows(table.read(), [("a", 9), ("b", 3)])
+
+
+def test_one_key_reads_a_small_share_of_the_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
+    stored.upsert(spark.range(0, 400_000, 1, 2).selectExpr("md5(string(id)) as key", "int(id) as value"))
+    found = stored.read_keys(spark.range(7, 8).selectExpr("md5(string(id)) as key"))
+    assert [row.value for row in found.collect()] == [7]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 8000
+
+
+def test_notes_outlast_later_upserts_and_an_empty_upsert_changes_nothing(spark, table):
+    table.upsert(frame(spark, SCHEMA, [("c", 1)]), batch=4)
+    table.upsert(frame(spark, SCHEMA, [("d", 1)]))
+    assert table.insert_new(frame(spark, SCHEMA, [("c", 2)])) == 0
+    assert (table.version, table.notes) == (3, {"batch": 4})

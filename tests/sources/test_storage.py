@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from casemart.sources.storage import materialize, qualified, shared_folder, stage
+from casemart.session import run_together
+from casemart.sources.storage import exists, materialize, qualified, scratch, shared_folder, stage
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -16,3 +17,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scratch_block_removes_what_was_staged_in_it_and_nothing_else(spark):
+    before = stage(spark.range(1)).inputFiles()[0]
+    with scratch(spark):
+        inside = run_together({"inside": lambda: stage(spark.range(1))})["inside"].inputFiles()[0]
+        kept = stage(spark.range(1), keep=True).inputFiles()[0]
+    assert [exists(spark, path) for path in (before, inside, kept)] == [True, False, True]

@@ -9,17 +9,22 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from casemart.jobs.stored_star import StoredStar, exported_issues, run_gold_export
+from casemart.jobs.unpack import run_unpack
 from casemart.plans.star.issues import SUMMARY_COLUMNS
 from casemart.sources.bronze import open_bronze
 from casemart.sources.journal import Journal
+from casemart.sources.tables import BATCH_BYTES_SETTING
+from casemart.sql_specs import sql_for
 from casemart.streaming.event_log import read_event_log, read_event_quarantine, run_event_log
 from casemart.streaming.event_state import run_event_state, state_table
 from casemart.streaming.file_arrival import ArrivalTables, run_file_arrival
 from casemart.streaming.intake_monitor import monitor_table, run_intake_monitor
 from casemart.streaming.owner_workload import WorkloadTables, run_owner_workload
 from casemart.streaming.risk_alerts import read_risk_alerts, run_risk_alerts
+from casemart.streaming.star_arrival import run_star_arrival
 from tests.awkward import MALFORMED_BODIES, awkward_tables
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import append_file, deliver, document, export, version
 
 
@@ -29,8 +34,9 @@ def folders(tmp_path):
 
 
 @pytest.fixture
-def feed_in_pieces(spark, folders):
+def feed_in_pieces(spark, folders, configure):
     """Run a job on two files of a table, one at a time, and again when a third has arrived."""
+    configure({BATCH_BYTES_SETTING: "1"})
 
     def feed(run, table, *, stops):
         rows = awkward_tables()[table]
@@ -39,11 +45,11 @@ def feed_in_pieces(spark, folders):
         append_file(folders[0], table, rows[1::3])
         if stops:
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                run(spark, *folders, files_per_batch=1)
+                run(spark, *folders)
         else:
-            run(spark, *folders, files_per_batch=1)
+            run(spark, *folders)
         append_file(folders[0], table, rows[2::3])
-        run(spark, *folders, files_per_batch=1)
+        run(spark, *folders)
         assert len(list(Path(folders[2]).glob("commits/[0-9]*"))) == 3
         return folders[1]
 
@@ -64,7 +70,10 @@ def test_file_arrival_on_real_files_quarantines_and_alerts(spark, folders):
     deliver(landing, "a.json", export(document("a"), document("b")), at_hour=1)
     deliver(landing, "delivery=2/a.json", export(document("a", Title=None, RaisedAtTimestamp="n/a")), at_hour=900)
     # A broken file, made up for the test.
-    deliver(landing, "b.json", "{", at_hour=2)
+    deliver(landing, "B.JSON", "{", at_hour=2)
+    deliver(landing, "empty.json", "", at_hour=2)
+    deliver(landing, "_hidden.json", export(), at_hour=2)
+    run_file_arrival(spark, *folders)
     run_file_arrival(spark, *folders)
 
     tables = ArrivalTables(spark, folders[1])
@@ -72,7 +81,7 @@ def test_file_arrival_on_real_files_quarantines_and_alerts(spark, folders):
     assert_rows(open_bronze(spark, f"{folders[1]}/bronze").issues.select("issue_id", "title"), [("a", None)])
     assert_rows(tables.rejected.read().select("failed_rules"), [("unreadable_created_at,missing_title",)])
     alerts = Journal(spark, folders[1]).alerts().select("subject", "count")
-    assert_rows(alerts, [("quarantined_documents", 1), ("quarantined_files", 1)])
+    assert_rows(alerts, [("quarantined_documents", 1), ("quarantined_files", 2), ("skipped_files", 1)])
 
 
 def test_event_state_counts_a_replayed_batch_once(spark, awkward_dir, feed_in_pieces, stop_at_upsert):
@@ -101,6 +110,8 @@ def test_event_log_keeps_each_event_once_across_restarts(spark, awkward_dir, fol
     assert_matches_sql(read_event_log(spark, output_dir), "stream_event_log", awkward_dir)
     malformed = read_event_quarantine(spark, output_dir).where("reason != 'unreadable_time'")
     assert_rows(malformed.select("raw_text"), [(body,) for body in MALFORMED_BODIES])
+    alerted = sum(row["count"] for row in Journal(spark, output_dir).alerts().collect())
+    assert alerted == read_event_quarantine(spark, output_dir).count()
 
 
 def test_risk_alerts_are_raised_once_across_restarts(spark, awkward_dir, folders, feed_in_pieces):
@@ -134,3 +145,29 @@ def test_a_file_that_is_noticed_months_late_counts_in_its_own_hour(spark, folder
     run_intake_monitor(spark, *folders)
     hours = monitor_table(spark, folders[1]).read().select("hour_start", "deliveries", "document_count")
     assert_rows(hours, [(datetime(2025, 1, 1), 1, 1), (datetime(2025, 4, 1), 1, 0)])
+
+
+def test_arriving_files_keep_five_marts_whose_keys_stay(spark, awkward_dir, tmp_path, feed_in_pieces, stop_at_upsert):
+    stop_at_upsert("bridge_issue_people", 2)
+    output_dir = feed_in_pieces(run_star_arrival, "issue_files", stops=True)
+    run_gold_export(spark, output_dir, f"{tmp_path}/marts")
+    exported = exported_issues(spark, f"{tmp_path}/marts").drop("modified_by_person_key").toArrow()
+    expected = run_sql(sql_for("file_arrival_star_job"), awkward_dir)
+    assert_rows(exported.drop_columns("issue_key"), expected.drop_columns("issue_key"))
+
+    keys, first = exported.select(["issue_id", "issue_key"]), StoredStar(spark, output_dir).fact.table
+    first.as_of = 1
+    assert set(rows_of(first.read().select(keys.column_names))) <= set(rows_of(keys))
+    assert sorted(keys["issue_key"].to_pylist()) == list(range(1, keys.num_rows + 1))
+
+
+def test_event_state_refuses_a_table_that_is_absent_or_was_rebuilt(spark, tmp_path, folders):
+    deliver(tmp_path / "in", "a.json", export(document("a", events=[{"event": "open", "timestamp": "2025-01-01"}])))
+    with pytest.raises(FileNotFoundError, match="plain table"):
+        run_event_state(spark, *folders)
+    run_unpack(spark, f"{tmp_path}/in", folders[0])
+    run_event_state(spark, *folders)
+    run_unpack(spark, f"{tmp_path}/in", folders[0])
+    with pytest.raises(RuntimeError, match="rebuilt"):
+        run_event_state(spark, *folders)
+    assert_rows(state_table(spark, folders[1]).read().select("event_rows"), [(1,)])

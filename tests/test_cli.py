@@ -15,6 +15,8 @@ def test_from_a_json_file_to_sql_over_the_marts(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["fct_issues"] == 1
     main(["sql", "SELECT tag_value, age_bucket FROM fct_issues JOIN src_tags USING (issue_id)", bronze_dir, mart_dir])
     assert "|urgent   |Stale (8-30 Days)|" in capsys.readouterr().out
+    main(["sql", "SELECT * FROM src_tags, range(50)", bronze_dir, "--output-dir", str(tmp_path)])
+    assert json.loads(capsys.readouterr().out) == {"result": 50}
     main(["preview", bronze_dir])
     assert "About a" in capsys.readouterr().out
 
