@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, *, keep: bool = False) -> DataFrame:
+def stage(rows: DataFrame, *, keep: bool = False, compression: str = "zstd") -> DataFrame:
     """Like `materialize`, but as Parquet: readers prune columns and plan with the true size.
 
     Inside a `scratch` block, the files last until the block ends, unless they are to be kept.
@@ -55,7 +55,7 @@ def stage(rows: DataFrame, *, keep: bool = False) -> DataFrame:
     path = work_folder(rows.sparkSession, "stage")
     if not keep:
         _STAGED.get([]).append(path)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
