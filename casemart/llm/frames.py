@@ -90,7 +90,7 @@ def meet_blocks(queries: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """
 
     def once_per_block(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
-        counts = other.where(F.col("block") == 0).select(key, F.col("blocks").alias(name))
+        counts = other.select(key, F.col("blocks").alias(name)).distinct()
         counted = lookup(rows, counts, key, "inner")
         return counted.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1)))
 
