@@ -156,7 +156,7 @@ def train_quality_model(
     """Fit the classifier to the texts of the documents that `labels` (`doc_id`, `quality`) marks 0 or 1.
 
     The log-count ratios come from all labelled documents. The hinge-loss model is fitted to a sample
-    of them, chosen by hash, of at most `max_examples` texts and about `max_features` indicators.
+    of them, chosen by hash, of at most `max_examples` different texts and about `max_features` indicators.
 
     Labels with a null `doc_id` or another value than 0 or 1 are ignored, and so is an id that has
     both. Repeated labels count once, repeated documents each time. A null text counts as empty.
@@ -168,7 +168,7 @@ def train_quality_model(
     with workspace(docs.sparkSession):
         labelled = lookup(docs.select("doc_id", "text"), broadcast_if_small(agreed), "doc_id", "inner")
         featurised = annotate(labelled, _featurise, "features binary, count long")
-        draw = F.shiftrightunsigned(F.xxhash64("doc_id", "features"), 11) / 2**53
+        draw = F.shiftrightunsigned(F.xxhash64("features", "label"), 11) / 2**53
         examples = stage(featurised.select("features", "count", "label", draw.alias("draw")))
         ratios = _log_count_ratios(examples, smoothing)
         texts, features = examples.agg(F.count("*"), F.sum("count")).first()
