@@ -35,7 +35,7 @@ from casemart.streaming.file_arrival import run_file_arrival
 from casemart.streaming.intake_monitor import INTAKE_LIMIT, run_intake_monitor
 from casemart.streaming.owner_workload import run_owner_workload
 from casemart.streaming.risk_alerts import run_risk_alerts
-from casemart.streaming.star_arrival import run_star_arrival
+from casemart.streaming.star_arrival import run_feed_arrival, run_star_arrival
 from casemart.views import register_views
 
 
@@ -126,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_export_options(job("export-gold", run_gold_export, "gold_dir", "mart_dir"))
 
     stream("stream-files", run_star_arrival, "landing_dir")
+    stream("stream-feed", run_feed_arrival, "feed_dir")
     stream("stream-fact", run_file_arrival, "landing_dir")
     stream("stream-event-log", run_event_log, "landing_dir")
     stream("stream-event-state", run_event_state, "bronze_dir")

@@ -89,7 +89,9 @@ def protect_backslashes(text: Column) -> Column:
 def decode_pairs(value: Column) -> Column:
     """Undo `protect_backslashes` in a parsed value, and turn the parser's pairs of escapes into characters."""
     pieces = F.split(F.regexp_replace(value, r"\\u(D[89AB]..)\\u(D[C-F]..)", f"{_PAIR}$1$2{_PAIR}"), _PAIR)
-    decoded = F.transform(pieces, lambda piece, no: F.when(no % 2 == 1, F.decode(F.unhex(piece), "UTF-16BE")).otherwise(piece))
+    decoded = F.transform(
+        pieces, lambda piece, no: F.when(no % 2 == 1, F.decode(F.unhex(piece), "UTF-16BE")).otherwise(piece)
+    )
     return F.replace(F.array_join(decoded, ""), F.lit(_LITERAL))
 
 

@@ -178,7 +178,9 @@ class PeopleBridge(_Bridge):
 
     def _listed(self) -> Column:
         def in_role(role: str, array: str) -> Column:
-            return F.transform(listed_user_ids(array), lambda user: F.struct(user.alias("id"), F.lit(role).alias("role")))
+            return F.transform(
+                listed_user_ids(array), lambda user: F.struct(user.alias("id"), F.lit(role).alias("role"))
+            )
 
         return F.concat(*(in_role(role, array) for role, array in ROLE_ARRAYS.items()))
 

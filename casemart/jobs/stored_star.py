@@ -19,7 +19,7 @@ from casemart.jobs.marts import export_marts, link_counts, read_mart
 from casemart.operators.joins import lookup
 from casemart.operators.keys import dense_key
 from casemart.operators.rows import latest, newer_than, union_all
-from casemart.plans.bronze.documents import documents_of, malformed_files_of, parse_documents
+from casemart.plans.bronze.documents import documents_of, malformed_files_of, mistyped_documents_of, parse_documents
 from casemart.plans.bronze.unpack import bronze_table
 from casemart.plans.feed.changes import CHANGE_ORDER, feed_changes, file_changes, with_failed_rules
 from casemart.plans.star.attributes import attribute_fact
@@ -31,7 +31,7 @@ from casemart.sources.bronze import Bronze
 from casemart.sources.journal import Journal
 from casemart.sources.keyed_table import KeyedTable
 from casemart.sources.landing import DELIVERY_KEY, read_deliveries
-from casemart.sources.schemas import DOCUMENT_MEMBERS, QUARANTINE_TABLE, TABLE_SCHEMAS
+from casemart.sources.schemas import DOCUMENT_MEMBERS, MISTYPED_TABLE, QUARANTINE_TABLE, TABLE_SCHEMAS
 from casemart.sources.storage import (
     exists,
     literal_pattern,
@@ -136,24 +136,29 @@ class StoredStar:
         write_text(self.spark, self._record_path(self.merges + 1), json.dumps([table.version for table in self.tables]))
 
 
-def _valid_changes(spark: SparkSession, feed_dir: str | None, input_dir: str | None, journal: Journal) -> DataFrame:
-    """The changes of the given channels that may be merged. Malformed files and invalid changes are quarantined."""
-    channels, refused = [], {}
-    if feed_dir:
-        channels.append(feed_changes(read_table_as_stored(spark, feed_dir, "issue_feed")))
+def valid_changes(changes: DataFrame, journal: Journal) -> DataFrame:
+    """The changes that may be merged. The others are quarantined, with an alert for those that are new."""
+    judged, is_valid = with_failed_rules(changes), F.col("failed_rules") == ""
+    document = F.to_json(F.struct(*DOCUMENT_MEMBERS)).alias("document")
+    invalid = judged.where(~is_valid).select(*CHANGE_ORDER, "failed_rules", document).distinct()
+    table = KeyedTable(
+        journal.spark, f"{journal.folder}/{INVALID_CHANGES}", ["version_id", "from_feed"], invalid.schema
+    )
+    journal.alert(INVALID_CHANGES, table.insert_new(invalid))
+    return judged.where(is_valid).drop("failed_rules")
+
+
+def _read_changes(spark: SparkSession, feed_dir: str | None, input_dir: str | None, journal: Journal) -> DataFrame:
+    """The valid changes of the given channels. Malformed files are quarantined."""
+    channels = [feed_changes(read_table_as_stored(spark, feed_dir, "issue_feed"))] if feed_dir else []
     if input_dir:
         parsed = stage(parse_documents(read_deliveries(spark, input_dir, alert_dir=journal.folder)))
         channels.append(file_changes(documents_of(parsed)))
-        files = KeyedTable(spark, f"{journal.folder}/{QUARANTINE_TABLE}", DELIVERY_KEY, TABLE_SCHEMAS[QUARANTINE_TABLE])
-        refused[QUARANTINE_TABLE] = partial(files.insert_new, malformed_files_of(parsed))
-
-    judged, is_valid = with_failed_rules(union_all(channels)), F.col("failed_rules") == ""
-    document = F.to_json(F.struct(*DOCUMENT_MEMBERS)).alias("document")
-    invalid = judged.where(~is_valid).select(*CHANGE_ORDER, "failed_rules", document).distinct()
-    table = KeyedTable(spark, f"{journal.folder}/{INVALID_CHANGES}", ["version_id", "from_feed"], invalid.schema)
-    for subject, count in run_together({**refused, INVALID_CHANGES: partial(table.insert_new, invalid)}).items():
-        journal.alert(subject, count)
-    return judged.where(is_valid).select(*CHANGE_ORDER, *DOCUMENT_MEMBERS)
+        faults = {QUARANTINE_TABLE: malformed_files_of(parsed), MISTYPED_TABLE: mistyped_documents_of(parsed)}
+        for name, rows in faults.items():
+            table = KeyedTable(spark, f"{journal.folder}/{name}", DELIVERY_KEY, TABLE_SCHEMAS[name])
+            journal.alert(name, table.insert_new(rows))
+    return valid_changes(union_all(channels), journal)
 
 
 def run_star_merge(
@@ -175,7 +180,7 @@ def run_star_merge(
         if bronze_dir and not star.merges:
             steps["load"] = lambda: star.load(run_gate(spark, bronze_dir, f"{gold_dir}/silver"))
         if feed_dir or input_dir:
-            steps["changes"] = partial(_valid_changes, spark, feed_dir, input_dir, journal)
+            steps["changes"] = partial(_read_changes, spark, feed_dir, input_dir, journal)
         if (changes := run_together(steps).get("changes")) is not None:
             star.merge(changes, journal)
 

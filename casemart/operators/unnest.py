@@ -81,7 +81,9 @@ def _as_text(value: Column, data_type: DataType) -> Column:
 
 def as_text_map(rows: DataFrame, bag: str) -> Column:
     """A struct column as a map from its field names to their values as text."""
-    pairs = [(F.lit(field.name), _as_text(F.col(bag)[field.name], field.dataType)) for field in rows.schema[bag].dataType]
+    pairs = [
+        (F.lit(field.name), _as_text(F.col(bag)[field.name], field.dataType)) for field in rows.schema[bag].dataType
+    ]
     return F.create_map(*(part for pair in pairs for part in pair))
 
 

@@ -121,7 +121,8 @@ def malformed_files_of(parsed: DataFrame) -> DataFrame:
 
 def mistyped_documents_of(parsed: DataFrame) -> DataFrame:
     """The text, as `body`, of each document among the rows of `parse_documents` that lost a member to its type."""
-    return parsed.where(F.col("defect").isNull() & F.col("body").isNotNull()).select(*DELIVERY_COLUMNS, "position", "body")
+    mistyped = parsed.where(F.col("defect").isNull() & F.col("body").isNotNull())
+    return mistyped.select(*DELIVERY_COLUMNS, "position", "body")
 
 
 def read_documents(deliveries: DataFrame, members: Collection[str] = DOCUMENT_MEMBERS) -> DataFrame:

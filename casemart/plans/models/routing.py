@@ -33,7 +33,9 @@ def _candidates(labels: DataFrame) -> DataFrame:
 def _evidence(training: DataFrame, labels: DataFrame, smoothing: float) -> DataFrame:
     """For each `term` and department, the log of how much likelier the department makes it than one without it."""
     per_issue = training.select("issue_id", F.explode("terms").alias("term")).groupBy("issue_id", "term").count()
-    counts = stage(lookup(per_issue, labels, "issue_id", "inner").groupBy("term", _NAME).agg(F.sum("count").alias("both")))
+    counts = stage(
+        lookup(per_issue, labels, "issue_id", "inner").groupBy("term", _NAME).agg(F.sum("count").alias("both"))
+    )
     rows = counts
     for key, total in (("term", "of_term"), (_NAME, "of_department")):
         rows = lookup(rows, counts.groupBy(key).agg(F.sum("both").alias(total)), key)

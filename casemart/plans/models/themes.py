@@ -47,7 +47,9 @@ def _clusters(weights: DataFrame, themes: int, seed: int) -> DataFrame:
         F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
     )
     # SQL has no constructor for MLlib's sparse vectors, but it can parse one from its stored form.
-    stored = F.expr(f"struct(struct(0 as type, {DIMENSIONS} as size, cells.index as indices, cells.value as values) as v)")
+    stored = F.expr(
+        f"struct(struct(0 as type, {DIMENSIONS} as size, cells.index as indices, cells.value as values) as v)"
+    )
     vector = F.from_json(F.to_json(stored), StructType().add("v", VectorUDT()))["v"]
     vectors = stage(rows.select("issue_id", "length", vector.alias("features")))
     if vectors.isEmpty():
@@ -61,7 +63,9 @@ def _labels(weights: DataFrame, clusters: DataFrame) -> DataFrame:
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     sums = lookup(weights, clusters, "issue_id").groupBy("cluster", "term")
     sums = sums.agg(F.sum(F.col("weight") / F.col("length")).alias("weight"))
-    telling = sums.withColumn("weight", F.when(F.array_contains(stop_words, F.col("term")), 0).otherwise(F.col("weight")))
+    telling = sums.withColumn(
+        "weight", F.when(F.array_contains(stop_words, F.col("term")), 0).otherwise(F.col("weight"))
+    )
     heaviest = top_per_group(telling, ["cluster"], [F.desc("weight"), "term"], LABEL_TERMS, "rank")
     named = heaviest.withColumn("top", F.max("weight").over(Window.partitionBy("cluster"))).where("weight >= top / 3")
     return named.groupBy("cluster").agg(F.array_join(F.sort_array(F.collect_list("term")), ", ").alias("theme_label"))

@@ -79,7 +79,9 @@ def read_deliveries(
         deliveries = read_table(spark, folder, DELIVERY_TABLE)
         return deliveries.where(F.col("file_path").isin(*file_paths)) if file_paths else deliveries
     paths = [qualified(spark, f"{folder}/{path}") for path in set(file_paths)]
-    scanned = spark.read.load(list(map(literal_pattern, paths or [folder])), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+    scanned = spark.read.load(
+        list(map(literal_pattern, paths or [folder])), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS
+    )
     empty = _empty_files(spark, folder, alert_dir)
     return _as_deliveries(scanned.unionByName(empty.where(F.col("path").isin(paths)) if paths else empty), folder)
 

@@ -43,7 +43,9 @@ def unread_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
             if rows:
                 yield pa.record_batch(list(zip(*rows)), names=["path", "modified_millis", "kind"])
 
-    level = found = materialize(spark.range(0, 1, 1, 1).select(F.lit(root).alias("path")).mapInArrow(list_folders, _SCHEMA))
+    level = found = materialize(
+        spark.range(0, 1, 1, 1).select(F.lit(root).alias("path")).mapInArrow(list_folders, _SCHEMA)
+    )
     while count := (folders := level.where(F.col("kind") == "folder")).count():
         tasks = min(count, spark.sparkContext.defaultParallelism)
         level = materialize(folders.repartition(tasks).mapInArrow(list_folders, _SCHEMA))

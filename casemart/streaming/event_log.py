@@ -62,7 +62,9 @@ def run_event_log(
 
     def store(unseen: DataFrame, batch_id: int) -> None:
         refused = Observation()
-        append_batch(unseen.observe(refused, F.count("rejected").alias("rows")), f"{output_dir}/events", batch_id, "destination")
+        append_batch(
+            unseen.observe(refused, F.count("rejected").alias("rows")), f"{output_dir}/events", batch_id, "destination"
+        )
         Journal(spark, output_dir, f"batch-{batch_id}").alert("quarantined_files_and_events", refused.get["rows"])
 
     landing = DeliveryStream(spark, landing_dir, state_dir, output_dir)

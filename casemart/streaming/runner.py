@@ -92,4 +92,6 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int, *partition_by: str
 
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All rows that `append_batch` has written."""
-    return spark.read.schema(schema).parquet(folder).drop("batch") if exists(spark, folder) else empty_table(spark, schema)
+    if not exists(spark, folder):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(folder).drop("batch")

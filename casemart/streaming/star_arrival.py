@@ -1,15 +1,15 @@
-"""The push flow through to the report: arriving files keep all five marts current."""
+"""The push flow through to the report: arriving files or feed versions keep all five marts current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.jobs.stored_star import StoredStar, exported_issues, run_gold_export
-from casemart.plans.feed.changes import file_changes
+from casemart.jobs.stored_star import StoredStar, exported_issues, run_gold_export, valid_changes
+from casemart.plans.feed.changes import feed_changes, file_changes
 from casemart.sources.journal import Journal
 from casemart.sources.landing import DeliveryStream
 from casemart.sources.storage import work_folder
-from casemart.sources.tables import FILES_PER_BATCH
+from casemart.sources.tables import FILES_PER_BATCH, stream_table
 from casemart.streaming.file_arrival import Intake
 from casemart.streaming.runner import for_each_batch
 
@@ -36,6 +36,18 @@ def run_star_arrival(
     for_each_batch(landing.rows(files_per_batch), ingest, state_dir, every, landing.catch_up)
 
 
+def run_feed_arrival(
+    spark: SparkSession, feed_dir: str, output_dir: str, state_dir: str, *, every: str | None = None
+) -> None:
+    """Merge only what is new in the feed into the five stored marts, however late a version was published."""
+
+    def merge(versions: DataFrame, batch_id: int) -> None:
+        journal = Journal(spark, output_dir, f"feed-batch-{batch_id}")
+        StoredStar(spark, output_dir).merge(valid_changes(feed_changes(versions), journal), journal)
+
+    for_each_batch(stream_table(spark, feed_dir, "issue_feed"), merge, state_dir, every)
+
+
 def file_arrival_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files into five empty marts, export them and give each issue as they show it."""
     folder = work_folder(spark, "star-arrival")

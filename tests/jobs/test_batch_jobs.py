@@ -57,7 +57,9 @@ def test_unpack_sets_malformed_files_aside_and_replaces_an_earlier_run(spark, la
 
 
 def test_every_landed_file_is_accepted_quarantined_or_reported(spark, landing, output):
-    for name, body in {"D.JSON": export(document("d", tags="x")), "deep/er/empty.json": "", "_c.json": export(), "e.txt": ""}.items():
+    for name, body in {
+        "D.JSON": export(document("d", tags="x")), "deep/er/empty.json": "", "_c.json": export(), "e.txt": ""
+    }.items():
         deliver(landing, name, body)
     written = run_quarantine(spark, str(landing), output)
     assert written == {"accepted_files": 3, "documents": 4, "quarantined_files": 2, "mistyped_documents": 1}

@@ -80,7 +80,9 @@ def test_a_stopped_person_merge_gives_no_key_twice(spark, tmp_path, bronze, feed
 
 
 def test_department_links_with_nulls_are_confirmed_replaced_and_not_brought_back(spark, tmp_path, feed):
-    listed = [{"issue_id": "m"}, {"issue_id": "m", "department_name": "Old"}, {"issue_id": "n", "department_name": "Old"}]
+    listed = [
+        {"issue_id": "m"}, {"issue_id": "m", "department_name": "Old"}, {"issue_id": "n", "department_name": "Old"}
+    ]
     bridge = DepartmentBridge(spark, str(tmp_path))
     bridge.load(read_bronze(spark, write_tracker(tmp_path / "in", src_departments=listed * 2)))
     moved = version(1, "m", 5, departments=[None, {"type": None}, {"type": {"name": "New"}}, {"type": {"name": "New"}}])

@@ -10,7 +10,9 @@ VALID = {"raised_at_timestamp": "2025-01-01"}
 
 
 def delivery(number: int, at_hour: float, *documents: dict) -> dict:
-    return {"delivery_id": number, "file_path": f"{number}.json", "landed_at": hour(at_hour), "body": export(*documents)}
+    return {
+        "delivery_id": number, "file_path": f"{number}.json", "landed_at": hour(at_hour), "body": export(*documents)
+    }
 
 
 def test_the_newest_valid_change_wins_whichever_channel_is_merged_first(spark, tmp_path):
@@ -23,7 +25,9 @@ def test_the_newest_valid_change_wins_whichever_channel_is_merged_first(spark, t
             version(2, "z", 5, ["replaced"], title="feed", custom_attribute_data={"review_round": 2}, **VALID),
             version(3, "z", 9, ["invalid"], **VALID),
         ],
-        issue_files=[delivery(7, 5, document("tied", Title="file")), delivery(8, 6, document("z", Title="file"), document("a"))],
+        issue_files=[
+            delivery(7, 5, document("tied", Title="file")), delivery(8, 6, document("z", Title="file"), document("a"))
+        ],
     )
     gold_dir = str(tmp_path / "gold")
     star = StoredStar(spark, gold_dir)

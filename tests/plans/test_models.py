@@ -111,7 +111,9 @@ def test_a_dominant_theme_is_named_and_no_term_or_row_is_left_out(spark, tmp_pat
         for group in range(30)
         for number in range(40)
     ]
-    issues += [{"issue_id": "outage/twice", "title": title} for title in ("payment outage", "~")] + [{"issue_id": "tag"}]
+    issues += [
+        {"issue_id": "outage/twice", "title": title} for title in ("payment outage", "~")
+    ] + [{"issue_id": "tag"}]
     tags = [{"issue_id": "tag", "tag_value": "once"}]
     bronze = read_bronze(spark, write_tracker(tmp_path, src_issues=issues, src_tags=tags))
     labels = dict(rows_of(cluster_themes(bronze.issues, bronze.tags).select("issue_id", "theme_label")))

@@ -22,7 +22,7 @@ from casemart.streaming.file_arrival import ArrivalTables, run_file_arrival
 from casemart.streaming.intake_monitor import monitor_table, run_intake_monitor
 from casemart.streaming.owner_workload import WorkloadTables, run_owner_workload
 from casemart.streaming.risk_alerts import read_risk_alerts, run_risk_alerts
-from casemart.streaming.star_arrival import run_star_arrival
+from casemart.streaming.star_arrival import run_feed_arrival, run_star_arrival
 from tests.awkward import MALFORMED_BODIES, awkward_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import append_file, deliver, document, export, version
@@ -171,3 +171,12 @@ def test_event_state_refuses_a_table_that_is_absent_or_was_rebuilt(spark, tmp_pa
     with pytest.raises(RuntimeError, match="rebuilt"):
         run_event_state(spark, *folders)
     assert_rows(state_table(spark, folders[1]).read().select("event_rows"), [(1,)])
+
+
+def test_a_late_feed_file_adds_its_issues_and_replaces_no_newer_state(spark, folders):
+    for versions in ([(1, "a", 5)], [(2, "a", 4), (3, "b", 1)]):
+        rows = [version(*each, title=str(each[0]), raised_at_timestamp="2025-01-01") for each in versions]
+        append_file(folders[0], "issue_feed", rows)
+        run_feed_arrival(spark, *folders)
+    fact = StoredStar(spark, folders[1]).marts()["fct_issues"]
+    assert_rows(fact.select("issue_key", "issue_id", "title"), [(1, "a", "1"), (2, "b", "3")])

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrameWriter
 
 from casemart.queries import QUERIES
 from casemart.sql_specs import has_sql
@@ -19,7 +20,26 @@ UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|windowspecdef
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request):
+def checked_steps(spark):
+    """Fail any write or checkpoint inside a query whose own plan would not scale."""
+
+    def checking(action, rows_of):
+        def run(self, *args, **kwargs):
+            assert not re.search(UNSCALABLE, rows_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *args, **kwargs)
+
+        return run
+
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", checking(frame_type.checkpoint, lambda rows: rows))
+        for name in ("parquet", "csv", "json"):
+            patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, checked_steps):
     """The selected queries, run a few at a time, because each spends most of its time waiting."""
 
     @inheritable_thread_target(spark)
