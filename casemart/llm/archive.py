@@ -27,7 +27,7 @@ def address_of(content: Column | str) -> Column:
 
 
 def _store(payloads: DataFrame, heads: DataFrame, folder: str) -> None:
-    """Write both tables, the heads last. Payloads count as one only if their bytes are equal, not just their digests."""
+    """Write both tables, the heads last. Payloads count as one only if their very bytes are equal."""
     filled = payloads.where(F.octet_length("payload") > 0)
     distinct = filled.distinct().select(address_of("payload").alias("address"), "payload")
     distinct.write.parquet(table_path(folder, "payloads"), compression="zstd")

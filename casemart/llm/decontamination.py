@@ -87,7 +87,7 @@ def _item_windows(batches: Batches, rule: LeakRule) -> Iterator[list]:
         own_width = np.repeat(np.minimum(tokens.counts, rule.window), tokens.counts)
         for width in np.unique(own_width):
             for hashes, firsts, typed in _windows(tokens, width):
-                words = arrays.offsets_of((tokens.kinds == Kind.WORD) | (~np.bool_(typed) & (tokens.kinds == Kind.NAME)))
+                words = arrays.offsets_of(np.isin(tokens.kinds, [Kind.WORD] if typed else [Kind.WORD, Kind.NAME]))
                 telling = (own_width[firsts] == width) & (words[firsts + width] - words[firsts] >= rule.least_words)
                 yield from _described(part.column("key"), tokens, hashes[telling], firsts[telling], width)
 
@@ -127,7 +127,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), "text")
     seen = map_batches(keyed, partial(_document_windows, bloom=bloom, widths=widths), _WINDOW)
 
-    of_items = wanted.select("window", *(F.col(name).alias(f"item_{name}") for name in ("key", "tokens", "at", "slots")))
+    of_items = wanted.select(
+        "window", *(F.col(name).alias(f"item_{name}") for name in ("key", "tokens", "at", "slots"))
+    )
     hits = lookup(seen, of_items, "window", "inner")
     substitutions = """filter(
         transform(item_slots, slot -> struct(

@@ -255,7 +255,7 @@ open-game         game          open game licen[cs]e
 
 # Sentences that only the text of one license, or its standard notice, contains.
 WORDINGS = r"""
-mit               hereby        permission is hereby granted free of charge to any person obtaining a copy of this software
+mit               hereby        hereby granted free of charge to any person obtaining a copy of this software
 bsl-1.0           organization  granted free of charge to any person or organization obtaining a copy
 ofl-1.1           font          to any person obtaining a copy of the font software
 isc               fee           distribute this software for any purpose with or without fee is hereby granted provided
@@ -269,8 +269,8 @@ beerware          beer          you can buy me a beer in return
 apache-2.0        asf           licensed to the apache software foundation asf under one or more contributor
 mpl-2.0           mozilla       source code form is subject to the terms of the mozilla public license
 perl              perl          under the same terms as perl(?: 5)? itself
-gpl-2.0           foundation    gnu general public license as published by the free software foundation (?:either )?version 2
-gpl-3.0           foundation    gnu general public license as published by the free software foundation (?:either )?version 3
+gpl-2.0           foundation    gnu general public license as published by ... foundation (?:either )?version 2
+gpl-3.0           foundation    gnu general public license as published by ... foundation (?:either )?version 3
 lgpl-2.1          lesser        gnu lesser general public license as published by ... version 2 1
 lgpl-3.0          lesser        gnu lesser general public license as published by ... version 3
 agpl-3.0          affero        gnu affero general public license as published by ... version 3
@@ -284,7 +284,7 @@ us-government-work government   work of the (?:united states|u s) (?:federal )?g
 
 # Statements that a license does not apply. They suppress the names within them.
 DENIALS = r"""
-denied            under         (?:not|no longer|never) (?:licen[cs]ed|released|distributed|available) under (?:\S+ ){0,2}\S+
+denied            under         (?:not|no longer|never) (?:licen[cs]ed|released|distributed) under (?:\S+ ){0,2}\S+
 denied            covered       (?:not|no longer) covered by (?:\S+ ){1,5}licen[cs]e
 denied            apply         licen[cs]e does not apply
 """

@@ -21,7 +21,7 @@ from casemart.llm.tasks import annotate
 # Lower case for A-Z, and a space for every other ASCII character that is no letter or digit.
 _FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _SHORTHANDS = {"... ": r"(?:\S+ ){0,6}?", "VERSION ": "(?:v ?|ver |version )?"}
-_DETECTION = "struct<label: string, first_word: long, last_word: long, confidence: double, base: boolean, kept: boolean>"
+_DETECTION = "label: string, first_word: long, last_word: long, confidence: double, base: boolean, kept: boolean"
 
 
 class Rule(NamedTuple):
@@ -111,4 +111,4 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     def measure(texts: pa.Array) -> Iterable:
         return zip(*map(scanner.scan, texts.cast(pa.binary()).to_pylist()))
 
-    return annotate(docs, measure, f"n_words long, detections array<{_DETECTION}>")
+    return annotate(docs, measure, f"n_words long, detections array<struct<{_DETECTION}>>")

@@ -77,7 +77,8 @@ def _words_per_weight(sources: DataFrame, budget: int, max_epochs: int) -> float
     order = [F.col("source_size") / F.col("weight"), "source_key"]
     filled = totals_before(wanted, order, {"capped": F.col("source_size") * max_epochs, "spent": F.col("weight")})
     open_weight = wanted.agg(F.sum("weight")).scalar() - F.col("spent")
-    return filled.select(((budget - F.col("capped")) / open_weight).alias("level")).agg(F.max("level")).first()[0] or 0.0
+    levels = filled.select(((budget - F.col("capped")) / open_weight).alias("level"))
+    return levels.agg(F.max("level")).first()[0] or 0.0
 
 
 def plan_mix(

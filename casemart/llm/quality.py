@@ -119,7 +119,12 @@ def _log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:
 
 
 def fit_hinge(
-    rows: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float, epochs: int = 50, tolerance: float = 0.05
+    rows: list[np.ndarray],
+    signs: np.ndarray,
+    ratios: np.ndarray,
+    cost: float,
+    epochs: int = 50,
+    tolerance: float = 0.05,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise |w|² / 2 + cost · Σ hinge loss, by dual coordinate descent.
 
@@ -198,5 +203,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows, unchanged, that the model accepts."""
-    scored = score_quality(docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row")), model)
-    return scored.where("predicted = 1").select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    packed = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    good = score_quality(packed, model).where(F.col("predicted") == 1)
+    return good.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -126,7 +126,10 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True, to
 
     folder = qualified(spark, folder)
     blocks = overlapping(spark.read.parquet(literal_pattern(f"{folder}/{_INDEX}")), "tokens")
-    tasks = max((blocks.agg(F.sum("tokens")).first()[0] or 0) // _TOKENS_PER_TASK, spark.sparkContext.defaultParallelism)
+    total = blocks.agg(F.sum("tokens")).first()[0] or 0
+    tasks = max(total // _TOKENS_PER_TASK, spark.sparkContext.defaultParallelism)
     spread = blocks.select("file", "offset", "length", "start", "doc_ids", "lengths").repartitionByRange(tasks, "start")
     columns = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return overlapping(map_batches(spread, partial(_read_blocks, folder=folder, with_ids=with_ids), columns), "n_tokens")
+    return overlapping(
+        map_batches(spread, partial(_read_blocks, folder=folder, with_ids=with_ids), columns), "n_tokens"
+    )

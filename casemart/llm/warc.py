@@ -155,4 +155,6 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
         paths = listing.load(literal_pattern(folder)).select("path")
     tasks = min(max(paths.count(), 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return map_batches(paths.repartition(tasks), _read_files, "file string, record_no long, head binary, payload binary")
+    return map_batches(
+        paths.repartition(tasks), _read_files, "file string, record_no long, head binary, payload binary"
+    )

@@ -62,7 +62,9 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows + clean))
     benchmark = with_clashing_columns(documents(spark, items, ITEMS))
 
-    leaks = find_contamination(docs, benchmark).where("contaminated").select("doc_id", "n_items", "item_id", "first_token")
+    leaks = find_contamination(docs, benchmark).where("contaminated").select(
+        "doc_id", "n_items", "item_id", "first_token"
+    )
     assert_rows(leaks, [(1, 1, 1, 200_000), (None, 1, None, 30), (2, 1, 1, 0), (2, 1, 1, 0)])
     assert_rows(decontaminate(docs, benchmark), with_clashing_columns(documents(spark, clean)))
 

@@ -48,7 +48,9 @@ def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
 @pytest.mark.parametrize("similarity", [Similarity(block_tokens=2000), Similarity(words=2, percent=50)])
 def test_components_and_link_counts_equal_brute_force(spark, uncoalesced, similarity):
     rows = tangled_corpus()
-    assert_rows(jaccard_join(documents(spark, rows), similarity), brute_force(rows, similarity.words, similarity.percent))
+    assert_rows(
+        jaccard_join(documents(spark, rows), similarity), brute_force(rows, similarity.words, similarity.percent)
+    )
 
 
 def test_components_are_the_same_without_counting(spark, either_join_strategy):

@@ -57,7 +57,9 @@ def test_the_keyword_gate_hides_no_match(first, data):
 def test_base_phrases_equal_brute_force(spark, tmp_path):
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     texts = [None, "", "CC-BY cc_by\nCC BY-NC", "mit licenseé, MIT\x00LICENSE", "GNU General Public License, version 3"]
-    texts += [f"Apache License {prose(200_000, 1)} not licensed under the MIT license", "mit\xa0license", "cc by " * 3000]
+    texts += [
+        f"Apache License {prose(200_000, 1)} not licensed under the MIT license", "mit\xa0license", "cc by " * 3000
+    ]
     rows, expected = [*enumerate(texts), (None, "cc by"), (None, "cc by")], []
     for doc_id, text in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())

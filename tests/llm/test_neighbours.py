@@ -36,7 +36,9 @@ def test_recall_against_brute_force(spark, uncoalesced, make):
     truth = set()
     for query in range(0, len(matrix), 20):
         scores = (matrix * matrix[query]).sum(axis=1)
-        truth.update((query, other) for other in [other for other in np.argsort(-scores, kind="stable") if other != query][:10])
+        truth.update(
+            (query, other) for other in [other for other in np.argsort(-scores, kind="stable") if other != query][:10]
+        )
         found = [(-row.score, row.vec_id) for row in rows if row.query_id == query]
         assert len(set(found)) == 10 and found == sorted((-scores[other], other) for _, other in found)
     recall = len(truth & {(row.query_id, row.vec_id) for row in rows}) / len(truth)

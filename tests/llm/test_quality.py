@@ -56,7 +56,9 @@ def test_descent_reaches_the_minimum_of_the_hinge_objective():
     random = np.random.default_rng(1)
     ratios, present = random.normal(size=12).astype(np.float32), random.random((40, 12)) < 0.5
     signs = np.where(present @ ratios + random.normal(size=40) > 0, 1, -1)
-    examples = np.column_stack([present * ratios / np.linalg.norm(present * ratios, axis=1, keepdims=True), np.ones(40)])
+    examples = np.column_stack(
+        [present * ratios / np.linalg.norm(present * ratios, axis=1, keepdims=True), np.ones(40)]
+    )
 
     def objective(point: np.ndarray) -> float:
         return point @ point / 2 + np.maximum(1 - signs * (examples @ point), 0).sum()
@@ -77,7 +79,9 @@ def test_odd_rows_are_scored_and_other_columns_pass_through(spark, model):
     scored = score_quality(docs, model).collect()
     assert scored[0].score == scored[1].score == scored[2].score and 0 <= scored[0].score <= 1
     assert [row.predicted for row in scored[3:]] == [1, 1, 0] and {row.label for row in scored} == {"mine"}
-    assert keep_good(docs, model).collect() == [row for row, verdict in zip(docs.collect(), scored) if verdict.predicted]
+    assert keep_good(docs, model).collect() == [
+        row for row, verdict in zip(docs.collect(), scored) if verdict.predicted
+    ]
 
 
 def test_without_usable_labels_every_text_scores_a_half(spark):

@@ -24,13 +24,17 @@ def test_against_sql(spark, sample_dir, query):
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in table(sample_dir, "labels")}
-    scored = [row for row in queries.quality_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in labels]
+    scored = [
+        row for row in queries.quality_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in labels
+    ]
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in scored if labels[row.doc_id] == label]) >= 0.9
 
 
 def test_documents_with_an_item_are_flagged_and_few_others(spark, sample_dir):
-    verbatim = run_sql("SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)", sample_dir)
+    verbatim = run_sql(
+        "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)", sample_dir
+    )
     flagged = {row.doc_id for row in queries.benchmark_leaks(spark, sample_dir).where("contaminated").collect()}
     assert set(verbatim["doc_id"].to_pylist()) <= flagged and 0 < len(flagged) <= 1.2 * verbatim.num_rows
 
@@ -62,7 +66,9 @@ def test_each_stage_of_the_pipeline_takes_effect_and_a_run_resumes(spark, sample
 @pytest.mark.parametrize("empty", [False, True])
 def test_the_pipeline_on_odd_and_empty_tables(spark, tmp_path, empty):
     text, item = prose(100, 1), prose(20, 2)
-    rows = [(1, text, None), (1, text, None), (2, edited(text, 1, 3), "a"), (None, prose(100, 4), None), (3, None, None)]
+    rows = [
+        (1, text, None), (1, text, None), (2, edited(text, 1, 3), "a"), (None, prose(100, 4), None), (3, None, None)
+    ]
     rows = [] if empty else [*rows, (4, "", None), (5, item, "a"), (6, prose(50_000, 5), None)]
     tables = {
         "documents": documents(spark, rows, "doc_id long, text string, source string"),

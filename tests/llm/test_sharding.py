@@ -45,7 +45,9 @@ def test_a_huge_group_gets_its_own_shard_and_the_rest_stay_even(spark, uncoalesc
 
 def test_odd_rows(spark):
     rows = [(3, None), (1, ""), (None, "é"), (5, None), (4, "ab"), (4, "ab"), (9, "x" * 3_000_000)]
-    expected = [(None, 3, 0, 0), (1, 1, 1, 0), (3, 1, 1, 1), (5, 1, 1, 2), (4, 3, 2, 0), (4, 3, 2, 1), (9, 3_000_001, 3, 0)]
+    expected = [
+        (None, 3, 0, 0), (1, 1, 1, 0), (3, 1, 1, 1), (5, 1, 1, 2), (4, 3, 2, 0), (4, 3, 2, 1), (9, 3_000_001, 3, 0)
+    ]
     assert_rows(assign_shards(with_clashing_columns(documents(spark, rows)), 4), expected)
 
 
