@@ -123,7 +123,8 @@ class StoredStar:
             journal.alert("unknown_modifiers", unknown.count())
 
         writes = self._child_writes(Bronze(partial(bronze_table, winners)), clear=issues)
-        run_together({"fact": partial(self.fact.table.upsert, describe_nested_issues(issues)), "check": check_modifiers, **writes})
+        writes["fact"] = partial(self.fact.table.upsert, describe_nested_issues(issues))
+        run_together({**writes, "check": check_modifiers})
         self._record()
 
     def _note_path(self) -> str:

@@ -182,7 +182,11 @@ def test_the_calendar_runs_from_the_first_identification_to_the_last_closing(spa
 def test_members_that_documents_lack_or_add(spark, tracker):
     assert_rows(
         QUERIES["document_field_drift"](spark, tracker).where("member_name in ('Id', 'Title', 'sla')"),
-        [("Id", True, 3, 1, 1, 0, at("01-01")), ("Title", True, 0, 0, 4, 2, None), ("sla", False, 1, 0, 3, 1, at("01-02"))],
+        [
+            ("Id", True, 3, 1, 1, 0, at("01-01")),
+            ("Title", True, 0, 0, 4, 2, None),
+            ("sla", False, 1, 0, 3, 1, at("01-02")),
+        ],
     )
 
 
