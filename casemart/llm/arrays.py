@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_RUNS_AT_ONCE = 1 << 17
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -59,6 +60,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_runs(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of each of some consecutive, non-empty runs of bytes or code points."""
+    if len(lengths) > _RUNS_AT_ONCE:
+        halves = np.array_split(lengths, 2)
+        return np.concatenate(list(map(hash_runs, np.split(codes, [halves[0].sum()]), halves)))
     placed = ranges(np.zeros_like(lengths), lengths)
     placed <<= 21
     placed |= codes

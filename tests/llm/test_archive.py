@@ -51,7 +51,8 @@ def test_each_payload_is_stored_once_and_revisits_name_their_response(spark, tmp
     stored = [(hashlib.sha256(html.encode()).digest(), html.encode()) for html in (LARGE, SMALL)]
     assert_rows(spark.read.parquet(f"{tmp_path}/payloads.parquet"), stored)
     records = restore_records(spark, str(tmp_path))
-    links = {row[0]: row[1:] for row in records.select("page_id", field("head", "warc-record-id"), field("head", "WARC-Refers-To")).collect()}
+    ids = records.select("page_id", field("head", "warc-record-id"), field("head", "WARC-Refers-To"))
+    links = {row[0]: row[1:] for row in ids.collect()}
     assert links[1][1] == links[None][1] == links[7][0] and links[7][1] is None
 
 

@@ -63,7 +63,8 @@ def test_base_phrases_equal_brute_force(spark, tmp_path):
     rows, expected = [*enumerate(texts), (None, "cc by"), (None, "cc by")], []
     for doc_id, text in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-        places = [(at, label) for at in range(len(words)) for phrase, label in phrases.items() if words[at : at + len(phrase.split())] == phrase.split()]
+        runs = ((at, " ".join(words[at : at + width])) for width in (2, 4) for at in range(len(words) - width + 1))
+        places = [(at, phrases[run]) for at, run in runs if run in phrases]
         starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
         expected.append((doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels))
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
