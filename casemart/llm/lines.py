@@ -8,6 +8,7 @@ a block, are within a Hamming distance, and reach an edit similarity, counted in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +24,7 @@ from casemart.sources.storage import stage
 # The lowest bit of each quarter of a 64-bit number. One sum then counts the votes for four bits.
 _LANES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
+_WORDS_AT_ONCE = 15
 
 
 @dataclass(frozen=True)
@@ -49,54 +51,50 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\P{IsAlphabetic}+", " "))
 
 
-def _count_bits(a: str, b: str, c: str, d: str, e: str, f: str, g: str) -> list[str]:
-    """For all 64 positions at once, how many of seven numbers have that bit: the ones, twos and fours of the counts."""
-
-    def add(x: str, y: str, z: str) -> tuple[str, str]:
-        return f"({x} ^ {y} ^ {z})", f"(({x} & {y}) | (({x} ^ {y}) & {z}))"
-
-    (left, left_carry), (right, right_carry) = add(a, b, c), add(d, e, f)
-    ones, carry = add(left, right, g)
-    return [ones, *add(left_carry, right_carry, carry)]
+def _count_bits(numbers: Sequence[str]) -> list[str]:
+    """For all 64 positions at once, how many of 2 ** n - 1 numbers have that bit: the ones, twos, ... of the counts."""
+    pending, carries = list(numbers), []
+    while len(pending) > 1:
+        x, y, z, *pending = pending
+        pending.append(f"({x} ^ {y} ^ {z})")
+        carries.append(f"(({x} & {y}) | (({x} ^ {y}) & {z}))")
+    return pending + (_count_bits(carries) if carries else [])
 
 
 def simhashes(variants: DataFrame, bits: int) -> DataFrame:
     """Replace each row's normalised `line` by the `simhash` of its different words, in 64-bit parts.
 
     A bit is set if more than half of the words' hashes have it. The other columns must tell the rows
-    apart. Votes are counted for seven words at a time, which is several times faster than one by one.
+    apart. Votes are counted for a run of words at a time, which is several times faster than one by one.
     """
     others, parts = [name for name in variants.columns if name != "line"], range(bits // 64)
-    words = compute_once(variants, "line", F.array_distinct(F.split("line", " ")))
-    runs = words.withColumn("no", F.explode(F.sequence(F.lit(0), F.size("line") - 1, F.lit(7))))
-    hashed = runs.selectExpr(
+    words, run = compute_once(variants, "line", F.array_distinct(F.split("line", " "))), range(_WORDS_AT_ONCE)
+    # Each lane starts just below its majority bit and loses half a vote per word, so no line is too long for it.
+    half = f"shiftright(least(no + {len(run)}, size(line)), 1) - shiftright(no, 1)"
+    hashed = words.withColumn("no", F.explode(F.sequence(F.lit(0), F.size("line") - 1, F.lit(len(run))))).selectExpr(
         *others,
-        *(f"xxhash64(get(line, no + {word})) as word{word}" for word in range(7)),
-        # Less half of the votes, the lanes stay near zero however long the line is.
-        f"(shiftright(least(no + 7, size(line)), 1) - shiftright(no, 1)) * {_LANES}L as half",
-        "size(line) - no as left",
+        *(f"xxhash64(get(line, no + {word})) as word{word}" for word in run),
+        f"(if(no = 0, {(1 << _MAJORITY_BIT) - 1}, 0) - ({half})) * {_LANES}L as handicap",
+        "coalesce(size(line) - no, 0) as left",
     )
     votes = {
         f"vote{part}_{word}": F.expr(f"if(left > {word}, xxhash64({part}, word{word}), 0L)")
         for part in parts
-        for word in range(7)
+        for word in run
     }
     counts = {
         f"count{part}_{power}": F.expr(plane)
         for part in parts
-        for power, plane in enumerate(_count_bits(*(f"vote{part}_{word}" for word in range(7))))
+        for power, plane in enumerate(_count_bits([f"vote{part}_{word}" for word in run]))
     }
 
-    def lead(part: int, shift: int) -> Column:
-        planes = (f"shiftleft(shiftright(count{part}_{power}, {shift}) & {_LANES}L, {power})" for power in range(3))
-        return F.expr(f"sum(({' | '.join(planes)}) - half)")
-
-    def append_majority(so_far: Column, leads: Column) -> Column:
-        ahead = F.shiftright(leads + ((1 << _MAJORITY_BIT) - 1) * _LANES, _MAJORITY_BIT).bitwiseAND(_LANES)
-        return F.shiftleft(so_far, 1).bitwiseOR(ahead)
+    def majority(part: int, shift: int) -> str:
+        powers = range(len(run).bit_length())
+        planes = (f"shiftleft(shiftright(count{part}_{power}, {shift}) & {_LANES}L, {power})" for power in powers)
+        ahead = f"sum(({' | '.join(planes)}) + handicap) & {_LANES << _MAJORITY_BIT}L"
+        return f"shift{'left' if shift > _MAJORITY_BIT else 'right'}({ahead}, {abs(shift - _MAJORITY_BIT)})"
 
-    leads = F.array(*(F.array(*(lead(part, shift) for shift in reversed(range(16)))) for part in parts))
-    simhash = F.transform(leads, lambda of_part: F.aggregate(of_part, F.lit(0).cast("long"), append_majority))
+    simhash = F.array(*(F.expr(" | ".join(majority(part, shift) for shift in range(16))) for part in parts))
     return hashed.withColumns(votes).withColumns(counts).groupBy(others).agg(simhash.alias("simhash"))
 
 
@@ -177,7 +175,7 @@ def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
         "doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     lines = compute_once(split, "line", normalised(F.col("line"))).where(F.col("line") != "")
-    lines = stage(lines.withColumn("variant", digest("line")))
+    lines = stage(lines.withColumn("variant", digest("line")), compression="snappy")
     place = F.struct("doc_id", "document", "line_no")
     variants = lines.groupBy("variant").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("repeats"))
     hashes = stage(simhashes(variants, matching.hash_bits))
