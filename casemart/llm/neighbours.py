@@ -30,6 +30,7 @@ _RESULT = "query_id long, rank int, vec_id long, score double"
 # Components per block of vectors or queries; short vectors count as 64 towards it.
 _BLOCK_COMPONENTS = 131_072
 _LEAST_POINTS_PER_LEAF = 4
+_CANDIDATES_HELD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,13 @@ class ForestSettings:
     """The shape of an index and the recall that its searches aim at.
 
     The trees are grown on at most `sample_rows` vectors and `sample_components` numbers, which also
-    bounds their depth and so the size of the forest. Leaves hold about `leaf_size` vectors, or more
-    once the sample is used up. The number of leaves to visit is measured on the same sample.
+    bounds their depth and so the size of the forest. Leaves hold about `leaf_size` vectors, by default
+    eight times the root of their number, or more once the sample is used up. The number of leaves to
+    visit is measured on the same sample. The index holds each vector once per tree.
     """
 
-    trees: int = 8
-    leaf_size: int = 512
+    trees: int = 4
+    leaf_size: int | None = None
     recall: float = 0.96
     sample_rows: int = 65_536
     sample_components: int = 4_194_304
@@ -100,7 +102,7 @@ def build_index(vectors: DataFrame, settings: ForestSettings = ForestSettings())
     drawn = different.where(F.col("draw") <= last).dropDuplicates(["draw"]).toArrow().sort_by("draw")
     sample = _matrix(drawn["embedding"].combine_chunks())
 
-    leaves = min(count / settings.leaf_size, len(sample) / _LEAST_POINTS_PER_LEAF)
+    leaves = min(count / (settings.leaf_size or 8 * math.sqrt(count)), len(sample) / _LEAST_POINTS_PER_LEAF)
     depth = max(round(math.log2(leaves)), 0)
     forest = Forest.grow(sample, radius, settings.trees if depth else 1, depth, settings.seed)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
@@ -125,7 +127,7 @@ def _leaves_to_visit(queries: np.ndarray, shared: Broadcast, visits: int, least:
 
 
 def _best_in_block(queries: pa.StructArray, stored: pa.StructArray, count: int) -> list:
-    """Each query's id, with the ids and scores of its best `count` vectors in one block.
+    """Query ids, vector ids and scores of some pairs that include each query's best `count` in one block.
 
     A matrix product may round equal vectors differently, so it only shortlists, with room for its
     error. The scores that count are summed pair by pair, and so are the same in every leaf.
@@ -149,28 +151,46 @@ def _best_in_block(queries: pa.StructArray, stored: pa.StructArray, count: int)
     for first in range(0, len(rows), len(asked)):
         part = slice(first, first + len(asked))
         scores[part] = (asked[rows[part]] * vectors[columns[part]]).sum(axis=1)
-    listed = np.bincount(rows, minlength=len(asked))
-    best = np.lexsort((-scores, rows))[arrays.ranges(arrays.offsets_of(listed)[:-1], np.minimum(listed, count))]
-    found = pa.StructArray.from_arrays([-scores[best], ids[columns[best]]], ["distance", "vec_id"])
-    return [query_ids, pa.ListArray.from_arrays(arrays.offsets_of(np.minimum(listed, count)), found)]
+    return [query_ids[rows], ids[columns], scores]
 
 
-def _rerank(batches: Batches, count: int) -> Iterator[list]:
-    for batch in batches:
-        for queries, stored in zip(*batch.columns):
-            yield _best_in_block(queries.values, stored.values, count)
+def _best_of(candidates: list[list[np.ndarray]], count: int) -> list[np.ndarray]:
+    """Merge lists of candidates into each query's best `count` different ids."""
+    queries, ids, scores = map(np.concatenate, zip(*candidates))
+    order = np.lexsort((-scores, ids, queries))
+    order = order[arrays.run_starts(queries[order]) | arrays.run_starts(ids[order])]
+    order = order[np.lexsort((-scores[order], queries[order]))]
+    firsts = np.flatnonzero(arrays.run_starts(queries[order]))
+    best = order[arrays.ranges(firsts, np.minimum(np.diff(firsts, append=len(order)), count))]
+    return [queries[best], ids[best], scores[best]]
 
 
-def search_index(index: VectorIndex, queries: DataFrame, count: int, recall: float = ForestSettings.recall) -> DataFrame:
+def _rerank(batches: Batches, count: int) -> Iterator[list]:
+    """Score the blocks of one task, and merge their candidates before they are shuffled."""
+    held, size = [], 0
+    for queries, stored in (meeting for batch in batches for meeting in zip(*batch.columns)):
+        held.append(_best_in_block(queries.values, stored.values, count))
+        size += len(held[-1][0])
+        if size > _CANDIDATES_HELD:
+            held = [_best_of(held, count)]
+            if (size := len(held[0][0])) > _CANDIDATES_HELD // 2:
+                yield held.pop()
+                size = 0
+    if held:
+        yield _best_of(held, count)
+
+
+def search_index(
+    index: VectorIndex, queries: DataFrame, count: int, recall: float = ForestSettings.recall
+) -> DataFrame:
     """The `count` nearest vectors found for each query, as `nearest_neighbours` describes them."""
     queries = usable(queries).where(F.size("embedding") == index.sample.shape[1]).distinct()
     shared = queries.sparkSession.sparkContext.broadcast((index.forest, index.leaf_sizes))
     visits = index.forest.visits_needed(index.sample, count, recall)
     asking = stage(_by_leaf(queries, partial(_leaves_to_visit, shared=shared, visits=visits, least=count + 1)))
     meetings = meet_blocks(asking, index.blocks, "leaf").select("queries", "items")
-    layout = "query_id long, found array<struct<distance: double, vec_id: long>>"
-    candidates = map_batches(meetings, partial(_rerank, count=count), layout).select("query_id", F.inline("found"))
-    scored = candidates.groupBy("query_id", "vec_id").agg((0.0 - F.min("distance")).alias("score"))
+    candidates = map_batches(meetings, partial(_rerank, count=count), "query_id long, vec_id long, score double")
+    scored = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
