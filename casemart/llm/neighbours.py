@@ -85,6 +85,17 @@ def _by_leaf(vectors: DataFrame, assign) -> DataFrame:
     return in_blocks(filed, "leaf", "vec_id", F.greatest(F.size("embedding"), F.lit(64)), _BLOCK_COMPONENTS)
 
 
+def _sample(vectors: DataFrame, wanted: int, seed: int) -> np.ndarray:
+    """Up to `wanted` different vectors, those with the smallest hashes. A first cut keeps most out of the top-k."""
+    drawn = vectors.select(
+        "embedding", (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "embedding"), 11) / 2**53).alias("draw")
+    )
+    likely = drawn.where(F.col("draw") * drawn.agg(F.approx_count_distinct("draw")).first()[0] < 2 * wanted + 100)
+    last = likely.select("draw").distinct().orderBy("draw").limit(wanted).agg(F.max("draw")).scalar()
+    chosen = likely.where(F.col("draw") <= last).dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    return _matrix(chosen["embedding"].combine_chunks())
+
+
 def build_index(vectors: DataFrame, settings: ForestSettings = ForestSettings()) -> VectorIndex | None:
     """Index every `usable` vector of the commonest length; None if there is none. The blocks are staged."""
     vectors = stage(usable(vectors).distinct())
@@ -96,12 +107,7 @@ def build_index(vectors: DataFrame, settings: ForestSettings = ForestSettings())
     vectors = vectors.where(F.size("embedding") == dimensions)
 
     wanted = max(min(settings.sample_rows, settings.sample_components // dimensions), 1)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "embedding"), 11) / 2**53
-    different = vectors.select("embedding", draw.alias("draw"))
-    last = different.select("draw").distinct().orderBy("draw").limit(wanted).agg(F.max("draw")).scalar()
-    drawn = different.where(F.col("draw") <= last).dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    sample = _matrix(drawn["embedding"].combine_chunks())
-
+    sample = _sample(vectors, wanted, settings.seed)
     leaves = min(count / (settings.leaf_size or 8 * math.sqrt(count)), len(sample) / _LEAST_POINTS_PER_LEAF)
     depth = max(round(math.log2(leaves)), 0)
     forest = Forest.grow(sample, radius, settings.trees if depth else 1, depth, settings.seed)
