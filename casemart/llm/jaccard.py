@@ -34,11 +34,12 @@ from casemart.sources.storage import stage
 
 # The text whose shingles are counted at once: on the way into the shuffle, and in one bucket behind it.
 _BYTES_PER_RUN = 8 * 1024 * 1024
-_BYTES_PER_BUCKET = 12 * 1024 * 1024
+_BYTES_PER_BUCKET = 4 * 1024 * 1024
 # Short sets count as this many tokens towards a block, which bounds its members too.
 _LEAST_COST = 256
 _COLUMNS_AT_ONCE = 4096
 _KEYS_PER_NODE = 3
+_HALF = np.uint64(32)
 
 
 @dataclass(frozen=True)
@@ -83,34 +84,52 @@ def _post_tokens(batches: Batches, width: int, buckets: int) -> Iterator[list]:
     """
     for run in slices(batches, size=_BYTES_PER_RUN):
         sets = [tokens for part in slices([run]) for tokens in shingle_sets(part.column("text"), width)]
-        tokens, nodes = np.concatenate(sets), np.repeat(run.column("node").to_numpy(), [len(each) for each in sets])
-        bucket_of = ((tokens >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-        order = np.argsort(bucket_of.astype(np.min_scalar_type(buckets)), kind="stable")
-        starts = np.flatnonzero(arrays.run_starts(bucket_of[order]))
-        rows = []
-        for chosen in np.split(order, starts)[1:]:
-            short = tokens[chosen].astype(np.uint32)
-            values, where, counts = np.unique(short, return_inverse=True, return_counts=True)
-            alone = counts[where] == 1
-            holders = nodes[chosen][alone]
-            firsts = np.flatnonzero(arrays.run_starts(holders))
-            held = np.diff(firsts, append=len(holders)).astype(np.int32)
-            columns = (holders[firsts], held, short[alone], values[counts > 1])
-            rows.append((int(bucket_of[chosen[0]]), *(column.tobytes() for column in columns)))
-        if rows:
-            yield zip(*rows)
+        hashes, nodes = np.concatenate(sets), np.repeat(run.column("node").to_numpy(), [len(each) for each in sets])
+        tokens = (hashes >> _HALF) * np.uint64(buckets) >> _HALF << _HALF | hashes.astype(np.uint32)
+        order = np.argsort(tokens)
+        first = arrays.run_starts(tokens[order])
+        single = first & np.append(first[1:], True)
+        shared, alone = tokens[order[first & ~single]], np.sort(order[single])
+        alone = alone[np.argsort((tokens[alone] >> _HALF).astype(np.min_scalar_type(buckets)), kind="stable")]
+        tokens, nodes = tokens[alone], nodes[alone]
+
+        holders = np.flatnonzero(arrays.run_starts(tokens >> _HALF) | arrays.run_starts(nodes))
+        used = np.union1d(tokens[holders] >> _HALF, shared >> _HALF)
+        yield (
+            used.astype(np.int64),
+            pa.repeat(run.column("node")[0], len(used)),
+            _by_bucket(nodes[holders], tokens[holders], used),
+            _by_bucket(np.diff(holders, append=len(nodes)).astype(np.int32), tokens[holders], used),
+            _by_bucket(tokens.astype(np.uint32), tokens, used),
+            _by_bucket(shared.astype(np.uint32), shared, used),
+        )
+
+
+def _by_bucket(values: np.ndarray, tokens: np.ndarray, buckets: np.ndarray) -> pa.Array:
+    """For each bucket, the values whose tokens lie in it, as bytes. The tokens are in the order of their buckets."""
+    return arrays.pack(values, np.append(np.searchsorted(tokens >> _HALF, buckets), len(values)))
 
 
 def _count_private(bucket: pa.Table) -> pa.Table:
-    """Per node, its tokens in this bucket that no other node has."""
-    layout = {"nodes": np.int64, "held": np.int32, "tokens": np.uint32, "shared": np.uint32}
-    nodes, held, tokens, shared = (arrays.unpack(bucket[name].combine_chunks(), kind)[0] for name, kind in layout.items())
-    postings = np.concatenate([tokens, shared]).astype(np.uint64) << np.uint64(32)
+    """Answer each row of a bucket with how many of each node's tokens no other node has."""
+    layout = {"held": np.int32, "tokens": np.uint32, "shared": np.uint32}
+    (held, offsets), (tokens, _), (shared, _) = (
+        arrays.unpack(bucket[name].combine_chunks(), kind) for name, kind in layout.items()
+    )
+    postings = np.concatenate([tokens, shared]).astype(np.uint64) << _HALF
     postings |= arrays.owners(np.append(held, len(shared))).astype(np.uint64)
     postings.sort()
-    first = arrays.run_starts(postings >> np.uint64(32))
+    first = arrays.run_starts(postings >> _HALF)
     private = postings[first & np.append(first[1:], True)].astype(np.uint32)
-    return pa.table({"node": nodes, "private": np.bincount(private, minlength=len(nodes) + 1)[:-1]})
+    counts = np.bincount(private, minlength=len(held) + 1)[:-1].astype(np.int32)
+    return bucket.select(["run", "nodes"]).append_column("private", arrays.pack(counts, offsets))
+
+
+def _sum_private(run: pa.Table) -> pa.Table:
+    """Add up the answers that all buckets gave to one run."""
+    nodes, places = np.unique(arrays.unpack(run["nodes"].combine_chunks(), np.int64)[0], return_inverse=True)
+    counts, _ = arrays.unpack(run["private"].combine_chunks(), np.int32)
+    return pa.table({"node": nodes, "private": np.bincount(places, counts, len(nodes)).astype(np.int64)})
 
 
 def _node_sets(batches: Batches, width: int) -> Iterator[list]:
@@ -131,10 +150,10 @@ def _linkable_sets(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -
     buckets = (texts.agg(F.sum("bytes")).first()[0] or 0) // _BYTES_PER_BUCKET + 1
     buckets = max(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     post = partial(_post_tokens, width=similarity.words, buckets=buckets)
-    layout = "bucket long, nodes binary, held binary, tokens binary, shared binary"
+    layout = "bucket long, run long, nodes binary, held binary, tokens binary, shared binary"
     postings = map_batches(texts.select("node", "text"), post, layout)
-    per_bucket = postings.groupBy("bucket").applyInArrow(_count_private, "node long, private long")
-    private = per_bucket.groupBy("node").agg(F.sum("private").alias("private"))
+    answers = postings.groupBy("bucket").applyInArrow(_count_private, "run long, nodes binary, private binary")
+    private = answers.groupBy("run").applyInArrow(_sum_private, "node long, private long")
     enough_shared = 100 * (F.col("size") - F.coalesce("private", F.lit(0))) >= similarity.percent * F.col("size")
     hopeful = sizes.join(private, "node", "left").where(enough_shared & (F.col("size") > 0)).select("node")
 
@@ -200,7 +219,7 @@ def _dense(rows: np.ndarray, columns: np.ndarray, height: int, wanted: range) ->
 
 
 def _spanning_edges(linked: np.ndarray, queries: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the queries, then the members, of a link matrix without empty lines: the smallest member connected to each."""
+    """The queries and members of a link matrix without empty lines, and the smallest member connected to each."""
     labels, none = members, np.iinfo(np.int64).max
     while True:
         of_queries = np.where(linked, labels, none).min(axis=1)
@@ -264,7 +283,9 @@ def _links(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFr
     groups = stage(groups.withColumn("union", F.sort_array(F.array_distinct(F.flatten("items.tokens")))))
     queries = stage(blocks(lookup(selected, sets.select("node", "size", "tokens"), "node", "inner")))
     meetings = meet_blocks(queries, groups, "group").select("queries", "items", "union")
-    found = map_batches(meetings, partial(_search_groups, similarity=similarity), "source long, target long, links long")
+    found = map_batches(
+        meetings, partial(_search_groups, similarity=similarity), "source long, target long, links long"
+    )
     return found if known is None else found.union(known.select("node", "component", F.lit(0)))
 
 
