@@ -64,10 +64,11 @@ class StoredStar:
         return len(matching_paths(self.spark, self.folder, "merges/[0-9]*.json"))
 
     def load(self, silver: Bronze) -> None:
-        """Store the starting marts, from tables with one row per issue id. A stopped load is simply repeated."""
+        """Store the starting marts, of the issues that have an id, one row each. A stopped load is simply repeated."""
 
         def load_fact() -> None:
-            keyed = dense_key(describe_issues(silver.issues.drop("details")), _ISSUE, "issue_key")
+            identified = silver.issues.dropna(subset=_ISSUE).drop("details")
+            keyed = dense_key(describe_issues(identified), _ISSUE, "issue_key")
             self.fact.table.upsert(with_activity(keyed, events=silver.events, owners=silver.owners))
 
         run_together({"fact": load_fact, "people": partial(self.people.load, silver), **self._child_writes(silver)})

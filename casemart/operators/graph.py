@@ -35,17 +35,24 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
+def _smallest_targets(edges: DataFrame) -> DataFrame:
+    """For each `node`, as its `component`, the smallest node that it points to, or itself if there is none."""
+    ends = F.stack(F.lit(2), "source", "target", "target", F.lit(None)).alias("node", "offer")
+    return edges.select(ends).groupBy("node").agg(F.coalesce(F.min("offer"), "node").alias("component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` linked to another one a `component`, which is one of its members.
 
     `edges` has `source` and `target`. This is randomised contraction (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020): every node merges into the neighbour with
     the lowest hash, so the graph shrinks by a constant factor per iteration, even along a chain.
+    Before that, sources merge into their targets, which finishes at once the stars that point at a hub.
     """
-    edges = stage(_simple_edges(edges))
+    edges = stage(edges.select("source", "target").where(F.col("source") != F.col("target")))
     contractions: list[DataFrame] = []
     while not contractions or not edges.isEmpty():
-        leaders = stage(_leaders(edges, seed=len(contractions)))
+        leaders = stage(_leaders(edges, seed=len(contractions)) if contractions else _smallest_targets(edges))
         contractions.append(leaders)
         edges = stage(_simple_edges(_relabel(_relabel(edges, "source", leaders), "target", leaders)))
     components = contractions.pop()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.timetext import parse_instant
-from casemart.plans.bronze.documents import parse_documents
+from casemart.operators.rows import union_all
+from casemart.plans.bronze.documents import parse_files, read_documents
 from casemart.sources.journal import Journal
 from casemart.sources.landing import DELIVERY_KEY, DeliveryStream
 from casemart.sources.storage import work_folder
@@ -21,30 +22,34 @@ _SCHEMA = """
     rejected struct<file_path: string, delivery_id: bigint, reason: string, raw_text: string>, destination string"""
 
 
-def route_events(deliveries: DataFrame) -> DataFrame:
-    """The events of the deliveries and their malformed files, each with its `destination`.
+def _rejected(reason: Column, raw_text: Column) -> Column:
+    """Where something unreadable came from, why it was refused and what it said."""
+    return F.struct(*DELIVERY_KEY, reason.alias("reason"), raw_text.alias("raw_text"))
 
-    A quarantined row says in `rejected` where it came from, why, and what could not be read.
-    """
-    rows = parse_documents(deliveries, ["Id", "events"]).withColumn("entry", F.explode_outer("events"))
-    rows = rows.where(F.col("defect").isNotNull() | (F.col("Id").isNotNull() & F.col("entry").isNotNull()))
+
+def route_events(deliveries: DataFrame) -> DataFrame:
+    """The events of the deliveries, each with its `destination`; one with an unreadable time is `rejected`."""
+    rows = read_documents(deliveries, ["Id", "events"]).withColumn("entry", F.explode("events"))
+    rows = rows.where(F.col("Id").isNotNull() & F.col("entry").isNotNull())
     is_rejected = F.col("event_ts").isNull()
-    rejected = F.struct(
-        *DELIVERY_KEY,
-        F.coalesce("defect", F.lit("unreadable_time")).alias("reason"),
-        F.coalesce("body", "entry.timestamp").alias("raw_text"),
-    )
     return rows.withColumn("event_ts", parse_instant("entry.timestamp")).select(
         F.col("Id").alias("issue_id"),
         F.col("entry.event").alias("event_name"),
         "event_ts",
         F.col("entry.by.Id").alias("triggered_by_user_id"),
         "entry.carrier",
-        F.when(is_rejected, rejected).alias("rejected"),
+        F.when(is_rejected, _rejected(F.lit("unreadable_time"), F.col("entry.timestamp"))).alias("rejected"),
         F.when(is_rejected, "quarantine").otherwise("log").alias("destination"),
     )
 
 
+def _new_malformed_files(deliveries: DataFrame) -> DataFrame:
+    """Each malformed delivery once. They bypass the aggregate, so that only their keys enter the stream's state."""
+    files = parse_files(deliveries).where(F.col("defect").isNotNull()).dropDuplicates(list(DELIVERY_KEY))
+    rejected = _rejected(F.col("defect"), F.col("body"))
+    return files.select(rejected.alias("rejected"), F.lit("quarantine").alias("destination"))
+
+
 def run_event_log(
     spark: SparkSession,
     landing_dir: str,
@@ -60,15 +65,16 @@ def run_event_log(
     that quarantines anything raises an alert.
     """
 
-    def store(unseen: DataFrame, batch_id: int) -> None:
+    def store(rows: DataFrame, batch_id: int) -> None:
         refused = Observation()
-        append_batch(
-            unseen.observe(refused, F.count("rejected").alias("rows")), f"{output_dir}/events", batch_id, "destination"
-        )
+        counted = rows.observe(refused, F.count("rejected").alias("rows"))
+        append_batch(counted, f"{output_dir}/events", batch_id, "destination")
         Journal(spark, output_dir, f"batch-{batch_id}").alert("quarantined_files_and_events", refused.get["rows"])
 
     landing = DeliveryStream(spark, landing_dir, state_dir, output_dir)
-    for_each_batch(first_seen(route_events(landing.rows(files_per_batch))), store, state_dir, every, landing.catch_up)
+    deliveries = landing.rows(files_per_batch)
+    unseen = union_all([first_seen(route_events(deliveries)), _new_malformed_files(deliveries)])
+    for_each_batch(unseen, store, state_dir, every, landing.catch_up)
 
 
 def _read(spark: SparkSession, output_dir: str, destination: str) -> DataFrame:
