@@ -174,9 +174,15 @@ def _linkable_sets(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -
     return sets.drop("tokens").join(keyed, "node")
 
 
+def _cost() -> Column:
+    return F.greatest("size", F.lit(_LEAST_COST))
+
+
 def _connected_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each node that links with the central node of one of its keys, or is that node."""
+    """Connected groups for the keys that would fill several blocks: their nodes that link with a central one."""
     keyed = sets.withColumn("key", F.explode("keys"))
+    loads = keyed.groupBy("key").agg(F.sum(_cost()).alias("load"))
+    keyed = filter_by_keys(keyed, F.col("key"), loads.where(F.col("load") > similarity.block_tokens).select("key"))
     centrality = F.struct(F.size("tokens") / F.col("size"), "node")
     centres = keyed.groupBy("key").agg(F.max_by(F.struct("node", "size", "tokens"), centrality).alias("centre"))
     overlap = F.size(F.array_intersect("tokens", "centre.tokens")).cast("long")
@@ -276,7 +282,7 @@ def _links(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFr
     selected = stage(selected)
 
     def blocks(rows: DataFrame) -> DataFrame:
-        return in_blocks(rows, "group", "node", F.greatest("size", F.lit(_LEAST_COST)), similarity.block_tokens)
+        return in_blocks(rows, "group", "node", _cost(), similarity.block_tokens)
 
     wanted = lookup(sets, selected.select("group").distinct(), "group", "left_semi")
     groups = blocks(wanted.select("group", "node", "size", "copies", "tokens"))
@@ -302,14 +308,15 @@ def _classified(docs: DataFrame, similarity: Similarity, count_links: bool, *car
     edges = stage(_links(stage(_linkable_sets(texts, sizes, similarity)), similarity, count_links))
 
     links = edges.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
+    linked = connected_components(edges).join(texts.select("node", "first_id"), "node")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
     nodes = texts.drop("text").join(sizes, "node").join(links, "node", "left")
-    nodes = nodes.join(connected_components(edges.select("source", "target")), "node", "left")
-    nodes = stage(nodes.withColumn("component", F.coalesce("component", "node")))
-    nodes = lookup(nodes, nodes.groupBy("component").agg(F.min("first_id").alias("smallest_id")), "component")
+    nodes = nodes.join(lookup(linked.drop("first_id"), smallest, "component"), "node", "left")
     has_words = F.col("size") > 0
     results = {
         "n_shingles": F.col("size"),
-        "component_id": F.when(has_words, F.col("smallest_id")).otherwise(F.col("doc_id")),
+        "component": F.coalesce("component", "node"),
+        "component_id": F.when(has_words, F.coalesce("smallest_id", "first_id")).otherwise(F.col("doc_id")),
         "n_links": F.when(has_words, F.coalesce("links", F.lit(0)) + F.col("copies") - 1).otherwise(0),
     }
     return lookup(rows.drop("text"), nodes, "digest").withColumns(results)
@@ -320,8 +327,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), count_l
 
     `component_id` is the smallest `doc_id` that links lead to, and `n_links` the number of other
     rows it links with. Counting takes time that is quadratic in the blocks of a family of different
-    near copies. Without `count_links` that column is left out, groups are made connected from the
-    start and are not searched for their own members, so such a family takes linear time.
+    near copies. Without `count_links` that column is left out, and such a family takes linear time:
+    it is made one connected group from the start, which need not be searched for its own members.
 
     A null or blank text has no shingles and links with nothing, not even its copies. Texts may be of
     any length. Repeated rows are copies and link with each other. A null `doc_id` is never the

@@ -29,6 +29,5 @@ WITH RECURSIVE
         SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
     )
 SELECT doc_id, n AS n_shingles,
-       (SELECT min(other_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+       (SELECT min(other_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
