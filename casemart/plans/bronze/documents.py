@@ -50,7 +50,7 @@ def parse_files(deliveries: DataFrame, document_type: str = "struct<Id: string>"
     parsed = compute_once(deliveries, "_parsed", jsontext.parse_object(body, f"issues: array<{document_type}>"))
     typed = jsontext.parsed_member(F.col("_parsed"), "issues")
     return (
-        compute_once(parsed, "defect", F.when(typed.isNull(), _defect(body)))
+        parsed.withColumn("defect", F.when(typed.isNull(), _defect(body)))
         .withColumn("is_mistyped", typed.isNull() & F.col("defect").isNull())
         .withColumn("documents", F.when(F.col("is_mistyped"), _each_for_itself(body, document_type)).otherwise(typed))
         .drop("_parsed")
@@ -91,11 +91,11 @@ def parse_documents(deliveries: DataFrame, members: Collection[str] = DOCUMENT_M
 
     with_text = f"struct<{document_type}, _corrupt_record: string>"
     checked = F.when(F.col("is_mistyped"), _each_for_itself(F.col("body"), with_text))
-    files = compute_once(files, "checked", checked).select(
+    files = files.select(
         *DELIVERY_COLUMNS,
         "defect",
         F.when(F.col("defect").isNotNull(), F.col("body")).alias("body"),
-        F.col("checked._corrupt_record").alias("mistyped"),
+        checked["_corrupt_record"].alias("mistyped"),
         "documents",
     )
     rows = files.select("*", F.posexplode_outer("documents").alias("position", "document"))
