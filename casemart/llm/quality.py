@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -150,6 +151,14 @@ def fit_hinge(
     return weights, bias
 
 
+def _fit_sample(batches: Batches, ratios: np.ndarray, cost: float) -> Iterator[list]:
+    """Fit the one partition that holds the sample."""
+    examples = [example for batch in batches for example in zip(*batch.columns)]
+    rows = [np.frombuffer(features.as_buffer(), np.int32) for features, _ in examples]
+    weights, bias = fit_hinge(rows, np.array([2 * label.as_py() - 1 for _, label in examples]), ratios, cost)
+    yield [weights], [bias]
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -180,10 +189,12 @@ def train_quality_model(
         share = min(max_examples / (texts or 1), max_features / (features or 1))
         drawn = examples.where(F.col("draw") < share)
         last = drawn.select("draw").orderBy("draw").limit(max_examples).agg(F.max("draw")).scalar()
-        sample = drawn.where(F.col("draw") <= last).dropDuplicates(["draw"]).toArrow()
-    order = np.argsort(sample["draw"].to_numpy())
-    rows = [np.frombuffer(sample["features"][example].as_buffer(), np.int32) for example in order]
-    return QualityModel(ratios, *fit_hinge(rows, 2 * sample["label"].to_numpy()[order] - 1, ratios, cost))
+        sample = drawn.where(F.col("draw") <= last).dropDuplicates(["draw"]).repartition(1).sortWithinPartitions("draw")
+        fit = partial(_fit_sample, ratios=ratios, cost=cost)
+        fitted = map_batches(sample.select("features", "label"), fit, "weights array<float>, bias double").toArrow()
+    if not fitted.num_rows:
+        return QualityModel(ratios, np.zeros_like(ratios), 0.0)
+    return QualityModel(ratios, fitted["weights"][0].values.to_numpy(), fitted["bias"][0].as_py())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
