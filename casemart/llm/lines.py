@@ -165,8 +165,12 @@ def _similar_variants(lines: DataFrame, hashes: DataFrame, matching: LineMatchin
     others = grouped.select("bucket", F.col("variant").alias("other"), F.col("group").alias("other_group"))
     once_per_pair = (F.col("other_group") == F.col("largest")) | (F.col("other_group") < F.col("group"))
     across = lookup(others, strays, "bucket", "inner").where(once_per_pair).select("variant", "other")
-    known = grouped.select(F.col("variant").alias("source"), F.col("group").alias("target"))
-    return connected_components(_verified(across, profiles, matching).unionByName(known))
+    known = grouped.select("variant", "group").distinct()
+    bridges = _verified(across, profiles, matching)
+    for end in ("source", "target"):
+        bridges = _with_group(bridges, end, known).drop(end).withColumnRenamed("group", end)
+    merged = connected_components(bridges)
+    return _with_group(known.withColumnRenamed("group", "part"), "part", merged).select("variant", "group")
 
 
 def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -180,7 +184,7 @@ def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
     variants = lines.groupBy("variant").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("repeats"))
     hashes = stage(simhashes(variants, matching.hash_bits))
     groups = stage(_similar_variants(lines, hashes, matching))
-    in_question = hashes.where("repeats").select("variant").union(groups.select("node")).distinct()
+    in_question = hashes.where("repeats").select("variant").union(groups.select("variant")).distinct()
     places = filter_by_keys(lines.drop("line"), F.col("variant"), in_question)
     places = stage(_with_group(places, "variant", groups).drop("variant"))
     firsts = places.groupBy("group").agg(F.min(place).alias("first"))
