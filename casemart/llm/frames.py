@@ -17,15 +17,21 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[None]:
-    """For an operator of several steps: each step's shuffle files go when it ends, its staged tables with the block."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        with scratch(spark):
-            yield
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """For an operator of several steps: each step's shuffle files go when it ends, its staged tables with the block."""
+    with setting(spark, _RELEASE_SHUFFLES, "true"), scratch(spark):
+        yield
 
 
 def digest(value: Column | str) -> Column:

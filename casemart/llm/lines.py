@@ -15,12 +15,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.frames import digest, document_key, filter_by_keys, unused_name, workspace
+from casemart.llm.frames import filter_by_keys, setting, unused_name, workspace
 from casemart.operators.graph import connected_components
 from casemart.operators.joins import lookup
 from casemart.operators.rows import compute_once
 from casemart.sources.storage import stage
 
+# Words with single spaces between them, which need no change and so are matched as one.
+_PHRASE = r"\p{IsAlphabetic}++(?: \p{IsAlphabetic}++)*+"
 # The lowest bit of each quarter of a 64-bit number. One sum then counts the votes for four bits.
 _LANES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
@@ -48,7 +50,17 @@ class LineMatching:
 
 def normalised(line: Column) -> Column:
     """The runs of letters in lower case, joined by single spaces. Numbers and punctuation leave no trace."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\P{IsAlphabetic}+", " "))
+    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " ")
+
+
+def _fingerprint(*values: Column) -> Column:
+    """128 bits that stand for the values in shuffles, and are never null. Far cheaper than a cryptographic digest."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in range(2))))
+
+
+def _document() -> Column:
+    """What the rows with the same `doc_id` and `text` share."""
+    return _fingerprint(F.concat_ws("", F.col("doc_id").cast("string")), F.col("text"))
 
 
 def _count_bits(numbers: Sequence[str]) -> list[str]:
@@ -61,24 +73,13 @@ def _count_bits(numbers: Sequence[str]) -> list[str]:
     return pending + (_count_bits(carries) if carries else [])
 
 
-def simhashes(variants: DataFrame, bits: int) -> DataFrame:
-    """Replace each row's normalised `line` by the `simhash` of its different words, in 64-bit parts.
-
-    A bit is set if more than half of the words' hashes have it. The other columns must tell the rows
-    apart. Votes are counted for a run of words at a time, which is several times faster than one by one.
-    """
-    others, parts = [name for name in variants.columns if name != "line"], range(bits // 64)
-    words, run = compute_once(variants, "line", F.array_distinct(F.split("line", " "))), range(_WORDS_AT_ONCE)
-    # Each lane starts just below its majority bit and loses half a vote per word, so no line is too long for it.
-    half = f"shiftright(least(no + {len(run)}, size(line)), 1) - shiftright(no, 1)"
-    hashed = words.withColumn("no", F.explode(F.sequence(F.lit(0), F.size("line") - 1, F.lit(len(run))))).selectExpr(
-        *others,
-        *(f"xxhash64(get(line, no + {word})) as word{word}" for word in run),
-        f"(if(no = 0, {(1 << _MAJORITY_BIT) - 1}, 0) - ({half})) * {_LANES}L as handicap",
-        "coalesce(size(line) - no, 0) as left",
-    )
+def _vote_counts(words: DataFrame, parts: range) -> DataFrame:
+    """A row per run of the words in `line`, with `count<part>_<power>`: the digits of its votes for each bit."""
+    run = range(_WORDS_AT_ONCE)
+    runs = words.withColumn("no", F.explode(F.sequence(F.lit(0), F.col("voters") - 1, F.lit(len(run)))))
+    hashes = {f"word{word}": F.expr(f"xxhash64(get(line, no + {word}))") for word in run}
     votes = {
-        f"vote{part}_{word}": F.expr(f"if(left > {word}, xxhash64({part}, word{word}), 0L)")
+        f"vote{part}_{word}": F.expr(f"if(no + {word} < voters, xxhash64({part}, word{word}), 0L)")
         for part in parts
         for word in run
     }
@@ -87,15 +88,32 @@ def simhashes(variants: DataFrame, bits: int) -> DataFrame:
         for part in parts
         for power, plane in enumerate(_count_bits([f"vote{part}_{word}" for word in run]))
     }
+    return runs.withColumns(hashes).withColumns(votes).withColumns(counts)
+
+
+def _majority(part: int, shift: int) -> str:
+    """An aggregate over a line's runs that gives four bits of a part of its hash: `shift` and every 16th after it."""
+    powers = range(_WORDS_AT_ONCE.bit_length())
+    planes = (f"shiftleft(shiftright(count{part}_{power}, {shift}) & {_LANES}L, {power})" for power in powers)
+    # Each lane starts just below its majority bit and loses half a vote per word, so no line is too long for it.
+    handicap = f"({(1 << _MAJORITY_BIT) - 1} - shiftright(voters, 1)) * {_LANES}L"
+    ahead = f"(sum({' | '.join(planes)}) + {handicap}) & {_LANES << _MAJORITY_BIT}L"
+    return f"shift{'left' if shift > _MAJORITY_BIT else 'right'}({ahead}, {abs(shift - _MAJORITY_BIT)})"
 
-    def majority(part: int, shift: int) -> str:
-        powers = range(len(run).bit_length())
-        planes = (f"shiftleft(shiftright(count{part}_{power}, {shift}) & {_LANES}L, {power})" for power in powers)
-        ahead = f"sum(({' | '.join(planes)}) + handicap) & {_LANES << _MAJORITY_BIT}L"
-        return f"shift{'left' if shift > _MAJORITY_BIT else 'right'}({ahead}, {abs(shift - _MAJORITY_BIT)})"
 
-    simhash = F.array(*(F.expr(" | ".join(majority(part, shift) for shift in range(16))) for part in parts))
-    return hashed.withColumns(votes).withColumns(counts).groupBy(others).agg(simhash.alias("simhash"))
+def simhashes(variants: DataFrame, bits: int) -> DataFrame:
+    """Replace each row's normalised `line` by the `simhash` of its different words, in 64-bit parts.
+
+    A bit is set if more than half of the words' hashes have it. The other columns must tell the rows
+    apart. Votes are counted for a run of words at a time, which is several times faster than one by one.
+    """
+    others, parts = [name for name in variants.columns if name != "line"], range(bits // 64)
+    words = compute_once(variants, "line", F.array_distinct(F.split("line", " ")))
+    words = words.withColumn("voters", F.coalesce(F.array_size("line"), F.lit(0)))
+    # The sums are meant to wrap around, and an expression keeps the arithmetic that it was built with.
+    with setting(variants.sparkSession, "spark.sql.ansi.enabled", "false"):
+        simhash = F.array(*(F.expr(" | ".join(_majority(part, shift) for shift in range(16))) for part in parts))
+        return _vote_counts(words, parts).groupBy(*others, "voters").agg(simhash.alias("simhash")).drop("voters")
 
 
 def _shared_buckets(hashes: DataFrame, matching: LineMatching) -> DataFrame:
@@ -175,11 +193,11 @@ def _similar_variants(lines: DataFrame, hashes: DataFrame, matching: LineMatchin
 
 def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line that is not the first of its group, with its `document` and the place of that `first` one."""
-    split = docs.select("doc_id", document_key().alias("document"), "text").select(
+    split = docs.select("doc_id", _document().alias("document"), "text").select(
         "doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     lines = compute_once(split, "line", normalised(F.col("line"))).where(F.col("line") != "")
-    lines = stage(lines.withColumn("variant", digest("line")), compression="snappy")
+    lines = stage(lines.withColumn("variant", _fingerprint(F.col("line"))), compression="snappy")
     place = F.struct("doc_id", "document", "line_no")
     variants = lines.groupBy("variant").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("repeats"))
     hashes = stage(simhashes(variants, matching.hash_bits))
@@ -214,7 +232,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
         removals = stage(per_document.agg(F.collect_set("line_no").alias(gone)), keep=True)
 
     split = F.col(f"{key}_lines")
-    rows = lookup(docs.withColumn(key, document_key()), removals, key)
+    rows = lookup(docs.withColumn(key, _document()), removals, key)
     rows = compute_once(rows, f"{key}_lines", F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(split) - 1), gone)
     shortened = F.array_join(F.transform(staying, lambda number: split[number]), "\n")

@@ -1,10 +1,10 @@
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.llm.lines import LineMatching, dedup_lines, duplicate_lines, simhashes
+from casemart.llm.lines import LineMatching, dedup_lines, duplicate_lines, normalised, simhashes
 from tests.compare import assert_rows
 from tests.llm.corpora import components, documents, edited, prose, with_clashing_columns, words
 
@@ -56,12 +56,26 @@ def brute_force(spark, rows: list[tuple], matching: LineMatching) -> list[tuple]
     return [(*place, *first[place]) for place in lines if first[place] != place]
 
 
+def test_normalising_keeps_just_the_runs_of_letters(spark):
+    lines = ["".join(characters) for length in range(5) for characters in product("aÉ漢 \t1.", repeat=length)]
+    found = documents(spark, zip(lines), "line string").select("line", normalised(F.col("line")))
+    assert dict(found.collect()) == {line: " ".join(re.findall("[aé漢]+", line.lower())) for line in lines}
+
+
 def test_simhash_is_the_majority_of_the_words_bits(spark):
     lines = {prose(count, count) for count in (*range(1, 17), 300)} | {"echo echo echo other"}
     found = simhashes(documents(spark, [(line, line) for line in lines], "variant string, line string"), 128)
     assert {line: as_number(parts) for line, parts in found.collect()} == plain_simhashes(spark, lines, 128)
 
 
+def test_votes_may_overflow_their_lanes_and_the_session_stays_strict(spark, configure):
+    configure({"spark.sql.ansi.enabled": "true"})
+    line = " ".join(map("".join, product("abcdefghijklmnopq", repeat=4)))
+    found = simhashes(documents(spark, [(1, line)], "variant int, line string"), 64)
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert as_number(found.first().simhash) == plain_simhashes(spark, {line}, 64)[line]
+
+
 @pytest.mark.parametrize("matching", [LineMatching(), LineMatching(64, 8, 14, 90)])
 def test_groups_equal_brute_force(spark, uncoalesced, either_join_strategy, matching):
     bases = [prose(length, length) for length in (12, 40, 70)]
