@@ -1,9 +1,9 @@
 """Removing lines that repeat across a corpus, exactly or with small changes, in plain DataFrame code.
 
-A line is normalised to its lower-case words, without numbers. Its SimHash (Charikar, 2002) is
-cut into blocks: by the pigeonhole principle, two hashes that differ in fewer bits than there are
-blocks agree in one block, and so do many that differ in more. Two lines are linked if they agree in
-a block, are within a Hamming distance, and reach an edit similarity, counted in words.
+A line is normalised to its lower-case words, without numbers. Two lines are linked if they reach an
+edit similarity, counted in words, and their SimHashes (Charikar, 2002) are within a Hamming distance.
+Every such pair is found. An edit spoils only the few word n-grams that it touches, so by the pigeonhole
+principle two similar lines share one of their rarest n-grams (Chaudhuri, Ganti and Kaushik, 2006).
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.llm.frames import filter_by_keys, setting, unused_name, workspace
 from casemart.operators.graph import connected_components
 from casemart.operators.joins import lookup
-from casemart.operators.rows import compute_once
+from casemart.operators.rows import compute_once, union_all
 from casemart.sources.storage import stage
 
 # Words with single spaces between them, which need no change and so are matched as one.
@@ -27,25 +27,27 @@ _PHRASE = r"\p{IsAlphabetic}++(?: \p{IsAlphabetic}++)*+"
 _LANES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
 _WORDS_AT_ONCE = 15
+# The n-grams of the whole corpus are shuffled in this many parts, one after the other, to spare disk.
+_PASSES = 4
+# Words per n-gram for setting lines aside and for the buckets. They affect the speed, not the result.
+_SCREEN_WIDTH, _BUCKET_WIDTH = 4, 3
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class LineMatching:
     """When two lines count as the same.
 
-    The SimHash has `hash_bits` bits, a multiple of 64, in blocks of `block_bits`, which divides 64.
-    Unrelated lines share a block once in 2 ** block_bits, so use 64 beyond some 10 ** 11 different
-    lines. Edit similarity is 1 less the edit distance over the length of the longer line.
+    The SimHash has `hash_bits` bits, a multiple of 64. Edit similarity is 1 less the edit distance
+    over the length of the longer line. With `max_hamming` equal to `hash_bits`, it alone decides.
     """
 
     hash_bits: int = 192
-    block_bits: int = 32
     max_hamming: int = 48
     similarity_percent: int = 80
 
     def __post_init__(self) -> None:
-        if self.hash_bits % 64 or 64 % self.block_bits:
-            raise ValueError("hash_bits must be a multiple of 64, and block_bits must divide 64.")
+        if self.hash_bits % 64 or not 0 < self.similarity_percent <= 100:
+            raise ValueError("hash_bits must be a multiple of 64, and similarity_percent from 1 to 100.")
 
 
 def normalised(line: Column) -> Column:
@@ -116,16 +118,55 @@ def simhashes(variants: DataFrame, bits: int) -> DataFrame:
         return _vote_counts(words, parts).groupBy(*others, "voters").agg(simhash.alias("simhash")).drop("voters")
 
 
-def _shared_buckets(hashes: DataFrame, matching: LineMatching) -> DataFrame:
-    """A row per `variant` and `bucket`, the value of one block, for the buckets with more than one variant."""
-    width = matching.block_bits
-    blocks = [
-        F.xxhash64(F.lit(bit), F.shiftrightunsigned(F.shiftleft(F.col("simhash")[bit // 64], bit % 64), 64 - width))
-        for bit in range(0, matching.hash_bits, width)
-    ]
-    members = hashes.select("variant", "simhash", F.explode(F.array(*blocks)).alias("bucket"))
+def _width(matching: LineMatching, widest: int) -> int:
+    """The most words per n-gram, up to `widest`, at which the allowed edits cannot spoil all n-grams of a line."""
+    return min(widest, 99 // max(100 - matching.similarity_percent, 1))
+
+
+def _spoilable(matching: LineMatching, widest: int) -> Column:
+    """The most n-grams of a line of `size` words that a similar line, shorter or longer, can lack."""
+    return F.expr(f"bigint(size) * {_width(matching, widest) * (100 - matching.similarity_percent)} div 100")
+
+
+def _grams(variants: DataFrame, matching: LineMatching, widest: int, part: int | None = None) -> DataFrame:
+    """A row per word of each `variant`, or of one pass's `part`, with the hash of the n-gram around it as `bucket`."""
+    width = _width(matching, widest)
+    words = compute_once(variants, "line", F.split("line", " "))
+    placed = words.withColumn("no", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+    if part is not None:
+        placed = placed.where(F.pmod(F.xxhash64(F.get("line", "no")), F.lit(_PASSES)) == part)
+    gram = (F.coalesce(F.get("line", F.col("no") + (step - width // 2)), F.lit("")) for step in range(width))
+    return placed.select("variant", "size", F.xxhash64(*gram).alias("bucket"))
+
+
+def _linkable(variants: DataFrame, matching: LineMatching) -> DataFrame:
+    """The variants, without those that have too many n-grams of their own to be similar to any other."""
+
+    def own_grams(part: int) -> DataFrame:
+        buckets = _grams(variants, matching, _SCREEN_WIDTH, part).groupBy("bucket")
+        owners = buckets.agg(F.min("variant").alias("variant"), F.max("variant").alias("last"))
+        return stage(owners.where(F.col("variant") == F.col("last")).groupBy("variant").count())
+
+    own = union_all(map(own_grams, range(_PASSES))).groupBy("variant").agg(F.sum("count").alias("own"))
+    sizes = variants.select("variant", "size").join(own, "variant", "left")
+    linkable = sizes.where(F.coalesce("own", F.lit(0)) <= _spoilable(matching, _SCREEN_WIDTH))
+    return filter_by_keys(variants, F.col("variant"), linkable.select("variant"))
+
+
+def _shared_buckets(variants: DataFrame, matching: LineMatching) -> DataFrame:
+    """A row per `variant` and `bucket`, for the buckets with more than one variant. Any two similar lines share one.
+
+    A line goes to the buckets of its rarest n-grams, one more than edits can spoil. The rarest n-gram
+    that the edits leave intact is thus chosen by both lines, while stock phrases are chosen by few.
+    """
+    grams = _grams(variants, matching, _BUCKET_WIDTH)
+    counts = grams.groupBy("bucket").count().where(F.col("count") > 1)
+    commonest = Window.partitionBy("variant").orderBy(F.desc("count"), "bucket")
+    ranked = lookup(grams, counts, "bucket", "inner").withColumn("rank", F.row_number().over(commonest))
+    rarest = ranked.where(F.col("size") - F.col("rank") <= _spoilable(matching, _BUCKET_WIDTH))
+    members = stage(rarest.select("variant", "bucket").distinct())
     shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return filter_by_keys(members, F.col("bucket"), shared)
+    return lookup(members, shared, "bucket", "left_semi")
 
 
 def _one_letter_per_word(line: Column) -> Column:
@@ -137,19 +178,22 @@ def _one_letter_per_word(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), letter), "")), "UTF-32")
 
 
+def _close_in_bits(left: str, right: str, matching: LineMatching) -> Column:
+    """Whether the SimHashes in two columns are within the Hamming distance."""
+    parts = range(matching.hash_bits // 64)
+    differences = (F.bit_count(F.col(left)[part].bitwiseXOR(F.col(right)[part])) for part in parts)
+    return reduce(Column.__add__, differences) <= matching.max_hamming
+
+
 def _verified(pairs: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
     """The different pairs (`source`, `target`) of variants that are close enough in bits and in words."""
     pairs = pairs.toDF("source", "target").where(F.col("source") != F.col("target")).distinct()
     for end in ("source", "target"):
         pairs = lookup(pairs, profiles.toDF(end, f"{end}_hash", f"{end}_words"), end, "inner")
-    differences = (
-        F.bit_count(F.col("source_hash")[part].bitwiseXOR(F.col("target_hash")[part]))
-        for part in range(matching.hash_bits // 64)
-    )
     longer = "bigint(greatest(length(source_words), length(target_words)))"
     allowed = f"int({longer} * {100 - matching.similarity_percent} div 100)"
     edits = F.expr(f"levenshtein(source_words, target_words, {allowed})")
-    compared = compute_once(pairs, "edits", F.when(reduce(Column.__add__, differences) <= matching.max_hamming, edits))
+    compared = compute_once(pairs, "edits", F.when(_close_in_bits("source_hash", "target_hash", matching), edits))
     return compared.where(F.col("edits") >= 0).select("source", "target")
 
 
@@ -159,30 +203,33 @@ def _with_group(rows: DataFrame, column: str, components: DataFrame) -> DataFram
     return joined.withColumn("group", F.coalesce("component", column)).drop("component")
 
 
-def _similar_variants(lines: DataFrame, hashes: DataFrame, matching: LineMatching) -> DataFrame:
+def _similar_variants(variants: DataFrame, matching: LineMatching) -> DataFrame:
     """The connected `group` of each `variant` that shares a bucket.
 
     Members of a bucket are first compared with just one of them. That joins a large family of
     similar lines in linear time, and only the members left outside the bucket's largest group are
     then compared with the others. Pairs that are passed over are thus already connected.
     """
-    members = stage(_shared_buckets(hashes, matching))
-    involved = members.select("variant", "simhash").distinct()
-    texts = filter_by_keys(lines.select("variant", "line"), F.col("variant"), involved.select("variant"))
-    words = texts.dropDuplicates(["variant"]).join(involved, "variant")
-    profiles = stage(words.select("variant", "simhash", _one_letter_per_word(F.col("line")).alias("words")))
+    linkable = stage(_linkable(variants, matching))
+    members = stage(_shared_buckets(linkable, matching))
+    texts = filter_by_keys(linkable.drop("size"), F.col("variant"), members.select("variant").distinct())
+    words = texts.select("variant", _one_letter_per_word(F.col("line")).alias("words"))
+    profiles = stage(simhashes(texts, matching.hash_bits).join(words, "variant"))
 
-    members = members.drop("simhash")
     pivots = members.groupBy("bucket").agg(F.min("variant").alias("pivot"))
     to_pivots = lookup(members, pivots, "bucket").select("variant", "pivot")
     grouped = stage(_with_group(members, "variant", connected_components(_verified(to_pivots, profiles, matching))))
 
     sizes = grouped.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    strays = lookup(grouped, largest, "bucket").where(F.col("group") != F.col("largest"))
-    others = grouped.select("bucket", F.col("variant").alias("other"), F.col("group").alias("other_group"))
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1").drop("groups")
+    unsettled = lookup(grouped, mixed, "bucket", "inner")
+    unsettled = stage(lookup(unsettled, profiles.select("variant", "simhash"), "variant", "inner"))
+    strays = unsettled.where(F.col("group") != F.col("largest"))
+    others = unsettled.selectExpr("bucket", "variant AS other", "`group` AS other_group", "simhash AS other_hash")
     once_per_pair = (F.col("other_group") == F.col("largest")) | (F.col("other_group") < F.col("group"))
-    across = lookup(others, strays, "bucket", "inner").where(once_per_pair).select("variant", "other")
+    close = once_per_pair & _close_in_bits("simhash", "other_hash", matching)
+    across = lookup(others, strays, "bucket", "inner").where(close).select("variant", "other")
     known = grouped.select("variant", "group").distinct()
     bridges = _verified(across, profiles, matching)
     for end in ("source", "target"):
@@ -197,13 +244,23 @@ def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
         "doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     lines = compute_once(split, "line", normalised(F.col("line"))).where(F.col("line") != "")
-    lines = stage(lines.withColumn("variant", _fingerprint(F.col("line"))), compression="snappy")
+    described = {
+        "id": F.monotonically_increasing_id(),
+        "content": _fingerprint(F.col("line")),
+        "size": F.array_size(F.split("line", " ")),
+    }
+    lines = stage(lines.withColumns(described), compression="snappy")
     place = F.struct("doc_id", "document", "line_no")
-    variants = lines.groupBy("variant").agg(F.first("line").alias("line"), (F.count("*") > 1).alias("repeats"))
-    hashes = stage(simhashes(variants, matching.hash_bits))
-    groups = stage(_similar_variants(lines, hashes, matching))
-    in_question = hashes.where("repeats").select("variant").union(groups.select("variant")).distinct()
-    places = filter_by_keys(lines.drop("line"), F.col("variant"), in_question)
+    # Equal lines are one variant, which has the smallest of their ids.
+    contents = lines.groupBy("content").agg(F.min("id").alias("variant"), F.count("*").alias("count"))
+    repeated = contents.where(F.col("count") > 1).drop("count")
+    copies = stage(lookup(lines.select("id", "content"), repeated, "content", "inner").drop("content"))
+    later = copies.where(F.col("id") != F.col("variant")).select("id")
+    variants = filter_by_keys(lines.selectExpr("id AS variant", "size", "line"), F.col("variant"), later, "left_anti")
+    groups = stage(_similar_variants(variants, matching))
+    in_question = copies.select("id").union(groups.select("variant")).distinct()
+    places = filter_by_keys(lines.select("id", "doc_id", "document", "line_no"), F.col("id"), in_question)
+    places = lookup(places, copies, "id").withColumn("variant", F.coalesce("variant", "id")).drop("id")
     places = stage(_with_group(places, "variant", groups).drop("variant"))
     firsts = places.groupBy("group").agg(F.min(place).alias("first"))
     return lookup(places, firsts, "group").where(~place.eqNullSafe(F.col("first")))

@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations, product
 
@@ -44,11 +45,10 @@ def brute_force(spark, rows: list[tuple], matching: LineMatching) -> list[tuple]
     hashes = plain_simhashes(spark, set(lines.values()), matching.hash_bits)
 
     def linked(left: str, right: str) -> bool:
-        differing, width = hashes[left] ^ hashes[right], matching.block_bits
+        differing = hashes[left] ^ hashes[right]
         longer = max(len(left.split()), len(right.split()))
         return (
-            any((differing >> bit) % 2**width == 0 for bit in range(0, matching.hash_bits, width))
-            and differing.bit_count() <= matching.max_hamming
+            differing.bit_count() <= matching.max_hamming
             and 100 * (longer - edit_distance(left.split(), right.split())) >= matching.similarity_percent * longer
         )
 
@@ -76,7 +76,9 @@ def test_votes_may_overflow_their_lanes_and_the_session_stays_strict(spark, conf
     assert as_number(found.first().simhash) == plain_simhashes(spark, {line}, 64)[line]
 
 
-@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(64, 8, 14, 90)])
+@pytest.mark.parametrize(
+    "matching", [LineMatching(), LineMatching(hash_bits=64, max_hamming=14, similarity_percent=90)]
+)
 def test_groups_equal_brute_force(spark, uncoalesced, either_join_strategy, matching):
     bases = [prose(length, length) for length in (12, 40, 70)]
     # The same words in another order have the same SimHash, and so make crowded buckets of unlike lines.
@@ -88,6 +90,34 @@ def test_groups_equal_brute_force(spark, uncoalesced, either_join_strategy, matc
     assert_rows(duplicate_lines(documents(spark, rows), matching), expected)
 
 
+def pairs_around_the_threshold() -> list[tuple]:
+    """Lines and copies of them with a word replaced, dropped or added at even steps, which spoils the most n-grams."""
+    draw, lines = random.Random(0), []
+    for seed, (length, step) in enumerate(product((4, 5, 6, 9, 10, 15, 20, 27, 40), (4, 5, 5, 5, 10, 40))):
+        base = words(length, seed)
+        copy = list(base)
+        for at in reversed(range(draw.randrange(min(step, length)), length, step)):
+            copy[at : at + 1] = draw.choice([["other"], [], [base[at], "added"]])
+        lines += [" ".join(base), " ".join(copy)]
+    return list(enumerate(lines))
+
+
+@pytest.mark.parametrize(
+    "matching, recall",
+    [
+        (LineMatching(), 0.95),
+        (LineMatching(max_hamming=192), 1),
+        (LineMatching(max_hamming=192, similarity_percent=60), 1),
+    ],
+)
+def test_recall_against_edit_similarity_alone(spark, matching, recall):
+    rows = pairs_around_the_threshold()
+    similar = brute_force(spark, rows, LineMatching(max_hamming=192, similarity_percent=matching.similarity_percent))
+    found = set(map(tuple, duplicate_lines(documents(spark, rows), matching).collect()))
+    assert len(found & set(similar)) >= recall * len(similar) > 30
+    assert found == set(brute_force(spark, rows, matching))
+
+
 def test_texts_lose_just_their_repeated_lines(spark):
     rows = [
         (2, "Posted on 2021-03-04!\nown words\n\n---\nOwn  words."),
