@@ -8,8 +8,9 @@ different names stay different. Text that merely has the shape of a question fai
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import partial
 
 import numpy as np
@@ -28,7 +29,7 @@ from casemart.sources.storage import stage
 # Documents send only the windows that pass a Bloom filter of 2 ** 21 words, 16 MB for any benchmark.
 _FILTER_BITS = 21
 _SLOTS = "array<struct<at: long, kind: byte, value: long>>"
-_WINDOW = f"key binary, tokens long, window long, at long, width long, slots {_SLOTS}"
+_WINDOW = f"key binary, tokens long, window long, at long, width long, reading long, slots {_SLOTS}"
 _WINDOWS_AT_ONCE = 65_536
 
 
@@ -36,10 +37,12 @@ _WINDOWS_AT_ONCE = 65_536
 class LeakRule:
     """What counts as a leak of an item.
 
-    Windows have `window` tokens, of which `least_words` must be no placeholders. Consistent matches
-    must cover `least_tokens` of the item, or all of a shorter one. An item shorter than a window is
-    one window; one of fewer than `least_words` tokens is too common a phrase to look for. A match is
-    consistent if at least `consistency` of its slots fit one substitution.
+    Windows have `window` tokens. One with fewer than `least_words` words matches only with its values
+    unchanged; for changed values, such a stretch has wider windows that reach over that many words.
+    Consistent matches must cover `least_tokens` of the item, or all of a shorter one, or all that its
+    windows with placeholders reach. An item shorter than a window is one window; one of fewer than
+    `least_words` tokens is too common a phrase to look for. A match is consistent if at least
+    `consistency` of its slots fit one substitution.
     """
 
     window: int = 8
@@ -48,6 +51,17 @@ class LeakRule:
     consistency: float = 0.85
 
 
+class _Reading(IntEnum):
+    """Which slots of a window are placeholders: all, all but names, or none.
+
+    The second reading finds copies whose case was changed, in which names cannot be told from words.
+    """
+
+    TYPED = 0
+    NAMES_KEPT = 1
+    EXACT = 2
+
+
 def _filter_places(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each hash, its word in the Bloom filter and the three bits that it sets there."""
     one, low = np.uint64(1), np.uint64(63)
@@ -55,41 +69,66 @@ def _filter_places(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (windows >> np.uint64(64 - _FILTER_BITS)).view(np.int64), bits
 
 
-def _windows(tokens: Tokens, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Hashes and first tokens of the windows with names as placeholders, then of those that differ with names kept.
+def _hash_spans(values: np.ndarray, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """A hash of each of some runs of values, which may overlap and differ in width."""
+    placed = values[arrays.ranges(firsts, widths)] ^ arrays.mix(arrays.ranges(np.zeros_like(widths), widths))
+    return np.add.reduceat(arrays.mix(placed), arrays.offsets_of(widths)[:-1])
 
-    The second reading finds copies whose case was changed, in which names cannot be told from words.
-    """
-    typed, firsts = arrays.hash_windows(tokens.canonical(), tokens.counts, width)
-    literal, _ = arrays.hash_windows(tokens.canonical(names=False), tokens.counts, width)
-    yield typed, firsts, True
-    yield literal[literal != typed], firsts[literal != typed], False
 
+def _windows(tokens: Tokens, widths: Iterable[int], rule: LeakRule) -> Iterator[tuple]:
+    """Hashes, first tokens, widths and reading of the windows that tell texts apart.
 
-def _described(keys: pa.Array, tokens: Tokens, hashes: np.ndarray, firsts: np.ndarray, width: int) -> Iterator[list]:
-    """Windows as rows: their text's key and length, their hash, place and width, and their slots."""
+    First come those of the given widths, then the wider ones that it takes to hold enough words.
+    """
+    typed, literal = tokens.canonical(), tokens.canonical(names=False)
+    is_word, is_name = tokens.kinds == Kind.WORD, tokens.kinds == Kind.NAME
+    words_before, names_before = arrays.offsets_of(is_word), arrays.offsets_of(is_name)
+    for width in widths:
+        hashes, firsts = arrays.hash_windows(typed, tokens.counts, width)
+        words, names = ((before[width:] - before[:-width])[firsts] for before in (words_before, names_before))
+        same = np.full(len(firsts), width)
+        telling, dense = words >= rule.least_words, words + names < rule.least_words
+        yield hashes[telling], firsts[telling], same[telling], _Reading.TYPED
+        hashes, named = arrays.hash_windows(literal, tokens.counts, width)[0], ~dense & (names > 0)
+        yield hashes[named], firsts[named], same[named], _Reading.NAMES_KEPT
+        yield _hash_spans(tokens.values, firsts[dense], same[dense]), firsts[dense], same[dense], _Reading.EXACT
     text_starts = arrays.offsets_of(tokens.counts)
-    for start in range(0, len(firsts), _WINDOWS_AT_ONCE):
-        part = slice(start, start + _WINDOWS_AT_ONCE)
-        texts = np.searchsorted(text_starts, firsts[part], "right") - 1
-        rows, steps = np.nonzero(tokens.kinds[firsts[part, None] + np.arange(width)])
-        at = firsts[part][rows] + steps
+    for reading, values, kept in ((_Reading.TYPED, typed, is_word), (_Reading.NAMES_KEPT, literal, is_word | is_name)):
+        places = np.flatnonzero(kept)
+        ends = places[max(rule.least_words - 1, 0) :] + 1
+        wide = np.flatnonzero(ends - places[: len(ends)] > rule.window)
+        wide = wide[ends[wide] <= text_starts[np.searchsorted(text_starts, places[wide], "right")]]
+        if reading == _Reading.NAMES_KEPT:
+            wide = wide[names_before[ends[wide]] > names_before[places[wide]]]
+        firsts, spans = places[wide], ends[wide] - places[wide]
+        yield _hash_spans(values, firsts, spans), firsts, spans, reading
+
+
+def _described(keys: pa.Array, tokens: Tokens, windows: tuple, chosen: np.ndarray) -> Iterator[list]:
+    """The chosen windows as rows: their text's key and length, their hash, place, width and reading, and slots."""
+    text_starts = arrays.offsets_of(tokens.counts)
+    *columns, reading = windows
+    for start in range(0, len(chosen), _WINDOWS_AT_ONCE):
+        hashes, firsts, widths = (column[chosen[start : start + _WINDOWS_AT_ONCE]] for column in columns)
+        texts = np.searchsorted(text_starts, firsts, "right") - 1
+        inside = arrays.ranges(firsts, widths)
+        is_slot = tokens.kinds[inside] != Kind.WORD
+        rows, at = arrays.owners(widths)[is_slot], inside[is_slot]
         fields = [at - text_starts[texts[rows]], tokens.kinds[at], tokens.values[at].view(np.int64)]
         offsets = arrays.offsets_of(np.bincount(rows, minlength=len(texts)))
         slots = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["at", "kind", "value"]))
-        places, widths = firsts[part] - text_starts[texts], np.full(len(texts), width)
-        yield keys.take(texts), tokens.counts[texts], hashes[part].view(np.int64), places, widths, slots
+        places, readings = firsts - text_starts[texts], np.full(len(texts), int(reading))
+        yield keys.take(texts), tokens.counts[texts], hashes.view(np.int64), places, widths, readings, slots
 
 
 def _item_windows(batches: Batches, rule: LeakRule) -> Iterator[list]:
     for part in slices(batches):
         tokens = tokenize(part.column("text"))
         own_width = np.repeat(np.minimum(tokens.counts, rule.window), tokens.counts)
-        for width in np.unique(own_width):
-            for hashes, firsts, typed in _windows(tokens, width):
-                words = arrays.offsets_of(np.isin(tokens.kinds, [Kind.WORD] if typed else [Kind.WORD, Kind.NAME]))
-                telling = (own_width[firsts] == width) & (words[firsts + width] - words[firsts] >= rule.least_words)
-                yield from _described(part.column("key"), tokens, hashes[telling], firsts[telling], width)
+        for windows in _windows(tokens, np.unique(own_width[own_width >= rule.least_words]), rule):
+            _, firsts, widths, _ = windows
+            fitting = np.flatnonzero(own_width[firsts] == np.minimum(widths, rule.window))
+            yield from _described(part.column("key"), tokens, windows, fitting)
 
 
 def _filter_words(batches: Batches) -> Iterator[list]:
@@ -106,16 +145,23 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
     return words
 
 
-def _document_windows(batches: Batches, bloom: Broadcast, widths: list[int]) -> Iterator[list]:
+def _document_windows(batches: Batches, bloom: Broadcast, widths: list[int], rule: LeakRule) -> Iterator[list]:
     in_use = bloom.value != 0
     for part in slices(batches):
         tokens = tokenize(part.column("text"))
-        for width in widths:
-            for hashes, firsts, _ in _windows(tokens, width):
-                suspects = np.flatnonzero(in_use[(hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)])
-                words, bits = _filter_places(hashes[suspects])
-                passed = suspects[bloom.value[words] & bits == bits]
-                yield from _described(part.column("key"), tokens, hashes[passed], firsts[passed], width)
+        for windows in _windows(tokens, widths, rule):
+            hashes = windows[0]
+            suspects = np.flatnonzero(in_use[(hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)])
+            words, bits = _filter_places(hashes[suspects])
+            yield from _described(part.column("key"), tokens, windows, suspects[bloom.value[words] & bits == bits])
+
+
+def _short_reaches(windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """Per `item_key`, the tokens that a copy with changed values can cover, if that `reach` is under `least_tokens`."""
+    reach = F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(at, at + width - 1)")))).alias("reach")
+    per_reading = windows.where(F.col("reading") != int(_Reading.EXACT)).groupBy("key", "reading").agg(reach)
+    loosest = per_reading.groupBy(F.col("key").alias("item_key")).agg(F.min_by("reach", "reading").alias("reach"))
+    return loosest.where(F.size("reach") < rule.least_tokens)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -123,9 +169,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = benchmark.groupBy(digest("text").alias("key"), "text").agg(F.min("item_id").alias("item_id"))
     wanted = stage(map_batches(items.select("key", "text"), partial(_item_windows, rule=rule), _WINDOW))
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
-    widths = [row.width for row in wanted.select("width").distinct().collect()]
+    widths = [row.width for row in wanted.select("width").where(F.col("width") <= rule.window).distinct().collect()]
     keyed = docs.select(document_key().alias("key"), "text")
-    seen = map_batches(keyed, partial(_document_windows, bloom=bloom, widths=widths), _WINDOW)
+    seen = map_batches(keyed, partial(_document_windows, bloom=bloom, widths=widths, rule=rule), _WINDOW)
 
     of_items = wanted.select(
         "window", *(F.col(name).alias(f"item_{name}") for name in ("key", "tokens", "at", "slots"))
@@ -150,13 +196,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     merged_names = f"{different(pair, names)} - {different('slot.new', names)}"
     consistent = matches.where(F.expr(f"{split_values} + {merged_names}") <= F.size("slots") * (1 - rule.consistency))
     per_item = consistent.groupBy("key", "item_key", "item_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered"),
+        F.array_distinct(F.flatten(F.collect_set("covered"))).alias("covered"),
         F.min("first_token").alias("first_token"),
         F.max(F.expr("size(filter(slots, slot -> slot.old != slot.new))")).alias("changed_slots"),
     )
-    leaked = per_item.where(F.col("covered") >= F.least("item_tokens", F.lit(rule.least_tokens)))
+    enough = F.size("covered") >= F.least("item_tokens", F.lit(rule.least_tokens))
+    all_in_reach = F.array_size(F.array_except("reach", "covered")) == 0
+    leaked = lookup(per_item, _short_reaches(wanted, rule), "item_key").where(enough | all_in_reach)
     return lookup(leaked, items.select(F.col("key").alias("item_key"), "item_id"), "item_key").select(
-        "key", "item_id", (F.col("covered") / F.col("item_tokens")).alias("coverage"), "first_token", "changed_slots"
+        "key", "item_id", (F.size("covered") / F.col("item_tokens")).alias("coverage"), "first_token", "changed_slots"
     )
 
 

@@ -41,6 +41,35 @@ def test_reparameterised_questions_are_caught_only_with_consistent_slots(spark,
     assert_rows(find_contamination(docs, documents(spark, [(7, ORIGINAL)], ITEMS)), expected)
 
 
+def test_questions_full_of_numbers_are_caught(spark, either_join_strategy):
+    # Benchmark questions and passages, made up for the test.
+    items = [
+        "What is 15% of 240 dollars plus 30 dollars?",
+        "Find the mean of 12, 15, 18, 21, 24, 27, 30 and 33.",
+        "Add 3 kg, 5 kg and 7 kg to 12 kg, 14 kg or 4 kg.",
+        "Compute 17 * 23 + 41 * 59 - 61 * 67 + 71 * 73.",
+        "What is 19 * 37?",
+    ]
+    changed = [
+        "What is 20% of 500 euros plus 45 euros?",
+        "Find the mean of 2, 4, 8, 16, 32, 64, 128 and 256.",
+        "Add 1 lb, 2 lb and 6 lb to 9 lb, 11 lb or 8 lb.",
+    ]
+    clean = [
+        "Add 1 lb, 2 miles and 6 days to 9 volts, 11 cups or 8 lb.",
+        "Count in threes: 12, 15, 18, 21, 24, 27, 30 and so on.",
+        "Compute 1 2 3 4 5 6 7 8.",
+        "What is 2 * 3?",
+    ]
+    docs = documents(spark, enumerate(map(within, [*items, *map(str.upper, items), *changed, *clean])))
+    benchmark = documents(spark, enumerate(items), ITEMS)
+    expected = [(doc_id, doc_id % 5, 1.0) for doc_id in range(10)]
+    expected += [(10, 0, 8 / 10), (11, 1, 12 / 13), (12, 2, 14 / 16)]
+    leaks = find_contamination(docs, benchmark).where("contaminated")
+    assert_rows(leaks.select("doc_id", "item_id", "coverage"), expected)
+    assert_rows(decontaminate(docs, benchmark).select("doc_id"), [(13,), (14,), (15,), (16,)])
+
+
 def test_coverage_equals_brute_force(spark, uncoalesced):
     items = [words(40, 500 + number) for number in range(10)]
     texts = [words(20, number) + items[number % 10][number % 7 :][: number // 2] for number in range(80)]
