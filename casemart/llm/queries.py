@@ -51,8 +51,8 @@ def encode_and_index(docs: DataFrame, folder: str | None = None, tokenizer_dir:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's connected group of exact and near copies, at 75 % of five-word shingles."""
-    return jaccard_join(read(spark, data_dir), count_links=False)
+    """Each document's group of exact and near copies and its number of links, at 75 % of five-word shingles."""
+    return jaccard_join(read(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

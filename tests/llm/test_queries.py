@@ -22,6 +22,14 @@ def test_against_sql(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), query.__name__, sample_dir)
 
 
+def test_components_come_with_each_documents_number_of_links(spark, tmp_path):
+    text = prose(100, 1)
+    rows = [(1, text), (2, text), (3, edited(text, 1, 3)), (4, prose(100, 4))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.jaccard_components(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert_rows(found, [(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 4, 0)])
+
+
 def test_held_out_labels_are_predicted(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in table(sample_dir, "labels")}
     scored = [
