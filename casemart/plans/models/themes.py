@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.linalg import VectorUDT
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemart.functions.kpis import CLOSED, status_or_default
+from casemart.functions.kpis import CLOSED, status_or_default, sum_or_zero
 from casemart.operators.joins import broadcast_if_small, lookup
 from casemart.operators.keys import dense_key
 from casemart.operators.rows import top_per_group
@@ -25,17 +27,38 @@ DIMENSIONS = 1 << 15
 # Theme 0 holds the issues that have neither a word nor a tag.
 NO_THEME = "(no theme)"
 
+# One task takes the terms of about this many bytes of titles, details and tags.
+TASK_TEXT_BYTES_SETTING = "spark.casemart.taskTextBytes"
+DEFAULT_TASK_TEXT_BYTES = 3 * 1024 * 1024
+
+
+def _task_count(issues: DataFrame, tags: DataFrame) -> int:
+    """How many tasks share the terms. Spark would go by compressed bytes, which are a tiny part of their memory."""
+    spark = issues.sparkSession
+    texts = issues.select(F.concat_ws(" ", "title", "details").alias("text")).union(tags.select("tag_value"))
+    total = texts.agg(sum_or_zero(F.octet_length("text"))).first()[0]
+    needed = math.ceil(total / int(spark.conf.get(TASK_TEXT_BYTES_SETTING, str(DEFAULT_TASK_TEXT_BYTES))))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
+def _dealt(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
+    """The rows in so many partitions by `key`. What one task could hold is left for Spark to partition."""
+    return rows.repartition(tasks, *key) if tasks > 1 else rows
+
 
-def _term_weights(issues: DataFrame, tags: DataFrame, ids: DataFrame) -> DataFrame:
+def _term_weights(issues: DataFrame, tags: DataFrame, ids: DataFrame, tasks: int) -> DataFrame:
     """The TF-IDF `weight` of each `term` of each issue id: words of all its rows, those of a title twice, and #tags."""
-    texts = issues.select("issue_id", "title", "details").distinct()
+    texts = issues.select("issue_id", "title", "details")
+    texts = _dealt(texts, tasks, *texts.columns).distinct()
     in_texts = texts.select("issue_id", F.explode(F.concat(words("title"), words("title"), words("details"))))
     tagged = tags.select("issue_id", F.concat(F.lit("#"), F.lower(F.trim("tag_value"))).alias("term"))
-    in_tags = lookup(tagged.where(F.col("term") != "#").distinct(), ids, "issue_id", "left_semi")
-    counts = stage(in_tags.union(in_texts).groupBy("issue_id", "term").count())
+    tagged = _dealt(tagged.where(F.col("term") != "#"), tasks, "issue_id", "term").distinct()
+    terms = lookup(tagged, ids, "issue_id", "left_semi").union(in_texts)
+    counts = stage(_dealt(terms, tasks, "issue_id", "term").groupBy("issue_id", "term").count())
     rarities = counts.groupBy("term").agg(F.log((ids.count() + 1) / F.count("*")).alias("rarity"))
     weight = (1 + F.log("count")) * F.col("rarity")
-    return lookup(counts, broadcast_if_small(rarities), "term").select("issue_id", "term", weight.alias("weight"))
+    weights = lookup(counts, broadcast_if_small(rarities), "term").select("issue_id", "term", weight.alias("weight"))
+    return _dealt(weights, tasks, "issue_id")
 
 
 def _clusters(weights: DataFrame, themes: int, seed: int) -> DataFrame:
@@ -80,7 +103,7 @@ def cluster_themes(issues: DataFrame, tags: DataFrame, themes: int = THEMES, *,
     with scratch(issues.sparkSession):
         is_open = F.bool_or(status_or_default("source_status") != CLOSED).alias("is_open")
         ids = stage(issues.groupBy("issue_id").agg(is_open))
-        weights = _term_weights(issues, tags, ids)
+        weights = _term_weights(issues, tags, ids, _task_count(issues, tags))
         clusters = _clusters(weights, themes, seed)
         labels = stage(_labels(weights, clusters))
         numbered = dense_key(labels.select("theme_label").distinct(), ["theme_label"], "theme_id")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemart.functions.timetext import parse_date
+from casemart.plans.models import themes as theme_model
 from casemart.plans.models.duration import estimate_days_to_resolve, predict_days_to_resolve
 from casemart.plans.models.features import is_held_out
 from casemart.plans.models.impact import predict_customer_impact, score_customer_impact
@@ -119,3 +120,24 @@ def test_a_dominant_theme_is_named_and_no_term_or_row_is_left_out(spark, tmp_pat
     labels = dict(rows_of(cluster_themes(bronze.issues, bronze.tags).select("issue_id", "theme_label")))
     assert len(labels) == 1702 and "(no theme)" not in labels.values()
     assert {label for issue, label in labels.items() if issue.startswith("outage")} == {"outage, payment"}
+
+
+def test_more_text_makes_more_theme_tasks_instead_of_larger_ones(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.casemart.taskTextBytes": "1000"})
+    subjects = ["printer jam", "invoice total", "badge reader"]
+    issues = [{"issue_id": f"{subject}/{number}", "title": subject} for subject in subjects for number in range(300)]
+    tags = [{"issue_id": "no such issue", "tag_value": "once"}]
+    stage, largest_tasks = theme_model.stage, []
+
+    def measuring(rows, **options):
+        staged = stage(rows, **options)
+        if {"term", "features"} & set(rows.columns):
+            largest_tasks.append(max(count for _, count in staged.groupBy("_metadata.file_path").count().collect()))
+        return staged
+
+    monkeypatch.setattr(theme_model, "stage", measuring)
+    bronze = read_bronze(spark, write_tracker(tmp_path, src_issues=[*issues, issues[0]], src_tags=tags))
+    members = cluster_themes(bronze.issues, bronze.tags, len(subjects))
+    found = members.select(F.substring_index("issue_id", "/", 1), "theme_label", "theme_issues").distinct()
+    assert_rows(found, [(subject, ", ".join(sorted(subject.split())), 300) for subject in subjects])
+    assert len(largest_tasks) == 2 and max(largest_tasks) < 250
