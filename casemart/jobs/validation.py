@@ -21,7 +21,7 @@ _SCHEMA = f"""
 def write_by_destination(rows: DataFrame, silver_dir: str, name: str) -> None:
     """Write a table in place of its earlier version, with a folder for each `destination`."""
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("destination")
-    writer.parquet(table_path(silver_dir, name), "overwrite")
+    writer.parquet(table_path(silver_dir, name), "overwrite", compression="zstd")
 
 
 def run_validation(spark: SparkSession, bronze_dir: str, silver_dir: str) -> dict[str, int]:

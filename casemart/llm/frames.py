@@ -11,22 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.joins import broadcast_if_small, lookup
+from casemart.session import setting
 from casemart.sources.storage import scratch, stage
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session until the block ends."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
     """For an operator of several steps: each step's shuffle files go when it ends, its staged tables with the block."""

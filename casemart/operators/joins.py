@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casemart.sources.storage import materialize
@@ -33,13 +33,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return _without_known_partitioning(rows.join(_without_known_partitioning(table, key), key, how), key)
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return F.sum(F.octet_length(as_text) + _BYTES_PER_ROW).alias("bytes")
+
+
+def _fits(rows: DataFrame, total_bytes: int | None) -> bool:
+    return (total_bytes or 0) <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint rows and, from their size as measured in the same pass, tell whether they fit a broadcast."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     size = Observation()
-    stored = materialize(rows.observe(size, F.sum(F.octet_length(as_text) + _BYTES_PER_ROW).alias("bytes")))
-    return stored, (size.get["bytes"] or 0) <= limit
+    stored = materialize(rows.observe(size, _total_bytes(rows)))
+    return stored, _fits(rows, size.get["bytes"])
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -49,3 +56,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     stored, fits = materialize_and_measure(rows)
     return F.broadcast(stored) if fits else stored
+
+
+def broadcast_stored_if_small(rows: DataFrame) -> DataFrame:
+    """`broadcast_if_small` without the checkpoint, for rows that are cheap to read a second time."""
+    return F.broadcast(rows) if _fits(rows, rows.agg(_total_bytes(rows)).first()[0]) else rows

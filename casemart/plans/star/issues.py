@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions import kpis
 from casemart.functions.timetext import date_key, parse_date
-from casemart.operators.joins import lookup
+from casemart.operators.joins import broadcast_stored_if_small, lookup
 from casemart.operators.keys import dense_key
 from casemart.operators.rows import union_all
 from casemart.plans.star.people import person_keys
@@ -204,7 +204,7 @@ def issue_fact(measured: DataFrame, people: DataFrame) -> DataFrame:
     """Tie `measured_issues` to the person and date dimensions, giving the `FACT_COLUMNS`."""
     modifiers = people.select("source_user_id", "person_key").toDF("modified_by_user_id", "modified_by_person_key")
     return (
-        lookup(measured, modifiers, "modified_by_user_id")
+        lookup(measured, broadcast_stored_if_small(modifiers), "modified_by_user_id")
         .withColumn("created_date_key", F.coalesce(date_key("created_date"), F.lit(kpis.UNKNOWN_DATE_KEY)))
         .select(*FACT_COLUMNS)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.kpis import or_unknown
 from casemart.operators.expectations import names_where
-from casemart.operators.joins import lookup
+from casemart.operators.joins import broadcast_if_small, broadcast_stored_if_small, lookup
 from casemart.operators.keys import dense_key
 from casemart.operators.rows import union_all
 from casemart.sources.bronze import Bronze, read_bronze
@@ -85,15 +85,21 @@ def person_keys(bronze: Bronze) -> DataFrame:
 
 
 def people_links(bronze: Bronze) -> DataFrame:
-    """The distinct (`issue_id`, `user_id`, `role_type`) of known users on known issues."""
-    links = listed_people(bronze).where(F.col("user_id").isNotNull()).select("issue_id", "user_id", "role_type")
-    return lookup(links.distinct(), bronze.issues.select("issue_id").distinct(), "issue_id", "left_semi")
+    """The distinct (`issue_id`, `user_id`, `role_type`) of known users on known issues.
+
+    The ids alone show which issues are unknown. While those fit a broadcast, the links are shuffled only once.
+    """
+    links = listed_people(bronze).select("issue_id", "user_id", "role_type").dropna()
+    ids = union_all([links.select("issue_id"), bronze.issues.select("issue_id", F.lit(True).alias("is_known"))])
+    unknown = ids.groupBy("issue_id").agg(F.bool_or("is_known").alias("is_known")).where("is_known IS NULL")
+    return lookup(links, broadcast_if_small(unknown.select("issue_id")), "issue_id", "left_anti").distinct()
 
 
 def people_bridge(links: DataFrame, people: DataFrame) -> DataFrame:
     """The `people_links` with the `person_key` that `people` gives to each user."""
     keys = people.select(F.col("source_user_id").alias("user_id"), "person_key")
-    return lookup(links, keys, "user_id", "inner").select("issue_id", "person_key", "role_type")
+    keyed = lookup(links, broadcast_stored_if_small(keys), "user_id", "inner")
+    return keyed.select("issue_id", "person_key", "role_type")
 
 
 def dim_person(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.jobs import full_refresh
+from casemart.jobs import full_refresh, gated_refresh
 from casemart.jobs.bronze_batches import BatchedBronze, run_batch_load
 from casemart.jobs.dashboard import run_dashboard_refresh
 from casemart.jobs.full_refresh import run_full_refresh
@@ -19,13 +19,14 @@ from casemart.jobs.unpack import run_unpack
 from casemart.jobs.validation import read_validated, run_validation
 from casemart.plans.star.issues import FactOptions
 from casemart.plans.star.marts import build_marts
+from casemart.plans.star.people import people_links
 from casemart.queries import QUERIES
 from casemart.sources.bronze import open_bronze
 from casemart.sources.journal import Journal
 from casemart.sources.schemas import BRONZE_SCHEMAS
 from casemart.sources.tables import read_table, read_table_as_stored, write_table
 from casemart.views import register_views
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, executed_plan
 from tests.tables import append_file, deliver, document, export, write_tracker
 
 CUT_OFF = '{"issues": [{"Id": "lost"}, {"Id": '
@@ -200,3 +201,25 @@ def test_a_resent_file_replaces_only_its_own_rows_and_only_if_sound_and_later(sp
     assert_rows(open_bronze(spark, output).tags, [("b", "y")])
     assert_rows(QUERIES["fct_issue_attributes"](spark, output), [("b", "new", "1")])
     assert run_marts(spark, output, f"{output}/marts")["fct_issues"] == 1
+
+
+def test_child_rows_are_not_shuffled_to_find_their_issue(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tracker = write_tracker(
+        tmp_path / "tracker",
+        src_issues=[{"issue_id": "good", "title": "Good", "created_at": "2025-01-01"}, {"issue_id": "bad"}],
+        src_owners=[{"issue_id": issue_id, "user_id": "ann"} for issue_id in ("good", "good", "bad", "absent", None)],
+    )
+    write, plans, silver_dir = gated_refresh.write_by_destination, [], str(tmp_path / "silver")
+
+    def recording(rows, *args):
+        plans.append(executed_plan(rows))
+        write(rows, *args)
+
+    monkeypatch.setattr(gated_refresh, "write_by_destination", recording)
+    links = people_links(gated_refresh.run_gate(spark, tracker, silver_dir))
+    held = read_gated(spark, silver_dir, "src_owners", "quarantine").select("issue_id", "reason")
+    assert_rows(held, [("bad", "issue_quarantined"), ("absent", "no_issue"), (None, "no_issue")])
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [0] * len(gated_refresh.GATED_CHILDREN)
+    assert executed_plan(links).count("Exchange hashpartitioning") == 1
+    assert_rows(links, [("good", "ann", "Owner")])
