@@ -13,10 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.functions.kpis import CLOSED
 from casemart.jobs.gated_refresh import run_gate
 from casemart.jobs.gold_upserts import AttributeFact, DepartmentBridge, IssueFact, PeopleBridge, PersonDimension
 from casemart.jobs.marts import export_marts, link_counts, read_mart
-from casemart.operators.joins import lookup
+from casemart.operators.joins import broadcast_stored_if_small, lookup
 from casemart.operators.keys import dense_key
 from casemart.operators.rows import latest, newer_than, union_all
 from casemart.plans.bronze.documents import documents_of, malformed_files_of, mistyped_documents_of, parse_documents
@@ -48,6 +49,12 @@ INVALID_CHANGES = "quarantined_changes"
 _ISSUE = ["issue_id"]
 
 
+def _for_facts_and_bridges(changes: DataFrame) -> DataFrame:
+    """The changes with their `issue_id`, and without the bulky parts that no fact or bridge is made from."""
+    closings = F.filter("events", lambda event: event["event"] == CLOSED)
+    return changes.drop("Details", "tags", "attachments").withColumns({"issue_id": F.col("Id"), "events": closings})
+
+
 class StoredStar:
     """The five upserted marts under one folder."""
 
@@ -83,13 +90,14 @@ class StoredStar:
             self._apply_note(journal)
 
         def choose() -> DataFrame:
-            newest = stage(latest(changes.drop("Details").withColumn("issue_id", F.col("Id")), _ISSUE, CHANGE_ORDER))
+            newest = stage(latest(_for_facts_and_bridges(changes), _ISSUE, CHANGE_ORDER))
             stored = self.fact.table.read_keys(newest)
             return self.fact.table.with_keys(newer_than(newest, stored, _ISSUE, CHANGE_ORDER, inherit=["issue_key"]))
 
         mentions = bronze_mentions(Bronze(partial(bronze_table, changes)))
         winners = run_together({"winners": choose, "people": partial(self.people.add, mentions)})["winners"]
-        winners.withColumn("Details", F.lit("")).drop("issue_id").write.parquet(self._note_path(), "overwrite")
+        note = winners.withColumn("Details", F.lit("")).drop("issue_id")
+        note.write.parquet(self._note_path(), "overwrite", compression="zstd")
         self._apply_note(journal)
 
     def marts(self) -> dict[str, DataFrame]:
@@ -201,13 +209,14 @@ def exported_issues(spark: SparkSession, mart_dir: str) -> DataFrame:
     """Each exported issue with its measures, the people behind its keys, and its rows in the other marts."""
     people = read_mart(spark, mart_dir, "dim_person")
     modifiers = people.drop("email").toDF("modified_by_person_key", "modifier_id", "modifier_name", "modifier_roles")
-    linked = lookup(read_mart(spark, mart_dir, "bridge_issue_people"), people, "person_key", "inner")
+    user_ids = broadcast_stored_if_small(people.select("person_key", "source_user_id"))
+    linked = lookup(read_mart(spark, mart_dir, "bridge_issue_people"), user_ids, "person_key", "inner")
     lists = linked.groupBy("issue_id").pivot("role_type", ["Owner", "Contributor"])
     lists = lists.agg(F.array_join(F.sort_array(F.collect_list("source_user_id")), ","))
     measures = ("issue_key", "current_status", "owner_count", "days_to_resolve", "issue_age_days", "age_bucket")
     lacking = {"owner_ids": "", "contributor_ids": "", "department_links": 0, "attribute_rows": 0}
     return (
-        lookup(read_mart(spark, mart_dir, "fct_issues"), modifiers, "modified_by_person_key")
+        lookup(read_mart(spark, mart_dir, "fct_issues"), broadcast_stored_if_small(modifiers), "modified_by_person_key")
         .join(lists.toDF("issue_id", "owner_ids", "contributor_ids"), "issue_id", "left")
         .join(link_counts(spark, mart_dir, "department_links", "attribute_rows"), "issue_id", "left")
         .fillna(lacking)

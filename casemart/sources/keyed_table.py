@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemart.operators.joins import broadcast_if_small, lookup
+from casemart.operators.joins import broadcast_if_small, broadcast_stored_if_small, lookup
 from casemart.operators.keys import extend_keys
 from casemart.sources.storage import literal_pattern, matching_paths, read_text, write_text
 from casemart.sources.tables import empty_table
@@ -32,6 +32,10 @@ class _Part(NamedTuple):
     path: str
 
 
+def _all_keys(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class KeyedTable:
     """A Parquet table whose rows are replaced by key, all at once or not at all.
 
@@ -76,7 +80,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes don't change the returned DataFrame."""
-        return self._current_rows(self._live_parts(), lambda rows: rows)
+        return self._current_rows(self._live_parts(), _all_keys)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `keys` in the key columns that it has.
@@ -143,6 +147,8 @@ class KeyedTable:
             return oldest
         later = restrict(self._read(parts[1:]))
         newest = later.groupBy(self.key).agg(F.max("_version").alias("_version"))
+        if restrict is _all_keys:
+            newest = broadcast_stored_if_small(newest)
         if len(parts) > 2:
             later = lookup(later, newest, [*self.key, "_version"], "left_semi")
         return lookup(oldest, newest, self.key, "left_anti").unionByName(later)
@@ -153,7 +159,7 @@ class KeyedTable:
             span *= self.fold_every
         if span > 1:
             recent = [part for part in self._live_parts() if part.first > version - span]
-            self._write(self._overlay(recent, lambda rows: rows), recent[0].first, version, self.notes)
+            self._write(self._overlay(recent, _all_keys), recent[0].first, version, self.notes)
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_removed", "boolean").add("_version", "integer")
@@ -163,7 +169,7 @@ class KeyedTable:
         path, totals = f"{self.folder}/{first:08d}-{last:08d}-{uuid.uuid4().hex}", Observation()
         greatest = F.coalesce(F.max(self.surrogate or F.lit(0)), F.lit(0)).alias("greatest")
         counted = rows.sortWithinPartitions(self.key).observe(totals, F.count("*").alias("rows"), greatest)
-        counted.write.options(**_PAGE_ROWS).parquet(path)
+        counted.write.options(**_PAGE_ROWS).parquet(path, compression="zstd")
         if self.surrogate:
             notes = {**notes, self.surrogate: max(notes.get(self.surrogate, 0), totals.get["greatest"])}
         if totals.get["rows"] or first == 1:

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from casemart.jobs.gold_upserts import run_feed_merge
@@ -67,3 +69,20 @@ def test_a_stopped_merge_is_not_shown_and_is_finished_before_another(spark, tmp_
     assert_rows(shown(), [("1", 1)])
     merge(3, "b")
     assert_rows(shown(), [("2", 2), ("3", 3)])
+
+
+def test_a_merge_carries_only_the_parts_of_a_change_that_the_marts_need(spark, tmp_path):
+    events = [
+        {"event": "raised", "timestamp": "2025-01-01", "by": {"Id": "only raised it"}},
+        {"event": "closed", "timestamp": "2025-01-04"},
+        {"event": "reopened", "timestamp": "2025-01-05"},
+    ]
+    change = document("a", events=events, tags=["bulky"], attachments=[{"file_name": "bulky.log"}])
+    gold_dir = str(tmp_path / "gold")
+    run_star_merge(spark, gold_dir, input_dir=write_tracker(tmp_path / "tracker", issue_files=[delivery(1, 5, change)]))
+
+    marts = StoredStar(spark, gold_dir).marts()
+    assert_rows(marts["fct_issues"].select("issue_id", "resolution_date"), [("a", date(2025, 1, 4))])
+    assert_rows(marts["dim_person"].select("source_user_id"), [("only raised it",)])
+    note = str(spark.read.parquet(f"{gold_dir}/changes/*").collect())
+    assert "2025-01-04" in note and "bulky" not in note and "reopened" not in note

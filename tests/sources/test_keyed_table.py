@@ -4,7 +4,7 @@ import pytest
 
 from casemart.sources import keyed_table
 from casemart.sources.keyed_table import KeyedTable
-from tests.compare import assert_rows
+from tests.compare import assert_rows, executed_plan
 from tests.tables import frame
 
 SCHEMA = "key string, value int"
@@ -72,3 +72,13 @@ def test_notes_outlast_later_upserts_and_an_empty_upsert_changes_nothing(spark,
     table.upsert(frame(spark, SCHEMA, [("d", 1)]))
     assert table.insert_new(frame(spark, SCHEMA, [("c", 2)])) == 0
     assert (table.version, table.notes) == (3, {"batch": 4})
+
+
+def test_reading_after_a_small_upsert_does_not_shuffle_the_stored_rows(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table.upsert(frame(spark, SCHEMA, [("a", 9)]))
+    assert "SortMergeJoin" not in executed_plan(table.read())
+    assert_rows(table.read(), [("a", 9), ("b", 3)])
+    configure({"spark.casemart.broadcastBytes": "1"})
+    assert "Broadcast" not in executed_plan(table.read())
+    assert_rows(table.read(), [("a", 9), ("b", 3)])
