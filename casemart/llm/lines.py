@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.llm.frames import filter_by_keys, setting, unused_name, workspace
+from casemart.llm.frames import filter_by_keys, unused_name, workspace
 from casemart.operators.graph import connected_components
 from casemart.operators.joins import lookup
 from casemart.operators.rows import compute_once, union_all
+from casemart.session import setting
 from casemart.sources.storage import stage
 
 # Words with single spaces between them, which need no change and so are matched as one.
@@ -31,6 +31,9 @@ _WORDS_AT_ONCE = 15
 _PASSES = 4
 # Words per n-gram for setting lines aside and for the buckets. They affect the speed, not the result.
 _SCREEN_WIDTH, _BUCKET_WIDTH = 4, 3
+# A bucket with more strays than this is compared in blocks, of about so many lines or words. No result depends on them.
+_FEW_STRAYS, _BLOCK_LINES, _BLOCK_WORDS = 4, 256, 16_384
+_MEMBER = ("variant", "group", "home", "is_stray", "size", "simhash")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -178,23 +181,31 @@ def _one_letter_per_word(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), letter), "")), "UTF-32")
 
 
-def _close_in_bits(left: str, right: str, matching: LineMatching) -> Column:
-    """Whether the SimHashes in two columns are within the Hamming distance."""
+def _allowed_edits(left: str, right: str, matching: LineMatching) -> str:
+    return f"int(bigint(greatest({left}.size, {right}.size)) * {100 - matching.similarity_percent} div 100)"
+
+
+def _close_in_bits(left: str, right: str, matching: LineMatching) -> str:
+    """SQL for whether two structs are near enough in `size` to be similar, and in `simhash` to be linked."""
     parts = range(matching.hash_bits // 64)
-    differences = (F.bit_count(F.col(left)[part].bitwiseXOR(F.col(right)[part])) for part in parts)
-    return reduce(Column.__add__, differences) <= matching.max_hamming
+    distance = " + ".join(f"bit_count({left}.simhash[{part}] ^ {right}.simhash[{part}])" for part in parts)
+    allowed = _allowed_edits(left, right, matching)
+    return f"abs({left}.size - {right}.size) <= {allowed} AND {distance} <= {matching.max_hamming}"
+
+
+def _close_in_words(left: str, right: str, matching: LineMatching) -> str:
+    """SQL for whether the `words` of two structs reach the edit similarity."""
+    return f"levenshtein({left}.words, {right}.words, {_allowed_edits(left, right, matching)}) >= 0"
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
     """The different pairs (`source`, `target`) of variants that are close enough in bits and in words."""
-    pairs = pairs.toDF("source", "target").where(F.col("source") != F.col("target")).distinct()
-    for end in ("source", "target"):
-        pairs = lookup(pairs, profiles.toDF(end, f"{end}_hash", f"{end}_words"), end, "inner")
-    longer = "bigint(greatest(length(source_words), length(target_words)))"
-    allowed = f"int({longer} * {100 - matching.similarity_percent} div 100)"
-    edits = F.expr(f"levenshtein(source_words, target_words, {allowed})")
-    compared = compute_once(pairs, "edits", F.when(_close_in_bits("source_hash", "target_hash", matching), edits))
-    return compared.where(F.col("edits") >= 0).select("source", "target")
+    pairs = pairs.where(F.col("source") != F.col("target")).distinct()
+    for end, name in (("source", "one"), ("target", "other")):
+        described = profiles.select("variant", F.struct("size", "simhash", "words")).toDF(end, name)
+        pairs = lookup(pairs, described, end, "inner")
+    linked = f"{_close_in_bits('one', 'other', matching)} AND {_close_in_words('one', 'other', matching)}"
+    return compute_once(pairs, "linked", F.expr(linked)).where("linked").drop("one", "other", "linked")
 
 
 def _with_group(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -203,39 +214,109 @@ def _with_group(rows: DataFrame, column: str, components: DataFrame) -> DataFram
     return joined.withColumn("group", F.coalesce("component", column)).drop("component")
 
 
+def _unsettled(grouped: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The members of the buckets in which a link may still hide, with `is_stray` and the bucket's number of `strays`.
+
+    Two members need no comparing if they are in one `group`. Nor do they if they have the same `home`,
+    which is a line's fullest bucket, and this is another bucket. The strays are those outside the largest
+    such party, so lines that share a passage meet in one of its buckets, not in all of them.
+    """
+    mixed = (F.min("group") < F.max("group")).alias("mixed")
+    counted = grouped.groupBy("bucket").agg(F.count("*").alias("crowd"), mixed)
+    members = stage(lookup(grouped, counted.where("mixed").drop("mixed"), "bucket", "inner"))
+    homes = members.groupBy("variant").agg(F.max(F.struct("crowd", "bucket"))["bucket"].alias("home"))
+    members = stage(lookup(members, homes.join(profiles.drop("words"), "variant"), "variant", "inner"))
+
+    def party(column: str) -> Column:
+        return F.struct(F.lit(column == "group").alias("is_group"), F.col(column).alias("id"))
+
+    parties = members.withColumn("party", F.explode(F.array(party("group"), party("home"))))
+    sizes = parties.where("party.is_group OR home != bucket").groupBy("bucket", "crowd", "party").count()
+    largest = sizes.groupBy("bucket").agg(F.min(F.struct(F.expr("crowd - count AS strays"), "party")).alias("largest"))
+    unsettled = lookup(members, largest.select("bucket", "largest.*").where("strays > 0"), "bucket", "inner")
+    is_stray = (F.col("party") != party("group")) & (F.col("party") != party("home"))
+    return unsettled.withColumn("is_stray", is_stray).drop("party")
+
+
+def _worth_comparing(matching: LineMatching) -> str:
+    """SQL for whether the stray `one` and the member `other` of a `bucket` may be a new link; once per pair."""
+    return f"""(NOT other.is_stray OR other.variant < one.variant) AND one.group != other.group
+        AND (one.home != other.home OR one.home = bucket) AND {_close_in_bits("one", "other", matching)}"""
+
+
+def _bridges_by_pairs(members: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
+    """The links (`source`, `target`) between groups, from buckets with so few strays that a member is in few pairs."""
+    member = F.struct(*_MEMBER)
+    strays = members.where("is_stray").select("bucket", member.alias("one"))
+    met = lookup(members.select("bucket", member.alias("other")), strays, "bucket", "inner")
+    pairs = met.where(_worth_comparing(matching)).selectExpr(
+        "one.variant AS source", "other.variant AS target", "struct(one.group AS source, other.group AS target) AS link"
+    )
+    return _verified(pairs, profiles, matching).select("link.*")
+
+
+def _meeting_blocks(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """A row per `bucket`, block of its strays (`ones`) and block of all its members (`others`), with their words."""
+    cost = F.greatest("size", F.lit(_BLOCK_WORDS // _BLOCK_LINES))
+    counts = members.groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(F.col("is_stray"), cost)) / _BLOCK_WORDS).alias("rows"),
+        F.ceil(F.sum(cost) / _BLOCK_WORDS).alias("columns"),
+    )
+    counted = lookup(members, counts, "bucket", "inner")
+    worded = stage(lookup(counted, profiles.select("variant", "words"), "variant", "inner"))
+
+    def blocks(lines: DataFrame, name: str, own: str, opposite: str) -> DataFrame:
+        """The bucket's two counts become a cell of its grid: the block's `own` number, with each `opposite` one."""
+        dealt = lines.groupBy("bucket", F.pmod(F.xxhash64("variant"), own).alias(own), opposite)
+        packed = dealt.agg(F.collect_list(F.struct(*_MEMBER, "words")).alias(name))
+        return packed.withColumn(opposite, F.explode(F.sequence(F.lit(0).cast("long"), F.col(opposite) - 1)))
+
+    ones = blocks(worded.where("is_stray"), "ones", "rows", "columns")
+    return lookup(ones, blocks(worded, "others", "columns", "rows"), ["bucket", "rows", "columns"], "inner")
+
+
+def _bridges_by_blocks(members: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
+    """Links (`source`, `target`) that connect the groups of crowded buckets just as all their links would.
+
+    Two blocks are compared within one row, so pairs of lines are never shuffled or stored. A stray
+    passes over the groups that it has reached, and these are then all linked to the first of them.
+    """
+    is_new = f"""{_worth_comparing(matching)} AND NOT array_contains(reached, other.group)
+        AND {_close_in_words("one", "other", matching)}"""
+    links = f"""aggregate(
+        others,
+        cast(array() AS array<bigint>),
+        (reached, other) -> if({is_new}, array_append(reached, other.group), reached),
+        reached -> transform(reached, (id, no) -> struct(if(no = 0, one.group, id) AS source, reached[0] AS target))
+    )"""
+    met = _meeting_blocks(members, profiles)
+    return met.selectExpr(f"inline(array_distinct(flatten(transform(ones, one -> {links}))))")
+
+
 def _similar_variants(variants: DataFrame, matching: LineMatching) -> DataFrame:
-    """The connected `group` of each `variant` that shares a bucket.
+    """The connected `group` of each `variant` that has a link.
 
     Members of a bucket are first compared with just one of them. That joins a large family of
-    similar lines in linear time, and only the members left outside the bucket's largest group are
-    then compared with the others. Pairs that are passed over are thus already connected.
+    similar lines in linear time, and only the bucket's strays are then compared with the others.
+    Pairs that are passed over are thus already connected, or compared in another bucket.
     """
     linkable = stage(_linkable(variants, matching))
     members = stage(_shared_buckets(linkable, matching))
-    texts = filter_by_keys(linkable.drop("size"), F.col("variant"), members.select("variant").distinct())
+    texts = filter_by_keys(linkable, F.col("variant"), members.select("variant").distinct())
     words = texts.select("variant", _one_letter_per_word(F.col("line")).alias("words"))
     profiles = stage(simhashes(texts, matching.hash_bits).join(words, "variant"))
 
-    pivots = members.groupBy("bucket").agg(F.min("variant").alias("pivot"))
-    to_pivots = lookup(members, pivots, "bucket").select("variant", "pivot")
-    grouped = stage(_with_group(members, "variant", connected_components(_verified(to_pivots, profiles, matching))))
-
-    sizes = grouped.groupBy("bucket", "group").count()
-    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1").drop("groups")
-    unsettled = lookup(grouped, mixed, "bucket", "inner")
-    unsettled = stage(lookup(unsettled, profiles.select("variant", "simhash"), "variant", "inner"))
-    strays = unsettled.where(F.col("group") != F.col("largest"))
-    others = unsettled.selectExpr("bucket", "variant AS other", "`group` AS other_group", "simhash AS other_hash")
-    once_per_pair = (F.col("other_group") == F.col("largest")) | (F.col("other_group") < F.col("group"))
-    close = once_per_pair & _close_in_bits("simhash", "other_hash", matching)
-    across = lookup(others, strays, "bucket", "inner").where(close).select("variant", "other")
-    known = grouped.select("variant", "group").distinct()
-    bridges = _verified(across, profiles, matching)
-    for end in ("source", "target"):
-        bridges = _with_group(bridges, end, known).drop(end).withColumnRenamed("group", end)
-    merged = connected_components(bridges)
-    return _with_group(known.withColumnRenamed("group", "part"), "part", merged).select("variant", "group")
+    pivots = members.groupBy("bucket").agg(F.min("variant").alias("target"))
+    to_pivots = lookup(members, pivots, "bucket").selectExpr("variant AS source", "target")
+    parts = stage(connected_components(_verified(to_pivots, profiles, matching)))
+    unsettled = stage(_unsettled(stage(_with_group(members, "variant", parts)), profiles))
+
+    is_crowded = F.col("strays") > _FEW_STRAYS
+    bridges = _bridges_by_pairs(unsettled.where(~is_crowded), profiles, matching)
+    bridges = bridges.union(_bridges_by_blocks(unsettled.where(is_crowded), profiles, matching))
+    merged = stage(connected_components(bridges))
+    moved = _with_group(parts.toDF("variant", "part"), "part", merged).select("variant", "group")
+    return moved.union(merged).distinct()
 
 
 def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:

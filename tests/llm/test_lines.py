@@ -5,6 +5,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from casemart.llm import lines as line_dedup
 from casemart.llm.lines import LineMatching, dedup_lines, duplicate_lines, normalised, simhashes
 from tests.compare import assert_rows
 from tests.llm.corpora import components, documents, edited, prose, with_clashing_columns, words
@@ -90,6 +91,26 @@ def test_groups_equal_brute_force(spark, uncoalesced, either_join_strategy, matc
     assert_rows(duplicate_lines(documents(spark, rows), matching), expected)
 
 
+def test_lines_that_share_a_passage_are_all_compared_without_shuffling_their_pairs(spark, monkeypatch):
+    passage, endings = prose(14, 1), [prose(6, 100 + number) for number in range(50)]
+    # Chains: each line is similar to the one before it, but not to the lines with another ending.
+    endings += [edited(ending, 3, number) for number, ending in enumerate(endings)]
+    endings += [edited(ending, 3, 500 + number) for number, ending in enumerate(endings[70:])]
+    rows = list(enumerate(f"{passage} {ending}" for ending in endings))
+    verified, shuffled_pairs = line_dedup._verified, []
+
+    def counting(pairs, *args):
+        shuffled_pairs.append(pairs.distinct().count())
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    monkeypatch.setitem(vars(line_dedup), "_BLOCK_LINES", 32)
+    expected = brute_force(spark, rows, LineMatching())
+    assert 60 < len(expected) < 90
+    assert_rows(duplicate_lines(documents(spark, rows)), expected)
+    assert sum(shuffled_pairs) < 10 * len(rows)
+
+
 def pairs_around_the_threshold() -> list[tuple]:
     """Lines and copies of them with a word replaced, dropped or added at even steps, which spoils the most n-grams."""
     draw, lines = random.Random(0), []
