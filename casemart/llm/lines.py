@@ -2,38 +2,59 @@
 
 A line is normalised to its lower-case words, without numbers. Two lines are linked if they reach an
 edit similarity, counted in words, and their SimHashes (Charikar, 2002) are within a Hamming distance.
-Every such pair is found. An edit spoils only the few word n-grams that it touches, so by the pigeonhole
-principle two similar lines share one of their rarest n-grams (Chaudhuri, Ganti and Kaushik, 2006).
+Every such pair is found. An edit spoils only the few word n-grams that it touches, so counting the
+n-grams that lines share yields most candidates (Gravano et al., 2001). Lines full of common n-grams
+meet instead by their rarest ones, of which similar lines share one (Chaudhuri, Ganti and Kaushik, 2006).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.llm.frames import filter_by_keys, unused_name, workspace
+from casemart.llm.frames import unused_name, workspace
 from casemart.operators.graph import connected_components
-from casemart.operators.joins import lookup
-from casemart.operators.rows import compute_once, union_all
+from casemart.operators.joins import broadcast_if_small, lookup
+from casemart.operators.rows import compute_once
 from casemart.session import setting
 from casemart.sources.storage import stage
 
 # Words with single spaces between them, which need no change and so are matched as one.
-_PHRASE = r"\p{IsAlphabetic}++(?: \p{IsAlphabetic}++)*+"
+_PHRASE = r"\p{IsAlphabetic}+(?: \p{IsAlphabetic}+)*+"
 # The lowest bit of each quarter of a 64-bit number. One sum then counts the votes for four bits.
 _LANES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
 _WORDS_AT_ONCE = 15
-# The n-grams of the whole corpus are shuffled in this many parts, one after the other, to spare disk.
-_PASSES = 4
+# The n-grams of the whole corpus are shuffled and sorted in arrays, one for so many bytes of text.
+_ARRAY_BYTES = 6 << 20
+# An n-gram that occurs more often is spread over all arrays. To find these, a line per so many bytes is sampled.
+_FREQUENT_COUNT, _SAMPLE_BYTES = 250_000, 1 << 17
+# A task that fills these arrays reads no more stored lines than this.
+_TASK_LINES, _TASK_BYTES = 50_000, 8 << 20
+_LINE_FILES = {
+    "maxRecordsPerFile": _TASK_LINES,
+    "parquet.block.size": _TASK_BYTES,
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": "false",
+}
+# An n-gram is paired with so many that follow it in its array. If more of them match, it is crowded.
+_NEIGHBOURS = 4
+# A line's size goes with its n-grams as a step on a logarithmic scale. The last step takes all longer lines.
+_STEPS_PER_DOUBLING, _STEP_BITS = 12, 7
+# The low bits of `monotonically_increasing_id`, which count the rows of a partition.
+_ROW_BITS = 33
 # Words per n-gram for setting lines aside and for the buckets. They affect the speed, not the result.
 _SCREEN_WIDTH, _BUCKET_WIDTH = 4, 3
 # A bucket with more strays than this is compared in blocks, of about so many lines or words. No result depends on them.
 _FEW_STRAYS, _BLOCK_LINES, _BLOCK_WORDS = 4, 256, 16_384
 _MEMBER = ("variant", "group", "home", "is_stray", "size", "simhash")
+# Long lines are first compared in pieces of so many words.
+_PIECE_WORDS = 32
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -58,9 +79,14 @@ def normalised(line: Column) -> Column:
     return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " ")
 
 
+def _hashes(*values: Column) -> list[Column]:
+    """Twice 64 bits that stand for the values in shuffles, never null. Far cheaper than a cryptographic digest."""
+    return [F.xxhash64(F.lit(seed), *values) for seed in range(2)]
+
+
 def _fingerprint(*values: Column) -> Column:
-    """128 bits that stand for the values in shuffles, and are never null. Far cheaper than a cryptographic digest."""
-    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in range(2))))
+    """The values' `_hashes` as one binary value."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in _hashes(*values))))
 
 
 def _document() -> Column:
@@ -131,29 +157,136 @@ def _spoilable(matching: LineMatching, widest: int) -> Column:
     return F.expr(f"bigint(size) * {_width(matching, widest) * (100 - matching.similarity_percent)} div 100")
 
 
-def _grams(variants: DataFrame, matching: LineMatching, widest: int, part: int | None = None) -> DataFrame:
-    """A row per word of each `variant`, or of one pass's `part`, with the hash of the n-gram around it as `bucket`."""
+def _filter_by_ids(lines: DataFrame, column: str, ids: DataFrame, *, among: bool = True) -> DataFrame:
+    """The lines whose `column` is, or is not, among the one-column `ids`.
+
+    Ids are consecutive within a partition, so they are joined as bitmaps of 64 times 64 bits.
+    These fit a broadcast, and spare the lines a shuffle, up to some two hundred million lines.
+    """
+    words = ids.toDF("id").groupBy(F.shiftright("id", 12).alias("page"), F.expr("shiftright(id, 6) & 63 AS no"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
+    pages = words.groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("no", "bits"))).alias("bits"))
+    pages = pages.selectExpr("page", "transform(sequence(0L, 63L), no -> coalesce(bits[no], 0L)) AS bits")
+    is_set = F.expr(f"getbit(bits[int(shiftright({column}, 6) & 63)], int({column} & 63)) <=> 1")
+    paged = lookup(lines.withColumn("page", F.shiftright(column, 12)), broadcast_if_small(pages), "page")
+    return paged.where(is_set if among else ~is_set).drop("page", "bits")
+
+
+def _in_words(variants: DataFrame) -> DataFrame:
+    return compute_once(variants, "line", F.split("line", " "))
+
+
+def _grams(variants: DataFrame, matching: LineMatching, widest: int, extra: int = 0) -> DataFrame:
+    """A row per word of the array `line` and `extra` place after it, with the hash of the n-gram there as `bucket`."""
     width = _width(matching, widest)
-    words = compute_once(variants, "line", F.split("line", " "))
-    placed = words.withColumn("no", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
-    if part is not None:
-        placed = placed.where(F.pmod(F.xxhash64(F.get("line", "no")), F.lit(_PASSES)) == part)
+    placed = variants.withColumn("no", F.explode(F.sequence(F.lit(0), F.array_size("line") + (extra - 1))))
     gram = (F.coalesce(F.get("line", F.col("no") + (step - width // 2)), F.lit("")) for step in range(width))
-    return placed.select("variant", "size", F.xxhash64(*gram).alias("bucket"))
+    return placed.withColumn("bucket", F.xxhash64(*gram)).drop("line", "no")
+
+
+def _frequent_grams(variants: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each `bucket` that, by a sample, `is_frequent` enough to swell an array. No result depends on the choice."""
+    weighted = variants.withColumn("weight", F.greatest(_SAMPLE_BYTES / F.col("bytes"), F.lit(1)))
+    sample = weighted.where(F.pmod(F.xxhash64("variant"), F.lit(_SAMPLE_BYTES)) < F.col("bytes"))
+    buckets = _grams(_in_words(sample), matching, _SCREEN_WIDTH, extra=1).groupBy("bucket")
+    return buckets.agg((F.sum("weight") > _FREQUENT_COUNT).alias("is_frequent")).where("is_frequent")
+
+
+def _sorted_grams(variants: DataFrame, matching: LineMatching, id_bits: int, arrays: int) -> DataFrame:
+    """All n-grams, one more per line than it has words, as sorted arrays of `entries`. Equal ones share an array.
+
+    From its high bits down, an entry has the n-gram's hash, the step of the line's size and, in
+    `id_bits`, the variant. Entries of one n-gram in lines of similar size thus stand close together.
+    Very frequent n-grams are spread over the arrays instead, and marked as crowded by a hash of 0.
+    """
+    words, size = _in_words(variants), F.array_size("line").cast("long")
+    # A shorter line than these is similar to no other, not even to itself with one more word.
+    words = words.where((size + 1) * (100 - matching.similarity_percent) >= 100)
+    step = F.least(F.floor(F.log2(size) * _STEPS_PER_DOUBLING), F.lit((1 << _STEP_BITS) - 1))
+    tagged = compute_once(words, "tag", F.shiftleft(step, id_bits).bitwiseOR(F.col("variant")))
+    frequent = broadcast_if_small(_frequent_grams(variants, matching))
+    grams = lookup(_grams(tagged, matching, _SCREEN_WIDTH, extra=1), frequent, "bucket")
+    dealt = grams.selectExpr(
+        f"pmod(if(is_frequent, xxhash64(bucket, tag), bucket), {arrays}) AS array",
+        f"if(is_frequent, 0L, bucket & {-1 << (id_bits + _STEP_BITS)}L) | tag AS entry",
+    )
+    return dealt.groupBy("array").agg(F.sort_array(F.collect_list("entry")).alias("entries")).drop("array")
+
 
+def _matches(arrays: DataFrame, matching: LineMatching, id_bits: int) -> DataFrame:
+    """A row (`source`, `target`) per two matching entries, and one from a line to itself per crowded entry.
+
+    Two matching entries lack a row only if both are crowded, so the rows grow no faster than the entries.
+    A line is given by its step and variant, and `source` is the larger of the two.
+    """
+    # The tenth leaves room for rounding.
+    steps_apart = math.ceil(math.log2(100.1 / matching.similarity_percent) * _STEPS_PER_DOUBLING)
+
+    def match(first: str, last: str) -> str:
+        low, high = (f"shiftright(get(entries, {no}), {id_bits})" for no in (first, last))
+        return f"coalesce({high} - {low} <= {steps_apart}, false)"
+
+    def reaches(no: str, distance: int) -> str:
+        return f"({match(f'{no} - {distance}', no)} OR {match(no, f'{no} + {distance}')})"
+
+    def marked(no: str) -> str:
+        return f"shiftright(get(entries, {no}), {id_bits + _STEP_BITS}) = 0"
+
+    one, other = (f"(get(entries, {no}) & {(1 << (id_bits + _STEP_BITS)) - 1}L)" for no in ("one", "other"))
+    crowded, other_crowded = (f"({marked(no)} OR {reaches(no, _NEIGHBOURS + 1)})" for no in ("one", "other"))
+    is_pair = f"{match('one', 'other')} AND NOT ({crowded} AND {other_crowded}) AND {one} != {other}"
+    placed = arrays.selectExpr("entries", "posexplode(entries) AS (one, entry)")
+    shared = placed.where(f"{marked('one')} OR {reaches('one', 1)}")
+    met = shared.withColumn("ahead", F.explode(F.lit(list(range(_NEIGHBOURS + 1)))))
+    found = met.withColumn("other", F.col("one") + F.col("ahead")).where(f"if(ahead = 0, {crowded}, {is_pair})")
+    return found.selectExpr(f"greatest({one}, {other}) AS source", f"least({one}, {other}) AS target")
+
+
+def _with_enough_matches(matches: DataFrame, matching: LineMatching, id_bits: int) -> DataFrame:
+    """The different `matches`, as variants, that with the crowded n-grams of `source` reach what edits leave intact."""
+    counts = matches.repartition("source").groupBy("source", "target").count()
+    crowded = F.sum(F.expr("if(source = target, count, 0)")).over(Window.partitionBy("source"))
+    least_size = F.ceil(F.pow(2, F.shiftright("source", id_bits) / _STEPS_PER_DOUBLING) - 1e-6)
+    intact = F.col("size") + 1 - _spoilable(matching, _SCREEN_WIDTH)
+    counts = counts.withColumns({"crowded": crowded, "size": least_size})
+    enough = counts.where(F.expr("crowded + if(source = target, 0, count)") >= intact)
+    return enough.select(*(F.col(end).bitwiseAND((1 << id_bits) - 1).alias(end) for end in matches.columns))
 
-def _linkable(variants: DataFrame, matching: LineMatching) -> DataFrame:
-    """The variants, without those that have too many n-grams of their own to be similar to any other."""
 
-    def own_grams(part: int) -> DataFrame:
-        buckets = _grams(variants, matching, _SCREEN_WIDTH, part).groupBy("bucket")
-        owners = buckets.agg(F.min("variant").alias("variant"), F.max("variant").alias("last"))
-        return stage(owners.where(F.col("variant") == F.col("last")).groupBy("variant").count())
+def _with_row_bits(column: str, before: int, after: int) -> Column:
+    """An id that consists of a partition's and a row's number, with another number of bits for the latter."""
+    return F.shiftleft(F.shiftright(column, before), after) + F.col(column).bitwiseAND((1 << before) - 1)
 
-    own = union_all(map(own_grams, range(_PASSES))).groupBy("variant").agg(F.sum("count").alias("own"))
-    sizes = variants.select("variant", "size").join(own, "variant", "left")
-    linkable = sizes.where(F.coalesce("own", F.lit(0)) <= _spoilable(matching, _SCREEN_WIDTH))
-    return filter_by_keys(variants, F.col("variant"), linkable.select("variant"))
+
+def _screen(variants: DataFrame, matching: LineMatching) -> DataFrame:
+    """Pairs (`source`, `target`) of variants. Two similar lines are such a pair, or else each is paired with itself.
+
+    Shuffling arrays costs a fraction of shuffling a row per n-gram. They cannot spill while they
+    are filled, so the tasks on both sides of the shuffle are kept small.
+    """
+    row = F.col("variant").bitwiseAND((1 << _ROW_BITS) - 1)
+    extent = variants.agg(F.sum("bytes"), F.max("variant"), F.max(row)).first()
+    text_bytes, last_id, last_row = (value or 1 for value in extent)
+    row_bits = last_row.bit_length()
+    id_bits = row_bits + (last_id >> _ROW_BITS).bit_length()
+    arrays = math.ceil(text_bytes / _ARRAY_BYTES)
+
+    narrow = variants.withColumn("variant", _with_row_bits("variant", _ROW_BITS, row_bits))
+    matches = _matches(_sorted_grams(narrow, matching, id_bits, arrays), matching, id_bits)
+    pairs = _with_enough_matches(matches, matching, id_bits)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": _TASK_BYTES,
+        "spark.sql.files.openCostInBytes": _TASK_BYTES // 4,
+        "spark.sql.shuffle.partitions": arrays,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES,
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": arrays + 1,
+        # Without it, an array would be copied for each of its entries.
+        "spark.sql.codegen.wholeStage": "true",
+    }
+    with ExitStack() as changed:
+        for name, value in settings.items():
+            changed.enter_context(setting(variants.sparkSession, name, str(value)))
+        return stage(pairs.withColumns({end: _with_row_bits(end, row_bits, _ROW_BITS) for end in pairs.columns}))
 
 
 def _shared_buckets(variants: DataFrame, matching: LineMatching) -> DataFrame:
@@ -162,12 +295,13 @@ def _shared_buckets(variants: DataFrame, matching: LineMatching) -> DataFrame:
     A line goes to the buckets of its rarest n-grams, one more than edits can spoil. The rarest n-gram
     that the edits leave intact is thus chosen by both lines, while stock phrases are chosen by few.
     """
-    grams = _grams(variants, matching, _BUCKET_WIDTH)
+    grams = _grams(_in_words(variants), matching, _BUCKET_WIDTH)
+    grams = stage(grams.groupBy("variant", "size", "bucket").agg(F.count("*").alias("times")))
     counts = grams.groupBy("bucket").count().where(F.col("count") > 1)
     commonest = Window.partitionBy("variant").orderBy(F.desc("count"), "bucket")
-    ranked = lookup(grams, counts, "bucket", "inner").withColumn("rank", F.row_number().over(commonest))
+    ranked = lookup(grams, counts, "bucket", "inner").withColumn("rank", F.sum("times").over(commonest))
     rarest = ranked.where(F.col("size") - F.col("rank") <= _spoilable(matching, _BUCKET_WIDTH))
-    members = stage(rarest.select("variant", "bucket").distinct())
+    members = stage(rarest.select("variant", "bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     return lookup(members, shared, "bucket", "left_semi")
 
@@ -176,9 +310,11 @@ def _one_letter_per_word(line: Column) -> Column:
     """Hash each word to one of a million characters, so that `levenshtein` counts words."""
 
     def letter(word: Column) -> Column:
-        return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
+        """A surrogate pair that holds two halves of 20 bits. The product sets the bits down twice, 26 apart."""
+        twice = F.xxhash64(word).bitwiseAND(0xFFFFF) * (1 + (1 << 26))
+        return F.hex(F.shiftright(twice, 10).bitwiseAND(0x03FF_03FF).bitwiseOR(0xD800_DC00))
 
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), letter), "")), "UTF-32")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), letter), "")), "UTF-16BE")
 
 
 def _allowed_edits(left: str, right: str, matching: LineMatching) -> str:
@@ -194,8 +330,17 @@ def _close_in_bits(left: str, right: str, matching: LineMatching) -> str:
 
 
 def _close_in_words(left: str, right: str, matching: LineMatching) -> str:
-    """SQL for whether the `words` of two structs reach the edit similarity."""
-    return f"levenshtein({left}.words, {right}.words, {_allowed_edits(left, right, matching)}) >= 0"
+    """SQL for whether the `words` of two structs reach the edit similarity.
+
+    Editing piece by piece takes no fewer edits than editing the whole. Where even that is within
+    the limit, long lines are spared the whole comparison, whose time is quadratic.
+    """
+    allowed = _allowed_edits(left, right, matching)
+    one, other = (f"substring({side}.words, start, {_PIECE_WORDS})" for side in (left, right))
+    starts = f"sequence(1, greatest({left}.size, {right}.size), {_PIECE_WORDS})"
+    in_pieces = f"aggregate({starts}, 0, (edits, start) -> edits + levenshtein({one}, {other}))"
+    whole = f"levenshtein({left}.words, {right}.words, {allowed}) >= 0"
+    return f"({left}.size > {4 * _PIECE_WORDS} AND {in_pieces} <= {allowed} OR {whole})"
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
@@ -300,15 +445,19 @@ def _similar_variants(variants: DataFrame, matching: LineMatching) -> DataFrame:
     similar lines in linear time, and only the bucket's strays are then compared with the others.
     Pairs that are passed over are thus already connected, or compared in another bucket.
     """
-    linkable = stage(_linkable(variants, matching))
-    members = stage(_shared_buckets(linkable, matching))
-    texts = filter_by_keys(linkable, F.col("variant"), members.select("variant").distinct())
+    screened = _screen(variants, matching)
+    ends = F.explode(F.array("source", "target"))
+    linkable = _filter_by_ids(variants.drop("bytes"), "variant", screened.select(ends))
+    linkable = stage(linkable.withColumn("size", F.array_size(F.split("line", " "))))
+    in_crowds = _filter_by_ids(linkable, "variant", screened.where("source = target").select("source"))
+    members, candidates = stage(_shared_buckets(in_crowds, matching)), screened.where("source != target")
+    texts = _filter_by_ids(linkable, "variant", members.select("variant").union(candidates.select(ends)))
     words = texts.select("variant", _one_letter_per_word(F.col("line")).alias("words"))
     profiles = stage(simhashes(texts, matching.hash_bits).join(words, "variant"))
 
     pivots = members.groupBy("bucket").agg(F.min("variant").alias("target"))
     to_pivots = lookup(members, pivots, "bucket").selectExpr("variant AS source", "target")
-    parts = stage(connected_components(_verified(to_pivots, profiles, matching)))
+    parts = stage(connected_components(_verified(to_pivots.union(candidates), profiles, matching)))
     unsettled = stage(_unsettled(stage(_with_group(members, "variant", parts)), profiles))
 
     is_crowded = F.col("strays") > _FEW_STRAYS
@@ -321,26 +470,23 @@ def _similar_variants(variants: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line that is not the first of its group, with its `document` and the place of that `first` one."""
-    split = docs.select("doc_id", _document().alias("document"), "text").select(
+    split = compute_once(docs.select("doc_id", "text"), "document", _document()).select(
         "doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     lines = compute_once(split, "line", normalised(F.col("line"))).where(F.col("line") != "")
-    described = {
-        "id": F.monotonically_increasing_id(),
-        "content": _fingerprint(F.col("line")),
-        "size": F.array_size(F.split("line", " ")),
-    }
-    lines = stage(lines.withColumns(described), compression="snappy")
+    content = dict(zip(("high", "low"), _hashes(F.col("line"))))
+    described = {"id": F.monotonically_increasing_id(), "bytes": F.octet_length("line"), **content}
+    lines = stage(lines.withColumns(described), options=_LINE_FILES)
     place = F.struct("doc_id", "document", "line_no")
     # Equal lines are one variant, which has the smallest of their ids.
-    contents = lines.groupBy("content").agg(F.min("id").alias("variant"), F.count("*").alias("count"))
-    repeated = contents.where(F.col("count") > 1).drop("count")
-    copies = stage(lookup(lines.select("id", "content"), repeated, "content", "inner").drop("content"))
+    contents = lines.groupBy(*content).agg(F.min("id").alias("variant"), F.count("*").alias("count"))
+    repeated = stage(contents.where(F.col("count") > 1).drop("count"))
+    copies = stage(lookup(lines.select("id", *content), repeated, list(content), "inner").drop(*content))
     later = copies.where(F.col("id") != F.col("variant")).select("id")
-    variants = filter_by_keys(lines.selectExpr("id AS variant", "size", "line"), F.col("variant"), later, "left_anti")
+    variants = _filter_by_ids(lines.selectExpr("id AS variant", "bytes", "line"), "variant", later, among=False)
     groups = stage(_similar_variants(variants, matching))
-    in_question = copies.select("id").union(groups.select("variant")).distinct()
-    places = filter_by_keys(lines.select("id", "doc_id", "document", "line_no"), F.col("id"), in_question)
+    in_question = copies.select("id").union(groups.select("variant"))
+    places = _filter_by_ids(lines.select("id", "doc_id", "document", "line_no"), "id", in_question)
     places = lookup(places, copies, "id").withColumn("variant", F.coalesce("variant", "id")).drop("id")
     places = stage(_with_group(places, "variant", groups).drop("variant"))
     firsts = places.groupBy("group").agg(F.min(place).alias("first"))

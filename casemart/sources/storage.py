@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -47,15 +47,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, *, keep: bool = False, compression: str = "zstd") -> DataFrame:
+def stage(
+    rows: DataFrame, *, keep: bool = False, compression: str = "zstd", options: Mapping[str, int | str] | None = None
+) -> DataFrame:
     """Like `materialize`, but as Parquet: readers prune columns and plan with the true size.
 
     Inside a `scratch` block, the files last until the block ends, unless they are to be kept.
+    `options` go to the Parquet writer.
     """
     path = work_folder(rows.sparkSession, "stage")
     if not keep:
         _STAGED.get([]).append(path)
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**(options or {})).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

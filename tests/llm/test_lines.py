@@ -111,6 +111,51 @@ def test_lines_that_share_a_passage_are_all_compared_without_shuffling_their_pai
     assert sum(shuffled_pairs) < 10 * len(rows)
 
 
+def test_small_families_and_short_lines_are_settled_without_a_row_per_n_gram(spark, monkeypatch):
+    lines = [edited(prose(30, number // 3), number % 3, number) for number in range(45)]
+    lines += [f"see also {word}" for word in sorted(set(words(20, 1)))]
+    rows = list(enumerate(lines))
+    shared_buckets, ranked_lines = line_dedup._shared_buckets, []
+
+    def counting(variants, *args):
+        ranked_lines.append(variants.count())
+        return shared_buckets(variants, *args)
+
+    monkeypatch.setattr(line_dedup, "_shared_buckets", counting)
+    expected = brute_force(spark, rows, LineMatching())
+    assert len(expected) == 30
+    assert_rows(duplicate_lines(documents(spark, rows)), expected)
+    assert ranked_lines == [0] and spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_a_very_frequent_n_gram_swells_no_array_and_loses_no_link(spark, monkeypatch):
+    lines = [f"{'echo ' * 20}{edited(prose(10, number // 2), number % 2, number)}" for number in range(40)]
+    # These two have no n-gram in common but the frequent one.
+    lines += [f"{word} {'echo ' * 58}{word}" for word in ("one", "two")]
+    rows = list(enumerate(lines))
+    matches, sizes = line_dedup._matches, []
+
+    def measuring(arrays, *args):
+        sizes.extend(size for size, in arrays.select(F.array_size("entries")).collect())
+        return matches(arrays, *args)
+
+    changes = {"_matches": measuring, "_ARRAY_BYTES": 600, "_FREQUENT_COUNT": 100, "_SAMPLE_BYTES": 300}
+    for name, value in changes.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    matching = LineMatching(max_hamming=192)
+    expected = brute_force(spark, rows, matching)
+    assert len(expected) == 21
+    assert_rows(duplicate_lines(documents(spark, rows), matching), expected)
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_long_lines_are_linked_up_to_the_threshold_even_if_shifted(spark):
+    first, second, third = (words(200, seed) for seed in range(3))
+    lines = [first, first[40:], second, ["other"] * 40 + second[40:], third, ["else"] * 41 + third[41:]]
+    rows = list(enumerate(map(" ".join, lines)))
+    assert_rows(duplicate_lines(documents(spark, rows), LineMatching(max_hamming=192)), [(1, 0, 0, 0), (3, 0, 2, 0)])
+
+
 def pairs_around_the_threshold() -> list[tuple]:
     """Lines and copies of them with a word replaced, dropped or added at even steps, which spoils the most n-grams."""
     draw, lines = random.Random(0), []
