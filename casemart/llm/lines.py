@@ -10,16 +10,16 @@ meet instead by their rarest ones, of which similar lines share one (Chaudhuri,
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.llm.frames import unused_name, workspace
 from casemart.operators.graph import connected_components
-from casemart.operators.joins import broadcast_if_small, lookup
+from casemart.operators.joins import broadcast_stored_if_small, lookup
 from casemart.operators.rows import compute_once
 from casemart.session import setting
 from casemart.sources.storage import stage
@@ -53,8 +53,10 @@ _SCREEN_WIDTH, _BUCKET_WIDTH = 4, 3
 # A bucket with more strays than this is compared in blocks, of about so many lines or words. No result depends on them.
 _FEW_STRAYS, _BLOCK_LINES, _BLOCK_WORDS = 4, 256, 16_384
 _MEMBER = ("variant", "group", "home", "is_stray", "size", "simhash")
-# Long lines are first compared in pieces of so many words.
-_PIECE_WORDS = 32
+# A member of a bucket knows so many of its line's earlier buckets, which spares most repeated comparisons.
+_EARLIER_BUCKETS = 6
+# Lines are first compared in pieces of so many words, long lines in pieces of twice as many.
+_PIECE_WORDS, _LONG_WORDS = 16, 128
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -79,6 +81,14 @@ def normalised(line: Column) -> Column:
     return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " ")
 
 
+@contextmanager
+def _workspace(spark: SparkSession) -> Iterator[None]:
+    """A `workspace` in which a join sorts nothing if all partitions of one side turn out to be small."""
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with workspace(spark), setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", small):
+        yield
+
+
 def _hashes(*values: Column) -> list[Column]:
     """Twice 64 bits that stand for the values in shuffles, never null. Far cheaper than a cryptographic digest."""
     return [F.xxhash64(F.lit(seed), *values) for seed in range(2)]
@@ -163,12 +173,13 @@ def _filter_by_ids(lines: DataFrame, column: str, ids: DataFrame, *, among: bool
     Ids are consecutive within a partition, so they are joined as bitmaps of 64 times 64 bits.
     These fit a broadcast, and spare the lines a shuffle, up to some two hundred million lines.
     """
-    words = ids.toDF("id").groupBy(F.shiftright("id", 12).alias("page"), F.expr("shiftright(id, 6) & 63 AS no"))
+    dealt = ids.toDF("id").withColumn("page", F.shiftright("id", 12)).repartition("page")
+    words = dealt.groupBy("page", F.expr("shiftright(id, 6) & 63 AS no"))
     words = words.agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
     pages = words.groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("no", "bits"))).alias("bits"))
     pages = pages.selectExpr("page", "transform(sequence(0L, 63L), no -> coalesce(bits[no], 0L)) AS bits")
     is_set = F.expr(f"getbit(bits[int(shiftright({column}, 6) & 63)], int({column} & 63)) <=> 1")
-    paged = lookup(lines.withColumn("page", F.shiftright(column, 12)), broadcast_if_small(pages), "page")
+    paged = lookup(lines.withColumn("page", F.shiftright(column, 12)), broadcast_stored_if_small(stage(pages)), "page")
     return paged.where(is_set if among else ~is_set).drop("page", "bits")
 
 
@@ -186,8 +197,8 @@ def _grams(variants: DataFrame, matching: LineMatching, widest: int, extra: int
 
 def _frequent_grams(variants: DataFrame, matching: LineMatching) -> DataFrame:
     """Each `bucket` that, by a sample, `is_frequent` enough to swell an array. No result depends on the choice."""
-    weighted = variants.withColumn("weight", F.greatest(_SAMPLE_BYTES / F.col("bytes"), F.lit(1)))
-    sample = weighted.where(F.pmod(F.xxhash64("variant"), F.lit(_SAMPLE_BYTES)) < F.col("bytes"))
+    weight = F.greatest(_SAMPLE_BYTES / F.col("bytes"), F.lit(1))
+    sample = variants.where("sample IS NOT NULL").select(F.col("sample").alias("line"), weight.alias("weight"))
     buckets = _grams(_in_words(sample), matching, _SCREEN_WIDTH, extra=1).groupBy("bucket")
     return buckets.agg((F.sum("weight") > _FREQUENT_COUNT).alias("is_frequent")).where("is_frequent")
 
@@ -204,7 +215,7 @@ def _sorted_grams(variants: DataFrame, matching: LineMatching, id_bits: int, arr
     words = words.where((size + 1) * (100 - matching.similarity_percent) >= 100)
     step = F.least(F.floor(F.log2(size) * _STEPS_PER_DOUBLING), F.lit((1 << _STEP_BITS) - 1))
     tagged = compute_once(words, "tag", F.shiftleft(step, id_bits).bitwiseOR(F.col("variant")))
-    frequent = broadcast_if_small(_frequent_grams(variants, matching))
+    frequent = broadcast_stored_if_small(stage(_frequent_grams(variants, matching)))
     grams = lookup(_grams(tagged, matching, _SCREEN_WIDTH, extra=1), frequent, "bucket")
     dealt = grams.selectExpr(
         f"pmod(if(is_frequent, xxhash64(bucket, tag), bucket), {arrays}) AS array",
@@ -290,20 +301,24 @@ def _screen(variants: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _shared_buckets(variants: DataFrame, matching: LineMatching) -> DataFrame:
-    """A row per `variant` and `bucket`, for the buckets with more than one variant. Any two similar lines share one.
+    """A row per `variant`, with its `size`, and `bucket`. Any two similar lines share a bucket.
 
     A line goes to the buckets of its rarest n-grams, one more than edits can spoil. The rarest n-gram
     that the edits leave intact is thus chosen by both lines, while stock phrases are chosen by few.
+    An n-gram that no other line has is the rarest of all, and needs no bucket.
     """
-    grams = _grams(_in_words(variants), matching, _BUCKET_WIDTH)
-    grams = stage(grams.groupBy("variant", "size", "bucket").agg(F.count("*").alias("times")))
-    counts = grams.groupBy("bucket").count().where(F.col("count") > 1)
+
+    def grams(lines: DataFrame) -> DataFrame:
+        return _grams(_in_words(lines), matching, _BUCKET_WIDTH)
+
+    is_shared = (F.min("variant") < F.max("variant")).alias("is_shared")
+    counts = grams(variants).groupBy("bucket").agg(F.count("*").alias("count"), is_shared)
+    own = grams(variants.repartition("variant")).groupBy("variant", "size", "bucket").agg(F.count("*").alias("times"))
+    shared = lookup(own, counts.where("is_shared").drop("is_shared"), "bucket", "inner")
     commonest = Window.partitionBy("variant").orderBy(F.desc("count"), "bucket")
-    ranked = lookup(grams, counts, "bucket", "inner").withColumn("rank", F.sum("times").over(commonest))
+    ranked = shared.withColumn("rank", F.sum("times").over(commonest.rowsBetween(Window.unboundedPreceding, 0)))
     rarest = ranked.where(F.col("size") - F.col("rank") <= _spoilable(matching, _BUCKET_WIDTH))
-    members = stage(rarest.select("variant", "bucket"))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return lookup(members, shared, "bucket", "left_semi")
+    return rarest.select("variant", "size", "bucket")
 
 
 def _one_letter_per_word(line: Column) -> Column:
@@ -333,14 +348,15 @@ def _close_in_words(left: str, right: str, matching: LineMatching) -> str:
     """SQL for whether the `words` of two structs reach the edit similarity.
 
     Editing piece by piece takes no fewer edits than editing the whole. Where even that is within
-    the limit, long lines are spared the whole comparison, whose time is quadratic.
+    the limit, lines are spared the whole comparison, whose time is quadratic.
     """
     allowed = _allowed_edits(left, right, matching)
-    one, other = (f"substring({side}.words, start, {_PIECE_WORDS})" for side in (left, right))
-    starts = f"sequence(1, greatest({left}.size, {right}.size), {_PIECE_WORDS})"
-    in_pieces = f"aggregate({starts}, 0, (edits, start) -> edits + levenshtein({one}, {other}))"
+    piece = f"if({left}.size > {_LONG_WORDS}, {2 * _PIECE_WORDS}, {_PIECE_WORDS})"
+    one, other = (f"substring({side}.words, start, {piece})" for side in (left, right))
+    starts = f"sequence(1, greatest({left}.size, {right}.size), {piece})"
+    in_pieces = f"aggregate({starts}, 0, (edits, start) -> edits + if({one} = {other}, 0, levenshtein({one}, {other})))"
     whole = f"levenshtein({left}.words, {right}.words, {allowed}) >= 0"
-    return f"({left}.size > {4 * _PIECE_WORDS} AND {in_pieces} <= {allowed} OR {whole})"
+    return f"({left}.size > {3 * _PIECE_WORDS} AND {in_pieces} <= {allowed} OR {whole})"
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
@@ -365,28 +381,37 @@ def _unsettled(grouped: DataFrame, profiles: DataFrame) -> DataFrame:
     Two members need no comparing if they are in one `group`. Nor do they if they have the same `home`,
     which is a line's fullest bucket, and this is another bucket. The strays are those outside the largest
     such party, so lines that share a passage meet in one of its buckets, not in all of them.
+    The strays fill `rows` blocks, all members `columns`. A line's next fuller buckets are its `earlier` ones.
     """
+    cost = F.greatest("size", F.lit(_BLOCK_WORDS // _BLOCK_LINES))
     mixed = (F.min("group") < F.max("group")).alias("mixed")
-    counted = grouped.groupBy("bucket").agg(F.count("*").alias("crowd"), mixed)
-    members = stage(lookup(grouped, counted.where("mixed").drop("mixed"), "bucket", "inner"))
-    homes = members.groupBy("variant").agg(F.max(F.struct("crowd", "bucket"))["bucket"].alias("home"))
-    members = stage(lookup(members, homes.join(profiles.drop("words"), "variant"), "variant", "inner"))
+    counted = grouped.groupBy("bucket").agg(F.count("*").alias("crowd"), F.sum(cost).alias("load"), mixed)
+    members = lookup(grouped.drop("size"), counted.where("mixed").drop("mixed"), "bucket", "inner")
+    fullest = Window.partitionBy("variant").orderBy(F.desc("crowd"), F.desc("bucket"))
+    home = F.first("bucket").over(fullest.rowsBetween(Window.unboundedPreceding, 0))
+    earlier = F.array(*(F.lag("bucket", back + 1).over(fullest) for back in range(_EARLIER_BUCKETS)))
+    members = stage(members.withColumns({"home": home, "earlier": earlier}).join(profiles.drop("words"), "variant"))
 
     def party(column: str) -> Column:
         return F.struct(F.lit(column == "group").alias("is_group"), F.col(column).alias("id"))
 
-    parties = members.withColumn("party", F.explode(F.array(party("group"), party("home"))))
-    sizes = parties.where("party.is_group OR home != bucket").groupBy("bucket", "crowd", "party").count()
-    largest = sizes.groupBy("bucket").agg(F.min(F.struct(F.expr("crowd - count AS strays"), "party")).alias("largest"))
+    parties = members.select("*", F.inline(F.array(party("group"), party("home")))).where("is_group OR home != bucket")
+    outside = parties.groupBy("bucket", "crowd", "load", "is_group", "id").agg(
+        (F.col("crowd") - F.count("*")).alias("strays"),
+        F.ceil((F.col("load") - F.sum(cost)) / _BLOCK_WORDS).alias("rows"),
+        F.ceil(F.sum(cost) / _BLOCK_WORDS).alias("blocks"),
+    )
+    choice = F.struct("strays", F.struct("is_group", "id").alias("party"), "rows", F.expr("rows + blocks AS columns"))
+    largest = outside.groupBy("bucket").agg(F.min(choice).alias("largest"))
     unsettled = lookup(members, largest.select("bucket", "largest.*").where("strays > 0"), "bucket", "inner")
     is_stray = (F.col("party") != party("group")) & (F.col("party") != party("home"))
-    return unsettled.withColumn("is_stray", is_stray).drop("party")
+    return unsettled.withColumn("is_stray", is_stray).drop("party", "crowd", "load")
 
 
 def _worth_comparing(matching: LineMatching) -> str:
-    """SQL for whether the stray `one` and the member `other` of a `bucket` may be a new link; once per pair."""
-    return f"""(NOT other.is_stray OR other.variant < one.variant) AND one.group != other.group
-        AND (one.home != other.home OR one.home = bucket) AND {_close_in_bits("one", "other", matching)}"""
+    """SQL for whether the stray `one` and the member `other` of a `bucket` may be a new link."""
+    return f"""{_close_in_bits("one", "other", matching)} AND one.group != other.group
+        AND (one.home != other.home OR one.home = bucket)"""
 
 
 def _bridges_by_pairs(members: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
@@ -394,30 +419,35 @@ def _bridges_by_pairs(members: DataFrame, profiles: DataFrame, matching: LineMat
     member = F.struct(*_MEMBER)
     strays = members.where("is_stray").select("bucket", member.alias("one"))
     met = lookup(members.select("bucket", member.alias("other")), strays, "bucket", "inner")
+    met = met.where("NOT other.is_stray OR other.variant < one.variant")
     pairs = met.where(_worth_comparing(matching)).selectExpr(
         "one.variant AS source", "other.variant AS target", "struct(one.group AS source, other.group AS target) AS link"
     )
     return _verified(pairs, profiles, matching).select("link.*")
 
 
-def _meeting_blocks(members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """A row per `bucket`, block of its strays (`ones`) and block of all its members (`others`), with their words."""
-    cost = F.greatest("size", F.lit(_BLOCK_WORDS // _BLOCK_LINES))
-    counts = members.groupBy("bucket").agg(
-        F.ceil(F.sum(F.when(F.col("is_stray"), cost)) / _BLOCK_WORDS).alias("rows"),
-        F.ceil(F.sum(cost) / _BLOCK_WORDS).alias("columns"),
+def _meeting_blocks(members: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
+    """A row per `bucket` and pair of its blocks, `ones` and `others`, of which the first holds strays.
+
+    The strays' blocks are numbered first, and each meets itself and all later ones. A member comes
+    with its words, and with the size of the `shortest` line that it can be similar to.
+    """
+    spread = F.xxhash64("variant")
+    among_party = F.col("rows") + F.pmod(spread, F.col("columns") - F.col("rows"))
+    dealt = members.select(
+        "*",
+        F.when(F.col("is_stray"), F.pmod(spread, "rows")).otherwise(among_party).alias("block"),
+        F.expr(f"int((bigint(size) * {matching.similarity_percent} + 99) div 100) AS shortest"),
     )
-    counted = lookup(members, counts, "bucket", "inner")
-    worded = stage(lookup(counted, profiles.select("variant", "words"), "variant", "inner"))
 
-    def blocks(lines: DataFrame, name: str, own: str, opposite: str) -> DataFrame:
-        """The bucket's two counts become a cell of its grid: the block's `own` number, with each `opposite` one."""
-        dealt = lines.groupBy("bucket", F.pmod(F.xxhash64("variant"), own).alias(own), opposite)
-        packed = dealt.agg(F.collect_list(F.struct(*_MEMBER, "words")).alias(name))
-        return packed.withColumn(opposite, F.explode(F.sequence(F.lit(0).cast("long"), F.col(opposite) - 1)))
+    def blocks(lines: DataFrame, name: str) -> DataFrame:
+        worded = lookup(lines, profiles.select("variant", "words"), "variant", "inner")
+        member = F.struct(*_MEMBER, "earlier", "words", "shortest")
+        return worded.groupBy("bucket", "block", "columns").agg(F.collect_list(member).alias(name))
 
-    ones = blocks(worded.where("is_stray"), "ones", "rows", "columns")
-    return lookup(ones, blocks(worded, "others", "columns", "rows"), ["bucket", "rows", "columns"], "inner")
+    ones = blocks(dealt.where("is_stray"), "ones")
+    ones = ones.selectExpr("bucket", "ones", "block AS own_block", "explode(sequence(block, columns - 1)) AS block")
+    return lookup(ones, blocks(dealt, "others").drop("columns"), ["bucket", "block"], "inner")
 
 
 def _bridges_by_blocks(members: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
@@ -425,19 +455,32 @@ def _bridges_by_blocks(members: DataFrame, profiles: DataFrame, matching: LineMa
 
     Two blocks are compared within one row, so pairs of lines are never shuffled or stored. A stray
     passes over the groups that it has reached, and these are then all linked to the first of them.
+    Lines with different homes meet in every bucket that they share, and are left to the earliest.
     """
-    is_new = f"""{_worth_comparing(matching)} AND NOT array_contains(reached, other.group)
+    is_new = f"""{_worth_comparing(matching)} AND (own_block < block OR other.variant < one.variant)
+        AND NOT array_contains(reached, other.group) AND arrays_overlap(one.earlier, other.earlier) IS NOT TRUE
         AND {_close_in_words("one", "other", matching)}"""
     links = f"""aggregate(
-        others,
+        filter(others, other -> other.size >= one.shortest AND one.size >= other.shortest),
         cast(array() AS array<bigint>),
         (reached, other) -> if({is_new}, array_append(reached, other.group), reached),
         reached -> transform(reached, (id, no) -> struct(if(no = 0, one.group, id) AS source, reached[0] AS target))
     )"""
-    met = _meeting_blocks(members, profiles)
+    met = _meeting_blocks(members, profiles, matching)
     return met.selectExpr(f"inline(array_distinct(flatten(transform(ones, one -> {links}))))")
 
 
+def _profiles(variants: DataFrame, screened: DataFrame, matching: LineMatching) -> DataFrame:
+    """`size`, `simhash` and `words` of each `variant` that passed the screen; `line` if it is paired with itself."""
+    ends = screened.select(F.explode(F.array("source", "target")))
+    # After this one shuffle, the aggregate and the joins need no other.
+    texts = _filter_by_ids(variants.select("variant", "line"), "variant", ends).repartition("variant")
+    crowded = screened.where("source = target").selectExpr("source AS variant", "true AS is_crowded")
+    worded = compute_once(texts.join(crowded, "variant", "left"), "words", _one_letter_per_word(F.col("line")))
+    worded = worded.selectExpr("variant", "length(words) AS size", "words", "if(is_crowded, line, NULL) AS line")
+    return worded.join(simhashes(texts, matching.hash_bits), "variant")
+
+
 def _similar_variants(variants: DataFrame, matching: LineMatching) -> DataFrame:
     """The connected `group` of each `variant` that has a link.
 
@@ -446,14 +489,9 @@ def _similar_variants(variants: DataFrame, matching: LineMatching) -> DataFrame:
     Pairs that are passed over are thus already connected, or compared in another bucket.
     """
     screened = _screen(variants, matching)
-    ends = F.explode(F.array("source", "target"))
-    linkable = _filter_by_ids(variants.drop("bytes"), "variant", screened.select(ends))
-    linkable = stage(linkable.withColumn("size", F.array_size(F.split("line", " "))))
-    in_crowds = _filter_by_ids(linkable, "variant", screened.where("source = target").select("source"))
+    described = stage(_profiles(variants, screened, matching), options=_LINE_FILES)
+    in_crowds, profiles = described.select("variant", "size", "line").where("line IS NOT NULL"), described.drop("line")
     members, candidates = stage(_shared_buckets(in_crowds, matching)), screened.where("source != target")
-    texts = _filter_by_ids(linkable, "variant", members.select("variant").union(candidates.select(ends)))
-    words = texts.select("variant", _one_letter_per_word(F.col("line")).alias("words"))
-    profiles = stage(simhashes(texts, matching.hash_bits).join(words, "variant"))
 
     pivots = members.groupBy("bucket").agg(F.min("variant").alias("target"))
     to_pivots = lookup(members, pivots, "bucket").selectExpr("variant AS source", "target")
@@ -476,14 +514,17 @@ def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines = compute_once(split, "line", normalised(F.col("line"))).where(F.col("line") != "")
     content = dict(zip(("high", "low"), _hashes(F.col("line"))))
     described = {"id": F.monotonically_increasing_id(), "bytes": F.octet_length("line"), **content}
-    lines = stage(lines.withColumns(described), options=_LINE_FILES)
+    # In a column of its own, the sample can be read without the other lines.
+    sample = F.when(F.pmod("low", F.lit(_SAMPLE_BYTES)) < F.col("bytes"), F.col("line"))
+    lines = stage(lines.withColumns(described).withColumn("sample", sample), options=_LINE_FILES)
     place = F.struct("doc_id", "document", "line_no")
     # Equal lines are one variant, which has the smallest of their ids.
     contents = lines.groupBy(*content).agg(F.min("id").alias("variant"), F.count("*").alias("count"))
-    repeated = stage(contents.where(F.col("count") > 1).drop("count"))
+    repeated = contents.where(F.col("count") > 1).drop("count")
     copies = stage(lookup(lines.select("id", *content), repeated, list(content), "inner").drop(*content))
     later = copies.where(F.col("id") != F.col("variant")).select("id")
-    variants = _filter_by_ids(lines.selectExpr("id AS variant", "bytes", "line"), "variant", later, among=False)
+    texts = lines.selectExpr("id AS variant", "bytes", "line", "sample")
+    variants = _filter_by_ids(texts, "variant", later, among=False)
     groups = stage(_similar_variants(variants, matching))
     in_question = copies.select("id").union(groups.select("variant"))
     places = _filter_by_ids(lines.select("id", "doc_id", "document", "line_no"), "id", in_question)
@@ -495,7 +536,7 @@ def _repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """The lines that `dedup_lines` removes: `doc_id` and `line_no`, from 0, with `kept_doc_id` and `kept_line_no`."""
-    with workspace(docs.sparkSession):
+    with _workspace(docs.sparkSession):
         kept = (F.col("first")[name].alias(f"kept_{name}") for name in ("doc_id", "line_no"))
         return stage(_repeats(docs, matching).select("doc_id", "line_no", *kept).distinct(), keep=True)
 
@@ -511,7 +552,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     """
     key = unused_name(docs)
     gone = f"{key}_gone"
-    with workspace(docs.sparkSession):
+    with _workspace(docs.sparkSession):
         per_document = _repeats(docs, matching).groupBy(F.col("document").alias(key))
         removals = stage(per_document.agg(F.collect_set("line_no").alias(gone)), keep=True)
 

@@ -149,6 +149,44 @@ def test_a_very_frequent_n_gram_swells_no_array_and_loses_no_link(spark, monkeyp
     assert max(sizes) < sum(sizes) / 3
 
 
+def twins_of_stock_phrases() -> list[tuple]:
+    """Lines with no rare n-gram, in pairs that differ by their first and last phrase."""
+    draw, phrases, lines = random.Random(0), [prose(4, seed) for seed in range(10)], []
+    for _ in range(60):
+        middle = draw.choices(phrases, k=9)
+        lines += [" ".join([draw.choice(phrases), *middle, draw.choice(phrases)]) for _ in range(2)]
+    return list(enumerate(lines))
+
+
+def test_lines_that_share_many_crowded_buckets_are_not_compared_in_each(spark, monkeypatch):
+    rows, by_blocks, links = twins_of_stock_phrases(), line_dedup._bridges_by_blocks, []
+
+    def recording(*args):
+        bridges = by_blocks(*args)
+        links.extend(map(frozenset, bridges.collect()))
+        return bridges
+
+    monkeypatch.setattr(line_dedup, "_bridges_by_blocks", recording)
+    monkeypatch.setattr(line_dedup, "_BLOCK_LINES", 8)
+    assert_rows(duplicate_lines(documents(spark, rows)), brute_force(spark, rows, LineMatching()))
+    assert links and len(links) == len(set(links))
+
+
+def test_a_run_makes_few_shuffles_for_the_session_to_keep_track_of(spark, configure, uncoalesced):
+    partitions, context = 13, spark.sparkContext
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    context.setLocalProperty("spark.jobGroup.id", "line-shuffles")
+    try:
+        duplicate_lines(documents(spark, [(number, edited(prose(40, 1), 1, number)) for number in range(20)]))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [list(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("line-shuffles")]
+    # Adaptive execution runs each stage as the last one of a job of its own.
+    tasks = [tracker.getStageInfo(max(stages)).numTasks for stages in jobs if stages]
+    assert 0 < sum(count >= partitions for count in tasks) <= 16
+
+
 def test_long_lines_are_linked_up_to_the_threshold_even_if_shifted(spark):
     first, second, third = (words(200, seed) for seed in range(3))
     lines = [first, first[40:], second, ["other"] * 40 + second[40:], third, ["else"] * 41 + third[41:]]
