@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.functions.kpis import CLOSED
 from casemart.jobs.marts import export_marts, link_counts, read_mart
 from casemart.jobs.validation import read_validated, run_validation, write_by_destination
 from casemart.operators.expectations import check_foreign_keys
@@ -23,14 +24,18 @@ from casemart.sources.tables import empty_table, table_path
 
 GATED_CHILDREN = ("src_owners", "src_contributors", "src_departments", "src_events", "src_custom_attributes")
 
-# A task that may keep more files open than there are destinations writes its rows without sorting them.
-_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "3")
+# The issue fact needs only the closing events. They get files of their own, so that its scan skips all others.
+_IS_CLOSING = "is_closing"
+
+# A task that may keep more files open than there are folders, four at most, writes its rows without sorting them.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "5")
 
 
 def read_gated(spark: SparkSession, silver_dir: str, name: str, destination: str) -> DataFrame:
     """The rows of a child table that went to 'silver' or, with their `reason`, to 'quarantine'."""
     stored = spark.read.schema(f"{BRONZE_SCHEMAS[name]}, reason string, destination string")
-    return stored.parquet(table_path(silver_dir, name)).where(F.col("destination") == destination).drop("destination")
+    rows = stored.parquet(table_path(silver_dir, name)).where(F.col("destination") == destination)
+    return rows.drop("destination", _IS_CLOSING)
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> Bronze:
@@ -67,8 +72,9 @@ def run_gate(spark: SparkSession, bronze_dir: str, silver_dir: str) -> Bronze:
 
         def gate(name: str) -> int:
             rows, held = lookup(bronze.table(name), held_ids, "issue_id").withColumn("reason", reason), Observation()
-            rows = rows.withColumn("destination", destination).observe(held, F.count("reason").alias("rows"))
-            write_by_destination(rows.drop("has_issue"), silver_dir, name)
+            subfolders = {_IS_CLOSING: F.col("event_name").eqNullSafe(CLOSED)} if name == "src_events" else {}
+            rows = rows.withColumns({"destination": destination, **subfolders}).drop("has_issue")
+            write_by_destination(rows.observe(held, F.count("reason").alias("rows")), silver_dir, name, *subfolders)
             return held.get["rows"]
 
         held_rows = run_together({name: partial(gate, name) for name in GATED_CHILDREN})

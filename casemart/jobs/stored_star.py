@@ -37,6 +37,7 @@ from casemart.sources.storage import (
     exists,
     literal_pattern,
     matching_paths,
+    materialize,
     read_text,
     scratch,
     stage,
@@ -74,7 +75,7 @@ class StoredStar:
         """Store the starting marts, of the issues that have an id, one row each. A stopped load is simply repeated."""
 
         def load_fact() -> None:
-            identified = silver.issues.dropna(subset=_ISSUE).drop("details")
+            identified = silver.issues.dropna(subset=_ISSUE).drop("details", "modified_by_name", "modified_by_email")
             keyed = dense_key(describe_issues(identified), _ISSUE, "issue_key")
             self.fact.table.upsert(with_activity(keyed, events=silver.events, owners=silver.owners))
 
@@ -106,7 +107,7 @@ class StoredStar:
         if merges := self.merges:
             for table, version in zip(pinned.tables, json.loads(read_text(self.spark, self._record_path(merges)))):
                 table.as_of = version
-        people = pinned.people.read()
+        people = materialize(pinned.people.read())
         return {
             "dim_person": people,
             "fct_issues": issue_fact(pinned.fact.read().withColumn("is_orphaned", F.col("owner_count") == 0), people),
@@ -116,8 +117,9 @@ class StoredStar:
         }
 
     def _child_writes(self, bronze: Bronze, clear: DataFrame | None = None) -> dict:
+        """The upserts of child rows that all have their issue, as they passed the gate or were unpacked from it."""
         return {
-            "links": partial(self.links.table.upsert, people_links(bronze), clear),
+            "links": partial(self.links.table.upsert, people_links(bronze, issues_known=True), clear),
             "departments": partial(self.departments.table.upsert, department_bridge(bronze.departments), clear),
             "attributes": partial(self.attributes.table.upsert, bronze.attributes, clear),
         }
@@ -207,8 +209,8 @@ def run_gold_export(
 
 def exported_issues(spark: SparkSession, mart_dir: str) -> DataFrame:
     """Each exported issue with its measures, the people behind its keys, and its rows in the other marts."""
-    people = read_mart(spark, mart_dir, "dim_person")
-    modifiers = people.drop("email").toDF("modified_by_person_key", "modifier_id", "modifier_name", "modifier_roles")
+    people = materialize(read_mart(spark, mart_dir, "dim_person").drop("email"))
+    modifiers = people.toDF("modified_by_person_key", "modifier_id", "modifier_name", "modifier_roles")
     user_ids = broadcast_stored_if_small(people.select("person_key", "source_user_id"))
     linked = lookup(read_mart(spark, mart_dir, "bridge_issue_people"), user_ids, "person_key", "inner")
     lists = linked.groupBy("issue_id").pivot("role_type", ["Owner", "Contributor"])
@@ -229,6 +231,6 @@ def all_sources_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "star")
     run_star_merge(spark, folder, bronze_dir=data_dir, feed_dir=data_dir, input_dir=data_dir)
     run_gold_export(spark, folder, f"{folder}/marts")
-    origin = F.when(F.col("from_feed"), "feed").when(~F.col("from_feed"), "file").otherwise("bronze")
-    origins = IssueFact(spark, folder).table.read().select("issue_id", origin.alias("origin"))
-    return exported_issues(spark, f"{folder}/marts").join(origins, "issue_id")
+    changed = IssueFact(spark, folder).table.read().where(F.col("from_feed").isNotNull())
+    origins = changed.select("issue_id", F.when(F.col("from_feed"), "feed").otherwise("file").alias("origin"))
+    return exported_issues(spark, f"{folder}/marts").join(origins, "issue_id", "left").fillna({"origin": "bronze"})

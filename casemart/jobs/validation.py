@@ -18,9 +18,9 @@ _SCHEMA = f"""
     {BRONZE_SCHEMAS["src_issues"]}, copies bigint, created_ts timestamp, failed_rules string, destination string"""
 
 
-def write_by_destination(rows: DataFrame, silver_dir: str, name: str) -> None:
-    """Write a table in place of its earlier version, with a folder for each `destination`."""
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("destination")
+def write_by_destination(rows: DataFrame, silver_dir: str, name: str, *subfolders: str) -> None:
+    """Write a table in place of its earlier version, in folders by `destination` and then by the given columns."""
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("destination", *subfolders)
     writer.parquet(table_path(silver_dir, name), "overwrite", compression="zstd")
 
 

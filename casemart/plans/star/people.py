@@ -84,12 +84,15 @@ def person_keys(bronze: Bronze) -> DataFrame:
     return dense_key(bronze_mentions(bronze).select("source_user_id").distinct(), ["source_user_id"], "person_key")
 
 
-def people_links(bronze: Bronze) -> DataFrame:
+def people_links(bronze: Bronze, *, issues_known: bool = False) -> DataFrame:
     """The distinct (`issue_id`, `user_id`, `role_type`) of known users on known issues.
 
     The ids alone show which issues are unknown. While those fit a broadcast, the links are shuffled only once.
+    `issues_known` spares that search where every child row is certain to have its issue, as it is in silver.
     """
     links = listed_people(bronze).select("issue_id", "user_id", "role_type").dropna()
+    if issues_known:
+        return links.distinct()
     ids = union_all([links.select("issue_id"), bronze.issues.select("issue_id", F.lit(True).alias("is_known"))])
     unknown = ids.groupBy("issue_id").agg(F.bool_or("is_known").alias("is_known")).where("is_known IS NULL")
     return lookup(links, broadcast_if_small(unknown.select("issue_id")), "issue_id", "left_anti").distinct()

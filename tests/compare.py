@@ -66,3 +66,10 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str |
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as text; after an action, with what adaptive execution made of it."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without joins or shuffles, and give the number of rows that it took from files."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

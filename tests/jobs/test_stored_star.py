@@ -2,10 +2,13 @@ from datetime import date
 
 import pytest
 
+from casemart.jobs.gated_refresh import read_gated, run_gate
 from casemart.jobs.gold_upserts import run_feed_merge
-from casemart.jobs.stored_star import StoredStar, run_star_merge
+from casemart.jobs.stored_star import StoredStar, all_sources_star_job, run_star_merge
+from casemart.plans.star import people
+from casemart.sources.bronze import read_bronze
 from casemart.sources.journal import Journal
-from tests.compare import assert_rows
+from tests.compare import assert_rows, executed_plan, rows_scanned
 from tests.tables import document, export, hour, version, write_tracker
 
 VALID = {"raised_at_timestamp": "2025-01-01"}
@@ -86,3 +89,53 @@ def test_a_merge_carries_only_the_parts_of_a_change_that_the_marts_need(spark, t
     assert_rows(marts["dim_person"].select("source_user_id"), [("only raised it",)])
     note = str(spark.read.parquet(f"{gold_dir}/changes/*").collect())
     assert "2025-01-04" in note and "bulky" not in note and "reopened" not in note
+
+
+@pytest.fixture
+def odd_tracker(tmp_path):
+    """Repeated rows, null keys, and child rows of a failing and of an absent issue."""
+    clean = [{"issue_id": name, "title": "", "created_at": "2025-01-01"} for name in ("kept", "kept", "fed", "", None)]
+    issue_ids = ("kept", "fed", "", "failing", "absent", None)
+    names = ["closed", "Closed", None, *["assigned", "triaged"] * 50]
+    return write_tracker(
+        tmp_path / "tracker",
+        src_issues=[*clean, {"issue_id": "failing"}],
+        src_owners=[{"issue_id": issue, "user_id": user} for issue in issue_ids for user in ("ann", "ann", None)],
+        src_events=[
+            {"issue_id": issue, "event_name": name, "event_timestamp": "2025-01-03"}
+            for issue in issue_ids
+            for name in names
+        ],
+        issue_feed=[version(1, "fed", 5, ["bob", "bob", None], title="feed", **VALID)] * 2,
+        issue_files=[delivery(1, 5, document("filed"), document(None))],
+    )
+
+
+def test_the_closings_in_silver_are_read_without_the_other_events(spark, odd_tracker, tmp_path):
+    silver_dir, events = str(tmp_path / "silver"), read_bronze(spark, odd_tracker).events
+    silver = run_gate(spark, odd_tracker, silver_dir)
+    held = read_gated(spark, silver_dir, "src_events", "quarantine")
+    assert held.columns == [*events.columns, "reason"]
+    assert_rows(silver.events.unionByName(held.drop("reason")), events)
+    assert rows_scanned(silver.events.where("event_name = 'closed'")) == 3
+
+
+def test_links_are_not_searched_for_unknown_issues_and_people_are_read_once(spark, odd_tracker, tmp_path, monkeypatch):
+    searches, gold_dir = [], str(tmp_path / "gold")
+    monkeypatch.setattr(people, "broadcast_if_small", lambda ids: searches.append(ids) or ids)
+    run_star_merge(spark, gold_dir, bronze_dir=odd_tracker, feed_dir=odd_tracker, input_dir=odd_tracker)
+    marts = StoredStar(spark, gold_dir).marts()
+    assert_rows(marts["bridge_issue_people"], [("", 1, "Owner"), ("kept", 1, "Owner"), ("fed", 2, "Owner")])
+    assert not searches
+    assert not [path for rows in marts.values() for path in rows.inputFiles() if "/dim_person/" in path]
+
+
+@pytest.mark.usefixtures("either_join_strategy")
+def test_origins_are_looked_up_for_changed_issues_only(spark, odd_tracker):
+    issues = all_sources_star_job(spark, odd_tracker)
+    assert_rows(
+        issues.select("issue_id", "owner_count", "owner_ids", "origin"),
+        [("", 3, "ann", "bronze"), ("kept", 3, "ann", "bronze"), ("fed", 3, "bob", "feed"), ("filed", 0, "", "file")],
+    )
+    assert "IsNotNull(from_feed)" in executed_plan(issues)
+    assert not [path for path in issues.inputFiles() if "/dim_person/" in path]
