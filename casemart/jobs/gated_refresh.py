@@ -100,7 +100,7 @@ def run_gated_refresh(
     with journal.stage("gate"):
         silver = run_gate(spark, bronze_dir, f"{output_dir}/silver")
     with journal.stage("marts"):
-        marts = build_marts(silver, options)
+        marts = build_marts(silver, options, issues_known=True)
         modifiers = {"src_issues": silver.issues.select("modified_by_user_id")}
         if missing := check_foreign_keys(marts["dim_person"].select("source_user_id"), modifiers).first().ids_missing:
             raise ValueError(f"{missing} modifiers are missing from the person dimension.")

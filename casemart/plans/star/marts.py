@@ -14,15 +14,18 @@ from casemart.session import run_together
 from casemart.sources.bronze import Bronze
 
 
-def build_marts(bronze: Bronze, options: FactOptions = STANDARD) -> dict[str, DataFrame]:
-    """The marts by name. The person dimension is computed once, so they share its keys."""
+def build_marts(bronze: Bronze, options: FactOptions = STANDARD, *, issues_known: bool = False) -> dict[str, DataFrame]:
+    """The marts by name. The person dimension is computed once, so they share its keys.
+
+    `issues_known` says that every child row has its issue, which spares `people_links` a pass over three tables.
+    """
     keyed = run_together(
         {"issues": partial(measured_issues, bronze, options), "people": partial(person_dimension, bronze)}
     )
     return {
         "dim_person": keyed["people"],
         "fct_issues": issue_fact(keyed["issues"], keyed["people"]),
-        "bridge_issue_people": people_bridge(people_links(bronze), keyed["people"]),
+        "bridge_issue_people": people_bridge(people_links(bronze, issues_known=issues_known), keyed["people"]),
         "bridge_issue_departments": department_bridge(bronze.departments),
         "fct_issue_attributes": attribute_fact(bronze.attributes),
     }

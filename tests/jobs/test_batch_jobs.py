@@ -17,6 +17,7 @@ from casemart.jobs.raw_zone import delivery_audit, read_raw_zone, run_landing
 from casemart.jobs.star_check import run_star_check
 from casemart.jobs.unpack import run_unpack
 from casemart.jobs.validation import read_validated, run_validation
+from casemart.plans.star import people
 from casemart.plans.star.issues import FactOptions
 from casemart.plans.star.marts import build_marts
 from casemart.plans.star.people import people_links
@@ -223,3 +224,21 @@ def test_child_rows_are_not_shuffled_to_find_their_issue(spark, tmp_path, config
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [0] * len(gated_refresh.GATED_CHILDREN)
     assert executed_plan(links).count("Exchange hashpartitioning") == 1
     assert_rows(links, [("good", "ann", "Owner")])
+
+
+def test_only_links_that_passed_no_gate_are_searched_for_unknown_issues(spark, tmp_path, output, monkeypatch):
+    clean = [{"issue_id": name, "title": "", "created_at": "2025-01-01"} for name in ("good", "good", "", None)]
+    issue_ids = ("good", "", "bad", "absent", None)
+    tracker = write_tracker(
+        tmp_path / "tracker",
+        src_issues=[*clean, {"issue_id": "bad"}],
+        src_owners=[{"issue_id": issue, "user_id": user} for issue in issue_ids for user in ("ann", "ann", None)],
+    )
+    searches, published = [], [("good", 1, "Owner"), ("", 1, "Owner")]
+    monkeypatch.setattr(people, "broadcast_if_small", lambda ids: searches.append(ids) or ids)
+
+    run_gated_refresh(spark, tracker, output)
+    assert_rows(read_mart(spark, f"{output}/marts", "bridge_issue_people"), published)
+    assert not searches
+    assert_rows(build_marts(open_bronze(spark, tracker))["bridge_issue_people"], [*published, ("bad", 1, "Owner")])
+    assert len(searches) == 1
