Count issues without an extra shuffle in handover_network

Symptom: handover_network shuffled 193 MB for 0.03 GB of events.
Evidence: Once one long issue is cut into slices, counting distinct issues shuffled the handovers of all issues again with their ids: 86 MB, the largest of three shuffles.
Fix: An uncut issue is counted in the task that already holds it, at its first handover of each pair; only the ids of the few cut issues travel with the sums. A table with cuts is dealt to twice the session's shuffle partitions, since each task now sorts twice. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 341 -> 368 s, shuffle 2.04 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 980 -> 1047 s, shuffle 12.56 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 348 -> 432 s, shuffle 2.17 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -29,6 +29,9 @@ from casemart.sources.storage import stage
 SLICE_ROWS_SETTING = "spark.casemart.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
+# The slice number of a key that is not cut. The slices of the others count from 0.
+UNCUT = -1
+
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 8
 
@@ -62,12 +65,17 @@ class Sequences:
             starts_run |= ~F.col(name).eqNullSafe(F.col(f"previous_{name}"))
         return replace(self, kept=starts_run)
 
-    def rows(self) -> DataFrame:
+    def rows(self, *, with_slices: bool = False) -> DataFrame:
         """The rows with `is_first`, `is_last` and, for each column outside the key, `previous_<column>`.
 
-        Spark computes only those of the added columns that are used.
+        Spark computes only those of the added columns that are used. `with_slices` adds each row's `slice`,
+        for a further window within key and slice that then needs no shuffle. Since that window sorts
+        again in the same task, the rows of a table with cuts are dealt to twice as many tasks.
         """
-        return self._arrange(self.source, self.cuts).drop("_slice")
+        if not with_slices:
+            return self._arrange(self.source, self.cuts).drop("_slice")
+        tasks = 2 * int(self.source.sparkSession.conf.get("spark.sql.shuffle.partitions")) if self.cuts else None
+        return self._arrange(self.source, self.cuts, tasks).withColumnRenamed("_slice", "slice")
 
     def numbered(self, value: str, weight: str | None = None) -> DataFrame:
         """The rows with their `position` and with `following`, the next non-null `value` after them.
@@ -87,12 +95,14 @@ class Sequences:
         long = within_slices(lookup(self.source, long_keys, key, "left_semi"), self.cuts)
         return short.unionByName(self._carry_across_cuts(stage(long), value, amount)).drop("_slice")
 
-    def _arrange(self, rows: DataFrame, cuts: _Cuts | None) -> DataFrame:
+    def _arrange(self, rows: DataFrame, cuts: _Cuts | None, tasks: int | None = None) -> DataFrame:
         complete = where_present(rows.dropna(subset=[*self.key, *self.order[1:]]), self.order[0])
         if cuts is None:
-            sliced = complete.withColumns({"_slice": F.lit(0), "_goes_on": F.lit(False)})
+            sliced = complete.withColumns({"_slice": F.lit(UNCUT), "_goes_on": F.lit(False)})
         else:
             sliced = _slice(complete, self.key, cuts)
+        if tasks:
+            sliced = sliced.repartition(tasks, *self.key, "_slice")
         return _with_previous(sliced, self.key, self.order).where(self.kept)
 
     def _carry_across_cuts(self, rows: DataFrame, value: str, amount: Column) -> DataFrame:
@@ -185,7 +195,7 @@ def _slice(rows: DataFrame, key: Sequence[str], cuts: _Cuts) -> DataFrame:
 
     # A binary search for the number of cuts before the row, one projection per bit.
     placed = lookup(rows, cuts.joinable(), key)
-    placed = placed.withColumns({"_slice": F.lit(0), "_row": whole_row})
+    placed = placed.withColumns({"_slice": F.when(F.col("_cuts").isNull(), UNCUT).otherwise(0), "_row": whole_row})
     for bit in reversed(range((cuts.most - 1).bit_length())):
         further = F.col("_slice") + (1 << bit)
         is_past = (further < F.size("_cuts")) & (F.get("_cuts", further - 1) < F.col("_row"))

@@ -2,41 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.timetext import elapsed_days, parse_instant
 from casemart.operators.graph import connected_components, page_rank
 from casemart.operators.joins import lookup
-from casemart.operators.sequences import Sequences
+from casemart.operators.sequences import UNCUT, Sequences
 from casemart.sources.bronze import read_bronze
 from casemart.sources.storage import materialize, stage
 
 CENTRALITY_ITERATIONS = 20
 
 
-def handovers(events: DataFrame) -> DataFrame:
-    """One row each time an issue's next event comes from another user, with the `days` in between."""
+def handovers(events: DataFrame, *, with_slices: bool = False) -> DataFrame:
+    """One row each time an issue's next event comes from another user, with the `days` in between.
+
+    `with_slices` adds the `slice` of the issue's events that it lies in, which spares `handover_graph` a shuffle.
+    """
     touches = events.select(
         "issue_id", parse_instant("event_timestamp").alias("event_ts"), F.col("triggered_by_user_id").alias("user_id")
     )
     return (
         Sequences.of(touches, ["issue_id"], ["event_ts", "user_id"])
-        .rows()
+        .rows(with_slices=with_slices)
         .where(F.col("previous_user_id") != F.col("user_id"))
         .select(
             "issue_id",
             F.col("previous_user_id").alias("from_user_id"),
             F.col("user_id").alias("to_user_id"),
             elapsed_days("previous_event_ts", "event_ts").alias("days"),
+            *(["slice"] if with_slices else []),
         )
     )
 
 
 def handover_graph(passed: DataFrame) -> DataFrame:
-    """Sum `handovers` per pair of giver and receiver."""
-    return passed.groupBy("from_user_id", "to_user_id").agg(
-        F.count("*").alias("handovers"), F.count_distinct("issue_id").alias("issues"), F.avg("days").alias("mean_days")
+    """Sum `handovers` per pair of giver and receiver.
+
+    Given their `slice`, an uncut issue is counted in the task that holds it, at its first handover of each
+    pair. Only the ids of cut issues are shuffled, and there are a few of those per shuffle partition at most.
+    """
+    pair, issues = ["from_user_id", "to_user_id"], F.count_distinct("issue_id")
+    if "slice" in passed.columns:
+        repeats = Window.partitionBy(*pair, "issue_id", "slice").orderBy("days")
+        passed = passed.withColumn("is_first", F.row_number().over(repeats) == 1)
+        is_cut = F.col("slice") != UNCUT
+        issues = F.count_if(F.col("is_first") & ~is_cut) + F.size(F.collect_set(F.when(is_cut, F.col("issue_id"))))
+    return passed.groupBy(pair).agg(
+        F.count("*").alias("handovers"), issues.alias("issues"), F.avg("days").alias("mean_days")
     )
 
 
@@ -66,7 +80,7 @@ def owner_groups(owners: DataFrame) -> DataFrame:
 
 def handover_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handover of work: who passes issues to whom, how often and with what delay."""
-    return handover_graph(handovers(read_bronze(spark, data_dir).events))
+    return handover_graph(handovers(read_bronze(spark, data_dir).events, with_slices=True))
 
 
 def handover_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

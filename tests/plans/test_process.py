@@ -1,4 +1,5 @@
 from datetime import datetime
+from itertools import cycle
 
 import pytest
 
@@ -6,8 +7,10 @@ from casemart.operators.sequences import SLICE_ROWS_SETTING
 from casemart.plans.process.discovery import process_model_discovery
 from casemart.plans.process.forecast import remaining_days
 from casemart.plans.process.paths import shared_variants
+from casemart.plans.process.social import handover_graph, handover_network, handovers
 from casemart.queries import QUERIES
-from tests.compare import assert_matches_sql, assert_rows
+from casemart.sources.bronze import read_bronze
+from tests.compare import assert_matches_sql, assert_rows, executed_plan
 from tests.tables import frame, write_tracker
 
 SEQUENCE_QUERIES = (
@@ -86,3 +89,30 @@ def test_long_paths_of_one_length_are_told_apart_and_spelled_out_whole(spark):
         "string(1735689600000 + id div 3) as event_timestamp",
     )
     assert_rows(shared_variants(events).drop("mean_days"), [(">".join("ab" * 12_500), 2, 2 / 3, 1)])
+
+
+@pytest.fixture
+def handover_dir(spark, tmp_path):
+    """Two long issues and some short ones that go back and forth, with copies, nulls and an unreadable time."""
+    lengths = {"long": 201, "longer": 301, "short": 5, "": 2, None: 4}
+    events = [
+        {"issue_id": issue_id, "event_timestamp": str(1735689600000 + day * 86_400_000), "triggered_by_user_id": user}
+        for issue_id, length in lengths.items()
+        for day, user in zip(range(length), cycle(["ann", ""]))
+    ]
+    odd_events = [{**events[1], "triggered_by_user_id": None}, {**events[1], "event_timestamp": "n/a"}]
+    return write_tracker(tmp_path, src_events=events + events[::3] + odd_events)
+
+
+@pytest.mark.usefixtures("either_join_strategy")
+@pytest.mark.parametrize("slice_rows", ["1", "40", "10000"], ids=["thin slices", "wide slices", "unsliced"])
+def test_an_issue_counts_once_per_pair_however_it_is_cut(spark, configure, handover_dir, slice_rows):
+    configure({SLICE_ROWS_SETTING: slice_rows})
+    expected = [("ann", "", 253, 4, 1.0), ("", "ann", 252, 3, 1.0)]
+    assert_rows(handover_network(spark, handover_dir), expected)
+    assert_rows(handover_graph(handovers(read_bronze(spark, handover_dir).events)), expected)
+
+
+def test_handovers_are_not_shuffled_again_to_count_their_issues(spark, configure, handover_dir):
+    configure({SLICE_ROWS_SETTING: "40"})
+    assert executed_plan(handover_network(spark, handover_dir)).count("Exchange hashpartitioning") == 2
